@@ -1,0 +1,79 @@
+"""The command line: train a price model from files, and print how good it is."""
+
+import argparse
+import logging
+import sys
+from collections.abc import Sequence
+from pathlib import Path
+
+from lotworth.functions.linear import DEFAULT_SETTINGS, FitSettings
+from lotworth.operators.reports import publish_run
+from lotworth.operators.splits import keyed_side, random_side
+from lotworth.operators.training import TrainingRun, train
+from lotworth.operators.validation import DataQualityError
+from lotworth.roles import CAR_ROLES, ColumnRoles
+from lotworth.session import get_session
+from lotworth.sources.csv_files import DEFAULT_DATA_PATH, read_raw
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command. The exit code is 0 if it ends with a model, else 1."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    roles = ColumnRoles.from_json(options.roles.read_text()) if options.roles else CAR_ROLES
+    settings = FitSettings(options.reg_param, options.elastic_net_param, options.max_iter)
+
+    raw = read_raw(get_session(), options.data_path)
+    side = keyed_side(*options.split_key) if options.split_key else random_side()
+    try:
+        run = train(raw, roles, side, settings, strict=options.strict)
+    except DataQualityError as error:
+        print(f"Stopped by validation: {error}", file=sys.stderr)
+        return 1
+    print(describe(run))
+    if options.output_dir:
+        publish_run(run, options.output_dir)
+        print(f"Published to {options.output_dir}")
+    return 0 if run.model else 1
+
+
+def describe(run: TrainingRun) -> str:
+    """The run's counts, issues and test metrics as lines of text."""
+    test = run.metrics
+    lines = [
+        f"Cleaned rows: {run.validation.total_rows} of {run.summary.raw_rows}",
+        f"Issues: {'; '.join(run.validation.issues) or 'none'}",
+        f"Features: {len(run.summary.roles.features)}",
+        f"Training rows: {run.train_metrics.row_count}",
+        f"Test rows: {test.row_count}",
+        f"RMSE: {_decimals(test.rmse, 2)}",
+        f"R-squared: {_decimals(test.r2, 4)}",
+    ]
+    return "\n".join(lines)
+
+
+def _decimals(value: float | None, places: int) -> str:
+    return "undefined" if value is None else f"{value:.{places}f}"
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lotworth", description=__doc__)
+    add = parser.add_argument
+    add(
+        "--data-path",
+        help="CSV file, folder or pattern, or a .parquet table; "
+        f"without it $DATA_PATH, and without that {DEFAULT_DATA_PATH}",
+    )
+    add("--output-dir", help="publish the reports and the model in this folder")
+    add("--roles", type=Path, help="JSON file of column roles, for tables other than car listings")
+    add("--split-key", nargs="+", metavar="COLUMN", help="split by these columns, not at random")
+    add("--strict", action="store_true", help="stop on validation issues instead of warning")
+    add("--reg-param", type=float, default=DEFAULT_SETTINGS.reg_param, help="penalty strength")
+    add(
+        "--elastic-net-param",
+        type=float,
+        default=DEFAULT_SETTINGS.elastic_net_param,
+        help="share of the penalty that is L1",
+    )
+    add("--max-iter", type=int, default=DEFAULT_SETTINGS.max_iter, help="iteration limit")
+    return parser
