@@ -23,6 +23,15 @@ def featured_listings(data_dir: str) -> pd.DataFrame:
     return rows.assign(bucket=[bucket(key) for key in rows.listing_id])
 
 
+def with_indexes(cleaned: pd.DataFrame) -> pd.DataFrame:
+    indexes = {}
+    for name in CAR_ROLES.categorical:
+        counts = cleaned[name].value_counts()
+        order = sorted(counts.index, key=lambda value: (-counts[value], value))
+        indexes[f"{name}_index"] = [[*order, None].index(value) for value in cleaned[name]]
+    return cleaned.assign(**indexes)
+
+
 @dataclass
 class Line:
     features: list[str]

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lotworth.sources.tables import CAR_COLUMNS, SCHEMAS
+from lotworth.sources.tables import CAR_COLUMNS, CAR_TYPES, SCHEMAS, small_table
 
 HEADER = ",".join(CAR_COLUMNS)
 START = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -39,6 +39,12 @@ def car(**values) -> dict:
     return {**dict(zip(CAR_COLUMNS, (*plain, "19.5 kmpl", "1200 CC", "80 bhp", 5))), **values}
 
 
+def cars(spark, *rows: dict):
+    """A DataFrame of raw cars."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in CAR_TYPES.items())
+    return small_table(spark, [[row[name] for name in CAR_COLUMNS] for row in rows], schema)
+
+
 def model(model_id: int, saved_at: datetime, **values) -> dict:
     return {
         "model_id": model_id,
