@@ -27,6 +27,12 @@ def all_present(rows: DataFrame, names: Iterable[str]) -> Column:
     )
 
 
+def with_nulls_for_absent(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add those of the named columns that the rows lack, as text columns without values."""
+    absent = {name: F.lit(None).cast("string") for name in names if name not in rows.columns}
+    return rows.withColumns(absent) if absent else rows
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The array of those names whose condition holds, in the mapping's order."""
     flagged = [F.when(condition, name) for name, condition in conditions.items()]

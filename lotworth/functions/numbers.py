@@ -33,6 +33,11 @@ def whole_number(text: Column) -> Column:
     return _matched(text, _WHOLE_PART).try_cast("int")
 
 
+def decimal_number(text: Column) -> Column:
+    """A double from a decimal with optional sign, fraction, exponent and surrounding spaces."""
+    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
+
+
 def typed_value(text: Column, data_type: str) -> Column:
     """Text as a value of a declared type. Integers must be an optional sign and ASCII digits."""
     if data_type in ("tinyint", "smallint", "int", "bigint"):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import all_of, all_present, computed_once, names_where
-from lotworth.functions.numbers import is_finite, unit_number, whole_number
+from lotworth.functions.numbers import decimal_number, is_finite, unit_number, whole_number
 from lotworth.roles import CAR_ROLES, ColumnRoles
 
 # How far a raw row gets: cleaning drops it, or it is clean but lacks a number that the model
@@ -23,7 +23,7 @@ def clean(
     """
     # Testing the raw columns first lets the scan skip data, and spares those rows the parsing.
     parsed = parse_units(raw.where(all_of(map(F.isnotnull, roles.critical))), roles)
-    cleaned = cast_whole_numbers(parsed.where(all_present(parsed, roles.critical)), roles)
+    cleaned = cast_numbers(parsed.where(all_present(parsed, roles.critical)), roles)
     return cleaned.where(all_present(cleaned, roles.critical)) if drop_after_cast else cleaned
 
 
@@ -31,7 +31,7 @@ def with_stage(raw: DataFrame, roles: ColumnRoles = CAR_ROLES) -> DataFrame:
     """Convert the values as ``clean`` does, but keep every row and give its fate in ``STAGE``."""
     parsed = parse_units(raw, roles)
     marked = parsed.withColumn(STAGE, F.when(~all_present(parsed, roles.critical), DROPPED))
-    typed = cast_whole_numbers(marked, roles)
+    typed = cast_numbers(marked, roles)
     usable = all_present(typed, [*roles.numeric, roles.label])
     return typed.withColumn(STAGE, F.coalesce(STAGE, F.when(usable, FEATURED).otherwise(SKIPPED)))
 
@@ -56,15 +56,20 @@ def parse_units(rows: DataFrame, roles: ColumnRoles = CAR_ROLES) -> DataFrame:
     return computed_once(rows, _unit_numbers(rows, roles))
 
 
-def cast_whole_numbers(rows: DataFrame, roles: ColumnRoles = CAR_ROLES) -> DataFrame:
-    """Make whole-number columns 32-bit integers; null where unreadable or out of range."""
-    return rows.withColumns(
-        {
-            name: whole_number(F.col(name)) if kind == "string" else F.col(name).try_cast("int")
-            for name, kind in rows.dtypes
-            if name in roles.whole_numbers and kind != "int"
-        }
-    )
+def cast_numbers(rows: DataFrame, roles: ColumnRoles = CAR_ROLES) -> DataFrame:
+    """Make whole numbers 32-bit integers, and a label or feature that is still text a double.
+
+    Values that are unreadable or out of range become null.
+    """
+    casts = {}
+    for name, kind in rows.dtypes:
+        if name in roles.whole_numbers and kind == "string":
+            casts[name] = whole_number(F.col(name))
+        elif name in roles.whole_numbers and kind != "int":
+            casts[name] = F.col(name).try_cast("int")
+        elif name in (roles.label, *roles.numeric) and kind == "string":
+            casts[name] = decimal_number(F.col(name))
+    return rows.withColumns(casts) if casts else rows
 
 
 def _unit_numbers(rows: DataFrame, roles: ColumnRoles) -> dict[str, Column]:

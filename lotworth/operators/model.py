@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotworth.functions.columns import all_present
+from lotworth.functions.columns import all_present, with_nulls_for_absent
 from lotworth.functions.linear import LinearFit
 from lotworth.functions.predictions import weighted_sum
-from lotworth.operators.cleaning import cast_whole_numbers, parse_units
+from lotworth.operators.cleaning import cast_numbers, parse_units
 from lotworth.operators.vocabulary import Vocabulary, read_vocabulary
-from lotworth.roles import ColumnRoles
+from lotworth.roles import ColumnRoles, index_name
 from lotworth.sources.storage import Output
 from lotworth.sources.tables import small_table
 
@@ -41,8 +41,12 @@ class PriceModel:
         """Add the index columns and ``prediction`` to raw or cleaned rows; no label is needed.
 
         Rows that lack a numeric feature are skipped, or with ``keep_incomplete`` get a null.
+        A categorical column may be absent only if it has no weight in the model.
         """
-        typed = cast_whole_numbers(parse_units(rows, self.roles), self.roles)
+        weights = self.fit.terms
+        unused = [name for name in self.roles.categorical if not weights[index_name(name)]]
+        rows = with_nulls_for_absent(rows, unused)
+        typed = cast_numbers(parse_units(rows, self.roles), self.roles)
         complete, prediction = all_present(typed, self.roles.numeric), predicted(self.fit)
         if keep_incomplete:
             prediction = F.when(complete, prediction)

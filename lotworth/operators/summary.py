@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lotworth.functions.columns import with_nulls_for_absent
 from lotworth.functions.linear import (
     DEFAULT_SETTINGS,
     FitSettings,
@@ -34,7 +35,7 @@ from lotworth.functions.moments import (
 )
 from lotworth.operators.cleaning import DROPPED, FEATURED, STAGE, with_stage
 from lotworth.operators.model import PriceModel
-from lotworth.operators.validation import Validation
+from lotworth.operators.validation import DataQualityError, Validation
 from lotworth.operators.vocabulary import Vocabulary, fit_vocabulary
 from lotworth.roles import CAR_ROLES, ColumnRoles
 from lotworth.sources.storage import checkpointed
@@ -68,12 +69,16 @@ class CellLayout:
         return (*self.measured, *self.roles.indexes)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        """Converted rows with their stage and part. An absent column is one without values."""
+        """Converted rows with their stage and part.
+
+        Without the label or a critical column there is nothing to clean, which is an error. Any
+        other absent column is left for validation to report, and counts as having no values.
+        """
         roles = self.roles
-        needed = (*roles.critical, *roles.numeric, roles.label, *roles.categorical)
-        absent = {name: F.lit(None).cast("double") for name in needed if name not in raw.columns}
+        if absent := sorted({roles.label, *roles.critical} - set(raw.columns)):
+            raise DataQualityError(f"Cannot train without the columns {absent}")
         part = F.lit("all") if self.part is None else self.part
-        staged = with_stage(raw.withColumns(absent), roles)
+        staged = with_stage(with_nulls_for_absent(raw, roles.numeric + roles.categorical), roles)
         return staged.withColumns({PART: part, **self.extra_labels})
 
     def aggregate(self, raw: DataFrame) -> DataFrame:

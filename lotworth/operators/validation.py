@@ -21,7 +21,7 @@ NULLS_MESSAGE = "Column '%s' has %d null values"
 
 
 class DataQualityError(ValueError):
-    """Validation found issues, and the caller asked for them to be fatal."""
+    """A table lacks what training needs, or has issues that the caller asked to be fatal."""
 
 
 @dataclass(frozen=True)
