@@ -27,6 +27,11 @@ def all_present(rows: DataFrame, names: Iterable[str]) -> Column:
     )
 
 
+def null_count(name: str) -> Column:
+    """Aggregate: the column's nulls. Counting values is cheaper than counting a condition."""
+    return F.count("*") - F.count(name)
+
+
 def with_nulls_for_absent(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add those of the named columns that the rows lack, as text columns without values."""
     absent = {name: F.lit(None).cast("string") for name in names if name not in rows.columns}

@@ -7,7 +7,7 @@ aggregated row in centred form. Its size depends on the number of variables alon
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 from typing import Any
 
@@ -34,7 +34,8 @@ def moment_aggregates(variables: Sequence[str], origin: Mapping[str, float]) ->
 
     Each variable is measured from its entry in ``origin``, or from zero.
     """
-    values = [f"(double({quoted(v)}) - {origin.get(v, 0.0)!r}D)" for v in variables]
+    shifts = [f" - {origin[name]!r}D" if origin.get(name) else "" for name in variables]
+    values = [f"(double({quoted(name)}){shift})" for name, shift in zip(variables, shifts)]
     return [
         F.count("*").alias("row_count"),
         *_arrays(
@@ -73,7 +74,10 @@ def merged_aggregates(measured: int, constants: Sequence[str]) -> list[Column]:
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """Count, means and population covariances of named variables. ``+`` pools disjoint rows."""
+    """Count, means and population covariances of named variables.
+
+    ``+`` pools disjoint sets of rows, and ``-`` takes some of the rows out again.
+    """
 
     variables: tuple[str, ...]
     count: int
@@ -113,6 +117,11 @@ class Moments:
         between = mine * theirs * np.outer(gap, gap)
         return Moments(self.variables, count, self.mean + theirs * gap, within + between)
 
+    def __sub__(self, other: Moments) -> Moments:
+        if other.count == self.count:
+            return Moments.empty(self.variables)
+        return self + replace(other, count=-other.count)
+
     def select(self, variables: Sequence[str]) -> Moments:
         places = [self.variables.index(name) for name in variables]
         covariance = self.covariance[np.ix_(places, places)]

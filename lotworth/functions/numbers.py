@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # The first run of ASCII digits and dots, if that run is a well-formed decimal.
 NUMBER_PATTERN = r"^[^0-9.]*+([0-9]++\.?+[0-9]*+|\.[0-9]++)(?!\.)"
 
+_USUAL_FORM = r"^[0-9]++\.?+[0-9]*+ "
 _INTEGER = r"^[+-]?[0-9]++\z"
 _WHOLE_PART = r"^ *+([+-]?[0-9]++)(?:\.[0-9]*+)? *+\z"
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -14,23 +15,22 @@ _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
-def _matched(text: Column, pattern: str) -> Column:
-    # A failing try_cast builds a JVM exception, so a miss becomes null before the cast.
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-
-
 def unit_number(text: Column, pattern: str = NUMBER_PATTERN) -> Column:
     """The number in text such as ``19.5 kmpl``.
 
     The default pattern gives signs, exponents and commas no meaning: ``1,142 CC`` is 1 and
     ``-76 bhp`` is 76, while ``bhp``, ``1.2.3`` and ``approx. 18`` are null.
     """
-    return _matched(text, pattern).try_cast("double")
+    found = F.regexp_extract(text, pattern, 1)
+    if pattern == NUMBER_PATTERN:
+        # Cutting the usual form at its space is cheaper than capturing a group.
+        found = F.when(text.rlike(_USUAL_FORM), F.substring_index(text, " ", 1)).otherwise(found)
+    return _cast_match(found, "double")
 
 
 def whole_number(text: Column) -> Column:
     """A 32-bit integer from a decimal; surrounding spaces and the fraction are cut off."""
-    return _matched(text, _WHOLE_PART).try_cast("int")
+    return _cast_match(F.regexp_extract(text, _WHOLE_PART, 1), "int")
 
 
 def decimal_number(text: Column) -> Column:
@@ -68,3 +68,8 @@ def text_form(text: Column) -> Column:
 def is_finite(number: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return number.isNotNull() & (F.abs(number) < float("inf"))
+
+
+def _cast_match(match: Column, data_type: str) -> Column:
+    # A failing try_cast builds a JVM exception, so a miss becomes null before the cast.
+    return F.nullif(match, F.lit("")).try_cast(data_type)

@@ -38,17 +38,15 @@ def with_stage(raw: DataFrame, roles: ColumnRoles = CAR_ROLES) -> DataFrame:
 
 def dropped_rows(raw: DataFrame, roles: ColumnRoles = CAR_ROLES) -> DataFrame:
     """The raw rows that ``clean`` drops, with ``null_columns`` and ``unreadable_columns``."""
-    numbers = _unit_numbers(raw, roles)
-    readable = {name: is_finite(numbers[name]) for name in roles.critical if name in numbers}
+    numbers = {f"_{name}": number for name, number in _unit_numbers(raw, roles).items()}
     filled = {name: all_present(raw, [name]) for name in roles.critical}
-    return raw.where(~all_of([*filled.values(), *readable.values()])).withColumns(
-        {
-            "null_columns": names_where({name: ~filled[name] for name in filled}),
-            "unreadable_columns": names_where(
-                {name: filled[name] & ~readable[name] for name in readable}
-            ),
-        }
-    )
+    readable = {name: is_finite(F.col(f"_{name}")) for name in filled if f"_{name}" in numbers}
+    reasons = {
+        "null_columns": names_where({name: ~filled[name] for name in filled}),
+        "unreadable_columns": names_where({c: filled[c] & ~readable[c] for c in readable}),
+    }
+    dropped = computed_once(raw, numbers).where(~all_of([*filled.values(), *readable.values()]))
+    return dropped.withColumns(reasons).drop(*numbers)
 
 
 def parse_units(rows: DataFrame, roles: ColumnRoles = CAR_ROLES) -> DataFrame:

@@ -10,9 +10,12 @@ from lotworth.functions.linear import NO_PENALTY, Metrics, measure
 from lotworth.functions.moments import Moments, moment_aggregates
 from lotworth.operators.cleaning import clean
 from lotworth.operators.model import PriceModel, predicted
-from lotworth.operators.summary import summarize
+from lotworth.operators.summary import Summary, summarize
 from lotworth.roles import CAR_ROLES, ColumnRoles
 
+# Moments whose deviations fall below this share of the first ones are measured anew.
+_LEAST_SHARE_LEFT = 0.01
+
 
 @dataclass(frozen=True)
 class Refit:
@@ -33,28 +36,41 @@ def trim_outliers(
     """Fit, leave out the outliers for good, and repeat until there are none or ``max_fits``.
 
     An outlier's absolute error exceeds both ``min_error`` and ``rmse_multiple`` times the RMSE.
-    Each fit costs one aggregation of the cached features, which both counts its outliers and
-    gives the sums for the next fit.
+    Each fit costs one filter over the cached features. Only its outliers are summed up, and
+    taking them out of the moments gives those of the next fit.
     """
     summary = summarize(raw, roles)
     variables = (*roles.features, roles.label)
-    moments = summary.moments().select(variables)
-    origin = moments.means
-    sums = moment_aggregates(variables, origin)
+    moments = whole = summary.moments().select(variables)
 
     indexed = summary.vocabulary.index(clean(raw, roles)).select(*variables)
     featured = indexed.where(all_present(indexed, variables)).persist()
-    remaining, refits = featured, []
+    kept, refits = F.lit(True), []
     try:
         while moments.count and len(refits) < max_fits:
+            if refits and _drowned_in_rounding(summary, moments, whole):
+                moments = _moments_of(featured.where(kept), near=moments)
             fit = summary.fit(moments, NO_PENALTY)
             metrics = measure(fit, moments)
             limit = max(min_error, rmse_multiple * metrics.rmse)
-            remaining = remaining.where(F.abs(F.col(roles.label) - predicted(fit)) <= limit)
-            moments = Moments.from_sums(remaining.agg(*sums).first(), variables, origin)
-            refits.append(Refit(summary.model(fit), metrics, metrics.row_count - moments.count))
-            if not refits[-1].outlier_rows:
+            missed = F.abs(F.col(roles.label) - predicted(fit)) > limit
+            outliers = _moments_of(featured.where(missed & kept), near=moments)
+            refits.append(Refit(summary.model(fit), metrics, outliers.count))
+            if not outliers.count:
                 break
+            moments, kept = moments - outliers, kept & ~missed
     finally:
         featured.unpersist()
     return refits
+
+
+def _moments_of(rows: DataFrame, near: Moments) -> Moments:
+    sums = rows.agg(*moment_aggregates(near.variables, near.means)).first()
+    return Moments.from_sums(sums, near.variables, near.means)
+
+
+def _drowned_in_rounding(summary: Summary, rest: Moments, whole: Moments) -> bool:
+    """Whether subtracting has left so little of a spread, or of the error, that it is unsure."""
+    error = measure(summary.fit(rest, NO_PENALTY), rest).rmse
+    least = _LEAST_SHARE_LEFT * whole.deviation
+    return error < least[-1] or bool((rest.deviation < least).any())

@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lotworth.functions.columns import with_nulls_for_absent
+from lotworth.functions.columns import null_count, with_nulls_for_absent
 from lotworth.functions.linear import (
     DEFAULT_SETTINGS,
     FitSettings,
@@ -84,7 +84,7 @@ class CellLayout:
     def aggregate(self, raw: DataFrame) -> DataFrame:
         """The cells of a table or a stream."""
         checked = [name for name in self.roles.required if name in raw.columns]
-        nulls = F.struct(*[F.count_if(F.isnull(name)).alias(name) for name in checked])
+        nulls = F.struct(*[null_count(name).alias(name) for name in checked])
         cells = self.prepare(raw).groupBy(STAGE, PART, *self.roles.categorical)
         return cells.agg(nulls.alias("nulls"), *moment_aggregates(self.measured, self.origin))
 

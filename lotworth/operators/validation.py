@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotworth.functions.columns import aggregate_each, floating_columns
+from lotworth.functions.columns import aggregate_each, floating_columns, null_count
 from lotworth.roles import CAR_ROLES, ColumnRoles
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def validate(rows: DataFrame, roles: ColumnRoles = CAR_ROLES) -> Validation:
     """Check that the table has rows, and that its required columns are present and filled."""
     present = [name for name in roles.required if name in rows.columns]
     missing = [name for name in roles.required if name not in present]
-    total, *nulls = rows.agg(F.count("*"), *[F.count_if(F.isnull(c)) for c in present]).first()
+    total, *nulls = rows.agg(F.count("*"), *map(null_count, present)).first()
     return Validation(total, missing, dict(zip(present, nulls)))
 
 
@@ -82,7 +82,7 @@ def column_checks(rows: DataFrame, expected_types: Mapping[str, str]) -> DataFra
     found, floating = dict(rows.dtypes), floating_columns(rows)
     checks = []
     for name, expected in expected_types.items():
-        nulls = F.count_if(F.isnull(name)) if name in found else F.lit(None).cast("bigint")
+        nulls = null_count(name) if name in found else F.lit(None).cast("bigint")
         nans = F.count_if(F.isnan(name)) if name in floating else nulls * 0
         if found.get(name) == expected:
             status = F.when(nulls + nans > 0, "has_gaps").otherwise("ok")

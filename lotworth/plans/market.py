@@ -9,7 +9,7 @@ from lotworth.operators.registry import newest_model
 from lotworth.operators.splits import key_bucket, side_of
 from lotworth.operators.summary import Summary, summarize
 from lotworth.sources.csv_files import read_text_csv
-from lotworth.sources.export import unpack_export
+from lotworth.sources.export import export_as_csv
 from lotworth.sources.tables import CAR_COLUMNS, read_table
 
 
@@ -36,7 +36,7 @@ def summarize_listings(spark: SparkSession, data_dir: str, part: Column | None =
 
 def exported_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of the bulk export's CSV files, as twelve text columns."""
-    return read_text_csv(spark, unpack_export(spark, data_dir))
+    return read_text_csv(spark, export_as_csv(spark, data_dir))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,13 @@ def model_in_service(spark: SparkSession, data_dir: str) -> tuple[int, PriceMode
     return newest_model(read_table(spark, data_dir, "price_models"))
 
 
+def with_newest_prices(cars: DataFrame, data_dir: str) -> DataFrame:
+    """Add the newest model's ``model_id`` and its ``prediction``, null for incomplete cars."""
+    model_id, model = model_in_service(cars.sparkSession, data_dir)
+    priced = model.transform(cars, keep_incomplete=True)
+    return priced.withColumn("model_id", F.lit(model_id).cast("bigint"))
+
+
 def as_changes(feed: DataFrame, also_deleted: Column | bool = False) -> DataFrame:
     """Rows of the listing feed in the form that a ``ChangingTable`` merges."""
     deleted = ((F.col("change_type") == "delete") | also_deleted).alias("deleted")

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from lotworth.functions.predictions import weighted_sum
 from lotworth.operators.registry import score_as_of
-from lotworth.plans.market import cleaned_listings, model_in_service, once_per_request, requests
+from lotworth.plans.market import (
+    cleaned_listings,
+    model_in_service,
+    once_per_request,
+    requests,
+    with_newest_prices,
+)
 from lotworth.sources.storage import Output, new_folder
 from lotworth.sources.tables import read_table
 
@@ -32,11 +38,9 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     Requests that lack a numeric feature are skipped. The written table lists them as
     ``incomplete``, and their number is logged.
     """
-    model_id, model = model_in_service(spark, data_dir)
-    scored = model.transform(requests(spark, data_dir), keep_incomplete=True)
-    priced = once_per_request(scored, "prediction")
+    priced = with_newest_prices(requests(spark, data_dir), data_dir)
     table = Output(spark, output_dir or new_folder(spark, "predictions"))
-    answers = table.replace(as_answers(priced.withColumn("model_id", F.lit(model_id).cast("long"))))
+    answers = table.replace(as_answers(once_per_request(priced, "model_id", "prediction")))
     if skipped := answers.where(F.col("status") == INCOMPLETE).count():
         log.warning("Skipped %d requests that lack a numeric feature", skipped)
     return answers.where(F.col("status") == SCORED).drop("status")

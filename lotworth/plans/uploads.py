@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotworth.functions.columns import aggregate_each
+from lotworth.functions.columns import aggregate_each, null_count
 from lotworth.functions.numbers import inferred_type
 from lotworth.operators.stock import check_headers, update_stock
 from lotworth.operators.validation import issue_messages
@@ -27,7 +27,7 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     required = CAR_ROLES.required
     files = _files(spark, data_dir).withColumn("missing", absent_from_header(required))
     total_rows = F.count("row_no")
-    nulls = {name: F.count_if(F.isnull(name)) for name in required}
+    nulls = {name: null_count(name) for name in required}
     return (
         upload_rows(files, required, keep_empty=True)
         .groupBy("upload_id", "missing")

@@ -11,32 +11,49 @@ from lotworth.sources.tables import CAR_COLUMNS, CAR_TYPES, read_table
 
 LINES_PER_PIECE = 500_000
 
+_HEADER = ",".join(CAR_COLUMNS)
+# Whole lines pass through the CSV writer as one column that is named by the header. All of the
+# writer's special characters are the line feed, which no line holds, so it alters nothing.
+_VERBATIM = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": "",
+    **dict.fromkeys(("sep", "quote", "escape", "comment"), "\n"),
+}
+
+
+def export_as_csv(spark: SparkSession, data_dir: str) -> str:
+    """Write the export's data lines, unchanged, to new CSV files; return their folder.
+
+    Each task writes the lines that it reads, so nothing is shuffled and the files come out even,
+    however large or small the original ones were. ``unpack_export`` keeps those apart instead.
+    """
+    folder = new_folder(spark, "export")
+    lines = read_table(spark, data_dir, "listing_csv_lines").where(_is_data_line())
+    lines.select(F.col("line_text").alias(_HEADER)).write.options(**_VERBATIM).csv(folder)
+    return folder
+
 
 def unpack_export(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None = None,
-    lines_per_piece: int = LINES_PER_PIECE,
-) -> str:
-    """Write the export's lines, unchanged and in order, back to CSV files; return their folder.
+    spark: SparkSession, data_dir: str, folder: str, lines_per_piece: int = LINES_PER_PIECE
+) -> None:
+    """Write each file of the export, its lines unchanged and in order, to a subfolder of its own.
 
     A long file is cut into pieces that each start with the header, so that no task has to
     write a whole file.
     """
-    lines = read_table(spark, data_dir, "listing_csv_lines")
     piece = Window.partitionBy("file_id", "piece").orderBy("line_no")
     needs_header = (F.row_number().over(piece) == 1) & (F.col("line_no") > 1)
-    text = F.concat_ws("\n", F.when(needs_header, ",".join(CAR_COLUMNS)), "line_text")
-    folder = folder or new_folder(spark, "export")
     (
-        lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-        .withColumn("text", text)
+        read_table(spark, data_dir, "listing_csv_lines")
+        .withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
+        .withColumn("text", F.concat_ws("\n", F.when(needs_header, _HEADER), "line_text"))
         .sortWithinPartitions("file_id", "piece", "line_no")
         .select("file_id", "piece", "text")
         .write.partitionBy("file_id", "piece")
         .text(folder)
     )
-    return folder
 
 
 def exported_file_id(file_path: Column) -> Column:
@@ -46,7 +63,7 @@ def exported_file_id(file_path: Column) -> Column:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The data lines that break the raw schema, with the first reason that applies."""
-    data = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
+    data = lines.where(_is_data_line())
     split = computed_once(data, {"fields": split_fields(F.col("line_text"))})
     integers = {
         name: field_text(F.get("fields", place))
@@ -71,3 +88,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         names_where({name: F.col(name) for name in integers}).alias("bad_columns"),
         "line_text",
     )
+
+
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 1) & ~is_blank(F.col("line_text"))

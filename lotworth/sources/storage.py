@@ -101,9 +101,16 @@ class Output:
         with self.publishing() as path:
             return write_and_read(rows, path, *partition_by)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The table's current rows. With a schema, a table that was never written is empty."""
+    def read(self, schema: StructType | str | None = None, table: str = "") -> DataFrame:
+        """The rows of the current version, or of one ``table`` in it.
+
+        With a schema, an output that was never written is empty.
+        """
         if schema is None:
-            return self.spark.read.parquet(self.current().path)
-        newest = [version.path for version in self.versions()[-1:]]
+            return self.spark.read.parquet(f"{self.current().path}/{table}")
+        newest = [f"{version.path}/{table}" for version in self.versions()[-1:]]
         return self.spark.read.schema(schema).parquet(*newest)
+
+    def read_all(self, schema: StructType | str) -> DataFrame:
+        """The rows of all versions, for a table whose versions add to each other."""
+        return self.spark.read.schema(schema).parquet(*[v.path for v in self.versions()])

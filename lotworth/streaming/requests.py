@@ -6,15 +6,16 @@ Rows may arrive late without limit and must still count, so no job here sets a w
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotworth.functions.columns import aggregate_each, nested_literal
+from lotworth.functions.columns import aggregate_each, nested_literal, null_count
 from lotworth.functions.dates import utc_day
 from lotworth.functions.numbers import unit_number
-from lotworth.operators.evaluation import evaluate
-from lotworth.plans.market import model_in_service, once_per_request
+from lotworth.plans.market import model_in_service, with_newest_prices
 from lotworth.plans.scoring import as_answers
 from lotworth.roles import CAR_ROLES
 from lotworth.sources.storage import new_folder
-from lotworth.streaming.runner import append_to_table, keep_table_current, stream_table
+from lotworth.streaming.deliveries import first_deliveries
+from lotworth.streaming.matching import follow_daily_error
+from lotworth.streaming.runner import append_updates, keep_table_current, stream_table
 
 # A deal counts for a quote if it closes within this many hours of the request.
 MATCH_HOURS = 720
@@ -33,7 +34,7 @@ def stream_daily_validation(
         {
             "column_name": F.lit(name),
             "row_count": F.count("*"),
-            "null_count": F.count_if(F.isnull(name)),
+            "null_count": null_count(name),
             "unreadable_count": F.count_if(unreadable.get(name, F.lit(False))),
         }
         for name in checked
@@ -68,43 +69,22 @@ def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Answer each request exactly once with the newest model, however often it is delivered."""
-    model_id, model = model_in_service(spark, data_dir)
-    scored = model.transform(_requests(spark, data_dir), keep_incomplete=True)
-    priced = once_per_request(scored, "prediction")
-    answers = as_answers(priced.withColumn("model_id", F.lit(model_id).cast("long")))
-    return append_to_table(answers, output_dir or new_folder(spark, "answers"))
+    priced = with_newest_prices(_requests(spark, data_dir), data_dir)
+    new = first_deliveries(priced.select("request_id", "model_id", "prediction"), "request_id")
+    return append_updates(as_answers(new), output_dir or new_folder(spark, "answers"))
 
 
 def stream_realized_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, salts: int = 4
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Match quotes with the deals that follow, whichever arrives first; return daily errors.
+    """Follow, day by day, how far the newest model's quotes are from the prices then paid.
 
-    The matches are appended to a table. The deals of one request are spread over ``salts`` join
-    keys, and its quote is kept under each, so more salts trade state for balance. The number
-    must stay the same for the life of a checkpoint.
+    Every deal that closes within 720 hours of its request counts once, whichever arrives first.
     """
-    _, model = model_in_service(spark, data_dir)
-    scored = model.transform(_requests(spark, data_dir).where(F.isnotnull("requested_at")))
-    quotes = once_per_request(scored, "requested_at", "prediction").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    )
-    deals = (
-        stream_table(spark, data_dir, "closed_deals")
-        .select("deal_id", "request_id", "closed_at", "selling_price")
-        .where(F.isnotnull("request_id") & F.isnotnull("closed_at") & F.isnotnull("selling_price"))
-        .dropDuplicates(["deal_id"])
-        .withColumn("salt", F.pmod(F.hash("deal_id"), F.lit(salts)))
-    )
-    deadline = F.timestamp_add("HOUR", F.lit(MATCH_HOURS), "requested_at")
-    matches = (
-        deals.join(quotes, ["request_id", "salt"])
-        .where(F.col("closed_at").between(F.col("requested_at"), deadline))
-        .select("deal_id", utc_day("closed_at").alias("closed_day"), "selling_price", "prediction")
-    )
-    matched = append_to_table(matches, output_dir or new_folder(spark, "matched-deals"))
-    daily = evaluate(matched, "selling_price", by=["closed_day"])
-    return daily.withColumnRenamed("row_count", "deal_count").drop("r2")
+    quotes = with_newest_prices(_requests(spark, data_dir), data_dir)
+    deals = stream_table(spark, data_dir, "closed_deals")
+    folder = output_dir or new_folder(spark, "realized-error")
+    return follow_daily_error(quotes, deals, MATCH_HOURS, folder)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

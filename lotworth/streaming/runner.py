@@ -48,6 +48,32 @@ def for_each_batch(
     _catch_up(stream.sparkSession, writer, folder)
 
 
+def append_updates(updates: DataFrame, folder: str) -> DataFrame:
+    """Add each batch of updated rows to ``<folder>/table`` exactly once, and return them all."""
+    table = Output(updates.sparkSession, f"{folder}/table", keep=None)
+    publish_each_batch(updates, table, lambda batch, path: batch.write.parquet(path), folder)
+    return table.read_all(updates.schema)
+
+
+def publish_each_batch(
+    updates: DataFrame, output: Output, write: Callable[[DataFrame, str], None], folder: str
+) -> None:
+    """Let ``write`` turn each batch of updated rows into a version of the output, exactly once.
+
+    A version bears its batch's number. A batch that comes again after a stop, although it was
+    published, is only run through to bring the stream's state up to date.
+    """
+
+    def publish(batch: DataFrame, number: int) -> None:
+        if any(version.number >= number for version in output.versions()):
+            batch.write.format("noop").mode("append").save()
+            return
+        with output.publishing(number) as path:
+            write(batch, path)
+
+    _catch_up(output.spark, updates.writeStream.outputMode("update").foreachBatch(publish), folder)
+
+
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
     with _state_defaults(spark):
