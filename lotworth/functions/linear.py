@@ -92,7 +92,8 @@ def measure(fit: LinearFit | None, moments: Moments) -> Metrics:
     data = moments.select([*fit.features, fit.label])
     error = np.append(np.negative(fit.coefficients), 1.0)
     mean_error = float(error @ data.mean - fit.intercept)
-    variance, label_variance = float(error @ data.covariance @ error), float(data.covariance[-1, -1])
+    variance = float(error @ data.covariance @ error)
+    label_variance = float(data.covariance[-1, -1])
     mean_square = mean_error**2 + (variance if variance > NOISE * label_variance else 0.0)
     r2 = 1 - mean_square / label_variance if label_variance > 0 else None
     return Metrics(moments.count, mean_error, mean_square**0.5, r2)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from lotworth.functions import linear, moments
 from lotworth.functions.linear import DEFAULT_SETTINGS, FitSettings, fit_linear, measure
 from lotworth.functions.moments import Moments
+from lotworth.operators.cells import PART
 from lotworth.operators.cleaning import FEATURED, STAGE
 from lotworth.operators.splits import TEST, TRAIN
-from lotworth.operators.summary import PART, Summary
+from lotworth.operators.summary import Summary
 
 # Two features whose squared correlation exceeds this cannot be told apart.
 _COLLINEAR = 0.999999
@@ -41,13 +42,15 @@ def compare_group_models(
                 for side in ("_train", "_test")
             )
             fits = [fit_linear(train, features, label, settings) for train in trains]
+            own = [measure(fit, test).rmse for fit, test in zip(fits, tests)]
+            shared = [measure(overall, test).rmse for test in tests]
             yield pa.record_batch(
                 {
                     column: batch[column],
                     "train_rows": pa.array([train.count for train in trains], pa.int64()),
                     "test_rows": pa.array([test.count for test in tests], pa.int64()),
-                    "rmse": pa.array([m.rmse for m in map(measure, fits, tests)], pa.float64()),
-                    "global_rmse": pa.array([measure(overall, t).rmse for t in tests], pa.float64()),
+                    "rmse": pa.array(own, pa.float64()),
+                    "global_rmse": pa.array(shared, pa.float64()),
                 }
             )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotworth.functions.columns import aggregate_each
 from lotworth.operators.ranking import running_totals
-from lotworth.sources.storage import checkpointed
+from lotworth.sources.storage import stored
 
 _BINS_PER_DOUBLING = 64
 
@@ -22,7 +22,7 @@ def error_intervals(errors: DataFrame, levels: Sequence[int]) -> DataFrame:
     A histogram shows which bins hold those ranks. Only the errors in these bins are sorted,
     and every other bin takes part as a single count.
     """
-    binned = checkpointed(errors.select("calibrates", "error", _bin(F.col("error")).alias("bin")))
+    binned = stored(errors.select("calibrates", "error", _bin(F.col("error")).alias("bin")))
     counts = (
         F.count_if("calibrates").alias("calibration"),
         F.count_if(~F.col("calibrates")).alias("test"),

@@ -13,7 +13,7 @@ from lotworth.functions.predictions import weighted_sum
 from lotworth.operators.cleaning import cast_numbers, parse_units
 from lotworth.operators.vocabulary import Vocabulary, read_vocabulary
 from lotworth.roles import ColumnRoles, index_name
-from lotworth.sources.storage import Output
+from lotworth.sources.storage import Output, write_tables
 from lotworth.sources.tables import small_table
 
 _WEIGHTS_SCHEMA = "roles string, intercept double, coefficients array<double>"
@@ -61,13 +61,15 @@ class PriceModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the model in the folder. Weights and vocabulary change together or not at all."""
         with Output(spark, folder).publishing() as path:
-            self.write_version(spark, path)
+            write_tables(self.to_tables(spark), path)
 
-    def write_version(self, spark: SparkSession, path: str) -> None:
-        """Write the model's tables into a version that is being published."""
+    def to_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The tables that make up a saved model, by name."""
         weights = [(self.roles.to_json(), self.intercept, self.coefficients)]
-        small_table(spark, weights, _WEIGHTS_SCHEMA).write.parquet(f"{path}/weights")
-        self.vocabulary.to_table(spark).write.parquet(f"{path}/vocabulary")
+        return {
+            "weights": small_table(spark, weights, _WEIGHTS_SCHEMA),
+            "vocabulary": self.vocabulary.to_table(spark),
+        }
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:

@@ -42,8 +42,10 @@ def running_totals(
         f"running_{name}": F.coalesce(F.get("_before", place), F.lit(0)) + F.sum(name).over(so_far)
         for place, name in enumerate(amounts)
     }
+    # Hashing the ranges would send several to one task and none to others.
+    one_each = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
     # The offsets have at most one row per shuffle partition, plus one per group.
-    placed = ranges.join(F.broadcast(offsets), [group, "_range"])
+    placed = one_each.join(F.broadcast(offsets), [group, "_range"])
     return placed.withColumns(running).drop("_range", "_before")
 
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import quoted
+from lotworth.operators.cells import PART
 from lotworth.operators.cleaning import DROPPED, FEATURED, STAGE
 from lotworth.operators.evaluation import residuals
 from lotworth.operators.features import add_features
 from lotworth.operators.profiling import profile, schema_table
-from lotworth.operators.splits import TEST
-from lotworth.operators.summary import PART
 from lotworth.operators.training import TrainingRun
-from lotworth.sources.storage import Output
+from lotworth.sources.storage import Output, write_tables
 from lotworth.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -21,53 +20,52 @@ log = logging.getLogger(__name__)
 RAW_PREVIEW_ROWS = 10
 FEATURED_PREVIEW_ROWS = 5
 
+_NULLS_SCHEMA = "column_name string, nulls bigint, passed boolean"
+
 
 def publish_run(run: TrainingRun, folder: str) -> str:
     """Replace ``<folder>/reports`` and ``<folder>/model``, and return the path of the latter.
 
     The reports are the tables ``schema``, ``raw_preview``, ``featured_preview``, ``profile``,
-    ``null_counts``, ``summary``, ``coefficients`` and ``residuals``. They cost one more scan of
-    the input. A run without a model writes neither of the last two and keeps the saved model.
+    ``null_counts``, ``summary``, ``coefficients`` and ``residuals``. A run without a model writes
+    neither of the last two and keeps the saved model. Train with ``store_rows``, or the profile
+    and the residuals each parse the input again.
     """
     spark, model_path = run.raw.sparkSession, f"{folder}/model"
-    cleaned = run.summary.layout.prepare(run.raw).where(F.col(STAGE) != DROPPED).persist()
-    try:
-        with Output(spark, f"{folder}/reports").publishing() as path:
-            for name, table in _report_tables(run, cleaned).items():
-                table.write.parquet(f"{path}/{name}")
-    finally:
-        cleaned.unpersist()
-    log.info("Wrote the reports to %s", path)
+    tables = {name: table.coalesce(1) for name, table in _overviews(run).items()}
+    if run.model:
+        tables["coefficients"] = run.model.coefficient_table(spark).coalesce(1)
+        tables["residuals"] = _residuals(run)
+    with Output(spark, f"{folder}/reports").publishing() as path:
+        write_tables(tables, path)
     if run.model:
+        log.info("Coefficients: %s", run.model.fit.terms)
         run.model.save(spark, model_path)
-        log.info("Saved the model to %s: %s", model_path, run.model.fit.terms)
     return model_path
 
 
-def _report_tables(run: TrainingRun, cleaned: DataFrame) -> dict[str, DataFrame]:
-    spark, roles = cleaned.sparkSession, run.summary.roles
-    usable = cleaned.where(F.col(STAGE) == FEATURED)
-    featured = add_features(usable, run.summary.vocabulary, roles)
+def _overviews(run: TrainingRun) -> dict[str, DataFrame]:
+    """The reports of a few rows that need no model."""
+    spark, roles, stage = run.raw.sparkSession, run.summary.roles, F.col(STAGE)
+    featured = add_features(run.rows.where(stage == FEATURED), run.summary.vocabulary, roles)
+    vectors = featured.select("features", roles.label)
     nulls = [(name, count, count == 0) for name, count in run.validation.null_counts.items()]
-    tables = {
+    return {
         "schema": schema_table(run.raw),
         "raw_preview": _first_rows(run.raw, RAW_PREVIEW_ROWS),
-        "profile": profile(cleaned.drop(STAGE, PART)),
-        "featured_preview": _first_rows(
-            featured.select("features", roles.label), FEATURED_PREVIEW_ROWS
-        ),
-        "null_counts": small_table(spark, nulls, "column_name string, nulls bigint, passed boolean"),
+        "featured_preview": _first_rows(vectors, FEATURED_PREVIEW_ROWS),
+        "profile": profile(run.rows.where(stage != DROPPED).drop(STAGE, PART)),
+        "null_counts": small_table(spark, nulls, _NULLS_SCHEMA),
         "summary": run.to_table(),
     }
-    if run.model:
-        tables["coefficients"] = run.model.coefficient_table(spark)
-    tables = {name: table.coalesce(1) for name, table in tables.items()}
-    if run.model:
-        modelled = (roles.label, *roles.numeric, *roles.categorical)
-        others = [quoted(name) for name in run.raw.columns if name not in modelled]
-        tested = run.model.transform(usable.where(F.col(PART) == TEST))
-        tables["residuals"] = residuals(tested, roles.label, keep=others)
-    return tables
+
+
+def _residuals(run: TrainingRun) -> DataFrame:
+    """The test rows' errors, beside the columns that the model does not use, such as the name."""
+    roles = run.summary.roles
+    modelled = (roles.label, *roles.numeric, *roles.categorical)
+    others = [quoted(name) for name in run.raw.columns if name not in modelled]
+    return residuals(run.test_predictions(), roles.label, keep=others)
 
 
 def _first_rows(rows: DataFrame, size: int) -> DataFrame:

@@ -1,24 +1,18 @@
-"""One scan of the raw rows that yields everything training needs.
+"""Answer questions about a table from its cells: counts, validation, fits and their errors.
 
-A category's index depends on the whole table, so it is unknown during the scan. The rows are
-therefore aggregated into *cells*, one per combination of raw categories, that hold counts and
-sums of products. All else comes from the cells: row counts, validation, the vocabulary and,
-since an index is constant within a cell, the exact moments of all features.
-
-Frequent combinations are added up before the shuffle, and the cells remain a distributed table.
-Only one row of sums per part, such as train and test, is collected.
+Only one row of sums per part, such as train and test, is collected. Any number of models can then
+be fitted and measured without reading the table again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lotworth.functions.columns import null_count, with_nulls_for_absent
 from lotworth.functions.linear import (
     DEFAULT_SETTINGS,
     FitSettings,
@@ -27,67 +21,15 @@ from lotworth.functions.linear import (
     fit_linear,
     measure,
 )
-from lotworth.functions.moments import (
-    Moments,
-    merged_aggregates,
-    moment_aggregates,
-    too_far_from_origin,
-)
-from lotworth.operators.cleaning import DROPPED, FEATURED, STAGE, with_stage
+from lotworth.functions.moments import Moments, too_far_from_origin
+from lotworth.operators.cells import PART, CellLayout, prepare_rows
+from lotworth.operators.cleaning import DROPPED, FEATURED, STAGE
 from lotworth.operators.model import PriceModel
-from lotworth.operators.validation import DataQualityError, Validation
+from lotworth.operators.validation import Validation
 from lotworth.operators.vocabulary import Vocabulary, fit_vocabulary
 from lotworth.roles import CAR_ROLES, ColumnRoles
 from lotworth.sources.storage import checkpointed
 
-PART = "_part"
-
-
-@dataclass(frozen=True)
-class CellLayout:
-    """What the cells hold.
-
-    Attributes:
-        roles: The columns to clean, check and measure.
-        part: An expression over cleaned rows with few values, such as a side, fold or month.
-            Rows for which it is null are counted and shape the vocabulary, but enter no fit.
-        extra_labels: Further expressions to measure, by name, to fit them in the label's place.
-        origin: The values from which variables are measured, where that is not zero.
-    """
-
-    roles: ColumnRoles = CAR_ROLES
-    part: Column | None = None
-    extra_labels: Mapping[str, Column] = field(default_factory=dict)
-    origin: Mapping[str, float] = field(default_factory=dict)
-
-    @property
-    def measured(self) -> tuple[str, ...]:
-        return (*self.roles.numeric, self.roles.label, *self.extra_labels)
-
-    @property
-    def variables(self) -> tuple[str, ...]:
-        return (*self.measured, *self.roles.indexes)
-
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        """Converted rows with their stage and part.
-
-        Without the label or a critical column there is nothing to clean, which is an error. Any
-        other absent column is left for validation to report, and counts as having no values.
-        """
-        roles = self.roles
-        if absent := sorted({roles.label, *roles.critical} - set(raw.columns)):
-            raise DataQualityError(f"Cannot train without the columns {absent}")
-        part = F.lit("all") if self.part is None else self.part
-        staged = with_stage(with_nulls_for_absent(raw, roles.numeric + roles.categorical), roles)
-        return staged.withColumns({PART: part, **self.extra_labels})
-
-    def aggregate(self, raw: DataFrame) -> DataFrame:
-        """The cells of a table or a stream."""
-        checked = [name for name in self.roles.required if name in raw.columns]
-        nulls = F.struct(*[null_count(name).alias(name) for name in checked])
-        cells = self.prepare(raw).groupBy(STAGE, PART, *self.roles.categorical)
-        return cells.agg(nulls.alias("nulls"), *moment_aggregates(self.measured, self.origin))
-
 
 class Summary:
     """Counts, validation, fits and errors of a table, all answered from its cells.
@@ -103,7 +45,6 @@ class Summary:
         self.layout = layout
         self.roles = layout.roles
         self.vocabulary = vocabulary or self._vocabulary_of(cells)
-        self._checked = cells.schema["nulls"].dataType.names
 
     def with_vocabulary(self, vocabulary: Vocabulary) -> Summary:
         """The same rows under other indexes."""
@@ -115,10 +56,7 @@ class Summary:
 
     def sums_by(self, *categorical: str) -> DataFrame:
         """The sums of all variables per stage, part and value of the given columns."""
-        nulls = F.struct(*[F.sum(F.col("nulls")[name]).alias(name) for name in self._checked])
-        sums = merged_aggregates(len(self.layout.measured), self.roles.indexes)
-        indexed = self.vocabulary.index(self.cells)
-        return indexed.groupBy(STAGE, PART, *categorical).agg(nulls.alias("nulls"), *sums)
+        return self.layout.merge(self.vocabulary.index(self.cells), categorical)
 
     @property
     def raw_rows(self) -> int:
@@ -128,10 +66,11 @@ class Summary:
     def validation(self) -> Validation:
         """The validation of the cleaned rows."""
         cleaned = [row for row in self._totals if row[STAGE] != DROPPED]
+        checked = self.layout.checked
         return Validation(
             total_rows=sum(row.row_count for row in cleaned),
-            missing_columns=[name for name in self.roles.required if name not in self._checked],
-            null_counts={name: sum(row.nulls[name] for row in cleaned) for name in self._checked},
+            missing_columns=[name for name in self.roles.required if name not in checked],
+            null_counts={name: sum(row.nulls[name] for row in cleaned) for name in checked},
         )
 
     @cached_property
@@ -193,14 +132,22 @@ def summarize(
     part: Column | None = None,
     extra_labels: Mapping[str, Column] | None = None,
 ) -> Summary:
-    """Scan the raw rows once; see ``CellLayout`` for the arguments.
+    """Scan the raw rows once, and sum them up per ``part`` as ``prepare_rows`` describes.
+
+    ``extra_labels`` names further expressions over converted rows, to fit in the label's place.
+    """
+    prepared = prepare_rows(raw, roles, part).withColumns(dict(extra_labels or {}))
+    return summarize_prepared(prepared, CellLayout.of(raw, roles, list(extra_labels or {})))
+
+
+def summarize_prepared(prepared: DataFrame, layout: CellLayout) -> Summary:
+    """Aggregate prepared rows into cells, which are kept in the shared folder.
 
     Only if a column varies by a tiny fraction of its size is there a second scan, which
     measures from the means that the first one found.
     """
-    layout = CellLayout(roles, part, extra_labels or {})
-    summary = Summary(checkpointed(layout.aggregate(raw)), layout)
+    summary = Summary(checkpointed(layout.aggregate(prepared)), layout)
     if not summary.lost_precision:
         return summary
     centred = replace(layout, origin=summary.moments().select(layout.measured).means)
-    return Summary(checkpointed(centred.aggregate(raw)), centred, summary.vocabulary)
+    return Summary(checkpointed(centred.aggregate(prepared)), centred, summary.vocabulary)

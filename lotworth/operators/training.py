@@ -5,27 +5,62 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lotworth.functions.linear import DEFAULT_SETTINGS, FitSettings, Metrics
+from lotworth.operators.cells import PART, CellLayout, prepare_rows
+from lotworth.operators.cleaning import FEATURED, STAGE
 from lotworth.operators.model import PriceModel
 from lotworth.operators.splits import TEST, TRAIN, random_side
-from lotworth.operators.summary import Summary, summarize
+from lotworth.operators.summary import Summary, summarize_prepared
 from lotworth.operators.validation import Validation
 from lotworth.roles import CAR_ROLES, ColumnRoles
+from lotworth.sources.storage import stored
 from lotworth.sources.tables import small_table
 
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """What a run found. ``metrics`` are those of the test rows; no training rows, no ``model``."""
+    """What a run found.
+
+    Attributes:
+        raw: The input.
+        rows: The input as converted, with each row's stage and side.
+        summary: The sums behind the run, from which further models can be fitted.
+        validation: The check of the cleaned rows.
+        model: The fitted model; None without training rows.
+        train_metrics: The model's errors on the training rows.
+        metrics: Its errors on the test rows.
+    """
 
     raw: DataFrame
+    rows: DataFrame
     summary: Summary
     validation: Validation
     model: PriceModel | None
     train_metrics: Metrics
     metrics: Metrics
 
+    def test_predictions(self) -> DataFrame:
+        """The rows behind ``metrics``, with their index columns and ``prediction``."""
+        if self.model is None:
+            raise ValueError("The run had no training rows, so it has no model")
+        tested = (F.col(STAGE) == FEATURED) & (F.col(PART) == TEST)
+        return self.model.transform(self.rows.where(tested))
+
+    def describe(self) -> str:
+        """The run's counts, issues and test metrics as lines of text."""
+        lines = [
+            f"Cleaned rows: {self.validation.total_rows} of {self.summary.raw_rows}",
+            f"Issues: {'; '.join(self.validation.issues) or 'none'}",
+            f"Features: {len(self.summary.roles.features)}",
+            f"Training rows: {self.train_metrics.row_count}",
+            f"Test rows: {self.metrics.row_count}",
+            f"RMSE: {_decimals(self.metrics.rmse, 2)}",
+            f"R-squared: {_decimals(self.metrics.r2, 4)}",
+        ]
+        return "\n".join(lines)
+
     def to_table(self) -> DataFrame:
         """The run as one row: counts, issues, weights and errors."""
         model, train, test = self.model, self.train_metrics, self.metrics
@@ -43,8 +78,7 @@ class TrainingRun:
             "rmse double": test.rmse,
             "r2 double": test.r2,
         }
-        spark = self.summary.cells.sparkSession
-        return small_table(spark, [list(fields.values())], ", ".join(fields))
+        return small_table(self.raw.sparkSession, [list(fields.values())], ", ".join(fields))
 
 
 def train(
@@ -55,6 +89,7 @@ def train(
     *,
     train_only_vocabulary: bool = False,
     strict: bool = False,
+    store_rows: bool = False,
 ) -> TrainingRun:
     """Train a model on the training side of the raw rows and measure it on the test side.
 
@@ -65,11 +100,20 @@ def train(
         settings: The penalty and the iteration limit.
         train_only_vocabulary: Keep the test rows from shaping the category indexes.
         strict: Raise ``DataQualityError`` on validation issues, which otherwise only warn.
+        store_rows: Keep the converted rows in the shared folder. Later looks at the run's rows
+            then parse nothing again, and find a random split exactly as it was drawn.
     """
-    summary = summarize(raw, roles, random_side() if side is None else side)
+    rows = prepare_rows(raw, roles, random_side() if side is None else side)
+    if store_rows:
+        rows = stored(rows)
+    summary = summarize_prepared(rows, CellLayout.of(raw, roles))
     if train_only_vocabulary:
         summary = summary.with_vocabulary_of(TRAIN)
     validation = summary.validation.report(strict)
     model = summary.model(summary.fit(summary.moments([TRAIN]), settings))
     train_metrics, test_metrics = (summary.evaluate(model, part) for part in (TRAIN, TEST))
-    return TrainingRun(raw, summary, validation, model, train_metrics, test_metrics)
+    return TrainingRun(raw, rows, summary, validation, model, train_metrics, test_metrics)
+
+
+def _decimals(value: float | None, places: int) -> str:
+    return "undefined" if value is None else f"{value:.{places}f}"

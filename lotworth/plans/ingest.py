@@ -30,7 +30,7 @@ def read_csv_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFram
 def malformed_csv_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the lines with a wrong number of fields or a bad integer, with place and reason."""
+    """Quarantine lines with a wrong number of fields or a bad integer, with place and reason."""
     quarantine = Output(spark, output_dir or new_folder(spark, "malformed-lines"))
     return quarantine.replace(malformed_lines(read_table(spark, data_dir, "listing_csv_lines")))
 

@@ -40,7 +40,8 @@ FROM {long_form(_BY_NEWEST_MODEL, CATEGORIES, "category")} GROUP BY ALL
 
 WORST_ERRORS_PER_CAR_NAME = f"""
 SELECT car_name,
-    row_number() OVER (PARTITION BY car_name ORDER BY error DESC, listing_id)::INTEGER AS error_rank,
+    row_number() OVER (PARTITION BY car_name ORDER BY error DESC, listing_id)::INTEGER
+        AS error_rank,
     listing_id, selling_price, prediction, error
 FROM ({RESIDUAL_REPORT}) WHERE car_name IS NOT NULL QUALIFY error_rank <= 3
 """
@@ -53,7 +54,8 @@ FROM ({RESIDUAL_REPORT}) GROUP BY ALL
 
 EVALUATE_ASKING_PRICES = f"""
 WITH pairs AS (
-    SELECT selling_price, asking_price AS prediction FROM {DEALS} JOIN {REQUESTS} USING (request_id))
+    SELECT selling_price, asking_price AS prediction
+    FROM {DEALS} JOIN {REQUESTS} USING (request_id))
 SELECT count(*) AS row_count, (SELECT count(*) FROM pairs) - count(*) AS skipped_rows, {RMSE}, {R2}
 FROM pairs WHERE selling_price IS NOT NULL AND isfinite(prediction)
 """

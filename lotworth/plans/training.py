@@ -1,5 +1,7 @@
 """Training jobs that end in a model: handed to the caller, saved, replaced or promoted."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ from lotworth.sources.export import export_as_csv
 from lotworth.sources.storage import Output, new_folder
 from lotworth.sources.tables import CAR_COLUMNS, read_table, small_table
 
+log = logging.getLogger(__name__)
+
 # CSV files carry no id, so these values stand in for one. Repeated lines then share a side.
 CSV_SPLIT_KEY = ("year", "selling_price", "km_driven")
 
@@ -38,6 +42,7 @@ def train_and_evaluate_from_csv(spark: SparkSession, data_dir: str) -> DataFrame
     Cleans and validates the rows, fits a random 80% of them and measures the model on the rest.
     """
     run = train(read_raw(spark, export_as_csv(spark, data_dir)))
+    log.info("Trained on the export\n%s", run.describe())
     return run.to_table().select(
         F.col("cleaned_rows").alias("total_rows"),
         "issues",
@@ -55,7 +60,7 @@ def train_report_and_save_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The scheduled run: train repeatably on the export, then publish the reports and the model."""
-    run = train(exported_fields(spark, data_dir), side=keyed_side(*CSV_SPLIT_KEY))
+    run = train(exported_fields(spark, data_dir), side=keyed_side(*CSV_SPLIT_KEY), store_rows=True)
     model_path = publish_run(run, output_dir or new_folder(spark, "training"))
     counts = ("raw_rows", "cleaned_rows", "feature_count", "train_rows", "test_rows")
     return run.to_table().select(*counts, "rmse", "r2", F.lit(model_path).alias("model_path"))
@@ -89,7 +94,7 @@ def retrain_and_replace_model(
 def train_save_reload_and_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a ``model``, then write ``predictions`` for the requests from the saved copy."""
+    """Train and save a ``model``, then let the saved copy write the requests' ``predictions``."""
     folder = output_dir or new_folder(spark, "pricing")
     trained = train(listings(spark, data_dir), side=listing_side()).model
     if model := _save_and_load(spark, trained, f"{folder}/model"):

@@ -44,7 +44,8 @@ headers AS (
     FROM {_FILES})
 SELECT upload_id, coalesce(size, 0) AS total_rows,
     if(size IS NULL, ['DataFrame is empty'],
-        if(missing = [], [], ['Missing columns: [''' || array_to_string(missing, ''', ''') || ''']'])
+        if(missing = [], [],
+            ['Missing columns: [''' || array_to_string(missing, ''', ''') || ''']'])
         || {each(REQUIRED, _NULL_MESSAGE, " || ")}) AS issues
 FROM headers LEFT JOIN nulls USING (upload_id)
 """

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 
 
@@ -47,6 +52,22 @@ def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, which suits many rows that are read by column."""
+    return write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+
+
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each table as Parquet to a new subfolder of its name, all at the same time."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = []
+        for name, rows in tables.items():
+            write = inheritable_thread_target(rows.sparkSession)(rows.write.parquet)
+            writes.append(pool.submit(write, f"{folder}/{name}"))
+        for write in writes:
+            write.result()
+
+
 class Version(NamedTuple):
     number: int
     path: str
@@ -92,6 +113,7 @@ class Output:
         path = f"{self.folder}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         yield path
         self._files.create(self._path(f"{path}/{_MARKER}"), False).close()
+        log.info("Published %s", path)
         self._own.append(path)
         if self._keep is not None and len(self._own) > self._keep:
             self._files.delete(self._path(self._own.pop(0)), True)

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotworth.functions.linear import DEFAULT_SETTINGS, objective
+from lotworth.operators.cells import CellLayout, prepare_rows
 from lotworth.operators.changes import ChangingTable
 from lotworth.operators.cleaning import DROPPED, STAGE, with_stage
-from lotworth.operators.summary import CellLayout, Summary
+from lotworth.operators.summary import Summary
 from lotworth.operators.vocabulary import ENTRY_SCHEMA
 from lotworth.plans.cleaning import clean_listings
 from lotworth.plans.market import as_changes
 from lotworth.roles import CAR_ROLES
 from lotworth.sources.csv_files import CSV_OPTIONS, text_schema
 from lotworth.sources.export import exported_file_id, unpack_export
-from lotworth.sources.storage import Output, new_folder
+from lotworth.sources.storage import Output, new_folder, write_tables
 from lotworth.sources.tables import CAR_COLUMNS, small_table
 from lotworth.streaming.runner import append_to_table, file_stream, for_each_batch, stream_table
 
@@ -100,7 +101,8 @@ def stream_refit_model(
     Returns the last model as one row, with its label lists and the rows behind it.
     """
     folder = output_dir or new_folder(spark, "refit")
-    layout, saved = CellLayout(CAR_ROLES), Output(spark, f"{folder}/model")
+    stream = stream_table(spark, data_dir, "car_listings")
+    layout, saved = CellLayout.of(stream, CAR_ROLES), Output(spark, f"{folder}/model")
 
     def refit(cells: DataFrame) -> None:
         cells.persist()
@@ -110,10 +112,10 @@ def stream_refit_model(
         finally:
             cells.unpersist()
 
-    stream = stream_table(spark, data_dir, "car_listings")
-    for_each_batch(layout.aggregate(stream), refit, folder, mode="complete")
+    all_cells = layout.aggregate(prepare_rows(stream, CAR_ROLES))
+    for_each_batch(all_cells, refit, folder, mode="complete")
     if not saved.versions():
-        refit(layout.aggregate(small_table(spark, [], stream.schema.toDDL())))
+        refit(spark.createDataFrame([], all_cells.schema))
     return _model_row(spark, saved.current().path)
 
 
@@ -121,14 +123,14 @@ def _write_model(summary: Summary, path: str) -> None:
     """Write the model, or before the first featured row only the vocabulary, and ``progress``."""
     spark, moments = summary.cells.sparkSession, summary.moments()
     if model := summary.model(summary.fit(moments)):
-        model.write_version(spark, path)
+        tables = model.to_tables(spark)
         reached = objective(model.fit, moments, DEFAULT_SETTINGS)
         fitted = (model.intercept, model.coefficients, reached)
     else:
-        summary.vocabulary.to_table(spark).write.parquet(f"{path}/vocabulary")
+        tables = {"vocabulary": summary.vocabulary.to_table(spark)}
         fitted = (None, None, None)
     progress = (summary.validation.total_rows, moments.count, *fitted)
-    small_table(spark, [progress], _PROGRESS_SCHEMA).write.parquet(f"{path}/progress")
+    write_tables({**tables, "progress": small_table(spark, [progress], _PROGRESS_SCHEMA)}, path)
 
 
 def _model_row(spark: SparkSession, path: str) -> DataFrame:

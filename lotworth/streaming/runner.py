@@ -10,12 +10,12 @@ from lotworth.sources.storage import Output
 from lotworth.sources.tables import SCHEMAS
 
 # Input per batch and core. It bounds what a stop loses, and what a hot key brings to one task.
-_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader for arriving files that takes a backlog in batches of bounded size."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
 
 

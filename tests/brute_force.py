@@ -51,7 +51,7 @@ def fit(rows: pd.DataFrame, reg_param=0.3, mix=0.8, features=FEATURES) -> Line |
         return None
     x, y = rows[features].to_numpy(float), rows.selling_price.to_numpy(float)
     varying = np.ptp(x, axis=0) > 0
-    scaled = (x[:, varying] - x[:, varying].mean(0)) / x[:, varying].std(0)
+    scaled = np.asfortranarray((x[:, varying] - x[:, varying].mean(0)) / x[:, varying].std(0))
     solution, residual = np.zeros(varying.sum()), y - y.mean()
     if not reg_param:
         solution = np.linalg.lstsq(scaled, residual)[0]

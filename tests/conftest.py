@@ -1,20 +1,24 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from lotworth import Output
 from tests import markets
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task, in a time zone on which no result may depend."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -46,7 +50,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: many partitions and no automatic broadcast."""
+    """Make small tables take the paths of large ones: many partitions, no automatic broadcast."""
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -55,6 +59,26 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Make the n-th version from now on fail once it is written, but before it is published."""
+
+    def stop_at(count):
+        publishing, written = Output.publishing, []
+
+        @contextmanager
+        def stopping(*arguments, **named):
+            with publishing(*arguments, **named) as path:
+                yield path
+                written.append(path)
+                if len(written) == count:
+                    raise InterruptedError
+
+        monkeypatch.setattr(Output, "publishing", stopping)
+
+    return stop_at
+
+
 @pytest.fixture(scope="session")
 def sample():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

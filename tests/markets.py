@@ -64,8 +64,9 @@ def random_car(draw: random.Random, damage: float = 0.0) -> dict:
     year, km, power = draw.randint(2005, 2024), draw.randint(0, 250_000), draw.uniform(40, 200)
     price = 90_000 + 20_000 * (year - 2005) - km / 3 + 2_500 * power + draw.gauss(0, 30_000)
     rare_names = [f"Heron {draw.randint(1, 200)}", 'Kite, 17" rims', "#1 \\ deal", "Swift " * 900]
+    names = ["Corvid Wren", "Corvid Rook", *rare_names]
     values = car(
-        car_name=draw.choices(["Corvid Wren", "Corvid Rook", *rare_names], [33, 15, 40, 9, 2, 1])[0],
+        car_name=draw.choices(names, [33, 15, 40, 9, 2, 1])[0],
         year=year,
         selling_price=round(price),
         km_driven=km,
@@ -132,9 +133,10 @@ def odd_tables() -> dict[str, list[dict]]:
     def odd_line(columns=CAR_COLUMNS) -> str:
         values = random_car(draw, 0.03)
         if draw.random() < 0.1:
-            values[draw.choice(["selling_price", "km_driven", "seats"])] = draw.choice(_ODD_INTEGERS)
-        line = csv_line(values, columns)
-        shapes = [line, csv_line(values, columns[:5]), line + ",", line + ",x,y", "", "  ", '"",,""']
+            odd_integer = draw.choice(_ODD_INTEGERS)
+            values[draw.choice(["selling_price", "km_driven", "seats"])] = odd_integer
+        line, cut_off = csv_line(values, columns), csv_line(values, columns[:5])
+        shapes = [line, cut_off, line + ",", line + ",x,y", "", "  ", '"",,""']
         return draw.choices(shapes, [88, 2, 2, 2, 2, 2, 2])[0]
 
     def odd_upload() -> str | None:

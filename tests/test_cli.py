@@ -1,10 +1,15 @@
 import json
+import os
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
-from lotworth import PriceModel
+from lotworth import Output, PriceModel
 from lotworth.cli import main
+from lotworth.cli.jobs import JOBS
 from tests import markets
 
 
@@ -23,6 +28,19 @@ def test_run_prints_counts_issues_and_metrics(data_path, capsys):
     assert re.search(r"RMSE: \d+\.\d\d\nR-squared: 0\.9\d{3}\n", printed)
 
 
+def test_command_starts_a_session_of_its_own(data_path):
+    finished = subprocess.run(
+        [sys.executable, "-m", "lotworth", "--data-path", data_path],
+        cwd=Path(__file__).parents[1],
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"},
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert finished.returncode == 0, finished.stderr
+    assert "Cleaned rows: 81 of 82" in finished.stdout
+
+
 def test_strict_run_stops_on_issues(data_path, capsys, monkeypatch):
     monkeypatch.setenv("DATA_PATH", data_path)
     assert main(["--strict"]) == 1
@@ -47,3 +65,45 @@ def test_other_table_is_trained_and_published_by_its_roles(spark, tmp_path):
     assert main([*arguments, "--reg-param=0", "--split-key", "id"]) == 0
     terms = PriceModel.load(spark, str(tmp_path / "out/model")).fit.terms
     assert terms == pytest.approx({"floor area": 2.5, "block_index": 0, "intercept": 40}, abs=1e-9)
+
+
+def test_published_model_prices_unlabelled_cars(spark, data_path, tmp_path, capsys):
+    assert main(["train", "--data-path", data_path, "--output-dir", str(tmp_path / "run")]) == 0
+    columns = [name for name in markets.CAR_COLUMNS if name != "selling_price"]
+    cars = [markets.car(car_name="whole"), markets.car(car_name="vague", km_driven="unknown")]
+    lines = [",".join(columns), *(markets.csv_line(car, columns) for car in cars)]
+    (tmp_path / "new.csv").write_text("\n".join(lines))
+    paths = {"model-dir": "run/model", "data-path": "new.csv", "output-dir": "priced"}
+
+    assert main(["price", *(f"--{name}={tmp_path / path}" for name, path in paths.items())]) == 0
+    assert "Priced 1 of 2 rows" in capsys.readouterr().out
+    priced = Output(spark, str(tmp_path / "priced")).read().select("car_name", "prediction")
+    assert dict(priced.collect()) == {"whole": pytest.approx(530_000, rel=0.1), "vague": None}
+
+
+def test_training_share_can_be_chosen(data_path, capsys):
+    assert main(["--data-path", data_path, "--train-percent", "100"]) == 0
+    assert "Training rows: 80\nTest rows: 0\n" in capsys.readouterr().out
+
+
+def test_jobs_are_listed_with_their_purposes(capsys):
+    assert main(["job"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[::2] == list(JOBS)
+    assert all(purpose.endswith(".") for purpose in lines[1::2])
+
+
+def test_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
+def test_job_is_run_by_name(spark, odd, tmp_path, capsys):
+    folders = [f"--{name}-dir={tmp_path / name}" for name in ("output", "result")]
+    assert main(["job", "dropped_listings", "--data-dir", odd, *folders]) == 0
+    quarantine, result = (Output(spark, str(tmp_path / n)).read() for n in ("output", "result"))
+    assert quarantine.count() == result.count() > 0
+
+    assert main(["job", "stage_row_counts", "--data-dir", odd]) == 0
+    assert re.search(rf"1500\| +{result.count()}\|", capsys.readouterr().out)
+    assert main(["job", "stage_row_counts", "--data-dir", odd, *folders]) == 2

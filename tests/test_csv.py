@@ -13,7 +13,7 @@ from lotworth import read_inferred_csv, read_raw, read_typed_csv
 from lotworth.functions.csv_fields import field_text, split_fields
 from lotworth.plans import ingest, ingest_sql
 from lotworth.sources.csv_files import DEFAULT_DATA_PATH, resolve_data_path
-from lotworth.sources.export import unpack_export
+from lotworth.sources.export import export_as_csv, unpack_export
 from lotworth.sources.tables import small_table
 from tests import markets
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -26,7 +26,8 @@ def write_file(path: Path, text: str) -> str:
 
 def split(spark, lines):
     rows = small_table(spark, [[line] for line in lines], "line string")
-    return [row[0] for row in rows.select(F.transform(split_fields(rows.line), field_text)).collect()]
+    fields = rows.select(F.transform(split_fields(rows.line), field_text))
+    return [row[0] for row in fields.collect()]
 
 
 @settings(max_examples=10, deadline=None)
@@ -100,3 +101,12 @@ def test_long_export_is_unpacked_into_pieces_that_each_have_a_header(spark, tmp_
     pieces = [p.read_text().splitlines() for p in sorted(tmp_path.glob("out/file_id=4/*/part-*"))]
     assert [piece[0] for piece in pieces] == [markets.HEADER] * 10
     assert [line for piece in pieces for line in piece[1:]] == lines
+
+
+def test_data_lines_reach_the_csv_files_unchanged(spark, tmp_path):
+    lines = ['"a,b",""', '#x, "', " padded ", "back\\slash\\", "nul\0", "\ufeffé", ",", "a\t"] * 3
+    market = markets.write(tmp_path, listing_csv_lines=markets.export({1: lines, 2: ["", " "]}))
+    files = Path(export_as_csv(spark, market).removeprefix("file:")).glob("part-*")
+    written = [file.read_text(encoding="utf-8").splitlines() for file in files]
+    assert {file[0] for file in written} == {markets.HEADER}
+    assert sorted(line for file in written for line in file[1:]) == sorted(lines)

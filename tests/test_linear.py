@@ -48,7 +48,8 @@ def test_fit_meets_the_conditions_of_a_minimum(seed, size, shape, strength, mix)
     x, y = sample(seed, size, shape)
     fit = fit_linear(moments_of(x, y), FEATURES, "y", FitSettings(strength, mix))
     weights, errors = fit.coefficients * x.std(0), y - fit.intercept - x @ fit.coefficients
-    slope = ((x - x.mean(0)) / x.std(0)).T @ errors / size - strength * (1 - mix) * weights / y.std()
+    ridge = strength * (1 - mix) * weights / y.std()
+    slope = ((x - x.mean(0)) / x.std(0)).T @ errors / size - ridge
     bound, slack = strength * mix, 1e-7 * y.std()
     assert abs(errors.mean()) < slack
     assert np.all(np.abs(slope) <= bound + slack)
@@ -57,12 +58,22 @@ def test_fit_meets_the_conditions_of_a_minimum(seed, size, shape, strength, mix)
 
 def test_pooled_moments_are_those_of_all_rows():
     x, y = sample(1)
-    pooled = moments_of(x[:30], y[:30]) + Moments.empty((*FEATURES, "y")) + moments_of(x[30:], y[30:])
+    nothing = Moments.empty((*FEATURES, "y"))
+    pooled = moments_of(x[:30], y[:30]) + nothing + moments_of(x[30:], y[30:])
     assert pooled.count == 200
     assert pooled.mean == pytest.approx(moments_of(x, y).mean)
     assert pooled.covariance == pytest.approx(moments_of(x, y).covariance)
 
 
+def test_rows_can_be_taken_out_of_moments_again():
+    x, y = sample(1)
+    rest = moments_of(x, y) - moments_of(x[:30], y[:30])
+    assert rest.count == 170
+    assert rest.mean == pytest.approx(moments_of(x[30:], y[30:]).mean)
+    assert rest.covariance == pytest.approx(moments_of(x[30:], y[30:]).covariance)
+    assert (rest - rest).count == 0
+
+
 def test_constant_label_needs_no_weights():
     moments = moments_of(sample(1)[0], np.full(200, 7.0))
     fit = fit_linear(moments, FEATURES, "y", DEFAULT_SETTINGS)

@@ -1,7 +1,5 @@
 """Jobs that keep tables must end the same however often they run, and wherever they stop."""
 
-from contextlib import contextmanager
-
 import pytest
 
 from lotworth import Output
@@ -39,19 +37,9 @@ def test_output_replaces_that_of_an_earlier_run(spark, sample, odd, tmp_path, jo
     ids=["merge", "stock"],
 )
 def test_job_stopped_before_publishing_can_be_run_again(
-    spark, odd, tmp_path, monkeypatch, job, sql, stop_at
+    spark, odd, tmp_path, stop_before_publishing, job, sql, stop_at
 ):
-    publishing, written = Output.publishing, []
-
-    @contextmanager
-    def stopping(*arguments, **named):
-        with publishing(*arguments, **named) as path:
-            yield path
-            written.append(path)
-            if len(written) == stop_at:
-                raise InterruptedError
-
-    monkeypatch.setattr(Output, "publishing", stopping)
+    stop_before_publishing(stop_at)
     with pytest.raises(InterruptedError):
         job(spark, odd, str(tmp_path))
     for _ in range(2):

@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from lotworth import CAR_ROLES, PriceModel
+from lotworth import CAR_ROLES, Output, PriceModel
 from lotworth.plans.cleaning_sql import CLEAN_LISTINGS
 from lotworth.plans.features_sql import CATEGORY_VOCABULARY
-from lotworth.streaming import listings, listings_sql, requests, requests_sql
+from lotworth.streaming import listings, listings_sql, requests, requests_sql, runner
 from tests import markets
 from tests.brute_force import featured_listings, fit, objective
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -111,6 +111,53 @@ def test_deal_matches_for_exactly_720_hours_even_across_a_change_of_clocks(spark
     assert sorted(daily.collect()) == [(at(days=60).date(), 1), (at(days=90).date(), 1)]
 
 
+def test_deal_waits_for_its_request_and_is_then_matched_once(spark, tmp_path):
+    market, output = markets.write(tmp_path / "in"), str(tmp_path / "out")
+    early, late = (car(deal_id=n, request_id=1, closed_at=at(days=3)) for n in (1, 2))
+    request = car(request_id=1, requested_at=at(days=2))
+    deliveries = [
+        ("closed_deals", [early], [], 1),
+        ("closed_deals", [early], [], 1),
+        ("price_requests", [request], [1], 0),
+        ("price_requests", [request], [1], 0),
+        ("closed_deals", [early, late], [2], 0),
+    ]
+    for table, rows, deal_counts, waiting in deliveries:
+        markets.append(market, table, rows)
+        daily = requests.stream_realized_error(spark, market, output)
+        assert [row.deal_count for row in daily.collect()] == deal_counts
+        ledger = Output(spark, f"{output}/ledger").read(table="deals")
+        assert ledger.where("quoted IS NULL").count() == waiting
+
+
+def test_repeated_request_keeps_its_answer_when_the_model_has_changed(spark, tmp_path):
+    market = markets.write(tmp_path / "in", price_requests=[car(request_id=1)])
+    requests.stream_score_requests(spark, market, str(tmp_path / "out"))
+    markets.append(market, "price_models", [markets.model(2, at(days=1))])
+    markets.append(market, "price_requests", [car(request_id=1), car(request_id=2)])
+    answers = requests.stream_score_requests(spark, market, str(tmp_path / "out"))
+    assert sorted(answers.select("request_id", "model_id").collect()) == [(1, 1), (2, 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (requests.stream_score_requests, requests_sql.STREAM_SCORE_REQUESTS),
+        (requests.stream_realized_error, requests_sql.STREAM_REALIZED_ERROR),
+    ],
+    ids=["scoring", "realized"],
+)
+def test_backlog_in_many_batches_survives_a_stop_before_publishing(
+    spark, odd, tmp_path, monkeypatch, stop_before_publishing, job, sql
+):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
+    stop_before_publishing(2)
+    with pytest.raises(Exception, match="InterruptedError"):
+        job(spark, odd, str(tmp_path))
+    assert_same_rows(job(spark, odd, str(tmp_path)), run_sql(odd, sql))
+    assert (tmp_path / "checkpoint/commits/2").exists()
+
+
 def test_stream_leaves_the_session_settings_alone(spark, empty):
     before = spark.conf.getAll
     requests.stream_score_requests(spark, empty)

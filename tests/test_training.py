@@ -1,6 +1,7 @@
 """The training operator, the model it returns, and their counterparts in MLlib."""
 
-import numpy as np
+from dataclasses import astuple
+
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StringIndexer
@@ -10,7 +11,6 @@ from lotworth import (
     CAR_ROLES,
     ColumnRoles,
     DataQualityError,
-    FitSettings,
     PriceModel,
     clean,
     evaluate,
@@ -69,6 +69,18 @@ def test_saved_model_prices_raw_unlabelled_rows_as_before(spark, raw, tmp_path):
     assert answers[0].prediction == pytest.approx(530_000, rel=0.05)
 
 
+@pytest.mark.parametrize("store_rows", [False, True])
+def test_test_predictions_are_the_rows_behind_the_metrics(raw, store_rows):
+    run = train(raw, store_rows=store_rows)
+    row_by_row = evaluate(run.test_predictions(), "selling_price").first()
+    assert tuple(row_by_row) == pytest.approx(astuple(run.metrics))
+
+
+def test_weighted_category_must_be_present_to_price(raw):
+    with pytest.raises(Exception, match="owner"):
+        train(raw).model.transform(raw.drop("owner"))
+
+
 def test_any_number_of_categories_can_be_trained_saved_and_applied(spark, tmp_path, as_if_large):
     rows = spark.range(4000).selectExpr(
         "id", "if(id % 3 = 0, 'hot', string(id % 1500)) AS shop", "id * 2 + id % 11 AS price"
