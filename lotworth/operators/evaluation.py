@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import all_present, named
@@ -22,12 +22,43 @@ def evaluate(
     return scored.withColumn("_label", masked).groupBy(*by).agg(*named(metrics))
 
 
+def evaluate_segments(scored: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
+    """``evaluate`` per ``column_name`` and ``category``, null included, all in one pass."""
+    segments = scored.unpivot([label, "prediction"], list(columns), "column_name", "category")
+    return evaluate(segments, label, by=["column_name", "category"])
+
+
 def residuals(scored: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
     """The label, the prediction as a whole number, and the absolute ``error`` between the two."""
     whole = scored.select(*keep, label, F.round("prediction").alias("prediction"))
     return whole.select("*", F.abs(whole[label] - whole.prediction).alias("error"))
 
 
+def worst_per_group(errors: DataFrame, group: str, key: str, size: int) -> DataFrame:
+    """The rows with the greatest ``error`` in each non-null group, with their ``error_rank``.
+
+    Ties go to the smaller key. Spark applies the rank limit in every task before the shuffle, so
+    a group's task receives at most ``size`` rows per input task, however large the group is.
+    """
+    worst_first = Window.partitionBy(group).orderBy(F.desc("error"), key)
+    return (
+        errors.where(F.isnotnull(group))
+        .withColumn("error_rank", F.row_number().over(worst_first))
+        .where(F.col("error_rank") <= size)
+    )
+
+
+def calibration(errors: DataFrame, label: str, band_width: int) -> DataFrame:
+    """Per band of the predictions in ``residuals``: their mean, the mean label and the RMSE."""
+    band_from = (F.floor(F.col("prediction") / band_width) * band_width).alias("band_from")
+    return errors.groupBy(band_from).agg(
+        F.count("*").alias("row_count"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg(label).alias("mean_label"),
+        F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
+    )
+
+
 def resampled_rmse(errors: DataFrame, key: str, resamples: int, seed: int = SEED) -> DataFrame:
     """Bootstrap the RMSE of the column ``error``: ``row_count`` and ``rmse`` per ``resample_no``.
 

@@ -1,12 +1,14 @@
 """Apply the models of a registry: a table with one saved car price model per row.
 
 Models enter the plan as constants, at most ``MODELS_PER_PASS`` at a time, so the priced rows are
-neither joined nor shuffled. A larger registry takes more passes.
+neither joined nor shuffled. A larger registry takes more passes. Label lists that are too large
+for a plan are never collected; their model gets a pass of its own, which joins them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,47 +18,56 @@ from lotworth.functions.predictions import label_index, weighted_sum
 from lotworth.operators.cleaning import parse_units
 from lotworth.operators.features import with_all_numbers
 from lotworth.operators.model import PriceModel
-from lotworth.operators.vocabulary import InlineVocabulary
+from lotworth.operators.vocabulary import InlineVocabulary, TableVocabulary, fits_inline
 from lotworth.roles import CAR_ROLES
 
 MODELS_PER_PASS = 64
 
+_ORDER = ("saved_at", "model_id")
+_LABEL_LISTS = {name: f"{name}_labels" for name in CAR_ROLES.categorical}
+_CONSTANT_TYPE = (
+    "array<struct<model_id: bigint, intercept: double, coefficients: array<double>, "
+    "labels: array<array<string>>>>"
+)
+
 
 @dataclass(frozen=True)
-class _Batch:
-    """Consecutive models as a constant array, with their saving times in microseconds."""
+class _Saved:
+    """A row of the registry, with its time in microseconds."""
+
+    model_id: int
+    saved_at: int
+    model: PriceModel
 
-    models: Column
-    saved_at: list[int]
+    @property
+    def inline(self) -> bool:
+        return isinstance(self.model.vocabulary, InlineVocabulary)
+
+    @property
+    def time(self) -> Column:
+        return F.timestamp_micros(F.lit(self.saved_at))
 
 
 def newest_model(registry: DataFrame) -> tuple[int, PriceModel]:
     """The id and the model that was saved last; ties go to the greatest id."""
-    row = registry.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
-    if row is None:
-        raise LookupError("The registry holds no model")
-    vocabulary = InlineVocabulary({name: row[f"{name}_labels"] for name in CAR_ROLES.categorical})
-    return row.model_id, PriceModel(CAR_ROLES, vocabulary, row.intercept, tuple(row.coefficients))
+    for saved in _fetch(registry, 1, newest_first=True):
+        return saved.model_id, saved.model
+    raise LookupError("The registry holds no model")
 
 
 def score_as_of(rows: DataFrame, registry: DataFrame, time_column: str) -> DataFrame:
     """Add the ``model_id`` that was newest at each row's time, and that model's ``prediction``.
 
     Both are null without a time or before the first model; the prediction is also null if a
-    numeric feature is missing. Each batch of models reads only the rows of its own time span.
+    numeric feature is missing. Each pass reads only the rows of its own time span.
     """
-    batches, time = list(_batches(registry)), F.col(time_column)
-    spans = []
-    for place, batch in enumerate(batches):
-        span = rows
-        if place + 1 < len(batches):
-            end = F.timestamp_micros(F.lit(batches[place + 1].saved_at[0]))
-            span = span.where(time.isNull() | (time < end))
-        if place > 0:
-            span = span.where(time >= F.timestamp_micros(F.lit(batch.saved_at[0])))
-        passed = [(F.unix_micros(time) >= saved).cast("int") for saved in batch.saved_at]
-        in_force = F.get(batch.models, sum(passed, start=F.lit(-1)))
-        spans.append(_priced(parse_units(span).withColumn("_model", in_force)))
+    passes, time, spans = list(_passes(registry)), F.col(time_column), []
+    for number, models in enumerate(passes):
+        span = rows.where(time >= models[0].time) if number else rows
+        if number + 1 < len(passes):
+            span = span.where(time.isNull() | (time < passes[number + 1][0].time))
+        in_force = sum(((time >= saved.time).cast("int") for saved in models), start=F.lit(-1))
+        spans.append(_priced(parse_units(span).withColumn("_place", in_force), models))
     return reduce(DataFrame.unionByName, spans)
 
 
@@ -65,39 +76,88 @@ def score_with_every_model(cleaned: DataFrame, registry: DataFrame) -> DataFrame
 
     The copies are made inside the task; aggregate them there before any shuffle.
     """
-    complete = with_all_numbers(cleaned)
-    passes = (complete.withColumn("_model", F.explode(b.models)) for b in _batches(registry))
-    return reduce(DataFrame.unionByName, map(_priced, passes))
+    complete, scored = with_all_numbers(cleaned), []
+    for models in _passes(registry):
+        places = F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1)))
+        scored.append(_priced(complete.withColumn("_place", places), models))
+    return reduce(DataFrame.unionByName, scored)
+
+
+def _priced(rows: DataFrame, models: list[_Saved]) -> DataFrame:
+    """Price each row with the model at its ``_place`` in the list, if there is one."""
+    kept = [name for name in rows.columns if name != "_place"]
+    if models[0].inline:
+        rows = rows.withColumn("_model", F.get(_as_constant(models), "_place"))
+        model_id = F.col("_model.model_id")
+        prediction = F.when(all_present(rows, CAR_ROLES.numeric), _value_of(F.col("_model")))
+    else:
+        (saved,) = models
+        rows = saved.model.transform(rows, keep_incomplete=True)
+        model_id = F.when(F.col("_place") == 0, saved.model_id).cast("bigint")
+        prediction = F.when(F.col("_place") == 0, F.col("prediction"))
+    return rows.select(*kept, model_id.alias("model_id"), prediction.alias("prediction"))
+
+
+def _as_constant(models: list[_Saved]) -> Column:
+    records = [
+        {
+            "model_id": saved.model_id,
+            "intercept": saved.model.intercept,
+            "coefficients": saved.model.coefficients,
+            "labels": [saved.model.vocabulary.labels[name] for name in _LABEL_LISTS],
+        }
+        for saved in models
+    ]
+    return nested_literal(records, _CONSTANT_TYPE)
 
 
-def _priced(rows: DataFrame) -> DataFrame:
-    """Price each row with the model in its column ``_model``."""
-    indexes = [label_index(F.col(f"_model.{c}_labels"), F.col(c)) for c in CAR_ROLES.categorical]
+def _value_of(model: Column) -> Column:
+    """What an element of ``_as_constant`` predicts for a parsed row."""
+    indexes = [label_index(F.get(model.labels, n), F.col(c)) for n, c in enumerate(_LABEL_LISTS)]
     features = [*map(F.col, CAR_ROLES.numeric), *indexes]
-    weights = [F.get("_model.coefficients", place) for place in range(len(features))]
-    prediction = weighted_sum(F.col("_model.intercept"), weights, features)
-    return rows.withColumns(
-        {
-            "model_id": F.col("_model.model_id"),
-            "prediction": F.when(all_present(rows, CAR_ROLES.numeric), prediction),
-        }
-    ).drop("_model")
+    weights = [F.get(model.coefficients, place) for place in range(len(features))]
+    return weighted_sum(model.intercept, weights, features)
 
 
-def _batches(registry: DataFrame) -> Iterator[_Batch]:
-    """Page through the models from oldest to newest."""
-    models = registry.withColumn("saved_at", F.unix_micros("saved_at"))
-    array_type = f"array<{models.schema.simpleString()}>"
-    saved_at, model_id = F.col("saved_at"), F.col("model_id")
-    page = models.orderBy(saved_at, model_id).head(MODELS_PER_PASS)
+def _passes(registry: DataFrame) -> Iterator[list[_Saved]]:
+    """All models from oldest to newest, in lists that can share a pass."""
+    page = _fetch(registry, MODELS_PER_PASS)
     if not page:
         raise LookupError("The registry holds no model")
     while page:
-        constant = nested_literal([model.asDict() for model in page], array_type)
-        yield _Batch(constant, [model.saved_at for model in page])
+        for inline, models in groupby(page, key=lambda saved: saved.inline):
+            yield from [list(models)] if inline else ([saved] for saved in models)
         if len(page) < MODELS_PER_PASS:
             return
         last = page[-1]
-        tied = (saved_at == last.saved_at) & (model_id > last.model_id)
-        later = models.where((saved_at > last.saved_at) | tied)
-        page = later.orderBy(saved_at, model_id).head(MODELS_PER_PASS)
+        tied = (F.col("saved_at") == last.time) & (F.col("model_id") > last.model_id)
+        page = _fetch(registry.where((F.col("saved_at") > last.time) | tied), MODELS_PER_PASS)
+
+
+def _fetch(registry: DataFrame, count: int, newest_first: bool = False) -> list[_Saved]:
+    """The first models in the order of saving."""
+    lists = F.struct(*[F.col(column).alias(name) for name, column in _LABEL_LISTS.items()])
+    ordered = registry.orderBy(*_ORDER, ascending=not newest_first).select(
+        "model_id",
+        F.unix_micros("saved_at"),
+        "intercept",
+        "coefficients",
+        F.when(fits_inline(F.concat(*_LABEL_LISTS.values())), lists),
+    )
+    fetched = []
+    for model_id, saved_at, intercept, coefficients, labels in ordered.head(count):
+        if labels is None:
+            vocabulary = _as_table(registry.where(F.col("model_id") == model_id))
+        else:
+            vocabulary = InlineVocabulary(labels.asDict())
+        model = PriceModel(CAR_ROLES, vocabulary, intercept, tuple(coefficients))
+        fetched.append(_Saved(model_id, saved_at, model))
+    return fetched
+
+
+def _as_table(model_row: DataFrame) -> TableVocabulary:
+    columns = [F.col(column).alias(name) for name, column in _LABEL_LISTS.items()]
+    lists = model_row.unpivot([], columns, "column_name", "labels")
+    entry = F.posexplode("labels").alias("category_index", "category")
+    entries = lists.select("column_name", entry)
+    return TableVocabulary(CAR_ROLES.categorical, entries)

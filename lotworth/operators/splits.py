@@ -1,12 +1,16 @@
 """Divide rows into training and test rows. The side is a column, so one scan serves both."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import quoted
 
-TRAIN, TEST = "train", "test"
+TRAIN, VALIDATION, TEST = "train", "validation", "test"
 TRAIN_PERCENT = 80
+# Where a third set is needed, the training side is fitted up to here and validates from here on.
+FIT_PERCENT = 60
 SEED = 42
 
 _COPIES_PER_BLOCK = 10_000
@@ -26,6 +30,17 @@ def side_of(bucket: Column, train_percent: float = TRAIN_PERCENT) -> Column:
     return F.when(bucket < train_percent, TRAIN).otherwise(TEST)
 
 
+def set_of(bucket: Column) -> Column:
+    """``TRAIN``, ``VALIDATION`` or ``TEST``. The test rows are the same as for ``side_of``."""
+    return range_of(bucket, {TRAIN: FIT_PERCENT, VALIDATION: TRAIN_PERCENT, TEST: 100})
+
+
+def range_of(bucket: Column, ends: Mapping[str | int, int]) -> Column:
+    """The name of the first range that ends above the bucket, which is computed only once."""
+    names = [next(name for name, end in ends.items() if value < end) for value in range(100)]
+    return F.get(F.lit(names), bucket)
+
+
 def keyed_side(*keys: Column | str, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> Column:
     """The side of a key: the same in every run, and whatever other rows come or go."""
     return side_of(key_bucket(*keys, seed=seed), train_percent)

@@ -41,6 +41,7 @@ class Summary:
     def __init__(
         self, cells: DataFrame, layout: CellLayout, vocabulary: Vocabulary | None = None
     ) -> None:
+        self.spark = cells.sparkSession
         self.cells = cells
         self.layout = layout
         self.roles = layout.roles

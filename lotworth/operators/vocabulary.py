@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import nested_literal
@@ -65,7 +65,7 @@ class TableVocabulary:
         return rows
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        return self.entries.select("column_name", "category", "category_index")
+        return self.entries.select("column_name", "category", F.col("category_index").cast("long"))
 
     def _index_column(self, rows: DataFrame, name: str) -> DataFrame:
         entries = self.entries.where(F.col("column_name") == name).select(
@@ -137,6 +137,12 @@ def read_vocabulary(spark: SparkSession, path: str, columns: Sequence[str]) -> V
     return _inline(sorted(few, key=lambda entry: entry.category_index), columns)
 
 
+def fits_inline(labels: Column) -> Column:
+    """Whether an array of categories is small enough for an ``InlineVocabulary``."""
+    all_short = F.forall(labels, lambda label: F.length(label) <= INLINE_LENGTH)
+    return (F.array_size(labels) <= INLINE_CATEGORIES) & all_short
+
+
 def _collect_if_few(entries: DataFrame) -> list[Row] | None:
     short = F.when(F.length("category") <= INLINE_LENGTH, F.col("category"))
     head = entries.withColumn("category", short).head(INLINE_CATEGORIES + 1)

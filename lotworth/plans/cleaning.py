@@ -1,21 +1,11 @@
 """Look at the raw listings, clean them, and account for what cleaning loses."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lotworth.functions.columns import aggregate_each, all_present
 from lotworth.functions.dates import utc_month
-from lotworth.operators.cleaning import (
-    DROPPED,
-    FEATURED,
-    SKIPPED,
-    STAGE,
-    dropped_rows,
-    parse_units,
-    with_stage,
-)
+from lotworth.operators.accounting import losses_per_group, nulls_before_and_after, rows_per_stage
+from lotworth.operators.cleaning import dropped_rows, parse_units
 from lotworth.operators.profiling import preview, unit_forms
-from lotworth.operators.splits import TRAIN
 from lotworth.plans.market import cleaned_listings, listing_side, listings
 from lotworth.roles import CAR_ROLES
 from lotworth.sources.storage import Output, new_folder
@@ -53,47 +43,15 @@ def unit_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls of each required column before and after cleaning, from one scan."""
-    required = CAR_ROLES.required
-    rows = with_stage(listings(spark, data_dir).withColumn("raw", F.struct(*required)))
-    kept = F.col(STAGE) != DROPPED
-    columns = (
-        {
-            "column_name": F.lit(name),
-            "raw_rows": F.count("*"),
-            "raw_nulls": F.count_if(F.isnull(f"raw.{name}")),
-            "cleaned_rows": F.count_if(kept),
-            "cleaned_nulls": F.count_if(kept & F.isnull(name)),
-        }
-        for name in required
-    )
-    return aggregate_each(rows, columns).withColumn("passed", F.col("cleaned_nulls") == 0)
+    return nulls_before_and_after(listings(spark, data_dir))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every listing ends up: dropped, skipped, in the training set or in the test set."""
-    stage = F.col(STAGE)
-    featured_rows = F.count_if(stage == FEATURED)
-    train_rows = F.count_if((stage == FEATURED) & (listing_side() == TRAIN))
-    return with_stage(listings(spark, data_dir)).agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(stage == DROPPED).alias("dropped_rows"),
-        F.count_if(stage != DROPPED).alias("cleaned_rows"),
-        F.count_if(stage == SKIPPED).alias("skipped_rows"),
-        featured_rows.alias("featured_rows"),
-        train_rows.alias("train_rows"),
-        (featured_rows - train_rows).alias("test_rows"),
-        F.lit(len(CAR_ROLES.features)).alias("feature_count"),
-    )
+    return rows_per_stage(listings(spark, data_dir), listing_side())
 
 
 def monthly_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and seller type, how many listings are lost and what share is left to train on."""
-    rows, stage = with_stage(listings(spark, data_dir)), F.col(STAGE)
-    lacks_category = (stage != DROPPED) & ~all_present(rows, CAR_ROLES.categorical)
-    return rows.groupBy(utc_month("listed_at").alias("listed_month"), "seller_type").agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(stage == DROPPED).alias("dropped_rows"),
-        F.count_if(stage == SKIPPED).alias("skipped_rows"),
-        F.count_if(lacks_category).alias("null_category_rows"),
-        (F.count_if(stage == FEATURED) / F.count("*")).alias("usable_share"),
-    )
+    month = utc_month("listed_at").alias("listed_month")
+    return losses_per_group(listings(spark, data_dir), by=[month, "seller_type"])

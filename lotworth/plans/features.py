@@ -1,13 +1,12 @@
 """Index the categories of the listings, build their feature vectors and split them."""
 
-from itertools import combinations_with_replacement
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotworth.operators.cleaning import clean
 from lotworth.operators.features import add_features, with_all_numbers
+from lotworth.operators.fit_tables import covariance_table
 from lotworth.operators.mllib import feature_stages
 from lotworth.operators.profiling import preview
 from lotworth.operators.splits import TRAIN, side_of, with_repeatable_side
@@ -28,7 +27,6 @@ from lotworth.plans.market import (
 )
 from lotworth.roles import CAR_ROLES
 from lotworth.sources.storage import Output, new_folder
-from lotworth.sources.tables import small_table
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,20 +79,7 @@ def feature_vectors_train_only(
 
 def feature_covariances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means, covariance and correlation of every pair among the features and the price."""
-    variables = (*CAR_ROLES.features, CAR_ROLES.label)
-    moments = summarize_listings(spark, data_dir).moments()
-    rows = []
-    for names in combinations_with_replacement(variables, 2):
-        pair = moments.select(names)
-        covariance, scale = pair.covariance[0, 1], pair.deviation.prod()
-        numbers = [*pair.mean, covariance, covariance / scale if scale else None]
-        rows.append((*names, pair.count, *(numbers if pair.count else [None] * len(numbers))))
-    return small_table(
-        spark,
-        rows,
-        "variable_a string, variable_b string, row_count bigint, mean_a double, mean_b double, "
-        "covariance double, correlation double",
-    )
+    return covariance_table(summarize_listings(spark, data_dir))
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:

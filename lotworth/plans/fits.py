@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from lotworth.functions.columns import aggregate_each
 from lotworth.functions.linear import (
-    DEFAULT_SETTINGS,
     NO_PENALTY,
     FitSettings,
     LinearFit,
     fit_linear,
     measure,
     objective,
-    standard_errors,
 )
 from lotworth.functions.predictions import error_aggregates
+from lotworth.operators import fit_tables
 from lotworth.operators.features import add_features
 from lotworth.operators.group_fits import compare_group_models, fit_two_features_per_group
 from lotworth.operators.mllib import assembler, fit_regression
@@ -32,54 +31,22 @@ MIN_ROWS_PER_NAME = 30
 
 def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and intercept of the elastic net on all featured listings."""
-    summary = summarize_listings(spark, data_dir)
-    moments, rows = summary.moments(), []
-    if fit := summary.fit(moments):
-        reached = objective(fit, moments, DEFAULT_SETTINGS)
-        rows = [(term, value, moments.count, reached) for term, value in fit.terms.items()]
-    schema = "term string, coefficient double, row_count bigint, objective double"
-    return small_table(spark, rows, schema)
+    return fit_tables.elastic_net_table(summarize_listings(spark, data_dir))
 
 
 def fit_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpenalised coefficients, each with its standard error where it has one."""
-    summary = summarize_listings(spark, data_dir)
-    moments, rows = summary.moments(), []
-    if fit := summary.fit(moments, NO_PENALTY):
-        errors = standard_errors(fit, moments)
-        rows = [(term, value, errors.get(term), moments.count) for term, value in fit.terms.items()]
-    schema = "term string, coefficient double, std_error double, row_count bigint"
-    return small_table(spark, rows, schema)
+    return fit_tables.least_squares_table(summarize_listings(spark, data_dir))
 
 
 def single_feature_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the features by how well each predicts the price on its own."""
-    summary = summarize_listings(spark, data_dir)
-    moments = summary.moments()
-    rows = [
-        (feature, *fit.coefficients, fit.intercept, measure(fit, moments).rmse)
-        for feature in CAR_ROLES.features
-        if (fit := summary.fit(moments, features=[feature]))
-    ]
-    return small_table(spark, rows, "feature string, slope double, intercept double, rmse double")
+    return fit_tables.single_feature_table(summarize_listings(spark, data_dir))
 
 
 def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the weights shrink, and features drop out, as the penalty grows."""
-    summary = summarize_listings(spark, data_dir)
-    moments, rows = summary.moments(), []
-    for reg_param in PATH_REG_PARAMS:
-        settings = FitSettings(reg_param=reg_param)
-        if fit := summary.fit(moments, settings):
-            active = sum(weight != 0 for weight in fit.coefficients)
-            quality = (objective(fit, moments, settings), measure(fit, moments).rmse)
-            rows.append((reg_param, fit.intercept, fit.coefficients, active, *quality))
-    return small_table(
-        spark,
-        rows,
-        "reg_param double, intercept double, coefficients array<double>, active_features int, "
-        "objective double, rmse double",
-    )
+    return fit_tables.penalty_path_table(summarize_listings(spark, data_dir), PATH_REG_PARAMS)
 
 
 def fit_with_iteration_cap(spark: SparkSession, data_dir: str, max_iter: int = 10) -> DataFrame:

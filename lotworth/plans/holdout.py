@@ -1,21 +1,16 @@
-"""Judge models on listings that they were not fitted on, and choose among them.
+"""Judge price models on listings that they were not fitted on, and choose among them."""
 
-However many models a study fits, it scans the listings once: the scan sums up each bucket
-range, fold or month, and every fit and error follows from those sums.
-"""
-
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotworth.functions.dates import utc_month
-from lotworth.functions.linear import NO_PENALTY, FitSettings, measure
+from lotworth.functions.columns import computed_once
+from lotworth.operators import studies
+from lotworth.operators.cleaning import clean
 from lotworth.operators.evaluation import residuals
 from lotworth.operators.features import add_features
 from lotworth.operators.intervals import error_intervals
 from lotworth.operators.model import predicted
-from lotworth.operators.splits import TEST, TRAIN, TRAIN_PERCENT
+from lotworth.operators.splits import TEST, TRAIN, VALIDATION, set_of
 from lotworth.operators.summary import Summary
 from lotworth.operators.training import train
 from lotworth.plans.market import (
@@ -26,12 +21,6 @@ from lotworth.plans.market import (
     summarize_listings,
 )
 from lotworth.roles import CAR_ROLES
-from lotworth.sources.tables import small_table
-
-# Studies that need a third set fit the buckets below this one, and validate on the rest of the
-# training side.
-FIT_PERCENT = 60
-VALIDATION = "validation"
 
 REG_PARAMS = (0.3, 300.0, 3_000.0, 30_000.0)
 ELASTIC_NET_PARAMS = (0.0, 0.5, 0.8, 1.0)
@@ -39,8 +28,6 @@ FOLDS = 5
 TRAIN_PERCENTS = (5, 10, 20, 40, 80)
 INTERVAL_LEVELS = (50, 80, 90, 95)
 MIN_BACKTEST_ROWS = 100
-# Squared errors within this share of the least one count as equal.
-TIE = 1e-9
 
 _METRICS = ("train_rows", "test_rows", "train_rmse", "rmse", "r2")
 
@@ -66,121 +53,46 @@ def holdout_residual_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size price ranges on validation listings, and check how often they hold for test listings."""
-    summary = summarize_listings(spark, data_dir, _three_sets())
-    unseen = cleaned_listings(spark, data_dir).where(listing_bucket() >= FIT_PERCENT)
-    errors = _predict(summary, unseen).select(
+    three_sets = set_of(listing_bucket())
+    summary = summarize_listings(spark, data_dir, three_sets)
+    divided = computed_once(listings(spark, data_dir), {"set": three_sets})
+    errors = _predict(summary, clean(divided.where(F.col("set") != TRAIN))).select(
         F.abs(F.col(CAR_ROLES.label) - F.col("prediction")).alias("error"),
-        (listing_side() == TRAIN).alias("calibrates"),
+        (F.col("set") == VALIDATION).alias("calibrates"),
     )
     return error_intervals(errors, INTERVAL_LEVELS)
 
 
 def tune_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the penalty on validation listings, then refit with them and test that one choice."""
-    summary = summarize_listings(spark, data_dir, _three_sets())
-    fitting, validation, test = (summary.moments([part]) for part in (TRAIN, VALIDATION, TEST))
-    rows = []
-    if fitting.count and validation.count and test.count:
-        errors = {
-            pair: measure(summary.fit(fitting, FitSettings(*pair)), validation).rmse
-            for pair in product(REG_PARAMS, ELASTIC_NET_PARAMS)
-        }
-        best = min(errors, key=lambda pair: (errors[pair], pair))
-        tested = measure(summary.fit(fitting + validation, FitSettings(*best)), test).rmse
-        rows = [
-            (*pair, error, pair == best, tested if pair == best else None)
-            for pair, error in errors.items()
-        ]
-    return small_table(
-        spark,
-        rows,
-        "reg_param double, elastic_net_param double, validation_rmse double, chosen boolean, "
-        "test_rmse double",
-    )
+    return studies.tune(listings(spark, data_dir), listing_bucket(), REG_PARAMS, ELASTIC_NET_PARAMS)
 
 
 def cross_validate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's error and its spread: each fold is tested by a fit on all the others."""
-    summary = summarize_listings(spark, data_dir, listing_bucket() % FOLDS)
-    rows = []
-    for fold in range(FOLDS):
-        others = summary.moments(other for other in range(FOLDS) if other != fold)
-        test = measure(summary.fit(others), summary.moments([fold]))
-        rows.append((fold, others.count, test.row_count, test.rmse, test.r2))
-    schema = "fold int, train_rows bigint, test_rows bigint, rmse double, r2 double"
-    return small_table(spark, rows, schema)
+    return studies.cross_validate(listings(spark, data_dir), listing_bucket(), FOLDS)
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more listings would help: errors after training on growing shares of them."""
-    ends = (*TRAIN_PERCENTS, 100)
-    summary = summarize_listings(spark, data_dir, _bucket_ranges({end: end for end in ends}))
-    test, rows = summary.moments([100]), []
-    for percent in TRAIN_PERCENTS:
-        training = summary.moments(end for end in ends if end <= percent)
-        fit = summary.fit(training)
-        errors = (measure(fit, training).rmse, measure(fit, test).rmse)
-        rows.append((percent, training.count, test.count, *errors))
-    return small_table(
-        spark,
-        rows,
-        "train_percent int, train_rows bigint, test_rows bigint, train_rmse double, "
-        "test_rmse double",
-    )
+    raw = listings(spark, data_dir)
+    return studies.errors_by_training_share(raw, listing_bucket(), TRAIN_PERCENTS)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature is worth: the errors of the model that is trained without it."""
-    summary = summarize_listings(spark, data_dir, listing_side())
-    training, test, rows = summary.moments([TRAIN]), summary.moments([TEST]), []
-    for left_out in (*CAR_ROLES.features, "none"):
-        fit = summary.fit(training, features=[f for f in CAR_ROLES.features if f != left_out])
-        rows.append((left_out, measure(fit, training).rmse, measure(fit, test).rmse))
-    return small_table(spark, rows, "left_out string, train_rmse double, test_rmse double")
+    return studies.errors_without_each_feature(listings(spark, data_dir), listing_bucket())
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the features by adding, step by step, the one that lowers the training error most."""
-    summary = summarize_listings(spark, data_dir, listing_side())
-    training, test = summary.moments([TRAIN]), summary.moments([TEST])
-    chosen, rows = [], []
-    while training.count and (unused := [f for f in CAR_ROLES.features if f not in chosen]):
-        fits = {name: summary.fit(training, NO_PENALTY, [*chosen, name]) for name in unused}
-        errors = {name: measure(fit, training).rmse for name, fit in fits.items()}
-        least_square = min(errors.values()) ** 2
-        best = next(name for name in unused if errors[name] ** 2 <= least_square * (1 + TIE))
-        chosen.append(best)
-        rows.append((len(chosen), best, errors[best], measure(fits[best], test).rmse))
-    return small_table(spark, rows, "step int, feature string, train_rmse double, test_rmse double")
+    return studies.select_forward(listings(spark, data_dir), listing_bucket())
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay monthly retraining: fit all earlier listings, and test on the month's own."""
-    summary = summarize_listings(spark, data_dir, F.unix_date(utc_month("listed_at")))
-    earlier, rows = summary.moments([]), []
-    for month in sorted(summary.parts):
-        current = summary.parts[month]
-        if earlier.count >= MIN_BACKTEST_ROWS:
-            test, price = measure(summary.fit(earlier), current), current.means[CAR_ROLES.label]
-            counts = (earlier.count, current.count)
-            rows.append((month, *counts, price, price - test.mean_error, test.rmse))
-        earlier += current
-    return small_table(
-        spark,
-        rows,
-        "test_month date, train_rows bigint, test_rows bigint, mean_price double, "
-        "mean_prediction double, rmse double",
-    )
-
-
-def _bucket_ranges(ends: dict[str | int, int]) -> Column:
-    """The name of the first range that ends above the listing's bucket."""
-    names = [next(name for name, end in ends.items() if bucket < end) for bucket in range(100)]
-    return F.get(F.lit(names), listing_bucket())
-
-
-def _three_sets() -> Column:
-    return _bucket_ranges({TRAIN: FIT_PERCENT, VALIDATION: TRAIN_PERCENT, TEST: 100})
+    months = studies.backtest(listings(spark, data_dir), "listed_at", MIN_BACKTEST_ROWS)
+    return months.withColumnRenamed("mean_label", "mean_price")
 
 
 def _predict(summary: Summary, cleaned: DataFrame) -> DataFrame:

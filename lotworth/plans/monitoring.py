@@ -1,11 +1,18 @@
 """Find out how good the saved models are: on the listings, and against the prices paid."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotworth.functions.dates import utc_month
 from lotworth.functions.numbers import is_finite
-from lotworth.operators.evaluation import evaluate, resampled_rmse, residuals
+from lotworth.operators.evaluation import (
+    calibration,
+    evaluate,
+    evaluate_segments,
+    resampled_rmse,
+    residuals,
+    worst_per_group,
+)
 from lotworth.operators.outcomes import realized_error
 from lotworth.operators.registry import score_with_every_model
 from lotworth.operators.sketches import approx_quantiles
@@ -46,41 +53,20 @@ def residual_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's bias and error for each fuel, seller type, transmission and owner."""
-    segments = _scored_listings(spark, data_dir).unpivot(
-        [_PRICE, "prediction"], list(CAR_ROLES.categorical), "column_name", "category"
-    )
-    return evaluate(segments, _PRICE, by=["column_name", "category"])
+    return evaluate_segments(_scored_listings(spark, data_dir), _PRICE, CAR_ROLES.categorical)
 
 
 def worst_errors_per_car_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three listings of each car name whose price lies furthest from the prediction.
-
-    Spark applies the rank limit in every task before the shuffle, so a name's task receives
-    three rows per input task, however common the name is.
-    """
-    worst_first = Window.partitionBy("car_name").orderBy(F.desc("error"), "listing_id")
-    return (
-        residual_report(spark, data_dir)
-        .where(F.isnotnull("car_name"))
-        .withColumn("error_rank", F.row_number().over(worst_first))
-        .where(F.col("error_rank") <= WORST_PER_NAME)
-        .select("car_name", "error_rank", "listing_id", _PRICE, "prediction", "error")
-    )
+    """The three listings of each car name whose price lies furthest from the prediction."""
+    report = residual_report(spark, data_dir)
+    worst = worst_per_group(report, "car_name", "listing_id", WORST_PER_NAME)
+    return worst.select("car_name", "error_rank", "listing_id", _PRICE, "prediction", "error")
 
 
 def calibration_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean predicted and actual price per band of predictions, from cheap to expensive cars."""
-    band_from = (F.floor(F.col("prediction") / PRICE_BAND) * PRICE_BAND).alias("band_from")
-    return (
-        residual_report(spark, data_dir)
-        .groupBy(band_from)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg("prediction").alias("mean_prediction"),
-            F.avg(_PRICE).alias("mean_price"),
-            F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
-        )
-    )
+    bands = calibration(residual_report(spark, data_dir), _PRICE, PRICE_BAND)
+    return bands.withColumnRenamed("mean_label", "mean_price")
 
 
 def bootstrap_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

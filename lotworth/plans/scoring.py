@@ -41,8 +41,9 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     priced = with_newest_prices(requests(spark, data_dir), data_dir)
     table = Output(spark, output_dir or new_folder(spark, "predictions"))
     answers = table.replace(as_answers(once_per_request(priced, "model_id", "prediction")))
-    if skipped := answers.where(F.col("status") == INCOMPLETE).count():
-        log.warning("Skipped %d requests that lack a numeric feature", skipped)
+    skipped = answers.where(F.col("status") == INCOMPLETE).count()
+    level = logging.WARNING if skipped else logging.INFO
+    log.log(level, "Skipped %d requests that lack a numeric feature", skipped)
     return answers.where(F.col("status") == SCORED).drop("status")
 
 

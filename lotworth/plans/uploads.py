@@ -5,14 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotworth.functions.columns import aggregate_each, null_count
-from lotworth.functions.numbers import inferred_type
 from lotworth.operators.stock import check_headers, update_stock
-from lotworth.operators.validation import issue_messages
-from lotworth.roles import CAR_ROLES
+from lotworth.operators.upload_checks import header_findings, issues_per_upload, type_findings
 from lotworth.sources.storage import Output, new_folder
 from lotworth.sources.tables import CAR_COLUMNS, read_table
-from lotworth.sources.uploads import absent_from_header, split_uploads, upload_rows
+from lotworth.sources.uploads import split_uploads, upload_rows
 
 log = logging.getLogger(__name__)
 
@@ -24,44 +21,13 @@ def read_uploads_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload its row count and issues: no rows, missing required columns, empty fields."""
-    required = CAR_ROLES.required
-    files = _files(spark, data_dir).withColumn("missing", absent_from_header(required))
-    total_rows = F.count("row_no")
-    nulls = {name: null_count(name) for name in required}
-    return (
-        upload_rows(files, required, keep_empty=True)
-        .groupBy("upload_id", "missing")
-        .agg(
-            total_rows.alias("total_rows"),
-            issue_messages(total_rows, F.col("missing"), nulls).alias("issues"),
-        )
-        .drop("missing")
-    )
+    return issues_per_upload(_files(spark, data_dir))
 
 
 def upload_schema_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload the columns that are missing or unexpected, or hold no integers but should."""
     files = _files(spark, data_dir)
-    names = F.create_map(
-        F.lit("missing"),
-        absent_from_header(CAR_COLUMNS),
-        F.lit("unexpected"),
-        F.array_except(F.array_compact("header"), F.lit(list(CAR_COLUMNS))),
-    )
-    header_findings = files.select(
-        "upload_id", F.explode(F.when(F.isnotnull("header"), names)).alias("finding", "names")
-    ).select("upload_id", F.explode("names").alias("column_name"), "finding")
-
-    types = (
-        {"column_name": F.lit(name), "found_type": inferred_type(F.col(name))}
-        for name in CAR_ROLES.whole_numbers
-    )
-    type_findings = (
-        aggregate_each(upload_rows(files, CAR_ROLES.whole_numbers), types, by=["upload_id"])
-        .where(F.col("found_type") != "int")
-        .withColumn("finding", F.lit("type_mismatch"))
-    )
-    return header_findings.unionByName(type_findings, allowMissingColumns=True)
+    return header_findings(files).unionByName(type_findings(files), allowMissingColumns=True)
 
 
 def replace_dealer_stock(

@@ -11,7 +11,7 @@ from lotworth.functions.columns import aggregate_each, quoted
 from lotworth.functions.numbers import inferred_type, typed_value
 from lotworth.sources.tables import CAR_COLUMNS, CAR_TYPES, small_table
 
-DEFAULT_DATA_PATH = "data/cars.csv"
+DEFAULT_DATA_PATH = "data/listings.csv"
 
 # Files start with a header, double the quotes inside quoted fields, and may lie in subfolders.
 CSV_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}

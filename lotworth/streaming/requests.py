@@ -6,7 +6,7 @@ Rows may arrive late without limit and must still count, so no job here sets a w
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotworth.functions.columns import aggregate_each, nested_literal, null_count
+from lotworth.functions.columns import aggregate_each, null_count
 from lotworth.functions.dates import utc_day
 from lotworth.functions.numbers import unit_number
 from lotworth.plans.market import model_in_service, with_newest_prices
@@ -47,14 +47,15 @@ def stream_daily_validation(
 def stream_unseen_categories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep count of the categories that the newest model does not know: a sign to retrain."""
-    _, model = model_in_service(spark, data_dir)
-    known = nested_literal(model.vocabulary.labels, "map<string, array<string>>")
-    unseen = (
+    """Watch for categories that the newest model does not know: a sign to retrain.
+
+    The stream counts all categories, and the known ones are taken out afterwards. So its state
+    stays valid when another model comes into service.
+    """
+    counts = (
         _requests(spark, data_dir)
         .unpivot("requested_at", list(CAR_ROLES.categorical), "column_name", "category")
         .where(F.isnotnull("category"))
-        .where(~F.array_contains(known[F.col("column_name")], F.col("category")))
         .groupBy("column_name", "category")
         .agg(
             F.count("*").alias("row_count"),
@@ -62,7 +63,9 @@ def stream_unseen_categories(
             F.max("requested_at").alias("last_seen"),
         )
     )
-    return keep_table_current(unseen, output_dir or new_folder(spark, "unseen-categories"))
+    seen = keep_table_current(counts, output_dir or new_folder(spark, "categories"))
+    _, model = model_in_service(spark, data_dir)
+    return seen.join(model.vocabulary.to_table(spark), ["column_name", "category"], "left_anti")
 
 
 def stream_score_requests(

@@ -11,12 +11,15 @@ from lotworth.sources.tables import SCHEMAS
 
 # Input per batch and core. It bounds what a stop loses, and what a hot key brings to one task.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+# By default a stream ignores files a week older than the newest, such as one that is moved in late.
+_ANY_FILE_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader for arriving files that takes a backlog in batches of bounded size."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tests import markets
 @pytest.fixture
 def data_path(spark, tmp_path):
     rows = [*markets.listings(80), markets.car(seats=None), markets.car(engine="CC")]
-    path = tmp_path / "cars.csv"
+    path = tmp_path / "listings.csv"
     path.write_text("\n".join([markets.HEADER, *map(markets.csv_line, rows)]))
     return str(path)
 
@@ -48,7 +48,7 @@ def test_strict_run_stops_on_issues(data_path, capsys, monkeypatch):
 
 
 def test_file_without_rows_ends_without_a_model(spark, tmp_path, capsys):
-    (tmp_path / "cars.csv").write_text(markets.HEADER)
+    (tmp_path / "listings.csv").write_text(markets.HEADER)
     assert main(["--data-path", str(tmp_path)]) == 1
     assert "RMSE: undefined" in capsys.readouterr().out
 

@@ -1,5 +1,6 @@
 """Streams must end the same whatever the order, the batches and the stops on the way."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -93,6 +94,29 @@ def test_landed_lines_are_written_exactly_once(spark, tmp_path):
     ]
 
 
+def test_old_file_that_lands_late_is_not_ignored(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, modified in (("new.csv", at(days=0)), ("old.csv", at(days=-400))):
+        (landing / name).write_text(f"{markets.HEADER}\n{csv_line(car())}")
+        os.utime(landing / name, (modified.timestamp(), modified.timestamp()))
+        cleaned, _ = listings.clean_arriving_files(spark, str(landing), str(tmp_path / "out"))
+    assert cleaned.count() == 2
+
+
+def test_category_is_no_longer_unseen_once_a_new_model_knows_it(spark, tmp_path):
+    market = markets.write(tmp_path / "in", price_requests=[car(request_id=1)])
+
+    def unseen():
+        found = requests.stream_unseen_categories(spark, market, str(tmp_path / "out"))
+        return [row.category for row in found.collect()]
+
+    assert unseen() == ["Manual"]
+    retrained = markets.model(2, at(days=1), transmission_labels=["Manual"], fuel_labels=[])
+    markets.append(market, "price_models", [retrained])
+    assert unseen() == ["Diesel"]
+
+
 def test_export_is_not_streamed_twice_by_a_rerun(spark, odd, tmp_path):
     listings.stream_clean_csv_files(spark, odd, str(tmp_path))
     again = listings.stream_clean_csv_files(spark, odd, str(tmp_path))
