@@ -7,14 +7,14 @@ from lotworth.operators.cleaning import clean
 from lotworth.operators.validation import validate
 from lotworth.plans.market import as_changes, exported_fields, listings
 from lotworth.sources.csv_files import infer_schema, read_inferred_csv, read_typed_csv
-from lotworth.sources.export import export_as_csv, malformed_lines
+from lotworth.sources.export import EXPORT_OPTIONS, export_as_csv, malformed_lines
 from lotworth.sources.storage import Output, new_folder
 from lotworth.sources.tables import CAR_COLUMNS, read_table
 
 
 def read_csv_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export under the declared raw schema. A bad value becomes null and its row stays."""
-    return read_typed_csv(spark, export_as_csv(spark, data_dir))
+    return read_typed_csv(spark, export_as_csv(spark, data_dir), **EXPORT_OPTIONS)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export under its inferred types, which lose no value, for a first look at new files."""
-    return read_inferred_csv(spark, export_as_csv(spark, data_dir))
+    return read_inferred_csv(spark, export_as_csv(spark, data_dir), **EXPORT_OPTIONS)
 
 
 def malformed_csv_lines(

@@ -26,7 +26,7 @@ from lotworth.plans.market import (
     requests,
 )
 from lotworth.sources.csv_files import read_raw
-from lotworth.sources.export import export_as_csv
+from lotworth.sources.export import EXPORT_OPTIONS, export_as_csv
 from lotworth.sources.storage import Output, new_folder
 from lotworth.sources.tables import CAR_COLUMNS, read_table, small_table
 
@@ -41,7 +41,7 @@ def train_and_evaluate_from_csv(spark: SparkSession, data_dir: str) -> DataFrame
 
     Cleans and validates the rows, fits a random 80% of them and measures the model on the rest.
     """
-    run = train(read_raw(spark, export_as_csv(spark, data_dir)))
+    run = train(read_raw(spark, export_as_csv(spark, data_dir), **EXPORT_OPTIONS))
     log.info("Trained on the export\n%s", run.describe())
     return run.to_table().select(
         F.col("cleaned_rows").alias("total_rows"),

@@ -1,4 +1,7 @@
-"""CSV files with a header: as text, under a declared schema, or with inferred types."""
+"""CSV files with a header: as text, under a declared schema, or with inferred types.
+
+Further ``options`` go to Spark's CSV reader, such as ``sep`` or ``encoding``.
+"""
 
 import os
 from collections.abc import Iterable, Mapping
@@ -13,8 +16,14 @@ from lotworth.sources.tables import CAR_COLUMNS, CAR_TYPES, small_table
 
 DEFAULT_DATA_PATH = "data/listings.csv"
 
-# Files start with a header, double the quotes inside quoted fields, and may lie in subfolders.
-CSV_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
+CSV_OPTIONS = {
+    "header": "true",
+    # Quotes inside a quoted field are doubled.
+    "escape": '"',
+    "recursiveFileLookup": "true",
+    # A line with more fields fails the job in any mode, and runaway commas reach the default.
+    "maxColumns": "1000000",
+}
 
 
 def resolve_data_path(path: str | None = None) -> str:
@@ -26,7 +35,7 @@ def text_schema(columns: Iterable[str]) -> str:
     return ", ".join(f"{quoted(name)} string" for name in columns)
 
 
-def read_raw(spark: SparkSession, path: str | None = None) -> DataFrame:
+def read_raw(spark: SparkSession, path: str | None = None, **options: str) -> DataFrame:
     """Rows for cleaning: Parquet if the resolved path ends in ``.parquet``, else CSV as text.
 
     Cleaning converts the columns that it needs, so no pass is spent on inferring types.
@@ -34,17 +43,17 @@ def read_raw(spark: SparkSession, path: str | None = None) -> DataFrame:
     path = resolve_data_path(path)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_text_csv(spark, path)
+    return read_text_csv(spark, path, **options)
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Every field as text, in columns named by the header. Empty fields are null.
 
     All files must have the same header; one that differs fails the job instead of shifting
     columns. A folder without files reads as no listings.
     """
     try:
-        return spark.read.options(**CSV_OPTIONS).csv(path, enforceSchema=False)
+        return spark.read.options(**CSV_OPTIONS | options).csv(path, enforceSchema=False)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -52,14 +61,18 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_typed_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] = CAR_TYPES, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] = CAR_TYPES,
+    strict: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Fill the declared columns by position.
 
     A missing or unreadable field makes that one value null, and surplus fields are ignored.
     With ``strict`` they fail the job instead.
     """
-    reader = spark.read.options(**CSV_OPTIONS).schema(text_schema(types))
+    reader = spark.read.options(**CSV_OPTIONS | options).schema(text_schema(types))
     fields = reader.csv(path, mode="FAILFAST" if strict else "PERMISSIVE")
     return fields.select(*[_typed(name, kind, strict) for name, kind in types.items()])
 
@@ -78,9 +91,9 @@ def infer_schema(fields: DataFrame) -> DataFrame:
     return aggregate_each(fields, columns)
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Columns named by the header and typed by ``infer_schema``, which costs one more pass."""
-    fields = read_text_csv(spark, path)
+    fields = read_text_csv(spark, path, **options)
     columns = infer_schema(fields).collect()
     return fields.select(*[_typed(column.column_name, column.data_type) for column in columns])
 

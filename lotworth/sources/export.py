@@ -10,6 +10,8 @@ from lotworth.sources.storage import new_folder
 from lotworth.sources.tables import CAR_COLUMNS, CAR_TYPES, read_table
 
 LINES_PER_PIECE = 500_000
+# For reading the files written here: a carriage return in a line is text, not a line end.
+EXPORT_OPTIONS = {"lineSep": "\n"}
 
 _HEADER = ",".join(CAR_COLUMNS)
 # Whole lines pass through the CSV writer as one column that is named by the header. All of the
@@ -24,21 +26,21 @@ _VERBATIM = {
 
 
 def export_as_csv(spark: SparkSession, data_dir: str) -> str:
-    """Write the export's data lines, unchanged, to new CSV files; return their folder.
+    """Write the export's data lines to new CSV files; return their folder.
 
     Each task writes the lines that it reads, so nothing is shuffled and the files come out even,
     however large or small the original ones were. ``unpack_export`` keeps those apart instead.
     """
     folder = new_folder(spark, "export")
     lines = read_table(spark, data_dir, "listing_csv_lines").where(_is_data_line())
-    lines.select(F.col("line_text").alias(_HEADER)).write.options(**_VERBATIM).csv(folder)
+    lines.select(_line().alias(_HEADER)).write.options(**_VERBATIM).csv(folder)
     return folder
 
 
 def unpack_export(
     spark: SparkSession, data_dir: str, folder: str, lines_per_piece: int = LINES_PER_PIECE
 ) -> None:
-    """Write each file of the export, its lines unchanged and in order, to a subfolder of its own.
+    """Write each file of the export, its lines in order, to a subfolder of its own.
 
     A long file is cut into pieces that each start with the header, so that no task has to
     write a whole file.
@@ -48,7 +50,7 @@ def unpack_export(
     (
         read_table(spark, data_dir, "listing_csv_lines")
         .withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-        .withColumn("text", F.concat_ws("\n", F.when(needs_header, _HEADER), "line_text"))
+        .withColumn("text", F.concat_ws("\n", F.when(needs_header, _HEADER), _line()))
         .sortWithinPartitions("file_id", "piece", "line_no")
         .select("file_id", "piece", "text")
         .write.partitionBy("file_id", "piece")
@@ -92,3 +94,14 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def _is_data_line() -> Column:
     return (F.col("line_no") > 1) & ~is_blank(F.col("line_text"))
+
+
+def _line() -> Column:
+    """The line as written to a file.
+
+    The CSV reader takes a line of only tabs or control characters for a blank one. An empty second
+    field prevents that, and changes no value.
+    """
+    line = F.col("line_text")
+    overlooked = (line < "!") & line.rlike(r"^[\x00-\x20]++\z") & ~is_blank(line)
+    return F.when(overlooked, F.concat(line, F.lit(","))).otherwise(line)

@@ -52,4 +52,4 @@ def upload_rows(files: DataFrame, columns: Sequence[str], keep_empty: bool = Fal
         (F.col("offset") + 1).alias("row_no"),
         *[F.get("fields", F.get("places", i)).alias(name) for i, name in enumerate(columns)],
     )
-    return fields.withColumns({name: field_text(F.col(name)) for name in columns})
+    return computed_once(fields, {name: field_text(F.col(name)) for name in columns})

@@ -13,7 +13,7 @@ from lotworth.plans.cleaning import clean_listings
 from lotworth.plans.market import as_changes
 from lotworth.roles import CAR_ROLES
 from lotworth.sources.csv_files import CSV_OPTIONS, text_schema
-from lotworth.sources.export import exported_file_id, unpack_export
+from lotworth.sources.export import EXPORT_OPTIONS, exported_file_id, unpack_export
 from lotworth.sources.storage import Output, new_folder, write_tables
 from lotworth.sources.tables import CAR_COLUMNS, small_table
 from lotworth.streaming.runner import append_to_table, file_stream, for_each_batch, stream_table
@@ -27,15 +27,15 @@ _PROGRESS_SCHEMA = (
 
 
 def clean_arriving_files(
-    spark: SparkSession, landing_dir: str, output_dir: str
+    spark: SparkSession, landing_dir: str, output_dir: str, **csv_options: str
 ) -> tuple[DataFrame, DataFrame]:
     """Clean the CSV files that land in a folder; return the cleaned table and the quarantine.
 
     Both name each row's ``source_file``, and the quarantine holds the fields as they came. They
     are two partitions of one sink, so a file is parsed once and a batch commits to both at once.
     """
-    fields = file_stream(spark, text_schema(CAR_COLUMNS)).options(**CSV_OPTIONS).csv(landing_dir)
-    traced = fields.withColumns(
+    reader = file_stream(spark, text_schema(CAR_COLUMNS)).options(**CSV_OPTIONS | csv_options)
+    traced = reader.csv(landing_dir).withColumns(
         {"source_file": F.col("_metadata.file_path"), "raw": F.struct(*CAR_COLUMNS)}
     )
     dropped = F.col(STAGE) == DROPPED
@@ -64,7 +64,8 @@ def stream_clean_csv_files(
     if not landing.versions():
         with landing.publishing() as path:
             unpack_export(spark, data_dir, path)
-    cleaned, quarantine = clean_arriving_files(spark, landing.current().path, folder)
+    landed = landing.current().path
+    cleaned, quarantine = clean_arriving_files(spark, landed, folder, **EXPORT_OPTIONS)
     lines = cleaned.select("source_file", F.lit(True).alias("kept"), "selling_price").unionByName(
         quarantine.select("source_file", F.lit(False).alias("kept")), allowMissingColumns=True
     )

@@ -15,6 +15,7 @@ from lotworth.plans import ingest, ingest_sql
 from lotworth.sources.csv_files import DEFAULT_DATA_PATH, resolve_data_path
 from lotworth.sources.export import export_as_csv, unpack_export
 from lotworth.sources.tables import small_table
+from lotworth.streaming import listings, listings_sql
 from tests import markets
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -110,3 +111,25 @@ def test_data_lines_reach_the_csv_files_unchanged(spark, tmp_path):
     written = [file.read_text(encoding="utf-8").splitlines() for file in files]
     assert {file[0] for file in written} == {markets.HEADER}
     assert sorted(line for file in written for line in file[1:]) == sorted(lines)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (ingest.read_csv_with_schema, ingest_sql.READ_CSV_WITH_SCHEMA),
+        (ingest.load_clean_table_from_csv, ingest_sql.LOAD_CLEAN_TABLE_FROM_CSV),
+        (listings.stream_clean_csv_files, listings_sql.STREAM_CLEAN_CSV_FILES),
+    ],
+    ids=["typed", "cleaned", "streamed"],
+)
+def test_control_characters_and_runaway_commas_cost_no_line(spark, tmp_path, job, sql):
+    names = ["a\rb", "x\u2028y\x85z\0", "null", "\\N"]
+    lines = [markets.csv_line(markets.car(car_name=name)) for name in names]
+    lines += ["\t", " \x01 ", "a\rb,2001", lines[2] + "," * 30_000]
+    market = markets.write(tmp_path, listing_csv_lines=markets.export({1: lines}))
+    assert_same_rows(job(spark, market), run_sql(market, sql))
+
+
+def test_reader_options_are_passed_on(spark, tmp_path):
+    path = write_file(tmp_path / "a.csv", "a;b\n1,5;x\n")
+    assert read_raw(spark, path, sep=";").collect() == [("1,5", "x")]
