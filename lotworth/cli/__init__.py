@@ -5,7 +5,10 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from lotworth.cli import jobs, price, train
+from lotworth.operators.validation import DataQualityError
 
 COMMANDS = {"train": train, "price": price, "job": jobs}
 
@@ -25,4 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lotworth").setLevel(logging.INFO)
-    return COMMANDS[options.command].run(options)
+    try:
+        return COMMANDS[options.command].run(options)
+    except (AnalysisException, DataQualityError, FileNotFoundError) as error:
+        # These are about the input, such as a path or column that is missing; a trace adds nothing.
+        print(f"lotworth: {str(error).splitlines()[0]}", file=sys.stderr)
+        return 1

@@ -52,6 +52,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 def add_arguments(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("name", nargs="?", choices=JOBS, metavar="NAME", help="without it, all jobs are listed")
+    add("--about", action="store_true", help="describe the job instead of running it")
     add("--data-dir", default=".", help="the folder that holds the market's tables")
     add("--output-dir", help="where a job that writes keeps its tables, model and checkpoint")
     add("--result-dir", help="publish the job's result here, instead of showing its first rows")
@@ -64,6 +65,9 @@ def run(options: Namespace) -> int:
         return 0
 
     job, outputs = JOBS[options.name], {}
+    if options.about:
+        print(inspect.getdoc(job))
+        return 0
     if options.output_dir:
         if "output_dir" not in inspect.signature(job).parameters:
             print(f"{options.name} writes nothing itself; use --result-dir", file=sys.stderr)

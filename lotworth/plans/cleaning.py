@@ -18,40 +18,66 @@ def preview_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_unit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's mileage, engine size and power as numbers; null where unreadable."""
+    """Every listing's mileage, engine size and power as numbers; null where unreadable.
+
+    The first run of digits and dots counts, and units are not converted. No listing is dropped.
+    """
     return parse_units(listings(spark, data_dir)).select("listing_id", *CAR_ROLES.unit_text)
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that have all critical values, with numbers in place of unit text."""
+    """The listings that have all critical values, with numbers in place of unit text.
+
+    Critical are year, price, kilometres, mileage, engine and power. Nothing else is mended:
+    reposts, placeholder numbers, and null names, categories and seats all stay.
+    """
     return cleaned_listings(spark, data_dir).select("listing_id", *CAR_COLUMNS)
 
 
 def dropped_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the raw listings that cleaning drops, and return the columns at fault."""
+    """Quarantine the raw listings that cleaning drops, and return the columns at fault.
+
+    One row per dropped listing. ``null_columns`` lists the critical columns without a value, and
+    ``unreadable_columns`` those whose text holds no number. The quarantine also has the raw values.
+    """
     quarantine = Output(spark, output_dir or new_folder(spark, "dropped-listings"))
     dropped = quarantine.replace(dropped_rows(listings(spark, data_dir)))
     return dropped.select("listing_id", "null_columns", "unreadable_columns")
 
 
 def unit_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unit text is written, to find the forms that parsing loses or misreads."""
+    """How unit text is written, to find the forms that parsing loses or misreads.
+
+    One row per column and ``form``, such as ``#,# CC``: how many texts have it, how many of them
+    give a number, and the range of those numbers.
+    """
     return unit_forms(listings(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls of each required column before and after cleaning, from one scan."""
+    """The nulls of each required column before and after cleaning, from one scan.
+
+    One row per column, which has ``passed`` if cleaning leaves no null in it.
+    """
     return nulls_before_and_after(listings(spark, data_dir))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every listing ends up: dropped, skipped, in the training set or in the test set."""
+    """Where every listing ends up: dropped, skipped, in the training set or in the test set.
+
+    One row of counts that add up to the table's, so that no listing goes missing unnoticed.
+    Cleaning drops listings; feature assembly skips the cleaned ones without seats.
+    """
     return rows_per_stage(listings(spark, data_dir), listing_side())
 
 
 def monthly_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and seller type, how many listings are lost and what share is left to train on."""
+    """Per month and seller type, how many listings are lost and what share is left to train on.
+
+    Months are in UTC, and a null month or seller type is a group like any other. A falling
+    ``usable_share`` shows when and where a source got worse.
+    """
     month = utc_month("listed_at").alias("listed_month")
     return losses_per_group(listings(spark, data_dir), by=[month, "seller_type"])

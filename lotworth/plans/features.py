@@ -18,7 +18,6 @@ from lotworth.operators.vocabulary import (
 )
 from lotworth.plans.market import (
     cleaned_listings,
-    exported_fields,
     listing_bucket,
     listing_side,
     once_per_request,
@@ -26,24 +25,36 @@ from lotworth.plans.market import (
     summarize_listings,
 )
 from lotworth.roles import CAR_ROLES
+from lotworth.sources.export import read_export
 from lotworth.sources.storage import Output, new_folder
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories of the cleaned listings with their counts, numbered by frequency."""
+    """The categories of the cleaned listings with their counts, numbered by frequency.
+
+    One row per column and non-null category. ``category_index`` starts at 0, and ties go by code
+    points. Spellings that differ in case, spaces or Unicode form are different categories.
+    """
     counts = count_categories(cleaned_listings(spark, data_dir), CAR_ROLES.categorical)
     numbered = number_categories(counts)
     return numbered.withColumn("category_index", F.col("category_index").cast("int"))
 
 
 def index_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's indexes under the listings' vocabulary; null and unseen get an extra one."""
+    """Each request's indexes under the listings' vocabulary; null and unseen get an extra one.
+
+    One row per request, however often it was delivered and however incomplete it is.
+    """
     vocabulary = fit_vocabulary(cleaned_listings(spark, data_dir), CAR_ROLES.categorical)
     return once_per_request(vocabulary.index(requests(spark, data_dir)), *CAR_ROLES.indexes)
 
 
 def index_car_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cleaned listing's name as its frequency rank. The names stay in a table throughout."""
+    """Each cleaned listing's name as its frequency rank. The names stay in a table throughout.
+
+    So there may be any number of them, and one may be on most listings. A null name gets the index
+    after the last.
+    """
     cleaned = cleaned_listings(spark, data_dir).select("listing_id", "car_name")
     names = number_categories(count_categories(cleaned, ["car_name"]))
     indexed = TableVocabulary(("car_name",), names).index(cleaned)
@@ -51,7 +62,12 @@ def index_car_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six numbers and four category indexes with the price, per listing that has the numbers."""
+    """Six numbers and four category indexes with the price, per listing that has the numbers.
+
+    ``features`` holds year, kilometres, mileage, engine, power and seats, and then the indexes of
+    fuel, seller type, transmission and owner, all unscaled. The vocabularies are those of all
+    cleaned listings, including the ones that are skipped here.
+    """
     cleaned = cleaned_listings(spark, data_dir)
     featured = add_features(cleaned, fit_vocabulary(cleaned, CAR_ROLES.categorical))
     return featured.select("listing_id", *CAR_ROLES.indexes, "features", CAR_ROLES.label)
@@ -69,7 +85,11 @@ def preview_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors_train_only(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write training and test sets, partitioned by ``side``, indexed by training rows alone."""
+    """Write training and test sets, partitioned by ``side``, indexed by training rows alone.
+
+    The sets replace earlier ones and are returned as read back. No test listing has any influence
+    on another listing's ``features``.
+    """
     cleaned = cleaned_listings(spark, data_dir).withColumn("side", listing_side())
     vocabulary = fit_vocabulary(cleaned.where(F.col("side") == TRAIN), CAR_ROLES.categorical)
     columns = ("listing_id", "side", "features", CAR_ROLES.label)
@@ -78,17 +98,28 @@ def feature_vectors_train_only(
 
 
 def feature_covariances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Means, covariance and correlation of every pair among the features and the price."""
+    """Means, covariance and correlation of every pair among the features and the price.
+
+    One row per pair, each variable with itself included. These numbers decide every linear fit, and
+    show which features stand in for each other. A constant variable has no correlation.
+    """
     return covariance_table(summarize_listings(spark, data_dir))
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned export, whose rows have no key, split 80/20 at random but repeatably."""
-    return with_repeatable_side(clean(exported_fields(spark, data_dir)))
+    """The cleaned export, whose rows have no key, split 80/20 at random but repeatably.
+
+    Every cleaned row with its ``side``. Identical rows are drawn independently of each other.
+    """
+    return with_repeatable_side(clean(read_export(spark, data_dir)))
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each featured listing's bucket and side, which depend on its id alone."""
+    """Each featured listing's bucket and side, which depend on its id alone.
+
+    The ``bucket`` from 0 to 99 comes from the MD5 of the id and the seed, and those below 80 train.
+    So a listing stays on its side when the table grows or is stored differently.
+    """
     featured = with_all_numbers(cleaned_listings(spark, data_dir))
     buckets = featured.select("listing_id", listing_bucket().alias("bucket"))
     return buckets.withColumn("side", side_of(F.col("bucket")))

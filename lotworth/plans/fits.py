@@ -30,22 +30,35 @@ MIN_ROWS_PER_NAME = 30
 
 
 def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients and intercept of the elastic net on all featured listings."""
+    """The coefficients and intercept of the elastic net on all featured listings.
+
+    One row per ``term``. A coefficient is the change in price for one unit of its feature.
+    """
     return fit_tables.elastic_net_table(summarize_listings(spark, data_dir))
 
 
 def fit_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unpenalised coefficients, each with its standard error where it has one."""
+    """The unpenalised coefficients, each with its standard error where it has one.
+
+    One row per ``term``. A coefficient within about two standard errors of 0 may be mere noise.
+    """
     return fit_tables.least_squares_table(summarize_listings(spark, data_dir))
 
 
 def single_feature_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the features by how well each predicts the price on its own."""
+    """Screen the features by how well each predicts the price on its own.
+
+    One row per feature, with the ``slope``, ``intercept`` and ``rmse`` of its elastic-net line.
+    """
     return fit_tables.single_feature_table(summarize_listings(spark, data_dir))
 
 
 def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the weights shrink, and features drop out, as the penalty grows."""
+    """How the weights shrink, and features drop out, as the penalty grows.
+
+    One row per ``reg_param``: the model, its number of ``active_features``, and what the simpler
+    model costs in ``rmse``.
+    """
     return fit_tables.penalty_path_table(summarize_listings(spark, data_dir), PATH_REG_PARAMS)
 
 
@@ -79,13 +92,21 @@ def fit_with_iteration_cap(spark: SparkSession, data_dir: str, max_iter: int = 1
 
 
 def fit_per_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a model for one fuel alone beats the model for all cars on that fuel's listings."""
+    """Whether a model for one fuel alone beats the model for all cars on that fuel's listings.
+
+    One row per fuel with at least 100 training listings, null included: the test ``rmse`` of its
+    own model beside the ``global_rmse`` of the shared one.
+    """
     summary = summarize_listings(spark, data_dir, listing_side())
     return compare_group_models(summary, "fuel", MIN_TRAIN_ROWS_PER_FUEL)
 
 
 def fit_per_car_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each common car name, what a year of age and a kilometre driven do to the price."""
+    """For each common car name, what a year of age and a kilometre driven do to the price.
+
+    One row per name with at least 30 cleaned listings, fitted by least squares. The fit is null
+    where year or kilometres do not vary, or vary only together.
+    """
     named = cleaned_listings(spark, data_dir).where(F.isnotnull("car_name"))
     fits = fit_two_features_per_group(
         named, "car_name", "year", "km_driven", CAR_ROLES.label, MIN_ROWS_PER_NAME

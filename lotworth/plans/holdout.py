@@ -33,7 +33,11 @@ _METRICS = ("train_rows", "test_rows", "train_rmse", "rmse", "r2")
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on 80% of the listings, and measure RMSE and R² on the other 20%."""
+    """Train on 80% of the listings, and measure RMSE and R² on the other 20%.
+
+    One row, with the sizes of both sides and the ``train_rmse`` to compare with. The split is by
+    id, so reruns agree.
+    """
     return train(listings(spark, data_dir), side=listing_side()).to_table().select(*_METRICS)
 
 
@@ -44,7 +48,10 @@ def holdout_metrics_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_residual_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price, rounded prediction and absolute error of each test listing of a fresh model."""
+    """Price, rounded prediction and absolute error of each test listing of a fresh model.
+
+    These are the rows behind ``holdout_metrics``. Without training listings there are none.
+    """
     summary = summarize_listings(spark, data_dir, listing_side())
     held_out = cleaned_listings(spark, data_dir).where(listing_side() == TEST)
     report = residuals(_predict(summary, held_out), CAR_ROLES.label, ["listing_id", "car_name"])
@@ -52,7 +59,12 @@ def holdout_residual_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size price ranges on validation listings, and check how often they hold for test listings."""
+    """Size price ranges on validation listings, and check how often they hold for test listings.
+
+    60% of the listings are fitted, 20% size the ranges and 20% test them. One row per ``level``: a
+    prediction plus or minus ``half_width`` should hold that percentage of prices, and ``coverage``
+    is the share that it did hold.
+    """
     three_sets = set_of(listing_bucket())
     summary = summarize_listings(spark, data_dir, three_sets)
     divided = computed_once(listings(spark, data_dir), {"set": three_sets})
@@ -64,33 +76,54 @@ def holdout_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the penalty on validation listings, then refit with them and test that one choice."""
+    """Pick the penalty on validation listings, then refit with them and test that one choice.
+
+    One row per pair of strength and mix. Only the ``chosen`` pair gets a ``test_rmse``, so the test
+    listings play no part in the choice.
+    """
     return studies.tune(listings(spark, data_dir), listing_bucket(), REG_PARAMS, ELASTIC_NET_PARAMS)
 
 
 def cross_validate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's error and its spread: each fold is tested by a fit on all the others."""
+    """The model's error and its spread: each fold is tested by a fit on all the others.
+
+    One row for each of five folds, which between them test every featured listing once.
+    """
     return studies.cross_validate(listings(spark, data_dir), listing_bucket(), FOLDS)
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether more listings would help: errors after training on growing shares of them."""
+    """Whether more listings would help: errors after training on growing shares of them.
+
+    One row per ``train_percent``, all tested on the same listings. More data is of use only while
+    ``test_rmse`` still falls.
+    """
     raw = listings(spark, data_dir)
     return studies.errors_by_training_share(raw, listing_bucket(), TRAIN_PERCENTS)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each feature is worth: the errors of the model that is trained without it."""
+    """What each feature is worth: the errors of the model that is trained without it.
+
+    One row per feature ``left_out``, and the row ``none`` for the full model.
+    """
     return studies.errors_without_each_feature(listings(spark, data_dir), listing_bucket())
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the features by adding, step by step, the one that lowers the training error most."""
+    """Order the features by adding, step by step, the one that lowers the training error most.
+
+    One row per ``step``. A small model can end where ``test_rmse`` stops falling.
+    """
     return studies.select_forward(listings(spark, data_dir), listing_bucket())
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay monthly retraining: fit all earlier listings, and test on the month's own."""
+    """Replay monthly retraining: fit all earlier listings, and test on the month's own.
+
+    One row per UTC month with at least 100 listings before it. A gap between ``mean_price`` and
+    ``mean_prediction`` shows that the market moved faster than the model.
+    """
     months = studies.backtest(listings(spark, data_dir), "listed_at", MIN_BACKTEST_ROWS)
     return months.withColumnRenamed("mean_label", "mean_price")
 

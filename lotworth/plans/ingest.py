@@ -5,32 +5,48 @@ from pyspark.sql import DataFrame, SparkSession
 from lotworth.operators.changes import ChangingTable
 from lotworth.operators.cleaning import clean
 from lotworth.operators.validation import validate
-from lotworth.plans.market import as_changes, exported_fields, listings
+from lotworth.plans.market import as_changes, listings
 from lotworth.sources.csv_files import infer_schema, read_inferred_csv, read_typed_csv
-from lotworth.sources.export import EXPORT_OPTIONS, export_as_csv, malformed_lines
+from lotworth.sources.export import malformed_lines, read_export
 from lotworth.sources.storage import Output, new_folder
 from lotworth.sources.tables import CAR_COLUMNS, read_table
 
 
 def read_csv_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export under the declared raw schema. A bad value becomes null and its row stays."""
-    return read_typed_csv(spark, export_as_csv(spark, data_dir), **EXPORT_OPTIONS)
+    """The export under the declared raw schema. A bad value becomes null and its row stays.
+
+    One row per data line, with the twelve car columns filled by position. Missing fields are null
+    and surplus ones are ignored. Nothing is trimmed, so neither ``5.0`` nor a padded number is an
+    integer.
+    """
+    return read_export(spark, data_dir, read_typed_csv)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's column types as inferred from every value, so one odd value widens a type."""
-    return infer_schema(exported_fields(spark, data_dir))
+    """The export's column types as inferred from every value, so one odd value widens a type.
+
+    One row per column, whose ``data_type`` is int, bigint, double or string. A numeric column that
+    comes out as a string holds values that a declared schema would lose.
+    """
+    return infer_schema(read_export(spark, data_dir))
 
 
 def read_csv_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export under its inferred types, which lose no value, for a first look at new files."""
-    return read_inferred_csv(spark, export_as_csv(spark, data_dir), **EXPORT_OPTIONS)
+    """The export under its inferred types, which lose no value, for a first look at new files.
+
+    One row per data line. The files are read twice: for the types, and for the rows.
+    """
+    return read_export(spark, data_dir, read_inferred_csv)
 
 
 def malformed_csv_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine lines with a wrong number of fields or a bad integer, with place and reason."""
+    """Quarantine lines with a wrong number of fields or a bad integer, with place and reason.
+
+    Returns the quarantine, so that the sender can mend the lines: ``file_id``, ``line_no``, the
+    ``reason``, the ``field_count``, the ``bad_columns`` and the line as it came.
+    """
     quarantine = Output(spark, output_dir or new_folder(spark, "malformed-lines"))
     return quarantine.replace(malformed_lines(read_table(spark, data_dir, "listing_csv_lines")))
 
@@ -43,7 +59,7 @@ def load_clean_table_from_csv(
     Validation reads the written table, so the CSV files are parsed once.
     """
     table = Output(spark, output_dir or new_folder(spark, "cleaned-export"))
-    stored = table.replace(clean(exported_fields(spark, data_dir)))
+    stored = table.replace(clean(read_export(spark, data_dir)))
     validate(stored).report()
     return stored
 
@@ -53,8 +69,9 @@ def merge_listing_changes(
 ) -> DataFrame:
     """Merge the feed of inserts, updates and deletes into the stored raw listings.
 
-    The table is created from the listings if it does not exist yet. A listing's latest change
-    wins, whenever it arrived, so merging the same feed again changes nothing.
+    The table is created from the listings if it does not exist yet. A listing's latest change wins,
+    whenever it arrived, so merging the same feed again changes nothing. Returns the table,
+    uncleaned, with the ``change_id`` that last set each listing, if any did.
     """
     table = ChangingTable(spark, output_dir or new_folder(spark, "listings"), "listing_id")
     table.create_if_absent(listings(spark, data_dir).select("listing_id", *CAR_COLUMNS))

@@ -8,8 +8,6 @@ from lotworth.operators.model import PriceModel
 from lotworth.operators.registry import newest_model
 from lotworth.operators.splits import key_bucket, side_of
 from lotworth.operators.summary import Summary, summarize
-from lotworth.sources.csv_files import read_text_csv
-from lotworth.sources.export import EXPORT_OPTIONS, export_as_csv
 from lotworth.sources.tables import CAR_COLUMNS, read_table
 
 
@@ -34,11 +32,6 @@ def summarize_listings(spark: SparkSession, data_dir: str, part: Column | None =
     return summarize(listings(spark, data_dir), part=part)
 
 
-def exported_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data lines of the bulk export's CSV files, as twelve text columns."""
-    return read_text_csv(spark, export_as_csv(spark, data_dir), **EXPORT_OPTIONS)
-
-
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price requests as delivered, some of them more than once."""
     return read_table(spark, data_dir, "price_requests")

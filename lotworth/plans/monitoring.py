@@ -30,7 +30,10 @@ _PRICE = CAR_ROLES.label
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE and R² of every saved model on the same listings."""
+    """RMSE and R² of every saved model on the same listings.
+
+    One row per model, each indexing the categories by its own label lists.
+    """
     registry = read_table(spark, data_dir, "price_models")
     scored = score_with_every_model(cleaned_listings(spark, data_dir), registry)
     metrics = evaluate(scored, _PRICE, by=["model_id"]).drop("mean_error")
@@ -38,7 +41,11 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical and tail errors of every saved model, which outliers distort less than RMSE."""
+    """The typical and tail errors of every saved model, which outliers distort less than RMSE.
+
+    One row per model and percentile 50, 90 or 99 of its absolute errors on the listings. The rank
+    of an ``error_estimate`` is off by less than 0.1% of the listings.
+    """
     registry = read_table(spark, data_dir, "price_models")
     scored = score_with_every_model(cleaned_listings(spark, data_dir), registry)
     error = F.abs(F.col(_PRICE) - F.col("prediction"))
@@ -47,35 +54,56 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's price, rounded prediction and absolute error under the newest model."""
+    """Each listing's price, rounded prediction and absolute error under the newest model.
+
+    One row per cleaned listing that has seats. The error is taken from the rounded prediction.
+    """
     return residuals(_scored_listings(spark, data_dir), _PRICE, ["listing_id", "car_name"])
 
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest model's bias and error for each fuel, seller type, transmission and owner."""
+    """The newest model's bias and error for each fuel, seller type, transmission and owner.
+
+    One row per column and category, null included. A positive ``mean_error`` means that such cars
+    are listed for more than the model predicts.
+    """
     return evaluate_segments(_scored_listings(spark, data_dir), _PRICE, CAR_ROLES.categorical)
 
 
 def worst_errors_per_car_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three listings of each car name whose price lies furthest from the prediction."""
+    """The three listings of each car name whose price lies furthest from the prediction.
+
+    A list for checking by hand, with ``error_rank`` from 1. Listings without a name are left out.
+    """
     report = residual_report(spark, data_dir)
     worst = worst_per_group(report, "car_name", "listing_id", WORST_PER_NAME)
     return worst.select("car_name", "error_rank", "listing_id", _PRICE, "prediction", "error")
 
 
 def calibration_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean predicted and actual price per band of predictions, from cheap to expensive cars."""
+    """Mean predicted and actual price per band of predictions, from cheap to expensive cars.
+
+    One row per band of 100,000 that has listings. The two means of a well calibrated model agree in
+    every band.
+    """
     bands = calibration(residual_report(spark, data_dir), _PRICE, PRICE_BAND)
     return bands.withColumnRenamed("mean_label", "mean_price")
 
 
 def bootstrap_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest model's RMSE on 200 resamples of the listings; their spread is its uncertainty."""
+    """The newest model's RMSE on 200 resamples of the listings; their spread is its uncertainty.
+
+    One row per resample, with its size. The draws follow from the listings' ids, so reruns agree.
+    """
     return resampled_rmse(residual_report(spark, data_dir), "listing_id", RESAMPLES)
 
 
 def evaluate_asking_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sellers' own estimates against the prices paid: the baseline for any model to beat."""
+    """The sellers' own estimates against the prices paid: the baseline for any model to beat.
+
+    One row. Each deal of a known request counts once, in ``skipped_rows`` if it lacks the price or
+    a finite estimate.
+    """
     asking = F.col("asking_price")
     estimate = F.when(is_finite(asking), asking).alias("prediction")
     quotes = once_per_request(requests(spark, data_dir), estimate)
@@ -83,7 +111,11 @@ def evaluate_asking_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def realized_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and model, how far the prices quoted at the time were from the prices paid."""
+    """Per month and model, how far the prices quoted at the time were from the prices paid.
+
+    Every closed and priced deal of a request that ``score_requests_as_of`` scores counts once, in
+    the UTC month of its closing. A positive ``mean_error`` means that the quotes were too low.
+    """
     quotes = score_requests_as_of(spark, data_dir).where(F.col("status") == SCORED)
     deals = (
         read_table(spark, data_dir, "closed_deals")

@@ -18,25 +18,40 @@ FREQUENT_SHARE = 0.0045
 
 
 def validation_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of cleaned listings and their issues as messages. Issues never stop the job."""
+    """The number of cleaned listings and their issues as messages. Issues never stop the job.
+
+    One row. ``issues`` tells that the table is empty, or else names the missing required columns
+    and then each one that has nulls.
+    """
     found = validate(cleaned_listings(spark, data_dir)).report()
     schema = "total_rows bigint, issues array<string>"
     return small_table(spark, [(found.total_rows, found.issues)], schema)
 
 
 def request_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold the request files against their declared schema: types, nulls and NaNs per column."""
+    """Hold the request files against their declared schema: types, nulls and NaNs per column.
+
+    One row per declared column, whose ``status`` is missing, type_mismatch, has_gaps or ok.
+    """
     as_stored = spark.read.parquet(f"{data_dir}/price_requests.parquet")
     return column_checks(as_stored, dict(requests(spark, data_dir).dtypes))
 
 
 def profile_cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, standard deviation, minimum and maximum of each column after cleaning."""
+    """Count, mean, standard deviation, minimum and maximum of each column after cleaning.
+
+    One row per car column. Numbers stay numbers, and a text column has its range in ``min_text``
+    and ``max_text``. The deviation is that of a sample.
+    """
     return profile(cleaned_listings(spark, data_dir).select(*CAR_COLUMNS))
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of each numeric column after cleaning, which reveal skew and placeholders."""
+    """Percentiles of each numeric column after cleaning, which reveal skew and placeholders.
+
+    One row per column and percentile from 1 to 99. The ``estimate`` is a value of the column whose
+    rank is off by less than 0.1% of the values.
+    """
     names = [CAR_ROLES.label, *CAR_ROLES.numeric]
     values = cleaned_listings(spark, data_dir).unpivot([], names, "column_name", "value")
     wanted = small_table(spark, [[name] for name in names], "column_name string")
@@ -44,17 +59,29 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values each raw column has, to size vocabularies in advance."""
+    """About how many distinct values each raw column has, to size vocabularies in advance.
+
+    One row per car column. The ``value_count`` is exact, and the ``distinct_estimate`` is typically
+    within 1%.
+    """
     return approx_distinct(listings(spark, data_dir).select(*CAR_COLUMNS))
 
 
 def frequent_car_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The car names that make up half a percent of the listings or more, with rough counts."""
+    """The car names that make up half a percent of the listings or more, with rough counts.
+
+    These are the hot keys of any job that groups by name. A ``count_estimate`` is off by far less
+    than 0.1% of the ``total_rows``, which are the raw listings that have a name.
+    """
     return frequent_values(listings(spark, data_dir), "car_name", FREQUENT_SHARE)
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per numeric feature, how far its distribution in the requests is from that in training."""
+    """Per numeric feature, how far its distribution in the requests is from that in training.
+
+    Beside each side's count and mean, ``max_gap`` is the greatest distance between their cumulative
+    shares: 0 if they are alike, 1 if they do not overlap. A repeated request counts once.
+    """
     numeric = CAR_ROLES.numeric
     sides = {
         "listing": cleaned_listings(spark, data_dir),
@@ -64,7 +91,11 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's share of the requests beside its share of the cleaned listings."""
+    """Each category's share of the requests beside its share of the cleaned listings.
+
+    One row per column and category found on either side, null included. A category that is common
+    only among the requests is one that the model has hardly been trained on.
+    """
     categorical = CAR_ROLES.categorical
     sides = {
         "listing": cleaned_listings(spark, data_dir),

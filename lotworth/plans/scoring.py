@@ -36,7 +36,8 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Price every request with the newest model, replacing the earlier predictions.
 
     Requests that lack a numeric feature are skipped. The written table lists them as
-    ``incomplete``, and their number is logged.
+    ``incomplete``, and their number is logged. Returns ``model_id`` and ``prediction`` once for
+    each of the others.
     """
     priced = with_newest_prices(requests(spark, data_dir), data_dir)
     table = Output(spark, output_dir or new_folder(spark, "predictions"))
@@ -48,14 +49,22 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def score_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill each request's price with the model that was newest when it was made."""
+    """Backfill each request's price with the model that was newest when it was made.
+
+    One row per request. Its ``status`` is no_model if it has no time or came before all models,
+    incomplete if it lacks a numeric feature, and otherwise scored.
+    """
     registry = read_table(spark, data_dir, "price_models")
     scored = score_as_of(requests(spark, data_dir), registry, "requested_at")
     return as_answers(once_per_request(scored, "model_id", "prediction"))
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quote as the average listing's price plus what each feature adds or takes away."""
+    """Each quote as the average listing's price plus what each feature adds or takes away.
+
+    One row per request that the newest model prices. ``base_price`` and the ``contributions``,
+    which are in feature order, add up to the ``prediction``.
+    """
     _, model = model_in_service(spark, data_dir)
     features = model.roles.features
     average = model.transform(cleaned_listings(spark, data_dir)).agg(*map(F.avg, features)).first()

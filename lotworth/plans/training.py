@@ -18,7 +18,6 @@ from lotworth.operators.training import train
 from lotworth.plans.market import (
     as_changes,
     cleaned_listings,
-    exported_fields,
     listing_side,
     listings,
     model_in_service,
@@ -26,7 +25,7 @@ from lotworth.plans.market import (
     requests,
 )
 from lotworth.sources.csv_files import read_raw
-from lotworth.sources.export import EXPORT_OPTIONS, export_as_csv
+from lotworth.sources.export import read_export
 from lotworth.sources.storage import Output, new_folder
 from lotworth.sources.tables import CAR_COLUMNS, read_table, small_table
 
@@ -40,8 +39,10 @@ def train_and_evaluate_from_csv(spark: SparkSession, data_dir: str) -> DataFrame
     """The main run, which ``python -m lotworth`` starts for any CSV files, on the bulk export.
 
     Cleans and validates the rows, fits a random 80% of them and measures the model on the rest.
+    Returns one row: the cleaned rows and their issues, the sizes of the split, the weights in
+    feature order, and the errors. Weights and errors are null without training rows.
     """
-    run = train(read_raw(spark, export_as_csv(spark, data_dir), **EXPORT_OPTIONS))
+    run = train(read_export(spark, data_dir, read_raw))
     log.info("Trained on the export\n%s", run.describe())
     return run.to_table().select(
         F.col("cleaned_rows").alias("total_rows"),
@@ -59,8 +60,12 @@ def train_and_evaluate_from_csv(spark: SparkSession, data_dir: str) -> DataFrame
 def train_report_and_save_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The scheduled run: train repeatably on the export, then publish the reports and the model."""
-    run = train(exported_fields(spark, data_dir), side=keyed_side(*CSV_SPLIT_KEY), store_rows=True)
+    """The scheduled run: train repeatably on the export, then publish the reports and the model.
+
+    Both replace those of the run before; ``publish_run`` lists the reports. Returns one row with
+    the counts, the test errors and the ``model_path``.
+    """
+    run = train(read_export(spark, data_dir), side=keyed_side(*CSV_SPLIT_KEY), store_rows=True)
     model_path = publish_run(run, output_dir or new_folder(spark, "training"))
     counts = ("raw_rows", "cleaned_rows", "feature_count", "train_rows", "test_rows")
     return run.to_table().select(*counts, "rmse", "r2", F.lit(model_path).alias("model_path"))
@@ -71,7 +76,8 @@ def retrain_and_replace_model(
 ) -> DataFrame:
     """Train on the listings, then again once the changes are applied, into one model folder.
 
-    Each run is measured with the model that the folder then gives back.
+    Each run is measured with the model that the folder then gives back. Returns a row of counts and
+    test errors per run. A listing keeps its side in both, so the errors can be compared.
     """
     folder = output_dir or new_folder(spark, "model")
     before = listings(spark, data_dir).select("listing_id", *CAR_COLUMNS)
@@ -94,7 +100,11 @@ def retrain_and_replace_model(
 def train_save_reload_and_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a ``model``, then let the saved copy write the requests' ``predictions``."""
+    """Train and save a ``model``, then let the saved copy write the requests' ``predictions``.
+
+    Pricing needs nothing but the model's folder. Returns the ``features`` and the ``prediction`` of
+    each request that has all numeric features; nothing if there were no listings to train on.
+    """
     folder = output_dir or new_folder(spark, "pricing")
     trained = train(listings(spark, data_dir), side=listing_side()).model
     if model := _save_and_load(spark, trained, f"{folder}/model"):
@@ -110,7 +120,11 @@ def train_save_reload_and_score(
 def train_mllib_model_and_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train with ``pyspark.ml`` stages, save them together, and price the requests as reloaded."""
+    """Train with ``pyspark.ml`` stages, save them together, and price the requests as reloaded.
+
+    For users who need the model as a ``PipelineModel``. Returns the ``prediction`` of each request
+    that has all numeric features.
+    """
     cleaned = cleaned_listings(spark, data_dir)
     features = feature_stages().fit(cleaned)
     regression = fit_regression(features.transform(cleaned.where(listing_side() == TRAIN)))
@@ -128,7 +142,8 @@ def promote_better_model(
 ) -> DataFrame:
     """Save a fresh candidate if it beats the model in service on the test listings, else that.
 
-    Both are measured from the one scan that trained the candidate.
+    Both are measured from the one scan that trained the candidate. Returns a row of test errors for
+    each ``contender``; the incumbent is ``kept`` unless the candidate's RMSE is lower.
     """
     run = train(listings(spark, data_dir), side=listing_side())
     models = {"candidate": run.model, "incumbent": model_in_service(spark, data_dir)[1]}
@@ -146,7 +161,11 @@ def promote_better_model(
 def refit_without_outliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refit until placeholder and mistyped prices no longer distort the model; save the last."""
+    """Refit until placeholder and mistyped prices no longer distort the model; save the last.
+
+    Listings whose error exceeds three times the RMSE are left out of all later fits, of which there
+    are at most ten. Returns one row per fit: its listings, its errors on them and its outliers.
+    """
     refits = trim_outliers(listings(spark, data_dir))
     if refits:
         refits[-1].model.save(spark, output_dir or new_folder(spark, "model"))

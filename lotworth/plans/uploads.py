@@ -15,17 +15,28 @@ log = logging.getLogger(__name__)
 
 
 def read_uploads_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data lines of all uploads in one table of text, each file mapped by its own header."""
+    """The data lines of all uploads in one table of text, each file mapped by its own header.
+
+    One row per ``upload_id`` and ``row_no``, with the twelve car columns. Dealers may order their
+    columns freely; one that is absent or spelled differently is null, and unknown ones are ignored.
+    """
     return upload_rows(_files(spark, data_dir), CAR_COLUMNS)
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per upload its row count and issues: no rows, missing required columns, empty fields."""
+    """Per upload its row count and issues: no rows, missing required columns, empty fields.
+
+    Every upload gets a row, even one without text, so that its dealer can be told what to fix.
+    """
     return issues_per_upload(_files(spark, data_dir))
 
 
 def upload_schema_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per upload the columns that are missing or unexpected, or hold no integers but should."""
+    """Per upload the columns that are missing or unexpected, or hold no integers but should.
+
+    One row per upload and column with a ``finding``; a ``type_mismatch`` also names the
+    ``found_type``. These point to renamed columns, other separators and shifted fields.
+    """
     files = _files(spark, data_dir)
     return header_findings(files).unionByName(type_findings(files), allowMissingColumns=True)
 

@@ -1,4 +1,6 @@
-"""The bulk export: CSV files that are delivered as a table with one row per line."""
+"""The bulk export: CSV files, delivered as they are or as a table with one row per line."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,7 +8,8 @@ from pyspark.sql import functions as F
 from lotworth.functions.columns import computed_once, names_where
 from lotworth.functions.csv_fields import field_text, is_blank, split_fields
 from lotworth.functions.numbers import typed_value
-from lotworth.sources.storage import new_folder
+from lotworth.sources.csv_files import read_text_csv
+from lotworth.sources.storage import exists, new_folder
 from lotworth.sources.tables import CAR_COLUMNS, CAR_TYPES, read_table
 
 LINES_PER_PIECE = 500_000
@@ -25,6 +28,19 @@ _VERBATIM = {
 }
 
 
+def read_export(
+    spark: SparkSession, data_dir: str, read: Callable[..., DataFrame] = read_text_csv
+) -> DataFrame:
+    """The export's rows as one of the CSV readers gives them, by default as text.
+
+    The files are read in place if they lie in ``<data_dir>/listing_csv``. Otherwise they are first
+    made from the table ``listing_csv_lines``.
+    """
+    if exists(spark, files := f"{data_dir}/listing_csv"):
+        return read(spark, files)
+    return read(spark, export_as_csv(spark, data_dir), **EXPORT_OPTIONS)
+
+
 def export_as_csv(spark: SparkSession, data_dir: str) -> str:
     """Write the export's data lines to new CSV files; return their folder.
 

@@ -8,8 +8,10 @@ import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,6 +42,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    return _file_system(spark, path).exists(_hadoop_path(spark, path))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive executors."""
     shared_folder(rows.sparkSession)
@@ -89,9 +95,8 @@ class Output:
         self.folder = folder.rstrip("/")
         self._keep = keep
         self._own: list[str] = []
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(self.folder).getFileSystem(hadoop_settings)
+        self._path = partial(_hadoop_path, spark)
+        self._files = _file_system(spark, self.folder)
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
@@ -136,3 +141,13 @@ class Output:
     def read_all(self, schema: StructType | str) -> DataFrame:
         """The rows of all versions, for a table whose versions add to each other."""
         return self.spark.read.schema(schema).parquet(*[v.path for v in self.versions()])
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str) -> JavaObject:
+    """Hadoop's client for the path, which reaches every store that Spark can; PySpark has none."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return _hadoop_path(spark, path).getFileSystem(settings)

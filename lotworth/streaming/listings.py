@@ -58,6 +58,8 @@ def stream_clean_csv_files(
     """Stream the export's files through ``clean_arriving_files``, and count the outcome per file.
 
     The files land once per ``output_dir``, so a rerun resumes instead of reading them again.
+    Returns per ``file_id`` the cleaned and the dropped rows, and the sum of the cleaned prices as a
+    check.
     """
     folder = output_dir or new_folder(spark, "arriving-files")
     landing = Output(spark, f"{folder}/landing")
@@ -81,8 +83,9 @@ def stream_upsert_listings(
 ) -> DataFrame:
     """Merge each batch of listing changes into a stored table of the cleaned listings.
 
-    A change whose values cleaning would drop removes its listing, like a delete. A late or
-    replayed change never undoes a newer one.
+    A change whose values cleaning would drop removes its listing, like a delete. A late or replayed
+    change never undoes a newer one. Returns the table, with the ``change_id`` that last set each
+    listing, if any did.
     """
     folder = output_dir or new_folder(spark, "cleaned-listings")
     table = ChangingTable(spark, f"{folder}/table", "listing_id")

@@ -24,7 +24,11 @@ MATCH_HOURS = 720
 def stream_daily_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep, per day and column, the delivered requests and their null and unreadable values."""
+    """Keep, per day and column, the delivered requests and their null and unreadable values.
+
+    Every delivery counts for the UTC day of its request, however late it comes. Unreadable are unit
+    texts without a number, and asking prices that are NaN.
+    """
     checked = [name for name in CAR_ROLES.required if name != CAR_ROLES.label] + ["asking_price"]
     unreadable = {
         name: F.isnotnull(name) & unit_number(F.col(name)).isNull() for name in CAR_ROLES.unit_text
@@ -50,7 +54,8 @@ def stream_unseen_categories(
     """Watch for categories that the newest model does not know: a sign to retrain.
 
     The stream counts all categories, and the known ones are taken out afterwards. So its state
-    stays valid when another model comes into service.
+    stays valid when another model comes into service. Returns per unknown category its deliveries,
+    and when it was first and last requested.
     """
     counts = (
         _requests(spark, data_dir)
@@ -71,7 +76,11 @@ def stream_unseen_categories(
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer each request exactly once with the newest model, however often it is delivered."""
+    """Answer each request exactly once with the newest model, however often it is delivered.
+
+    Returns all answers so far. One that lacks a numeric feature has the ``status`` incomplete and
+    no prediction.
+    """
     priced = with_newest_prices(_requests(spark, data_dir), data_dir)
     new = first_deliveries(priced.select("request_id", "model_id", "prediction"), "request_id")
     return append_updates(as_answers(new), output_dir or new_folder(spark, "answers"))
@@ -83,6 +92,7 @@ def stream_realized_error(
     """Follow, day by day, how far the newest model's quotes are from the prices then paid.
 
     Every deal that closes within 720 hours of its request counts once, whichever arrives first.
+    Returns ``deal_count``, ``mean_error`` and ``rmse`` per UTC day of closing.
     """
     quotes = with_newest_prices(_requests(spark, data_dir), data_dir)
     deals = stream_table(spark, data_dir, "closed_deals")

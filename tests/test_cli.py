@@ -93,6 +93,16 @@ def test_jobs_are_listed_with_their_purposes(capsys):
     assert all(purpose.endswith(".") for purpose in lines[1::2])
 
 
+def test_job_describes_itself(capsys):
+    assert main(["job", "keyed_split", "--about"]) == 0
+    assert "MD5" in capsys.readouterr().out
+
+
+def test_missing_input_is_named_without_a_trace(spark, tmp_path, capsys):
+    assert main(["--data-path", str(tmp_path / "nowhere.csv")]) == 1
+    assert re.fullmatch(r"lotworth: .*nowhere\.csv.*\n", capsys.readouterr().err)
+
+
 def test_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in JOBS if f"`{name}`" not in readme] == []

@@ -133,3 +133,12 @@ def test_control_characters_and_runaway_commas_cost_no_line(spark, tmp_path, job
 def test_reader_options_are_passed_on(spark, tmp_path):
     path = write_file(tmp_path / "a.csv", "a;b\n1,5;x\n")
     assert read_raw(spark, path, sep=";").collect() == [("1,5", "x")]
+
+
+def test_export_that_comes_as_files_is_read_in_place(spark, tmp_path):
+    (tmp_path / "listing_csv").mkdir()
+    line = markets.csv_line(markets.car())
+    write_file(tmp_path / "listing_csv/a.csv", f"{markets.HEADER}\r\n{line}\r\n")
+    rows = ingest.read_csv_with_schema(spark, str(tmp_path))
+    assert [Path(file).name for file in rows.inputFiles()] == ["a.csv"]
+    assert [row.asDict() for row in rows.collect()] == [markets.car()]
