@@ -65,6 +65,14 @@ def text_form(text: Column) -> Column:
     return F.regexp_replace(text, "[0-9]+", "#")
 
 
+def nearest_whole(number: Column) -> Column:
+    """Halves go away from zero, as with ``round``, but no decimal is built for each value."""
+    nearest_even = F.rint(number)
+    is_half = F.abs(number - nearest_even) == 0.5
+    # Adding zero turns a negative zero into a plain one.
+    return F.when(is_half, number + F.signum(number) * 0.5).otherwise(nearest_even + 0.0)
+
+
 def is_finite(number: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return number.isNotNull() & (F.abs(number) < float("inf"))

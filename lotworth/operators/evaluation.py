@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import all_present, named
+from lotworth.functions.numbers import nearest_whole
 from lotworth.functions.predictions import error_aggregates
 from lotworth.operators.splits import SEED
 
@@ -30,7 +31,7 @@ def evaluate_segments(scored: DataFrame, label: str, columns: Sequence[str]) ->
 
 def residuals(scored: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
     """The label, the prediction as a whole number, and the absolute ``error`` between the two."""
-    whole = scored.select(*keep, label, F.round("prediction").alias("prediction"))
+    whole = scored.select(*keep, label, nearest_whole(F.col("prediction")).alias("prediction"))
     return whole.select("*", F.abs(whole[label] - whole.prediction).alias("error"))
 
 

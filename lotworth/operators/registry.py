@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import all_present, nested_literal
-from lotworth.functions.predictions import label_index, weighted_sum
+from lotworth.functions.predictions import weighted_sum
 from lotworth.operators.cleaning import parse_units
 from lotworth.operators.features import with_all_numbers
 from lotworth.operators.model import PriceModel
@@ -27,7 +27,7 @@ _ORDER = ("saved_at", "model_id")
 _LABEL_LISTS = {name: f"{name}_labels" for name in CAR_ROLES.categorical}
 _CONSTANT_TYPE = (
     "array<struct<model_id: bigint, intercept: double, coefficients: array<double>, "
-    "labels: array<array<string>>>>"
+    "indexes: array<array<int>>>>"
 )
 
 
@@ -66,8 +66,8 @@ def score_as_of(rows: DataFrame, registry: DataFrame, time_column: str) -> DataF
         span = rows.where(time >= models[0].time) if number else rows
         if number + 1 < len(passes):
             span = span.where(time.isNull() | (time < passes[number + 1][0].time))
-        in_force = sum(((time >= saved.time).cast("int") for saved in models), start=F.lit(-1))
-        spans.append(_priced(parse_units(span).withColumn("_place", in_force), models))
+        place = sum(((time >= saved.time).cast("int") for saved in models), start=F.lit(-1))
+        spans.append(_priced(parse_units(span), models, place))
     return reduce(DataFrame.unionByName, spans)
 
 
@@ -76,47 +76,54 @@ def score_with_every_model(cleaned: DataFrame, registry: DataFrame) -> DataFrame
 
     The copies are made inside the task; aggregate them there before any shuffle.
     """
-    complete, scored = with_all_numbers(cleaned), []
-    for models in _passes(registry):
-        places = F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1)))
-        scored.append(_priced(complete.withColumn("_place", places), models))
-    return reduce(DataFrame.unionByName, scored)
+    complete = with_all_numbers(cleaned)
+    return reduce(DataFrame.unionByName, [_priced(complete, some) for some in _passes(registry)])
 
 
-def _priced(rows: DataFrame, models: list[_Saved]) -> DataFrame:
-    """Price each row with the model at its ``_place`` in the list, if there is one."""
-    kept = [name for name in rows.columns if name != "_place"]
+def _priced(rows: DataFrame, models: list[_Saved], place: Column | None = None) -> DataFrame:
+    """Price each row with all the models, or only with that at its ``place``, if there is one."""
     if models[0].inline:
-        rows = rows.withColumn("_model", F.get(_as_constant(models), "_place"))
-        model_id = F.col("_model.model_id")
-        prediction = F.when(all_present(rows, CAR_ROLES.numeric), _value_of(F.col("_model")))
-    else:
-        (saved,) = models
-        rows = saved.model.transform(rows, keep_incomplete=True)
-        model_id = F.when(F.col("_place") == 0, saved.model_id).cast("bigint")
-        prediction = F.when(F.col("_place") == 0, F.col("prediction"))
-    return rows.select(*kept, model_id.alias("model_id"), prediction.alias("prediction"))
-
-
-def _as_constant(models: list[_Saved]) -> Column:
+        return _priced_by_constants(rows, models, place)
+    (saved,) = models
+    model_id = _chosen(F.array(F.lit(saved.model_id).cast("bigint")), place)
+    scored = saved.model.transform(rows, keep_incomplete=True).withColumn("model_id", model_id)
+    prediction = F.when(F.isnotnull("model_id"), F.col("prediction"))
+    return scored.select(*rows.columns, "model_id", prediction.alias("prediction"))
+
+
+def _chosen(per_model: Column, place: Column | None) -> Column:
+    return F.explode(per_model if place is None else F.array(F.get(per_model, place)))
+
+
+def _priced_by_constants(rows: DataFrame, models: list[_Saved], place: Column | None) -> DataFrame:
+    """A row's categories are looked up once, among the labels of all the models.
+
+    Each model has a list that turns those positions into its own indexes.
+    """
+    vocabularies = [saved.model.vocabulary for saved in models]
+    known = {
+        name: list(dict.fromkeys(label for own in vocabularies for label in own.labels[name]))
+        for name in CAR_ROLES.categorical
+    }
     records = [
         {
             "model_id": saved.model_id,
             "intercept": saved.model.intercept,
             "coefficients": saved.model.coefficients,
-            "labels": [saved.model.vocabulary.labels[name] for name in _LABEL_LISTS],
+            "indexes": [own.indexes_of(name, [*labels, None]) for name, labels in known.items()],
         }
-        for saved in models
+        for saved, own in zip(models, vocabularies)
     ]
-    return nested_literal(records, _CONSTANT_TYPE)
-
-
-def _value_of(model: Column) -> Column:
-    """What an element of ``_as_constant`` predicts for a parsed row."""
-    indexes = [label_index(F.get(model.labels, n), F.col(c)) for n, c in enumerate(_LABEL_LISTS)]
-    features = [*map(F.col, CAR_ROLES.numeric), *indexes]
-    weights = [F.get(model.coefficients, place) for place in range(len(features))]
-    return weighted_sum(model.intercept, weights, features)
+    model = _chosen(nested_literal(records, _CONSTANT_TYPE), place)
+    paired = InlineVocabulary(known).index(rows).withColumn("_model", model)
+
+    features = [F.col(name) for name in CAR_ROLES.numeric]
+    for number, position in enumerate(CAR_ROLES.indexes):
+        features.append(F.get(F.get("_model.indexes", number), F.col(position).cast("int")))
+    weights = [F.get("_model.coefficients", number) for number in range(len(features))]
+    value = weighted_sum(F.col("_model.intercept"), weights, features)
+    prediction = F.when(all_present(rows, CAR_ROLES.numeric), value)
+    return paired.select(*rows.columns, "_model.model_id", prediction.alias("prediction"))
 
 
 def _passes(registry: DataFrame) -> Iterator[list[_Saved]]:

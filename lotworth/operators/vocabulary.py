@@ -6,7 +6,7 @@ Null and unknown values get the number of categories. Text is compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -42,6 +42,11 @@ class InlineVocabulary:
             }
         )
 
+    def indexes_of(self, column: str, values: Iterable[str | None]) -> list[int]:
+        """What ``index`` makes of these values of one column."""
+        listed = {label: index for index, label in enumerate(self.labels[column])}
+        return [listed.get(value, len(listed)) for value in values]
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         entries = [
             (name, label, index)
@@ -58,16 +63,21 @@ class TableVocabulary:
     columns: tuple[str, ...]
     entries: DataFrame
 
-    def index(self, rows: DataFrame) -> DataFrame:
-        """Add ``<column>_index`` for each column."""
+    def index(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Add ``<column>_index`` for each column.
+
+        The rows of a frequent category are spread by their ``key`` if they have one, and else by
+        the partition that they come from.
+        """
+        spread = F.hash(key) if key else F.spark_partition_id()
         for name in self.columns:
-            rows = self._index_column(rows, name)
+            rows = self._index_column(rows, name, spread)
         return rows
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return self.entries.select("column_name", "category", F.col("category_index").cast("long"))
 
-    def _index_column(self, rows: DataFrame, name: str) -> DataFrame:
+    def _index_column(self, rows: DataFrame, name: str, spread: Column) -> DataFrame:
         entries = self.entries.where(F.col("column_name") == name).select(
             F.col("category").alias("_category"), F.col("category_index").alias("_index")
         )
@@ -81,7 +91,7 @@ class TableVocabulary:
         copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return (
             rows.withColumn("_category", F.col(name).cast("string"))
-            .withColumn("_salt", F.spark_partition_id() % salts)
+            .withColumn("_salt", F.pmod(spread, salts))
             .join(copies, ["_category", "_salt"], "left")
             .withColumn(index_name(name), F.coalesce("_index", F.lit(size)).cast("double"))
             .drop("_category", "_salt", "_index")

@@ -57,7 +57,7 @@ def index_car_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cleaned = cleaned_listings(spark, data_dir).select("listing_id", "car_name")
     names = number_categories(count_categories(cleaned, ["car_name"]))
-    indexed = TableVocabulary(("car_name",), names).index(cleaned)
+    indexed = TableVocabulary(("car_name",), names).index(cleaned, key="listing_id")
     return indexed.select("listing_id", F.col("car_name_index").cast("bigint"))
 
 

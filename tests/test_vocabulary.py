@@ -56,6 +56,14 @@ def test_hot_value_is_joined_in_several_tasks(spark, as_if_large, hot):
     assert len({row.task for row in indexed.collect() if row.kind == hot}) > 1
 
 
+def test_hot_value_of_a_single_partition_is_spread_by_the_key(spark, as_if_large):
+    vocabulary = fit_vocabulary(column_of(spark, MANY), ["kind"])
+    rows = spark.range(400, numPartitions=1).withColumn("kind", F.lit("hot"))
+    indexed = vocabulary.index(rows, key="id").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.kind_index) for row in indexed) == [(n, 0) for n in range(400)]
+    assert len({row.task for row in indexed}) > 1
+
+
 def test_running_totals_carry_across_ranges(spark, as_if_large):
     rows = spark.range(900).selectExpr("string(id % 3 = 0) AS kind", "id", "id % 7 AS amount")
     found = running_totals(rows, "kind", [F.desc("id")], ["amount"]).collect()
