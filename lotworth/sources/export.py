@@ -53,9 +53,7 @@ def export_as_csv(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def unpack_export(
-    spark: SparkSession, data_dir: str, folder: str, lines_per_piece: int = LINES_PER_PIECE
-) -> None:
+def unpack_export(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write each file of the export, its lines in order, to a subfolder of its own.
 
     A long file is cut into pieces that each start with the header, so that no task has to
@@ -64,8 +62,7 @@ def unpack_export(
     piece = Window.partitionBy("file_id", "piece").orderBy("line_no")
     needs_header = (F.row_number().over(piece) == 1) & (F.col("line_no") > 1)
     (
-        read_table(spark, data_dir, "listing_csv_lines")
-        .withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
+        lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
         .withColumn("text", F.concat_ws("\n", F.when(needs_header, _HEADER), _line()))
         .sortWithinPartitions("file_id", "piece", "line_no")
         .select("file_id", "piece", "text")

@@ -104,6 +104,11 @@ class Output:
         names = (marker.getPath().getParent().getName() for marker in markers)
         return sorted(Version(int(n[1:].split("-")[0]), f"{self.folder}/{n}") for n in names)
 
+    def pattern(self) -> str:
+        """A path pattern that matches the published versions and no half-written one."""
+        names = ",".join(version.path.rsplit("/", 1)[1] for version in self.versions())
+        return f"{self.folder}/{{{names or 'none'}}}"
+
     def current(self) -> Version:
         versions = self.versions()
         if not versions:

@@ -16,7 +16,13 @@ from lotworth.sources.csv_files import CSV_OPTIONS, text_schema
 from lotworth.sources.export import EXPORT_OPTIONS, exported_file_id, unpack_export
 from lotworth.sources.storage import Output, new_folder, write_tables
 from lotworth.sources.tables import CAR_COLUMNS, small_table
-from lotworth.streaming.runner import append_to_table, file_stream, for_each_batch, stream_table
+from lotworth.streaming.runner import (
+    append_to_table,
+    file_stream,
+    for_each_batch,
+    publish_each_batch,
+    stream_table,
+)
 
 CLEANED, QUARANTINE = "cleaned", "quarantine"
 
@@ -55,19 +61,16 @@ def clean_arriving_files(
 def stream_clean_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the export's files through ``clean_arriving_files``, and count the outcome per file.
+    """Clean the export's files as they arrive, into a table and a quarantine of dropped rows.
 
-    The files land once per ``output_dir``, so a rerun resumes instead of reading them again.
-    Returns per ``file_id`` the cleaned and the dropped rows, and the sum of the cleaned prices as a
-    check.
+    New lines of the export land as CSV files, which ``clean_arriving_files`` then takes up. Returns
+    per ``file_id`` the cleaned and the dropped rows, and the sum of the cleaned prices as a check.
     """
     folder = output_dir or new_folder(spark, "arriving-files")
-    landing = Output(spark, f"{folder}/landing")
-    if not landing.versions():
-        with landing.publishing() as path:
-            unpack_export(spark, data_dir, path)
-    landed = landing.current().path
-    cleaned, quarantine = clean_arriving_files(spark, landed, folder, **EXPORT_OPTIONS)
+    landing = Output(spark, f"{folder}/landing", keep=None)
+    exported = stream_table(spark, data_dir, "listing_csv_lines")
+    publish_each_batch(exported, landing, unpack_export, landing.folder)
+    cleaned, quarantine = clean_arriving_files(spark, landing.pattern(), folder, **EXPORT_OPTIONS)
     lines = cleaned.select("source_file", F.lit(True).alias("kept"), "selling_price").unionByName(
         quarantine.select("source_file", F.lit(False).alias("kept")), allowMissingColumns=True
     )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from lotworth.sources.storage import Output
 from lotworth.sources.tables import SCHEMAS
 
-# Input per batch and core. It bounds what a stop loses, and what a hot key brings to one task.
+# Input per batch and core. It bounds the work that a stop loses.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 # By default a stream ignores files a week older than the newest, such as one that is moved in late.
 _ANY_FILE_AGE = "36500d"
@@ -61,7 +61,7 @@ def append_updates(updates: DataFrame, folder: str) -> DataFrame:
 def publish_each_batch(
     updates: DataFrame, output: Output, write: Callable[[DataFrame, str], None], folder: str
 ) -> None:
-    """Let ``write`` turn each batch of updated rows into a version of the output, exactly once.
+    """Let ``write`` turn each batch of new or updated rows into a version, exactly once.
 
     A version bears its batch's number. A batch that comes again after a stop, although it was
     published, is only run through to bring the stream's state up to date.

@@ -14,7 +14,7 @@ from lotworth.functions.csv_fields import field_text, split_fields
 from lotworth.plans import ingest, ingest_sql
 from lotworth.sources.csv_files import DEFAULT_DATA_PATH, resolve_data_path
 from lotworth.sources.export import export_as_csv, unpack_export
-from lotworth.sources.tables import small_table
+from lotworth.sources.tables import read_table, small_table
 from lotworth.streaming import listings, listings_sql
 from tests import markets
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -98,7 +98,8 @@ def test_export_under_inferred_types(spark, market):
 def test_long_export_is_unpacked_into_pieces_that_each_have_a_header(spark, tmp_path, as_if_large):
     lines = [f'#{n}," x\\' if n % 7 else "" for n in range(95)]
     market = markets.write(tmp_path / "in", listing_csv_lines=markets.export({4: lines}))
-    unpack_export(spark, market, str(tmp_path / "out"), lines_per_piece=10)
+    exported = read_table(spark, market, "listing_csv_lines")
+    unpack_export(exported, str(tmp_path / "out"), lines_per_piece=10)
     pieces = [p.read_text().splitlines() for p in sorted(tmp_path.glob("out/file_id=4/*/part-*"))]
     assert [piece[0] for piece in pieces] == [markets.HEADER] * 10
     assert [line for piece in pieces for line in piece[1:]] == lines

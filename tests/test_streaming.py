@@ -1,6 +1,7 @@
 """Streams must end the same whatever the order, the batches and the stops on the way."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -123,6 +124,12 @@ def test_export_is_not_streamed_twice_by_a_rerun(spark, odd, tmp_path):
     assert_same_rows(again, run_sql(odd, listings_sql.STREAM_CLEAN_CSV_FILES))
 
 
+def test_lines_added_to_the_export_are_taken_up_by_the_next_run(spark, odd, tmp_path):
+    job, feeds = listings.stream_clean_csv_files, ["listing_csv_lines"]
+    result = run_in_three_deliveries(spark, tmp_path, job, feeds)
+    assert_same_rows(result, run_sql(odd, listings_sql.STREAM_CLEAN_CSV_FILES))
+
+
 def test_deal_matches_for_exactly_720_hours_even_across_a_change_of_clocks(spark, tmp_path):
     closings = [(0, -1), (0, 0), (720, 0), (720, 1)]
     deals = [
@@ -168,8 +175,9 @@ def test_repeated_request_keeps_its_answer_when_the_model_has_changed(spark, tmp
     [
         (requests.stream_score_requests, requests_sql.STREAM_SCORE_REQUESTS),
         (requests.stream_realized_error, requests_sql.STREAM_REALIZED_ERROR),
+        (listings.stream_clean_csv_files, listings_sql.STREAM_CLEAN_CSV_FILES),
     ],
-    ids=["scoring", "realized"],
+    ids=["scoring", "realized", "files"],
 )
 def test_backlog_in_many_batches_survives_a_stop_before_publishing(
     spark, odd, tmp_path, monkeypatch, stop_before_publishing, job, sql
@@ -182,6 +190,25 @@ def test_backlog_in_many_batches_survives_a_stop_before_publishing(
     assert (tmp_path / "checkpoint/commits/2").exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (listings.stream_clean_csv_files, "listing_csv_lines"),
+        (listings.stream_upsert_listings, "listing_changes"),
+        (listings.stream_refit_model, "car_listings"),
+        (requests.stream_daily_validation, "price_requests"),
+        (requests.stream_score_requests, "price_requests"),
+    ],
+)
+def test_feed_without_any_file_is_like_an_empty_one(spark, empty, tmp_path, job, feed):
+    for table in Path(empty).iterdir():
+        if table.stem == feed:
+            (tmp_path / table.name).mkdir()
+        else:
+            shutil.copytree(table, tmp_path / table.name)
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, empty))
+
+
 def test_stream_leaves_the_session_settings_alone(spark, empty):
     before = spark.conf.getAll
     requests.stream_score_requests(spark, empty)
