@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from lotworth.functions.columns import nested_literal
 from lotworth.functions.predictions import label_index
 from lotworth.operators.ranking import running_totals
 from lotworth.roles import index_name
+from lotworth.session import broadcast_threshold
+from lotworth.sources.storage import checkpointed, stored
 from lotworth.sources.tables import small_table
 
 ENTRY_SCHEMA = "column_name string, category string, category_index bigint"
@@ -25,6 +28,8 @@ INLINE_CATEGORIES = 512
 INLINE_LENGTH = 256
 # This many of the most frequent categories are salted; any other holds under 0.1% of the rows.
 _SALTED_CATEGORIES = 1000
+# What an entry takes in a broadcast beside its text.
+_ENTRY_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -58,7 +63,11 @@ class InlineVocabulary:
 
 @dataclass(frozen=True)
 class TableVocabulary:
-    """Any number of categories, held as a table. Indexing is one salted join per column."""
+    """Any number of categories, held as a table. Indexing is one join per column.
+
+    A column's categories are broadcast if their measured size is within the session's broadcast
+    threshold. Otherwise the rows are shuffled, with salt on null and the frequent categories.
+    """
 
     columns: tuple[str, ...]
     entries: DataFrame
@@ -66,36 +75,34 @@ class TableVocabulary:
     def index(self, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Add ``<column>_index`` for each column.
 
-        The rows of a frequent category are spread by their ``key`` if they have one, and else by
-        the partition that they come from.
+        Salt comes from the rows' ``key`` if they have one, and else from their partition.
         """
         spread = F.hash(key) if key else F.spark_partition_id()
         for name in self.columns:
-            rows = self._index_column(rows, name, spread)
+            size, size_in_bytes, frequent = self._extents.get(name, (0, 0, []))
+            own = self.entries.where(F.col("column_name") == name).select(
+                F.col("category").alias("_category"), F.col("category_index").alias("_index")
+            )
+            rows = rows.withColumn("_category", F.col(name).cast("string"))
+            if size_in_bytes <= broadcast_threshold(rows.sparkSession):
+                rows = rows.join(F.broadcast(own), "_category", "left")
+            else:
+                rows = _salted_join(rows, own, frequent, spread)
+            index = F.coalesce("_index", F.lit(size)).cast("double")
+            rows = rows.withColumn(index_name(name), index).drop("_category", "_index")
         return rows
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return self.entries.select("column_name", "category", F.col("category_index").cast("long"))
 
-    def _index_column(self, rows: DataFrame, name: str, spread: Column) -> DataFrame:
-        entries = self.entries.where(F.col("column_name") == name).select(
-            F.col("category").alias("_category"), F.col("category_index").alias("_index")
-        )
-        # Only hashes of the frequent categories are collected. A collision merely salts one more.
-        frequent = F.when(F.col("_index") < _SALTED_CATEGORIES, F.xxhash64("_category"))
-        size, hashes = entries.agg(F.count("*"), F.collect_list(frequent)).first()
-        listed = ", ".join(f"{value}L" for value in hashes) or "NULL"
-        salted = F.expr(f"_category IS NULL OR xxhash64(_category) IN ({listed})")
-        salts = F.when(salted, rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
-
-        copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return (
-            rows.withColumn("_category", F.col(name).cast("string"))
-            .withColumn("_salt", F.pmod(spread, salts))
-            .join(copies, ["_category", "_salt"], "left")
-            .withColumn(index_name(name), F.coalesce("_index", F.lit(size)).cast("double"))
-            .drop("_category", "_salt", "_index")
+    @cached_property
+    def _extents(self) -> dict[str, tuple[int, int, list[int]]]:
+        """Per column its number of categories, their bytes, and the hashes of the frequent ones."""
+        frequent = F.when(F.col("category_index") < _SALTED_CATEGORIES, F.xxhash64("category"))
+        extents = self.entries.groupBy("column_name").agg(
+            F.count("*"), F.sum(F.octet_length("category") + _ENTRY_BYTES), F.collect_list(frequent)
         )
+        return {row.column_name: row[1:] for row in extents.collect()}
 
 
 Vocabulary = InlineVocabulary | TableVocabulary
@@ -132,9 +139,12 @@ def fit_vocabulary(
     if not columns:
         return InlineVocabulary({})
     counts = count_categories(rows, columns, weight)
+    if weight is None:
+        # Many categories are read a second time, which must not scan all the rows again.
+        counts = checkpointed(counts)
     few = _collect_if_few(counts)
     if few is None:
-        return TableVocabulary(tuple(columns), number_categories(counts))
+        return TableVocabulary(tuple(columns), stored(number_categories(counts)))
     return _inline(sorted(few, key=lambda entry: (-entry.row_count, entry.category)), columns)
 
 
@@ -153,6 +163,22 @@ def fits_inline(labels: Column) -> Column:
     return (F.array_size(labels) <= INLINE_CATEGORIES) & all_short
 
 
+def _salted_join(
+    rows: DataFrame, entries: DataFrame, frequent: list[int], spread: Column
+) -> DataFrame:
+    """Left join on ``_category``. A collision of hashes merely salts one more category."""
+    listed = ", ".join(f"{value}L" for value in frequent) or "NULL"
+    salted = F.expr(f"_category IS NULL OR xxhash64(_category) IN ({listed})")
+    salts = F.when(salted, rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Spark's size estimate overlooks the copies, so it is not left to choose a broadcast.
+    return (
+        rows.withColumn("_salt", F.pmod(spread, salts))
+        .join(copies.hint("merge"), ["_category", "_salt"], "left")
+        .drop("_salt")
+    )
+
+
 def _collect_if_few(entries: DataFrame) -> list[Row] | None:
     short = F.when(F.length("category") <= INLINE_LENGTH, F.col("category"))
     head = entries.withColumn("category", short).head(INLINE_CATEGORIES + 1)

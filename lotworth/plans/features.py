@@ -26,7 +26,7 @@ from lotworth.plans.market import (
 )
 from lotworth.roles import CAR_ROLES
 from lotworth.sources.export import read_export
-from lotworth.sources.storage import Output, new_folder
+from lotworth.sources.storage import Output, new_folder, stored
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def index_car_names(spark: SparkSession, data_dir: str) -> DataFrame:
     after the last.
     """
     cleaned = cleaned_listings(spark, data_dir).select("listing_id", "car_name")
-    names = number_categories(count_categories(cleaned, ["car_name"]))
+    names = stored(number_categories(count_categories(cleaned, ["car_name"])))
     indexed = TableVocabulary(("car_name",), names).index(cleaned, key="listing_id")
     return indexed.select("listing_id", F.col("car_name_index").cast("bigint"))
 

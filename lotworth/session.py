@@ -1,4 +1,4 @@
-"""The Spark session of the command line."""
+"""The Spark session and its settings."""
 
 from pyspark.sql import SparkSession
 
@@ -10,3 +10,8 @@ def get_session(app_name: str = "lotworth") -> SparkSession:
     all local cores. No result depends on the session's time zone or ANSI mode.
     """
     return SparkSession.builder.appName(app_name).getOrCreate()
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -44,6 +44,20 @@ def test_indexes_follow_frequency_then_code_points(spark, tmp_path, as_if_large,
         assert Counter(vocabulary.index(column_of(spark, probes)).collect()) == expected
 
 
+@pytest.mark.parametrize(("threshold", "shuffled"), [("10m", 0), ("1k", 1), ("-1", 2)])
+def test_only_columns_within_the_threshold_are_broadcast(
+    spark, configure, capsys, threshold, shuffled
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    vocabulary = fit_vocabulary(column_of(spark, MANY), ["kind", "other"])
+    indexed = vocabulary.index(column_of(spark, ["hot", "c", "unseen", None]))
+    indexed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 - plan.count("BroadcastHashJoin") == shuffled
+    found = dict(indexed.select("kind", "kind_index").collect())
+    assert found == {"hot": 0, "c": 1, "unseen": 1708, None: 1708}
+
+
 def test_numbers_can_be_categories(spark):
     rows = small_table(spark, [[10], [9], [4], [4]], "doors int")
     assert fit_vocabulary(rows, ["doors"]).labels == {"doors": ["4", "10", "9"]}
