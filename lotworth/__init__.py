@@ -7,7 +7,7 @@ from lotworth.operators.mllib import feature_stages, fit_regression
 from lotworth.operators.model import PriceModel
 from lotworth.operators.profiling import profile
 from lotworth.operators.reports import publish_run
-from lotworth.operators.splits import keyed_side, random_side
+from lotworth.operators.splits import key_bucket, keyed_side, random_side
 from lotworth.operators.summary import summarize
 from lotworth.operators.training import TrainingRun, train
 from lotworth.operators.validation import DataQualityError, validate
@@ -29,6 +29,7 @@ __all__ = [
     "feature_stages",
     "fit_regression",
     "get_session",
+    "key_bucket",
     "keyed_side",
     "profile",
     "publish_run",

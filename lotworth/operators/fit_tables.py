@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import combinations_with_replacement
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from lotworth.functions.linear import (
     DEFAULT_SETTINGS,
     NO_PENALTY,
     FitSettings,
+    LinearFit,
     measure,
     objective,
     standard_errors,
@@ -91,3 +93,41 @@ def penalty_path_table(
         "reg_param double, intercept double, coefficients array<double>, active_features int, "
         "objective double, rmse double",
     )
+
+
+def progress_table(summary: Summary, model: LinearRegressionModel | None) -> DataFrame:
+    """How close MLlib's optimiser came to the best fit on the summary's rows.
+
+    One row: the model with its errors, the objective at the start and after each iteration, the
+    least possible objective, and the ``excess`` over that as a share of it.
+    """
+    schema = (
+        "max_iter int, iterations int, row_count bigint, intercept double, "
+        "coefficients array<double>, rmse double, r2 double, objective_history array<double>, "
+        "objective double, least_objective double, excess double"
+    )
+    if model is None:
+        return small_table(summary.spark, [], schema)
+    roles, moments = summary.roles, summary.moments()
+    settings = FitSettings(model.getRegParam(), model.getElasticNetParam(), model.getMaxIter())
+    fit = LinearFit(roles.label, roles.features, model.intercept, tuple(model.coefficients))
+    errors = measure(fit, moments)
+    reached = objective(fit, moments, settings)
+    best = summary.fit(moments, FitSettings(settings.reg_param, settings.elastic_net_param))
+    least = objective(best, moments, settings)
+    # MLlib records the objective in units of the label's variance.
+    variance = moments.select([roles.label]).covariance.item()
+    row = (
+        settings.max_iter,
+        model.summary.totalIterations,
+        moments.count,
+        fit.intercept,
+        fit.coefficients,
+        errors.rmse,
+        errors.r2,
+        [value * variance for value in model.summary.objectiveHistory],
+        reached,
+        least,
+        reached / least - 1 if least else 0.0,
+    )
+    return small_table(summary.spark, [row], schema)

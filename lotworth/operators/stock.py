@@ -20,6 +20,12 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     return checked.withColumn("usable", F.array_size("missing_columns") == 0)
 
 
+def current_stock(uploads: DataFrame) -> DataFrame:
+    """The stock that the uploads amount to, without keeping it in a table."""
+    usable = F.array_size(absent_from_header(CAR_ROLES.critical)) == 0
+    return _cleaned_rows(_newest(split_uploads(uploads).where(usable)))
+
+
 def update_stock(stock: Output, uploads: DataFrame, headers: DataFrame) -> DataFrame:
     """Replace the rows of each dealer who has a newer usable upload; return the whole stock.
 
@@ -27,24 +33,26 @@ def update_stock(stock: Output, uploads: DataFrame, headers: DataFrame) -> DataF
     dealer's upload in ``sources``, even one without clean rows. So uploads may be handled in
     any order and more than once. Only the data lines of new winners are parsed.
     """
-    spark, earlier = stock.spark, stock.versions()
+    earlier = bool(stock.versions())
     candidates = headers.where("usable").select(*_UPLOAD)
     if earlier:
-        old_sources = spark.read.parquet(f"{earlier[-1].path}/sources")
+        old_sources = stock.read(table="sources")
         candidates = candidates.unionByName(old_sources)
 
     with stock.publishing() as path:
-        newest = latest(candidates, "dealer_id", ["uploaded_at", "upload_id"])
-        winners = write_and_read(newest, f"{path}/sources")
-        if not earlier:
-            return write_and_read(_cleaned_rows(uploads, winners), f"{path}/rows")
-        changed = winners.join(old_sources, "upload_id", "left_anti")
-        old_rows = spark.read.parquet(f"{earlier[-1].path}/rows")
-        kept = old_rows.join(changed, "dealer_id", "left_anti")
-        return write_and_read(_cleaned_rows(uploads, changed).unionByName(kept), f"{path}/rows")
-
-
-def _cleaned_rows(uploads: DataFrame, chosen: DataFrame) -> DataFrame:
-    files = split_uploads(uploads.join(chosen, "upload_id", "left_semi"))
+        winners = write_and_read(_newest(candidates), f"{path}/sources")
+        changed = winners.join(old_sources, "upload_id", "left_anti") if earlier else winners
+        rows = _cleaned_rows(split_uploads(uploads.join(changed, "upload_id", "left_semi")))
+        if earlier:
+            kept = stock.read(table="rows").join(changed, "dealer_id", "left_anti")
+            rows = rows.unionByName(kept)
+        return write_and_read(rows, f"{path}/rows")
+
+
+def _newest(uploads: DataFrame) -> DataFrame:
+    return latest(uploads, "dealer_id", ["uploaded_at", "upload_id"])
+
+
+def _cleaned_rows(files: DataFrame) -> DataFrame:
     cleaned = clean(upload_rows(files, CAR_COLUMNS))
     return cleaned.select("dealer_id", "upload_id", "row_no", *CAR_COLUMNS)

@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import aggregate_each
-from lotworth.functions.linear import (
-    NO_PENALTY,
-    FitSettings,
-    LinearFit,
-    fit_linear,
-    measure,
-    objective,
-)
+from lotworth.functions.linear import NO_PENALTY, FitSettings, fit_linear
 from lotworth.functions.predictions import error_aggregates
 from lotworth.operators import fit_tables
 from lotworth.operators.features import add_features
@@ -22,7 +15,6 @@ from lotworth.operators.splits import TEST, TRAIN
 from lotworth.operators.summary import summarize
 from lotworth.plans.market import cleaned_listings, listing_side, listings, summarize_listings
 from lotworth.roles import CAR_ROLES
-from lotworth.sources.tables import small_table
 
 PATH_REG_PARAMS = (0.3, 30.0, 300.0, 3_000.0, 10_000.0, 30_000.0, 100_000.0, 1_000_000.0)
 MIN_TRAIN_ROWS_PER_FUEL = 100
@@ -65,30 +57,13 @@ def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_with_iteration_cap(spark: SparkSession, data_dir: str, max_iter: int = 10) -> DataFrame:
     """Stop MLlib's optimiser after ``max_iter`` iterations, and report how far it got.
 
-    One row: the model it reached with its errors, the objective at the start and after each
-    iteration, the least possible objective, and the ``excess`` over that as a share of it.
+    One row, with the model that it reached. An ``excess`` near 0 means that the objective is
+    already at its least, so that more iterations would gain nothing.
     """
-    settings, rows = FitSettings(max_iter=max_iter), []
     summary = summarize_listings(spark, data_dir)
     featured = assembler().transform(summary.vocabulary.index(cleaned_listings(spark, data_dir)))
-    if model := fit_regression(featured, settings=settings):
-        moments, weights = summary.moments(), tuple(model.coefficients.toArray().tolist())
-        capped = LinearFit(CAR_ROLES.label, CAR_ROLES.features, model.intercept, weights)
-        reached, least = (objective(f, moments, settings) for f in (capped, summary.fit(moments)))
-        # MLlib records the objective in units of the label's variance.
-        variance = moments.select([CAR_ROLES.label]).covariance.item()
-        history = [value * variance for value in model.summary.objectiveHistory]
-        progress = (history, reached, least, reached / least - 1 if least else 0.0)
-        errors = measure(capped, moments)
-        result = (capped.intercept, weights, errors.rmse, errors.r2)
-        rows = [(max_iter, model.summary.totalIterations, moments.count, *result, *progress)]
-    return small_table(
-        spark,
-        rows,
-        "max_iter int, iterations int, row_count bigint, intercept double, "
-        "coefficients array<double>, rmse double, r2 double, objective_history array<double>, "
-        "objective double, least_objective double, excess double",
-    )
+    capped = fit_regression(featured, settings=FitSettings(max_iter=max_iter))
+    return fit_tables.progress_table(summary, capped)
 
 
 def fit_per_fuel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from lotworth.operators.evaluation import (
 from lotworth.operators.outcomes import realized_error
 from lotworth.operators.registry import score_with_every_model
 from lotworth.operators.sketches import approx_quantiles
+from lotworth.operators.stock import current_stock
 from lotworth.plans.market import cleaned_listings, model_in_service, once_per_request, requests
 from lotworth.plans.scoring import SCORED, score_requests_as_of
 from lotworth.roles import CAR_ROLES
@@ -70,6 +71,17 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_segments(_scored_listings(spark, data_dir), _PRICE, CAR_ROLES.categorical)
 
 
+def error_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far above or below the newest model each dealer prices the cars now in stock.
+
+    One row per dealer whose newest usable upload has a priced car with all numeric features. A
+    large ``rmse`` also points to uploads whose fields have shifted.
+    """
+    _, model = model_in_service(spark, data_dir)
+    stock = current_stock(read_table(spark, data_dir, "dealer_uploads"))
+    return evaluate(model.transform(stock.where(F.isnotnull(_PRICE))), _PRICE, by=["dealer_id"])
+
+
 def worst_errors_per_car_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three listings of each car name whose price lies furthest from the prediction.
 

@@ -13,6 +13,7 @@ from lotworth.plans.market_sql import (
     utc_month,
 )
 from lotworth.plans.scoring_sql import SCORE_REQUESTS_AS_OF
+from lotworth.plans.uploads_sql import REPLACE_DEALER_STOCK
 
 _COMPLETE = f"(FROM {CLEANED} WHERE seats IS NOT NULL)"
 _BY_NEWEST_MODEL = priced(f"{_COMPLETE}, {NEWEST_MODEL}")
@@ -38,6 +39,12 @@ SELECT column_name, category, count(*) AS row_count, {_MEAN_ERROR}, {RMSE}, {R2}
 FROM {long_form(_BY_NEWEST_MODEL, CATEGORIES, "category")} GROUP BY ALL
 """
 
+ERROR_BY_DEALER = f"""
+SELECT dealer_id, count(*) AS row_count, {_MEAN_ERROR}, {RMSE}, {R2}
+FROM {priced(f"({REPLACE_DEALER_STOCK}), {NEWEST_MODEL}")}
+WHERE selling_price - prediction IS NOT NULL GROUP BY ALL
+"""
+
 WORST_ERRORS_PER_CAR_NAME = f"""
 SELECT car_name,
     row_number() OVER (PARTITION BY car_name ORDER BY error DESC, listing_id)::INTEGER

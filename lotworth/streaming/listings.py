@@ -128,7 +128,7 @@ def stream_refit_model(
 
 def _write_model(summary: Summary, path: str) -> None:
     """Write the model, or before the first featured row only the vocabulary, and ``progress``."""
-    spark, moments = summary.cells.sparkSession, summary.moments()
+    spark, moments = summary.spark, summary.moments()
     if model := summary.model(summary.fit(moments)):
         tables = model.to_tables(spark)
         reached = objective(model.fit, moments, DEFAULT_SETTINGS)

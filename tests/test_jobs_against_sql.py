@@ -61,6 +61,7 @@ SQL_OF = {
     monitoring.evaluate_saved_models: monitoring_sql.EVALUATE_SAVED_MODELS,
     monitoring.residual_report: monitoring_sql.RESIDUAL_REPORT,
     monitoring.error_by_segment: monitoring_sql.ERROR_BY_SEGMENT,
+    monitoring.error_by_dealer: monitoring_sql.ERROR_BY_DEALER,
     monitoring.worst_errors_per_car_name: monitoring_sql.WORST_ERRORS_PER_CAR_NAME,
     monitoring.calibration_by_price_band: monitoring_sql.CALIBRATION_BY_PRICE_BAND,
     monitoring.evaluate_asking_prices: monitoring_sql.EVALUATE_ASKING_PRICES,
