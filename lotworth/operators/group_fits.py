@@ -97,7 +97,12 @@ def fit_two_features_per_group(
     determinant = F.when(solvable, aa * bb - ab * ab)
     first_weight = F.try_divide(ay * bb - by * ab, determinant)
     second_weight = F.try_divide(by * aa - ay * ab, determinant)
-    unexplained = yy - first_weight * ay - second_weight * by
+    # The error's variance is written out in full, as its short form magnifies rounded weights.
+    unexplained = (
+        yy
+        + first_weight * (first_weight * aa + second_weight * ab - 2 * ay)
+        + second_weight * (first_weight * ab + second_weight * bb - 2 * by)
+    )
     return statistics.where(F.col("row_count") >= min_rows).select(
         group,
         "row_count",

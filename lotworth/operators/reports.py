@@ -1,4 +1,4 @@
-"""Publish a training run: its model, and the tables that let people judge it."""
+"""Publish a training run: its model, and the tables that show how good it is."""
 
 import logging
 

@@ -1,4 +1,4 @@
-"""Judge models on rows that they were not fitted on, and choose among them.
+"""Measure models on rows that they were not fitted on, and choose among them.
 
 However many models a study fits, it scans the raw rows once: the scan sums up each bucket range,
 fold or month, and every fit and error follows from those sums. ``bucket`` is an expression from 0

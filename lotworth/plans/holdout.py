@@ -1,4 +1,4 @@
-"""Judge price models on listings that they were not fitted on, and choose among them."""
+"""Measure price models on listings that they were not fitted on, and choose among them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
