@@ -17,7 +17,7 @@ from lotworth.functions.columns import nested_literal
 from lotworth.functions.predictions import label_index
 from lotworth.operators.ranking import running_totals
 from lotworth.roles import index_name
-from lotworth.session import broadcast_threshold
+from lotworth.session import broadcast_threshold, parallelism
 from lotworth.sources.storage import checkpointed, stored
 from lotworth.sources.tables import small_table
 
@@ -169,7 +169,7 @@ def _salted_join(
     """Left join on ``_category``. A collision of hashes merely salts one more category."""
     listed = ", ".join(f"{value}L" for value in frequent) or "NULL"
     salted = F.expr(f"_category IS NULL OR xxhash64(_category) IN ({listed})")
-    salts = F.when(salted, rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    salts = F.when(salted, parallelism(rows.sparkSession)).otherwise(1)
     copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # Spark's size estimate overlooks the copies, so it is not left to choose a broadcast.
     return (

@@ -12,6 +12,21 @@ def get_session(app_name: str = "lotworth") -> SparkSession:
     return SparkSession.builder.appName(app_name).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to divide work among.
+
+    A cluster may not have started its executors yet, so there the cores at hand are only a minimum.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -16,6 +16,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lotworth.session import is_local
+
 log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="lotworth-")
     if not context.getCheckpointDir():
@@ -84,7 +86,7 @@ class Output:
 
     Each write goes to a new subfolder, which a marker file then makes the current version. So
     readers never see half an output, a stopped job leaves the earlier one in service, and a job
-    can read the version that it is replacing.
+    can read the version that it is replacing. A table that only grows is read with ``read_all``.
 
     Of the versions that this object has published, it keeps the newest ``keep``, or all for
     None. Versions from other runs are never removed.

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from lotworth.session import parallelism
 from lotworth.sources.storage import Output
 from lotworth.sources.tables import SCHEMAS
 
@@ -17,7 +18,7 @@ _ANY_FILE_AGE = "36500d"
 
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader for arriving files that takes a backlog in batches of bounded size."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = BATCH_BYTES_PER_CORE * parallelism(spark)
     reader = spark.readStream.schema(schema)
     return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
 
@@ -100,7 +101,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         ),
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{store}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:

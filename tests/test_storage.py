@@ -4,6 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from lotworth import Output
+from lotworth.session import parallelism
 from lotworth.sources.storage import new_folder, shared_folder
 
 
@@ -65,3 +66,12 @@ def test_only_a_local_session_falls_back_to_a_temporary_folder():
     assert Path(shared_folder(session_with("local[2]"))).is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session_with("yarn"))
+
+
+@pytest.mark.parametrize(
+    ("master", "cores", "tasks"), [("yarn", 2, 200), ("yarn", 4000, 4000), ("local[2]", 2, 2)]
+)
+def test_cluster_that_is_still_starting_is_not_taken_for_a_small_one(master, cores, tasks):
+    session = session_with(master, "200")
+    session.sparkContext.defaultParallelism = cores
+    assert parallelism(session) == tasks
