@@ -16,11 +16,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotworth.session import is_local
+from lotworth.session import configured, is_local
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +45,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for data that a lazy result reads. It is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    files, path = _file_system(spark, folder), _hadoop_path(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{folder}/data"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
@@ -62,7 +72,29 @@ def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, which suits many rows that are read by column."""
-    return write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+    return _store(rows, session_folder(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """A new folder for the intermediate data of a ``with`` block, removed when the block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        path = _hadoop_path(self._spark, self._folder)
+        _file_system(self._spark, self._folder).delete(path, True)
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``stored``, for rows that nothing reads after the block."""
+        return _store(rows, self.new_path())
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -150,6 +182,12 @@ class Output:
         return self.spark.read.schema(schema).parquet(*[v.path for v in self.versions()])
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    """The files take the place of the rows' lineage, so its shuffle files can go at once."""
+    with configured(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        return write_and_read(rows, path)
+
+
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
