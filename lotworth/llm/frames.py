@@ -9,8 +9,12 @@ from lotworth.functions.columns import quoted
 
 
 def record(**fields: Column) -> Column:
-    """A struct whose fields inherit no metadata, which Spark would mistake for a self-join."""
-    return F.struct(*[value.alias(name, metadata={}) for name, value in fields.items()])
+    """A struct of the fields.
+
+    ``coalesce`` strips the mark that ties a column to its DataFrame. Carried into the struct, that
+    mark would make Spark report an ambiguous self-join when the struct is taken apart.
+    """
+    return F.struct(*[F.coalesce(value).alias(name) for name, value in fields.items()])
 
 
 def with_results(docs: DataFrame, results: Column, joined: DataFrame | None = None) -> DataFrame:
@@ -32,6 +36,16 @@ def document_key(docs: DataFrame) -> Column:
     return record(id=docs["doc_id"].cast("long"), text_hash=F.xxhash64(docs["text"]))
 
 
+def join_id(docs: DataFrame) -> Column:
+    """The id, with a hash of the text in place of a null, so that nulls never crowd one task."""
+    return F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
+
+
+def uniform(seed: int, *values: Column) -> Column:
+    """A number strictly between 0 and 1 that the seed and the values decide."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 12) + 0.5) / float(1 << 52)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if ``body`` uses it in a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

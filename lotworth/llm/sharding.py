@@ -8,7 +8,7 @@ sources, and every stretch of the order has the corpus's mixture. Shards are suc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotworth.llm.frames import quotient, record, with_results
+from lotworth.llm.frames import quotient, record, uniform, with_results
 from lotworth.llm.groups import numbered
 from lotworth.session import parallelism
 from lotworth.sources.storage import Scratch, stored, write_and_read
@@ -60,14 +60,9 @@ def _interleaved(keys: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     sampling, however large one stratum is.
     """
     ranges = _RANGES_PER_TASK * parallelism(keys.sparkSession)
-    stratum, draw = F.struct("key.stratum"), _uniform(F.col("key"), seed)
+    stratum, draw = F.struct("key.stratum"), uniform(seed, F.col("key"))
     ranked = numbered(keys, stratum, F.floor(draw * ranges), [draw, "key"])
     # Without a phase of its own for each stratum, all small ones would meet in the middle.
-    fraction = (F.col("position") + _uniform(stratum, seed)) / F.col("group_size")
+    fraction = (F.col("position") + uniform(seed, stratum)) / F.col("group_size")
     spread = scratch.store(ranked.select("key", fraction.alias("fraction")))
     return numbered(spread, F.lit(True), F.floor(F.col("fraction") * ranges), ["fraction", "key"])
-
-
-def _uniform(value: Column, seed: int) -> Column:
-    """A number in [0, 1) that the value and the seed decide."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 11) / float(1 << 53)
