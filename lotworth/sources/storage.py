@@ -58,6 +58,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and working folder that Spark would read it by."""
+    return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toString()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive executors."""
     shared_folder(rows.sparkSession)
