@@ -66,6 +66,22 @@ class ByteBpe:
 
         return bpe_encode(text)
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of a text's ``token_ids``, and whether decoding them gives the text back."""
+
+        @F.arrow_udf("token_ids array<int>, round_trips boolean")
+        def bpe_encode_checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode, decoder = Encoder(self), Decoder(self)
+            for texts in batches:
+                encoded = encode(texts)
+                same = [
+                    decoder.bytes_of(ids.values) == (text.as_py() or "").encode()
+                    for ids, text in zip(encoded, texts)
+                ]
+                yield pa.record_batch({"token_ids": encoded, "round_trips": same}).to_struct_array()
+
+        return bpe_encode_checked(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; none for a null list. An unknown id is an error.
 

@@ -12,10 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotworth.llm.bpe import ByteBpe, Decoder
+from lotworth.llm.capture_index import capture_histories, merge_index
+from lotworth.llm.chat import format_conversations, parse_turns, text_under_mask
+from lotworth.llm.decontamination import find_contamination
+from lotworth.llm.frames import record
+from lotworth.llm.importance import ImportanceModel, resample
 from lotworth.llm.line_dedup import dedup_lines
+from lotworth.llm.minhash import MinHash
+from lotworth.llm.near_dedup import near_duplicate_groups
 from lotworth.llm.quality_rules import BASE_RULES, apply_policy, build_ledger, fails_any
 from lotworth.llm.sharding import assign_shards
+from lotworth.llm.substring_dedup import dedup_substrings
 from lotworth.llm.tables import read_corpus_table
+from lotworth.llm.warc import read_archives, write_archives
+from lotworth.sources.storage import session_folder
 
 
 def interleave_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
@@ -58,14 +68,116 @@ def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_policy(ledger.withColumn("base_failed", base_failed))
 
 
-def encode_and_decode(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Encode every document with byte-level BPE and decode it again.
+def remove_repeated_passages(spark: SparkSession, data_dir: str, window: int = 20) -> DataFrame:
+    """Remove every word that lies in a run of twenty words which the corpus has earlier.
+
+    One row per document, with its words, how many are removed and in which spans, and the SHA-256
+    of the remaining words joined by single spaces.
+    """
+    deduped = dedup_substrings(_documents(spark, data_dir), window)
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
+    kept_sha256 = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    return deduped.select("doc_id", "n_words", "n_removed", kept_sha256, "removed_spans")
+
+
+def resample_by_importance(
+    spark: SparkSession, data_dir: str, max_target_docs: int = 500_000
+) -> DataFrame:
+    """Draw the documents that most resemble those labelled as of good quality.
+
+    The target model is fitted on at most ``max_target_docs`` good documents, picked by a hash of
+    their ids, and the raw model on all documents. The share that is kept is that of the good ones
+    among the labelled. One row per document, with its log weight, its turn and whether it is kept.
+    """
+    docs = _documents(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels")
+    is_good = F.col("quality") == 1
+    good = labels.where(is_good).select("doc_id").orderBy(F.xxhash64("doc_id"))
+    target = docs.join(F.broadcast(good.limit(max_target_docs)), "doc_id", "left_semi")
+    share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
+    return resample(docs, ImportanceModel.fit(target, docs), round(share * docs.count()))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 80% of their word pairs, and keep one of each group.
+
+    One row per document, with its number of distinct pairs and the smallest id of its group.
+    """
+    return near_duplicate_groups(_documents(spark, data_dir), MinHash(shingle_words=2))
+
+
+def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that hold an item of the benchmark.
+
+    One row per document, with the items found in it, the similarity of the closest, and whether
+    the document is kept.
+    """
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        (F.size("matches") == 0).alias("kept"),
+        F.col("matches.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
+def format_and_read_back(turns: DataFrame, budget: int = 2048) -> DataFrame:
+    """Format conversations as training windows, and recover them from the windows' texts alone.
+
+    One row per conversation, with the count and digest of its turns and of the text under its loss
+    mask. A digest needs a whole conversation in one row; the windows themselves never do.
+    """
+    fresh = F.filter(parse_turns(F.col("text")), lambda _, at: at >= F.col("repeated_turns"))
+    read_back = record(
+        first_turn=F.col("first_turn"),
+        turns=F.transform(fresh, lambda t: F.concat_ws("\n", t.role, t.text, F.lit(""))),
+        learned=text_under_mask(F.col("text"), F.col("loss_spans")),
+    )
+    conversations = format_conversations(turns, budget).groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read_back)).alias("windows"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    recovered, learned = F.flatten("windows.turns"), F.concat_ws("", "windows.learned")
+    return conversations.select(
+        "conv_id",
+        F.size(recovered).cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", recovered), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        "formatted_chars",
+        F.size("windows").alias("n_windows"),
+    )
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Encode every document with the byte-level BPE of a rank file, and decode it again.
 
     One row per document, with its number of tokens and the digests of its ids and decoded bytes.
     """
-    tokenizer = ByteBpe.from_rank_file(rank_file)
-    digests = _token_digests(tokenizer, tokenizer.encode("text"))
-    return _documents(spark, data_dir).select("doc_id", digests.alias("of")).select("doc_id", "of.*")
+    tokenizer = ByteBpe.from_rank_file(ranks)
+    digests = _token_digests(tokenizer, tokenizer.encode("text")).alias("digests")
+    return _documents(spark, data_dir).select("doc_id", digests).select("doc_id", "digests.*")
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, read those back, and index them by URL and time.
+
+    One row per page, with its payload's size and digest, whether it is stored as a response or as a
+    revisit of another page, and its place in the history of its URL.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    manifest = write_archives(pages, output_dir or session_folder(spark, "archives"))
+    return capture_histories(merge_index(read_archives(manifest))).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "capture_no",
+        "n_captures",
+    )
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
