@@ -1,11 +1,13 @@
-"""What a window over a key would compute, for keys that may hold a large part of all rows."""
+"""Work on the rows of each key, for keys that may hold a large part of all rows."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import named
+from lotworth.llm.frames import record
 
 # One salt for each bit of a long.
 _SALTS = 64
@@ -61,3 +63,43 @@ def numbered(
     )
     in_block = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return keyed.join(blocks, keys).withColumn("position", F.col("position") + in_block - 1)
+
+
+class Side(NamedTuple):
+    """The rows of a group ``where`` a condition holds, to be dealt into so many ``parts``."""
+
+    where: Column
+    parts: Column
+
+
+def tiles(
+    rows: DataFrame, key: str, entry: Column, spread_by: str, left: Side, right: Side
+) -> DataFrame:
+    """Lists ``left`` and ``right`` of entries: a row for each part of one side with each of the other.
+
+    Every left entry of a ``key`` shares exactly one row with every right entry, so a task can
+    compare them without the pairs ever becoming rows, and without holding a whole group.
+    """
+
+    def places(own: Side, other: Side) -> Column:
+        part = F.pmod(F.hash(spread_by), own.parts)
+
+        def place(opposite: Column) -> Column:
+            row, column = (part, opposite) if own is left else (opposite, part)
+            return record(_tile=row * right.parts + column, _is_left=F.lit(own is left))
+
+        every = F.transform(F.sequence(F.lit(0), other.parts - 1), place)
+        return F.when(own.where, every).otherwise(F.array())
+
+    both = F.concat(places(left, right), places(right, left))
+    is_left, value = F.col("_is_left"), F.col("_entry")
+    return (
+        rows.select(key, entry.alias("_entry"), F.inline(both))
+        .groupBy(key, "_tile")
+        .agg(
+            F.collect_list(F.when(is_left, value)).alias("left"),
+            F.collect_list(F.when(~is_left, value)).alias("right"),
+        )
+        .where((F.size("left") > 0) & (F.size("right") > 0))
+        .drop("_tile")
+    )

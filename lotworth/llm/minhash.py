@@ -1,9 +1,11 @@
 """MinHash signatures, and the sequential Bayesian test that prunes pairs by them."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import blake2b
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -92,13 +94,27 @@ class MinHash:
             left, right, matches = left[alive], right[alive], matches[alive]
         return left, right
 
-    def shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
-        return set(shingles(text.lower().split(), self.shingle_words))
+    def link_to_any(self, texts: Sequence[bytes], others: Sequence[bytes]) -> list[bool]:
+        """For each text, the exact verdict on whether it is linked with one of the others.
+
+        A text shares no more with one of the others than with all of them together. That bound
+        rules out a whole crowd of near copies with a single intersection.
+        """
+        sets = [self._shingle_set(other) for other in others]
+        sizes, pooled = np.array([len(found) for found in sets]), set().union(*sets)
 
-    def similar(self, left: set, right: set) -> bool:
-        """The exact verdict on two sets of shingles."""
-        common = len(left & right)
-        return common > 0 and 100 * common >= self.min_percent * (len(left) + len(right) - common)
+        def reaches(common: np.ndarray | int, total: np.ndarray | int) -> np.ndarray | bool:
+            return (common > 0) & (100 * common >= self.min_percent * (total - common))
+
+        verdicts = []
+        for own in map(self._shingle_set, texts):
+            at_most = np.minimum(sizes, len(own & pooled))
+            possible = compress(sets, reaches(at_most, len(own) + sizes))
+            verdicts.append(any(reaches(len(own & s), len(own) + len(s)) for s in possible))
+        return verdicts
+
+    def _shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
+        return set(shingles(text.lower().split(), self.shingle_words))
 
     def _sign_piece(self, texts: pa.Array) -> pa.Array:
         sets = self._hashed_sets(Words([text.lower() for text in utf8(texts)]))

@@ -7,11 +7,12 @@ out, and the pairs that survive are verified on their full sets.
 Only the groups are wanted, so a pair that is already connected needs no comparison. Each bucket
 first compares its members with one pivot, which joins a crowd of near copies in linear work.
 While a bucket still spans several groups, later passes take ever more pivots from outside its
-main group. No candidate is skipped for the size of its bucket.
+main group. For the same reason, all surviving pairs between one document and one group make a
+single challenge, which ends at the first exact link. Pairs are compared inside tasks, tile by
+tile, and no candidate is skipped for the size of its bucket.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotworth.llm.components import connected_components
-from lotworth.llm.frames import join_id
-from lotworth.llm.groups import with_group_facts
+from lotworth.llm.frames import join_id, record
+from lotworth.llm.groups import Side, tiles, with_group_facts
 from lotworth.llm.minhash import SIGNATURE_DDL, SKETCH_BYTES, MinHash
 from lotworth.llm.words import utf8
 from lotworth.sources.storage import Scratch, stored
 
-# Buckets are compared in tiles of about so many pivots by so many members.
-_TILE_DOCS = 512
+# Each side of a tile has about so many sketches, or so many bytes of text.
+_TILE_DOCS, _TILE_BYTES = 512, 1 << 20
 # Each pass takes about so many times the pivots of the pass before.
-_PIVOT_GROWTH = 256
+_PIVOT_GROWTH = 4096
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -86,14 +87,20 @@ def _link(
 ) -> DataFrame:
     """Merge the groups of ``roots`` along all verified links between the sets."""
     members = scratch.store(_bucket_members(sets))
-    texts = scratch.store(texts.join(members.select("node").distinct(), "node"))
+    texts = texts.join(members.select("node").distinct(), "node")
+    texts = scratch.store(texts.withColumn("bytes", F.octet_length("text")))
     pivots = 0
-    while not (members := scratch.store(_unsettled(members, roots, pivots))).isEmpty():
-        links = _verified(_surviving_pairs(members, minhash), texts, minhash)
+    while True:
+        members = scratch.store(_unsettled(members, roots, pivots))
+        if members.isEmpty():
+            return roots
+        sides = scratch.store(_both_sides(_challenges(members, pivots, minhash), roots, texts))
+        links = _verified(sides, texts, minhash)
         roots = scratch.store(_merged(roots, connected_components(links, scratch)))
-        members = members.where(~F.col("is_pivot")).select("bucket", "node", "sketch")
-        pivots = max(pivots, 1) * _PIVOT_GROWTH
-    return roots
+        members = members.where(~F.col("is_pivot"))
+        if members.where(~F.col("is_main")).isEmpty():
+            return roots
+        members, pivots = members.select("bucket", "node", "sketch"), max(pivots, 1) * _PIVOT_GROWTH
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
@@ -105,7 +112,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, pivots: int) -> DataFrame:
-    """The buckets that span several groups, with their first member and about ``pivots`` more marked.
+    """The buckets that span several groups. Their first member and about ``pivots`` more are marked.
 
     The median root is that of the majority, if there is one. Its members need not be pivots, as
     they meet every other member once that is.
@@ -118,54 +125,78 @@ def _unsettled(members: DataFrame, roots: DataFrame, pivots: int) -> DataFrame:
         "main": F.percentile_approx(root, 0.5, 100),
         "mixed": F.min(root) != F.max(root),
     }
-    drawn = F.pmod(F.xxhash64(node), size) < pivots
+    is_main, is_drawn = root == F.col("main"), F.pmod(F.xxhash64(node), size) < pivots
     return with_group_facts(labelled, "bucket", facts, node, F.col("mixed")).select(
         *labelled.columns,
-        ((node == F.col("first")) | (drawn & (root != F.col("main")))).alias("is_pivot"),
-        F.pmod(F.hash(node), F.ceil(size / _TILE_DOCS)).alias("tile"),
-        F.floor(F.pmod(F.xxhash64(node), size) / _TILE_DOCS).alias("pivot_tile"),
+        size,
+        is_main.alias("is_main"),
+        ((node == F.col("first")) | (is_drawn & ~is_main)).alias("is_pivot"),
     )
 
 
-def _surviving_pairs(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Test each pivot against the members of other groups. Only survivors become rows."""
+def _challenges(members: DataFrame, pivots: int, minhash: MinHash) -> DataFrame:
+    """Each ``node``, of group ``root``, whose sketch survives against one of the group ``target``."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pivots, others in zip(batch["pivots"], batch["members"]):
-                yield _prune_tile(pivots.values, others.values, minhash)
-
-    listed = F.collect_list(F.struct("node", "root", "is_pivot", "sketch"))
-    tiles = members.groupBy("bucket", "tile").agg(listed.alias("members"))
-    pivots = members.where("is_pivot").groupBy("bucket", "pivot_tile").agg(listed.alias("pivots"))
-    pairs = tiles.join(pivots, "bucket").select("pivots", "members")
-    return pairs.mapInArrow(prune, "a long, b long, a_root long, b_root long").distinct()
-
-
-def _prune_tile(pivots: pa.StructArray, others: pa.StructArray, minhash: MinHash) -> pa.RecordBatch:
-    tile = pa.concat_arrays([pivots, others])
-    nodes, roots, is_pivot, sketches = (f.to_numpy(zero_copy_only=False) for f in tile.flatten())
+            found = [np.empty((3, 0), np.int64)]
+            for left, right in zip(batch["left"], batch["right"]):
+                found.append(_prune_tile(left.values, right.values, minhash))
+            yield pa.record_batch(list(np.hstack(found)), ["node", "root", "target"])
+
+    size = F.col("size")
+    left = Side(F.col("is_pivot"), F.ceil(F.least(size, F.lit(pivots + 1)) / _TILE_DOCS))
+    right = Side(F.lit(True), F.ceil(size / _TILE_DOCS))
+    entry = F.struct("node", "root", "is_main", "is_pivot", "sketch")
+    tiled = tiles(members, "bucket", entry, "node", left, right)
+    return tiled.mapInArrow(prune, "node long, root long, target long")
+
+
+def _prune_tile(pivots: pa.StructArray, others: pa.StructArray, minhash: MinHash) -> np.ndarray:
+    fields = (f.to_numpy(zero_copy_only=False) for f in pa.concat_arrays([pivots, others]).flatten())
+    nodes, roots, is_main, is_pivot, sketches = fields
     sketches = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SKETCH_BYTES)
     n = len(pivots)
     # Two pivots meet twice, as each is also a member; the smaller one does the comparing.
     is_own_turn = ~is_pivot[n:] | (nodes[:n, None] < nodes[n:])
     left, right = np.nonzero((roots[:n, None] != roots[n:]) & is_own_turn)
     a, b = minhash.survivors(sketches, left, right + n)
-    a, b = np.where(nodes[a] < nodes[b], [a, b], [b, a])
-    return pa.record_batch({"a": nodes[a], "b": nodes[b], "a_root": roots[a], "b_root": roots[b]})
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The roots of the pairs whose full sets of shingles, as words, reach the threshold."""
-
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        shingles_of = lru_cache(8)(minhash.shingle_set)
-        pairs = zip(map(shingles_of, utf8(left)), map(shingles_of, utf8(right)))
-        return pa.array([minhash.similar(*pair) for pair in pairs], pa.bool_())
-
-    with_texts = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
-    return with_texts.where(similar("a_text", "b_text")).select("a_root", "b_root")
+    # The main group is the target, so that a stray document challenges it once, not each member.
+    a_challenges = is_main[b] | (~is_main[a] & (roots[b] < roots[a]))
+    challengers, targets = np.where(a_challenges, [a, b], [b, a])
+    groups, group_of = np.unique(roots, return_inverse=True)
+    who, whom = np.divmod(np.unique(challengers * len(groups) + group_of[targets]), len(groups))
+    return np.array([nodes[who], roots[who], groups[whom]])
+
+
+def _both_sides(challenges: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``target``'s challengers and, with a null ``root``, its own members; all with ``bytes``."""
+    target = F.col("target")
+    with_root = F.array(F.struct("node", "root"), record(node=target, root=F.lit(None)))
+    challenged = challenges.select(target, F.inline(with_root)).distinct()
+    sides = challenged.unionByName(roots.toDF("node", "target"), allowMissingColumns=True)
+    return sides.join(texts.groupBy("node").agg(F.sum("bytes").alias("bytes")), "node")
+
+
+def _verified(sides: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``root`` and ``target`` of the challenges that hold on the full sets of shingles."""
+
+    @F.arrow_udf("array<long>")
+    def linked_roots(challengers: pa.Array, members: pa.Array) -> pa.Array:
+        found = []
+        for left, right in zip(challengers, members):
+            verdicts = minhash.link_to_any(*(utf8(s.values.field("text")) for s in (left, right)))
+            found.append(left.values.field("root").to_numpy()[verdicts])
+        return pa.array(found, pa.list_(pa.int64()))
+
+    conditions = {"challengers": F.isnotnull("root"), "members": F.isnull("root")}
+    facts = {name: F.sum(F.when(where, F.col("bytes"))) for name, where in conditions.items()}
+    sized = with_group_facts(sides, "target", facts, "node", F.isnotnull("challengers"))
+    left, right = (Side(where, F.ceil(F.col(n) / _TILE_BYTES)) for n, where in conditions.items())
+    entries = sized.join(texts.select("node", "text"), "node")
+    tiled = tiles(entries, "target", F.struct("root", "text"), "node", left, right)
+    linked = tiled.select("target", linked_roots("left", "right").alias("roots"))
+    return linked.select("target", F.explode("roots").alias("root"))
 
 
 def _merged(roots: DataFrame, joined_roots: DataFrame) -> DataFrame:

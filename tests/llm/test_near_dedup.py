@@ -40,6 +40,7 @@ def brute_force(rows, length):
 
 def test_equals_brute_force_on_chains_crowds_and_borderline_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_TILE_DOCS", 16)
+    monkeypatch.setattr(near_dedup, "_TILE_BYTES", 10_000)
     monkeypatch.setattr(near_dedup, "_PIVOT_GROWTH", 16)
     rng = random.Random(5)
     crowd, stream, shared = prose(rng, 100), prose(rng, 200).split(), prose(rng, 40)
