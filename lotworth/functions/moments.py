@@ -1,75 +1,88 @@
 """Means and covariances: all that fitting and measuring a linear model needs from the rows.
 
-Spark reduces the rows to sums of products with ``moment_aggregates``. ``Moments`` holds one
-aggregated row in centred form. Its size depends on the number of variables alone.
+Spark reduces the rows with ``moment_aggregates``, and pools such results with ``pool``. Both keep
+covariances centred throughout, so a column loses no digits by lying far from zero. ``Moments``
+holds one aggregated row. Its size depends on the number of variables alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import quoted
 
-# Centring sums of squares costs log10(mean² / variance) of a double's 16 digits.
-_MAX_SQUARED_MEAN_PER_VARIANCE = 1e7
+# The columns of aggregated moments. The covariances are the upper triangle, row by row.
+COUNT, MEANS, COVARIANCES, LOWS, HIGHS = MOMENT_COLUMNS = (
+    "_count",
+    "_means",
+    "_covariances",
+    "_lows",
+    "_highs",
+)
 
 
 def _pairs(items: Sequence) -> list[tuple]:
     return list(combinations_with_replacement(items, 2))
 
 
-def _arrays(**aggregates: list[str]) -> list[Column]:
-    return [F.expr(f"array({', '.join(terms)}) AS {name}") for name, terms in aggregates.items()]
+def _array(name: str, terms: list[str]) -> Column:
+    return F.expr(f"array({', '.join(terms)}) AS {name}")
 
 
-def moment_aggregates(variables: Sequence[str], origin: Mapping[str, float]) -> list[Column]:
-    """Aggregates for ``row_count``, ``sums``, ``products``, ``lows`` and ``highs``.
-
-    Each variable is measured from its entry in ``origin``, or from zero.
-    """
-    shifts = [f" - {origin[name]!r}D" if origin.get(name) else "" for name in variables]
-    values = [f"(double({quoted(name)}){shift})" for name, shift in zip(variables, shifts)]
+def moment_aggregates(variables: Sequence[str]) -> list[Column]:
+    """Aggregates for the ``MOMENT_COLUMNS`` of the variables. They also serve as stream state."""
+    values = [f"double({quoted(name)})" for name in variables]
+    spreads = [f"var_pop({a})" if a == b else f"covar_pop({a}, {b})" for a, b in _pairs(values)]
     return [
-        F.count("*").alias("row_count"),
-        *_arrays(
-            sums=[f"sum({value})" for value in values],
-            products=[f"sum({a} * {b})" for a, b in _pairs(values)],
-            lows=[f"min({value})" for value in values],
-            highs=[f"max({value})" for value in values],
-        ),
+        F.count("*").alias(COUNT),
+        _array(MEANS, [f"avg({value})" for value in values]),
+        _array(COVARIANCES, spreads),
+        _array(LOWS, [f"min({value})" for value in values]),
+        _array(HIGHS, [f"max({value})" for value in values]),
     ]
 
 
-def merged_aggregates(measured: int, constants: Sequence[str]) -> list[Column]:
-    """Aggregates that add up rows of ``moment_aggregates`` over ``measured`` variables.
+def pool(
+    rows: DataFrame, by: Sequence[str], measured: int, constants: Sequence[str], *more: Column
+) -> DataFrame:
+    """Pool rows of ``moment_aggregates`` over ``measured`` variables, per value of ``by``.
 
-    ``constants`` become further variables. They are columns with one value for all the data
-    behind a row, so their sums follow from that row's count and sums.
+    A pooled covariance is the mean covariance within the rows plus that between their means,
+    taken around the group's own mean. ``constants`` become further variables; they are columns
+    with one value for all the data behind a row. ``more`` are further aggregates.
     """
-    known = range(measured)
-    added = [quoted(name) for name in constants]
-    sums = [f"sums[{i}]" for i in known] + [f"{name} * row_count" for name in added]
-    stored = {pair: f"products[{place}]" for place, pair in enumerate(_pairs(known))}
-    products = [
-        stored[i, j] if j < measured else f"{sums[i]} * {added[j - measured]}"
-        for i, j in _pairs(range(len(sums)))
-    ]
-    return [
-        F.sum("row_count").alias("row_count"),
-        *_arrays(
-            sums=[f"sum({term})" for term in sums],
-            products=[f"sum({term})" for term in products],
-            lows=[f"min(lows[{i}])" for i in known] + [f"min({name})" for name in added],
-            highs=[f"max(highs[{i}])" for i in known] + [f"max({name})" for name in added],
-        ),
-    ]
+
+    def terms(column: str) -> list[str]:
+        return [*(f"{column}[{i}]" for i in range(measured)), *map(quoted, constants)]
+
+    def weighted(values: list[str]) -> list[str]:
+        return [f"sum({COUNT} * ({value})) / sum({COUNT})" for value in values]
+
+    grouped = rows.withColumn("_group", F.struct(*map(quoted, by)))
+    centres = grouped.groupBy("_group").agg(_array("_centre", weighted(terms(MEANS))))
+    gaps = {f"_gap{i}": F.expr(f"{mean} - _centre[{i}]") for i, mean in enumerate(terms(MEANS))}
+    within = {pair: f"{COVARIANCES}[{at}]" for at, pair in enumerate(_pairs([*gaps][:measured]))}
+    spreads = [f"{within.get((a, b), 0)} + {a} * {b}" for a, b in _pairs([*gaps])]
+    return (
+        grouped.join(centres, "_group")
+        .withColumns(gaps)
+        .groupBy(*map(quoted, by))
+        .agg(
+            F.sum(COUNT).alias(COUNT),
+            _array(MEANS, weighted(terms(MEANS))),
+            _array(COVARIANCES, weighted(spreads)),
+            _array(LOWS, [f"min({low})" for low in terms(LOWS)]),
+            _array(HIGHS, [f"max({high})" for high in terms(HIGHS)]),
+            *more,
+        )
+    )
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,22 +103,18 @@ class Moments:
         return cls(tuple(variables), 0, np.zeros(size), np.zeros((size, size)))
 
     @classmethod
-    def from_sums(cls, row: Any, variables: Sequence[str], origin: Mapping[str, float]) -> Moments:
-        """Centre one aggregated row. A constant variable gets exactly zero covariances."""
-        if not row or not row["row_count"]:
+    def from_row(cls, row: Any, variables: Sequence[str]) -> Moments:
+        """Unpack one aggregated row. A constant variable gets exactly zero covariances."""
+        if not row or not row[COUNT]:
             return cls.empty(variables)
-        count, size = row["row_count"], len(variables)
-        mean = np.array(row["sums"], dtype=np.longdouble) / count
-        products = np.zeros((size, size), dtype=np.longdouble)
-        upper = np.triu_indices(size)
-        products[upper] = products.T[upper] = row["products"]
-        covariance = (products / count - np.outer(mean, mean)).astype(float)
-
-        constant = np.equal(row["lows"], row["highs"])
+        covariance = np.zeros((len(variables), len(variables)))
+        upper = np.triu_indices(len(variables))
+        covariance[upper] = covariance.T[upper] = row[COVARIANCES]
+
+        constant = np.equal(row[LOWS], row[HIGHS])
         covariance[constant, :] = covariance[:, constant] = 0.0
-        mean = np.where(constant, row["lows"], mean.astype(float))
-        shift = [origin.get(name, 0.0) for name in variables]
-        return cls(tuple(variables), count, mean + shift, covariance)
+        mean = np.where(constant, row[LOWS], row[MEANS])
+        return cls(tuple(variables), row[COUNT], mean, covariance)
 
     def __add__(self, other: Moments) -> Moments:
         if not (self.count and other.count):
@@ -136,9 +145,7 @@ class Moments:
         """Population standard deviations."""
         return np.sqrt(np.diag(self.covariance).clip(min=0.0))
 
-
-def too_far_from_origin(row: Any, variables: Sequence[str]) -> bool:
-    """Whether a variable's spread is so small beside its mean that its sums lost digits."""
-    moments = Moments.from_sums(row, variables, {})
-    drowned = moments.mean**2 > _MAX_SQUARED_MEAN_PER_VARIANCE * moments.deviation**2
-    return bool(np.any(drowned & np.less(row["lows"], row["highs"])))
+    @property
+    def overflowed(self) -> list[str]:
+        """The variables with values so large that their variance is beyond a double."""
+        return [name for name, size in zip(self.variables, self.deviation) if not np.isfinite(size)]

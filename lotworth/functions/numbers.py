@@ -19,13 +19,16 @@ def unit_number(text: Column, pattern: str = NUMBER_PATTERN) -> Column:
     """The number in text such as ``19.5 kmpl``.
 
     The default pattern gives signs, exponents and commas no meaning: ``1,142 CC`` is 1 and
-    ``-76 bhp`` is 76, while ``bhp``, ``1.2.3`` and ``approx. 18`` are null.
+    ``-76 bhp`` is 76, while ``bhp``, ``1.2.3`` and ``approx. 18`` are null. So is a number
+    beyond the range of a double.
     """
     found = F.regexp_extract(text, pattern, 1)
-    if pattern == NUMBER_PATTERN:
-        # Cutting the usual form at its space is cheaper than capturing a group.
-        found = F.when(text.rlike(_USUAL_FORM), F.substring_index(text, " ", 1)).otherwise(found)
-    return _cast_match(found, "double")
+    if pattern != NUMBER_PATTERN:
+        number = _cast_match(found, "double")
+        return F.when(is_finite(number), number)
+    # Cutting the usual form at its space is cheaper than capturing a group.
+    found = F.when(text.rlike(_USUAL_FORM), F.substring_index(text, " ", 1)).otherwise(found)
+    return F.nullif(_cast_match(found, "double"), F.lit(float("inf")))
 
 
 def whole_number(text: Column) -> Column:

@@ -1,8 +1,8 @@
 """One scan of the raw rows that yields everything training needs.
 
 A category's index depends on the whole table, so it is unknown during the scan. The rows are
-therefore aggregated into *cells*, one per combination of raw categories, that hold counts and
-sums of products. All else comes from the cells: row counts, validation, the vocabulary and,
+therefore aggregated into *cells*, one per combination of raw categories, that hold counts,
+means and covariances. All else comes from the cells: row counts, validation, the vocabulary and,
 since an index is constant within a cell, the exact moments of all features.
 
 Frequent combinations are added up before the shuffle, and the cells remain a distributed table.
@@ -10,19 +10,19 @@ Frequent combinations are added up before the shuffle, and the cells remain a di
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import null_count, with_nulls_for_absent
-from lotworth.functions.moments import merged_aggregates, moment_aggregates
+from lotworth.functions.moments import moment_aggregates, pool
 from lotworth.operators.cleaning import STAGE, with_stage
 from lotworth.operators.validation import DataQualityError
 from lotworth.roles import ColumnRoles
 
-PART = "_part"
+PART, NULLS = "_part", "_nulls"
 
 
 def prepare_rows(raw: DataFrame, roles: ColumnRoles, part: Column | None = None) -> DataFrame:
@@ -48,13 +48,11 @@ class CellLayout:
         roles: The columns to group by and to measure.
         checked: The required columns that the input has. Their nulls are counted.
         extra_labels: Further columns to measure, to fit them in the label's place.
-        origin: The values from which variables are measured, where that is not zero.
     """
 
     roles: ColumnRoles
     checked: tuple[str, ...]
     extra_labels: tuple[str, ...] = ()
-    origin: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def of(cls, raw: DataFrame, roles: ColumnRoles, extra_labels: Sequence[str] = ()) -> CellLayout:
@@ -63,22 +61,27 @@ class CellLayout:
 
     @property
     def measured(self) -> tuple[str, ...]:
-        """The variables whose sums a cell holds."""
+        """The variables whose moments a cell holds."""
         return (*self.roles.numeric, self.roles.label, *self.extra_labels)
 
     @property
     def variables(self) -> tuple[str, ...]:
-        """The variables whose sums merged cells hold."""
+        """The variables whose moments merged cells hold."""
         return (*self.measured, *self.roles.indexes)
 
+    def narrow(self, prepared: DataFrame) -> DataFrame:
+        """Prepared rows with only the columns that their cells are made of."""
+        columns = (STAGE, PART, *self.roles.categorical, *self.measured, *self.checked)
+        return prepared.select(*dict.fromkeys(columns))
+
     def aggregate(self, prepared: DataFrame) -> DataFrame:
         """The cells of prepared rows."""
         nulls = F.struct(*[null_count(name).alias(name) for name in self.checked])
         cells = prepared.groupBy(STAGE, PART, *self.roles.categorical)
-        return cells.agg(nulls.alias("nulls"), *moment_aggregates(self.measured, self.origin))
+        return cells.agg(nulls.alias(NULLS), *moment_aggregates(self.measured))
 
     def merge(self, indexed_cells: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Add up cells that have their index columns: per stage, part and value of ``by``."""
-        nulls = F.struct(*[F.sum(F.col("nulls")[name]).alias(name) for name in self.checked])
-        sums = merged_aggregates(len(self.measured), self.roles.indexes)
-        return indexed_cells.groupBy(STAGE, PART, *by).agg(nulls.alias("nulls"), *sums)
+        """Pool cells that have their index columns: per stage, part and value of ``by``."""
+        nulls = F.struct(*[F.sum(F.col(NULLS)[name]).alias(name) for name in self.checked])
+        keys = [STAGE, PART, *by]
+        return pool(indexed_cells, keys, len(self.measured), self.roles.indexes, nulls.alias(NULLS))

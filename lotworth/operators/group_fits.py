@@ -1,4 +1,4 @@
-"""One model per group. Groups are reduced to sums first, so their sizes do not matter."""
+"""One model per group. Groups are reduced to moments first, so their sizes do not matter."""
 
 from collections.abc import Iterator
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotworth.functions import linear, moments
 from lotworth.functions.linear import DEFAULT_SETTINGS, FitSettings, fit_linear, measure
-from lotworth.functions.moments import Moments
+from lotworth.functions.moments import COUNT, MOMENT_COLUMNS, Moments
 from lotworth.operators.cells import PART
 from lotworth.operators.cleaning import FEATURED, STAGE
 from lotworth.operators.splits import TEST, TRAIN
@@ -32,13 +32,13 @@ def compare_group_models(
     ``global_rmse`` per category. Executors solve the groups, of which there may be any number.
     """
     features, label = summary.roles.features, summary.roles.label
-    variables, origin = summary.layout.variables, summary.layout.origin
+    variables = summary.layout.variables
     overall = summary.fit(summary.moments([TRAIN]), settings)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trains, tests = (
-                [Moments.from_sums(sums, variables, origin) for sums in batch[side].to_pylist()]
+                [Moments.from_row(row, variables) for row in batch[side].to_pylist()]
                 for side in ("_train", "_test")
             )
             fits = [fit_linear(train, features, label, settings) for train in trains]
@@ -54,16 +54,16 @@ def compare_group_models(
                 }
             )
 
-    sums = F.struct("row_count", "sums", "products", "lows", "highs")
+    pooled = F.struct(*MOMENT_COLUMNS)
     groups = (
-        summary.sums_by(column)
+        summary.pooled_by(column)
         .where(F.col(STAGE) == FEATURED)
         .groupBy(column)
         .agg(
-            F.first(F.when(F.col(PART) == TRAIN, sums), ignorenulls=True).alias("_train"),
-            F.first(F.when(F.col(PART) == TEST, sums), ignorenulls=True).alias("_test"),
+            F.first(F.when(F.col(PART) == TRAIN, pooled), ignorenulls=True).alias("_train"),
+            F.first(F.when(F.col(PART) == TEST, pooled), ignorenulls=True).alias("_test"),
         )
-        .where(F.col("_train.row_count") >= min_train_rows)
+        .where(F.col("_train")[COUNT] >= min_train_rows)
     )
     key = groups.select(column).schema.toDDL()
     return groups.mapInArrow(

@@ -1,16 +1,18 @@
 """Fit again and again without the rows that the model misses badly."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotworth.functions.columns import all_present
+from lotworth.functions.columns import quoted
 from lotworth.functions.linear import NO_PENALTY, Metrics, measure
-from lotworth.functions.moments import Moments, moment_aggregates
-from lotworth.operators.cleaning import clean
+from lotworth.functions.moments import COUNT, COVARIANCES, HIGHS, LOWS, MEANS, Moments
 from lotworth.operators.model import PriceModel, predicted
-from lotworth.operators.summary import Summary, summarize
+from lotworth.operators.summary import Summary, summary_with_rows
 from lotworth.roles import CAR_ROLES, ColumnRoles
 
 # Moments whose deviations fall below this share of the first ones are measured anew.
@@ -36,37 +38,51 @@ def trim_outliers(
     """Fit, leave out the outliers for good, and repeat until there are none or ``max_fits``.
 
     An outlier's absolute error exceeds both ``min_error`` and ``rmse_multiple`` times the RMSE.
-    Each fit costs one filter over the cached features. Only its outliers are summed up, and
-    taking them out of the moments gives those of the next fit.
+    The input is parsed once. Each fit then costs one filter over the stored features. Only its
+    outliers are summed up, and taking them out of the moments gives those of the next fit.
     """
-    summary = summarize(raw, roles)
-    variables = (*roles.features, roles.label)
-    moments = whole = summary.moments().select(variables)
-
-    indexed = summary.vocabulary.index(clean(raw, roles)).select(*variables)
-    featured = indexed.where(all_present(indexed, variables)).persist()
-    kept, refits = F.lit(True), []
-    try:
-        while moments.count and len(refits) < max_fits:
-            if refits and _drowned_in_rounding(summary, moments, whole):
-                moments = _moments_of(featured.where(kept), near=moments)
-            fit = summary.fit(moments, NO_PENALTY)
-            metrics = measure(fit, moments)
-            limit = max(min_error, rmse_multiple * metrics.rmse)
-            missed = F.abs(F.col(roles.label) - predicted(fit)) > limit
-            outliers = _moments_of(featured.where(missed & kept), near=moments)
-            refits.append(Refit(summary.model(fit), metrics, outliers.count))
-            if not outliers.count:
-                break
-            moments, kept = moments - outliers, kept & ~missed
-    finally:
-        featured.unpersist()
-    return refits
+    with summary_with_rows(raw, roles) as (summary, featured):
+        return list(islice(_refits(summary, featured, rmse_multiple, min_error), max_fits))
+
+
+def _refits(
+    summary: Summary, featured: DataFrame, rmse_multiple: float, min_error: float
+) -> Iterator[Refit]:
+    label = summary.roles.label
+    moments = whole = summary.moments().select((*summary.roles.features, label))
+    kept = F.lit(True)
+    while moments.count:
+        if moments is not whole and _drowned_in_rounding(summary, moments, whole):
+            moments = _moments_of(featured.where(kept), near=moments)
+        fit = summary.fit(moments, NO_PENALTY)
+        metrics = measure(fit, moments)
+        missed = F.abs(F.col(label) - predicted(fit)) > max(min_error, rmse_multiple * metrics.rmse)
+        outliers = _moments_of(featured.where(missed & kept), near=moments)
+        yield Refit(summary.model(fit), metrics, outliers.count)
+        if not outliers.count:
+            return
+        moments, kept = moments - outliers, kept & ~missed
 
 
 def _moments_of(rows: DataFrame, near: Moments) -> Moments:
-    sums = rows.agg(*moment_aggregates(near.variables, near.means)).first()
-    return Moments.from_sums(sums, near.variables, near.means)
+    """With the means about known, plain sums around them are accurate, and cheap to compile."""
+    names = [quoted(name) for name in near.variables]
+    gaps = [f"({name} - {mean!r}D)" for name, mean in zip(names, near.mean.tolist())]
+    left, right = np.triu_indices(len(names))
+    terms = (
+        [f"sum({gap})" for gap in gaps],
+        [f"sum({gaps[i]} * {gaps[j]})" for i, j in zip(left, right)],
+        [f"min(double({name}))" for name in names],
+        [f"max(double({name}))" for name in names],
+    )
+    arrays = [F.expr(f"array({', '.join(some)})") for some in terms]
+    count, sums, products, lows, highs = rows.agg(F.count("*"), *arrays).first()
+    if not count:
+        return Moments.empty(near.variables)
+    shift = np.divide(sums, count)
+    spreads = np.divide(products, count) - shift[left] * shift[right]
+    row = {COUNT: count, MEANS: near.mean + shift, COVARIANCES: spreads, LOWS: lows, HIGHS: highs}
+    return Moments.from_row(row, near.variables)
 
 
 def _drowned_in_rounding(summary: Summary, rest: Moments, whole: Moments) -> bool:

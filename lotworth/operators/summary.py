@@ -1,13 +1,13 @@
 """Answer questions about a table from its cells: counts, validation, fits and their errors.
 
-Only one row of sums per part, such as train and test, is collected. Any number of models can then
-be fitted and measured without reading the table again.
+Only one row of moments per part, such as train and test, is collected. Any number of models can
+then be fitted and measured without reading the table again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -21,14 +21,18 @@ from lotworth.functions.linear import (
     fit_linear,
     measure,
 )
-from lotworth.functions.moments import Moments, too_far_from_origin
-from lotworth.operators.cells import PART, CellLayout, prepare_rows
+from lotworth.functions.moments import COUNT, Moments
+from lotworth.operators.cells import NULLS, PART, CellLayout, prepare_rows
 from lotworth.operators.cleaning import DROPPED, FEATURED, STAGE
 from lotworth.operators.model import PriceModel
-from lotworth.operators.validation import Validation
+from lotworth.operators.validation import DataQualityError, Validation
 from lotworth.operators.vocabulary import Vocabulary, fit_vocabulary
 from lotworth.roles import CAR_ROLES, ColumnRoles
-from lotworth.sources.storage import checkpointed
+from lotworth.session import configured
+from lotworth.sources.storage import Scratch, checkpointed
+
+# A cell has more running values than Spark by default compiles into one loop with the scan.
+_COMPILE_WIDE_ROWS = {"spark.sql.codegen.maxFields": "200"}
 
 
 class Summary:
@@ -55,13 +59,13 @@ class Summary:
         """The same rows, indexed by the vocabulary of one part's cleaned rows."""
         return self.with_vocabulary(self._vocabulary_of(self.cells.where(F.col(PART) == part)))
 
-    def sums_by(self, *categorical: str) -> DataFrame:
-        """The sums of all variables per stage, part and value of the given columns."""
+    def pooled_by(self, *categorical: str) -> DataFrame:
+        """The moments of all variables per stage, part and value of the given columns."""
         return self.layout.merge(self.vocabulary.index(self.cells), categorical)
 
     @property
     def raw_rows(self) -> int:
-        return sum(row.row_count for row in self._totals)
+        return sum(row[COUNT] for row in self._totals)
 
     @property
     def validation(self) -> Validation:
@@ -69,16 +73,18 @@ class Summary:
         cleaned = [row for row in self._totals if row[STAGE] != DROPPED]
         checked = self.layout.checked
         return Validation(
-            total_rows=sum(row.row_count for row in cleaned),
+            total_rows=sum(row[COUNT] for row in cleaned),
             missing_columns=[name for name in self.roles.required if name not in checked],
-            null_counts={name: sum(row.nulls[name] for row in cleaned) for name in checked},
+            null_counts={name: sum(row[NULLS][name] for row in cleaned) for name in checked},
         )
 
     @cached_property
     def parts(self) -> dict[Hashable, Moments]:
         """The moments of the featured rows of each part that has any."""
-        variables, origin = self.layout.variables, self.layout.origin
-        return {row[PART]: Moments.from_sums(row, variables, origin) for row in self._featured}
+        parts = {row[PART]: Moments.from_row(row, self.layout.variables) for row in self._featured}
+        if names := sorted({name for part in parts.values() for name in part.overflowed}):
+            raise DataQualityError(f"The values of {names} are too large to fit a model on")
+        return parts
 
     def moments(self, parts: Iterable[Hashable] | None = None) -> Moments:
         """The pooled moments of the given parts, or of all parts."""
@@ -108,15 +114,9 @@ class Summary:
         indexed = self if same else self.with_vocabulary(model.vocabulary)
         return measure(model.fit, indexed.moments([part]))
 
-    @property
-    def lost_precision(self) -> bool:
-        """Whether the sums were taken too far from the values to give accurate covariances."""
-        largest = max(self._featured, key=lambda row: row.row_count, default=None)
-        return largest is not None and too_far_from_origin(largest, self.layout.variables)
-
     @cached_property
     def _totals(self) -> list[Row]:
-        return self.sums_by().collect()
+        return self.pooled_by().collect()
 
     @property
     def _featured(self) -> list[Row]:
@@ -124,7 +124,7 @@ class Summary:
 
     def _vocabulary_of(self, cells: DataFrame) -> Vocabulary:
         cleaned = cells.where(F.col(STAGE) != DROPPED)
-        return fit_vocabulary(cleaned, self.roles.categorical, weight="row_count")
+        return fit_vocabulary(cleaned, self.roles.categorical, weight=COUNT)
 
 
 def summarize(
@@ -141,14 +141,23 @@ def summarize(
     return summarize_prepared(prepared, CellLayout.of(raw, roles, list(extra_labels or {})))
 
 
-def summarize_prepared(prepared: DataFrame, layout: CellLayout) -> Summary:
-    """Aggregate prepared rows into cells, which are kept in the shared folder.
+@contextmanager
+def summary_with_rows(
+    raw: DataFrame, roles: ColumnRoles = CAR_ROLES, part: Column | None = None
+) -> Iterator[tuple[Summary, DataFrame]]:
+    """The summary and the featured rows with their indexes, for work that must see rows again.
 
-    Only if a column varies by a tiny fraction of its size is there a second scan, which
-    measures from the means that the first one found.
+    The input is parsed once, into narrow Parquet that is removed when the block ends.
     """
-    summary = Summary(checkpointed(layout.aggregate(prepared)), layout)
-    if not summary.lost_precision:
-        return summary
-    centred = replace(layout, origin=summary.moments().select(layout.measured).means)
-    return Summary(checkpointed(centred.aggregate(prepared)), centred, summary.vocabulary)
+    layout = CellLayout.of(raw, roles)
+    with Scratch(raw.sparkSession) as scratch:
+        prepared = scratch.store(layout.narrow(prepare_rows(raw, roles, part)))
+        summary = summarize_prepared(prepared, layout)
+        yield summary, summary.vocabulary.index(prepared.where(F.col(STAGE) == FEATURED))
+
+
+def summarize_prepared(prepared: DataFrame, layout: CellLayout) -> Summary:
+    """Aggregate prepared rows into cells, which are kept in the shared folder."""
+    with configured(prepared.sparkSession, _COMPILE_WIDE_ROWS):
+        cells = checkpointed(layout.aggregate(prepared))
+    return Summary(cells, layout)

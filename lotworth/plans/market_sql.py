@@ -29,7 +29,7 @@ def fields(line: str) -> str:
 
 
 def parsed(rows: str) -> str:
-    numbers = each(UNITS, "try_cast(regexp_extract(@, '[0-9.]+') AS DOUBLE) AS @")
+    numbers = each(UNITS, "nullif(try_cast(regexp_extract(@, '[0-9.]+') AS DOUBLE), 'inf') AS @")
     return f"(SELECT * REPLACE ({numbers}) FROM {rows})"
 
 
