@@ -7,10 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 
-from lotworth.cli import jobs, price, train
+from lotworth.cli import jobs, price, report, train, versions
 from lotworth.operators.validation import DataQualityError
 
-COMMANDS = {"train": train, "price": price, "job": jobs}
+COMMANDS = {"train": train, "report": report, "price": price, "job": jobs, "versions": versions}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -48,6 +48,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 
+# The folders that only some jobs take, and what to say of the others.
+_FOLDER_OPTIONS = {
+    "output_dir": "writes nothing itself; use --result-dir",
+    "models_dir": "takes no folder of models",
+}
+
 
 def add_arguments(parser: ArgumentParser) -> None:
     add = parser.add_argument
@@ -55,6 +61,7 @@ def add_arguments(parser: ArgumentParser) -> None:
     add("--about", action="store_true", help="describe the job instead of running it")
     add("--data-dir", default=".", help="the folder that holds the market's tables")
     add("--output-dir", help="where a job that writes keeps its tables, model and checkpoint")
+    add("--models-dir", help="use the model or registry saved here, not the market's models")
     add("--result-dir", help="publish the job's result here, instead of showing its first rows")
 
 
@@ -64,20 +71,23 @@ def run(options: Namespace) -> int:
             print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
         return 0
 
-    job, outputs = JOBS[options.name], {}
+    job, folders = JOBS[options.name], {}
     if options.about:
         print(inspect.getdoc(job))
         return 0
-    if options.output_dir:
-        if "output_dir" not in inspect.signature(job).parameters:
-            print(f"{options.name} writes nothing itself; use --result-dir", file=sys.stderr)
-            return 2
-        outputs["output_dir"] = options.output_dir
+    for name, refusal in _FOLDER_OPTIONS.items():
+        if folder := getattr(options, name):
+            if name not in inspect.signature(job).parameters:
+                print(f"{options.name} {refusal}", file=sys.stderr)
+                return 2
+            folders[name] = folder
 
     spark = get_session(options.name)
-    result = job(spark, options.data_dir, **outputs)
+    result = job(spark, options.data_dir, **folders)
     if options.result_dir:
-        Output(spark, options.result_dir).replace(result)
+        output = Output(spark, options.result_dir)
+        output.replace(result)
+        print(output.current().path)
     else:
         result.show(truncate=60)
     return 0

@@ -5,20 +5,21 @@ from pathlib import Path
 
 from lotworth.functions.linear import DEFAULT_SETTINGS, FitSettings
 from lotworth.operators.reports import publish_run
-from lotworth.operators.splits import SEED, TRAIN_PERCENT, keyed_side, random_side
+from lotworth.operators.splits import SEED, TRAIN_PERCENT, keyed_side, random_side, with_row_key
 from lotworth.operators.training import train
 from lotworth.roles import CAR_ROLES, ColumnRoles
 from lotworth.session import get_session
-from lotworth.sources.csv_files import DEFAULT_DATA_PATH, read_raw
+from lotworth.sources.csv_files import read_raw
+
+DATA_PATH_HELP = (
+    "CSV file, folder or pattern, or a .parquet table; "
+    "without it $DATA_PATH, and without that a small invented sample"
+)
 
 
 def add_arguments(parser: ArgumentParser) -> None:
     add = parser.add_argument
-    add(
-        "--data-path",
-        help="CSV file, folder or pattern, or a .parquet table; "
-        f"without it $DATA_PATH, and without that {DEFAULT_DATA_PATH}",
-    )
+    add("--data-path", help=DATA_PATH_HELP)
     add("--output-dir", help="publish the reports and the model in this folder")
     add("--roles", type=Path, help="JSON file of column roles, for tables other than car listings")
     add("--strict", action="store_true", help="stop on validation issues instead of warning")
@@ -41,7 +42,10 @@ def run(options: Namespace) -> int:
     settings = FitSettings(options.reg_param, options.elastic_net_param, options.max_iter)
     raw = read_raw(get_session(), options.data_path)
     split = {"train_percent": options.train_percent, "seed": options.seed}
-    side = keyed_side(*options.split_key, **split) if options.split_key else random_side(**split)
+    if options.split_key:
+        side = keyed_side(*options.split_key, **split)
+    else:
+        raw, side = with_row_key(raw), random_side(**split)
     publish = bool(options.output_dir)
 
     result = train(raw, roles, side, settings, strict=options.strict, store_rows=publish)

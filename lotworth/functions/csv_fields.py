@@ -1,20 +1,24 @@
 """Fields of CSV lines that are held in a column.
 
-``from_csv`` needs the layout in advance and hides how many fields a line had. These expressions
-serve the cases where the layout differs from row to row, or where the count is the finding.
+``from_csv`` needs the layout in advance, hides how many fields a line had, and fails on a line
+with very many. These expressions have none of those limits.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep the match linear, and off the stack, on very long fields.
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted. A comma inside double quotes separates nothing."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", -1))
+def split_fields(line: Column, sep: str = ",") -> Column:
+    """The line's fields, still quoted. A separator inside double quotes separates nothing."""
+    if len(sep) != 1:
+        raise ValueError("The separator must be one character")
+    mark = re.escape(sep)
+    # Possessive quantifiers keep the match linear, and off the stack, on very long fields.
+    field_and_mark = f'("(?:[^"]++|"")*+"|[^{mark}]*+){mark}'
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(field_and_mark), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, mark, -1))
 
 
 def field_text(field: Column) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotworth.operators.ranking import latest
-from lotworth.sources.storage import Output, Version
+from lotworth.session import parallelism
+from lotworth.sources.storage import Output, Version, read_bucketed, write_bucketed
 
 _ORDER = ("changed_at", "change_id")
 
@@ -25,16 +26,21 @@ def live_rows(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("deleted")).drop("changed_at", "deleted")
 
 
+def latest_changes(changes: DataFrame, key: str) -> DataFrame:
+    return latest(changes, key, _ORDER)
+
+
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Per key, the row with the latest ``changed_at``, ties by greatest ``change_id``.
 
     Stored rows with a null ``change_id`` lose to any change. They are most of a table, and are
-    only checked against the changed keys; the rest compete in an aggregation.
+    only checked against the changed keys; the rest compete in an aggregation. A feed should pass
+    through ``latest_changes`` first, so that a hot key does not crowd that check.
     """
     untouched = stored.where(F.isnull("change_id"))
     contenders = stored.where(F.isnotnull("change_id")).unionByName(changes)
-    kept = untouched.join(changes.select(key).distinct(), key, "left_anti")
-    return kept.unionByName(latest(contenders, key, _ORDER))
+    kept = untouched.join(changes.select(key), key, "left_anti")
+    return kept.unionByName(latest_changes(contenders, key))
 
 
 class ChangingTable:
@@ -43,8 +49,9 @@ class ChangingTable:
     A change is a row's whole new state with ``changed_at``, ``change_id`` and ``deleted``.
     Deletes are remembered, so neither the order of merges nor repeating one affects the rows.
 
-    A merge writes only its own changes, and reading applies them. Every ``merges_per_snapshot``
-    merges, the table is rewritten to keep reading cheap.
+    A merge writes only its own changes, and reading applies them. The snapshot is bucketed by key,
+    so only the changes are shuffled for that. Every ``merges_per_snapshot`` merges, the table is
+    rewritten to keep reading cheap.
     """
 
     def __init__(
@@ -58,28 +65,29 @@ class ChangingTable:
         self._changes = Output(spark, f"{folder}/changes", keep=2 * merges_per_snapshot)
 
     def create_if_absent(self, rows: DataFrame) -> None:
-        if self._snapshots.versions():
-            return
-        with self._snapshots.publishing(number=0) as path:
-            as_untouched(rows).write.parquet(path)
+        if not self._snapshots.versions():
+            self._write_snapshot(as_untouched(rows), 0)
 
     def merge(self, changes: DataFrame) -> None:
         with self._changes.publishing() as path:
-            latest(changes, self._key, _ORDER).write.parquet(path)
+            latest_changes(changes, self._key).write.parquet(path)
         snapshot, pending = self._versions()
         if len(pending) >= self._merges_per_snapshot:
-            with self._snapshots.publishing(number=pending[-1].number) as path:
-                self._resolved(snapshot, pending).write.parquet(path)
+            self._write_snapshot(self._resolved(snapshot, pending), pending[-1].number)
 
     def read(self) -> DataFrame:
         return live_rows(self._resolved(*self._versions()))
 
+    def _write_snapshot(self, rows: DataFrame, number: int) -> None:
+        with self._snapshots.publishing(number) as path:
+            write_bucketed(rows, path, self._key, buckets=parallelism(self._spark))
+
     def _versions(self) -> tuple[Version, list[Version]]:
         snapshot = self._snapshots.current()
         return snapshot, [v for v in self._changes.versions() if v.number > snapshot.number]
 
     def _resolved(self, snapshot: Version, pending: list[Version]) -> DataFrame:
-        stored = self._spark.read.parquet(snapshot.path)
+        stored = read_bucketed(self._spark, snapshot.path, self._key)
         if not pending:
             return stored
         changes = self._spark.read.schema(stored.schema).parquet(*[v.path for v in pending])

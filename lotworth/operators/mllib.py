@@ -88,17 +88,20 @@ def feature_stages(roles: ColumnRoles = CAR_ROLES) -> Pipeline:
 def fit_regression(
     featured: DataFrame, roles: ColumnRoles = CAR_ROLES, settings: FitSettings = DEFAULT_SETTINGS
 ) -> LinearRegressionModel | None:
-    """Fit MLlib's elastic net on the rows that have a label; None if there are none."""
-    estimator = (
+    """Fit MLlib's elastic net on the rows that have a label; None if there are none.
+
+    MLlib reads the rows twice, for the fit and for its summary, so they are best stored first.
+    """
+    labelled = featured.where(all_present(featured, [*roles.numeric, roles.label]))
+    return None if labelled.isEmpty() else elastic_net(roles, settings).fit(labelled)
+
+
+def elastic_net(
+    roles: ColumnRoles = CAR_ROLES, settings: FitSettings = DEFAULT_SETTINGS
+) -> LinearRegression:
+    return (
         LinearRegression(labelCol=roles.label, tol=_TOLERANCE)
         .setRegParam(settings.reg_param)
         .setElasticNetParam(settings.elastic_net_param)
         .setMaxIter(settings.max_iter)
     )
-    usable = all_present(featured, [*roles.numeric, roles.label])
-    # MLlib reads the rows twice: for the fit and for its training summary.
-    labelled = featured.where(usable).select("features", roles.label).persist()
-    try:
-        return estimator.fit(labelled) if labelled.count() else None
-    finally:
-        labelled.unpersist()

@@ -5,6 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotworth.sources.tables import CAR_COLUMNS
+
+
+def labelled_requests(deals: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each of the distinct deals of a known request as a raw listing: the car and the price paid.
+
+    Repeated deliveries are dropped before the join, whose hot requests adaptive execution splits.
+    """
+    car = [name for name in CAR_COLUMNS if name in requests.columns]
+    cars = requests.select("request_id", *car).distinct()
+    return deals.join(cars, "request_id").select("deal_id", "request_id", *CAR_COLUMNS)
+
 
 def realized_error(deals: DataFrame, quotes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Errors of ``prediction`` against ``selling_price``, per value of columns of either side.

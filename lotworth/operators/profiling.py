@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -22,7 +22,7 @@ def schema_table(rows: DataFrame) -> DataFrame:
     return small_table(rows.sparkSession, fields, schema)
 
 
-def preview(rows: DataFrame, order_by: Sequence[str], size: int = 10) -> DataFrame:
+def preview(rows: DataFrame, order_by: Sequence[Column | str], size: int = 10) -> DataFrame:
     """The first rows in the given order. Each task keeps its own few; nothing is sorted whole."""
     return rows.orderBy(*order_by).limit(size)
 

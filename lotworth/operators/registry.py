@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import all_present, nested_literal
@@ -20,6 +20,8 @@ from lotworth.operators.features import with_all_numbers
 from lotworth.operators.model import PriceModel
 from lotworth.operators.vocabulary import InlineVocabulary, TableVocabulary, fits_inline
 from lotworth.roles import CAR_ROLES
+from lotworth.sources.storage import Output, exists
+from lotworth.sources.tables import SCHEMAS, small_table
 
 MODELS_PER_PASS = 64
 
@@ -48,6 +50,40 @@ class _Saved:
         return F.timestamp_micros(F.lit(self.saved_at))
 
 
+def read_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry that was last published in a folder.
+
+    A folder with a single saved ``PriceModel`` is a registry of that one, which has been in force
+    since 1970 and whose id is the number of its version.
+    """
+    number, path = Output(spark, folder).current()
+    if not exists(spark, f"{path}/weights"):
+        return spark.read.schema(SCHEMAS["price_models"]).parquet(path)
+    return _as_row(spark, _Saved(number, 0, PriceModel.load(spark, folder)))
+
+
+def with_newest(registry: DataFrame, model: PriceModel) -> DataFrame:
+    """The registry plus the model, under the next id and dated just after the newest so far.
+
+    Neither comes from the clock, so a rerun registers the very same row.
+    """
+    last_id, last_time = registry.agg(F.max("model_id"), F.unix_micros(F.max("saved_at"))).first()
+    saved = _Saved((last_id or 0) + 1, (last_time or 0) + 1, model)
+    return registry.unionByName(_as_row(registry.sparkSession, saved))
+
+
+def label_lists(entries: DataFrame) -> Column:
+    """The entries of a vocabulary as a struct of the registry's label lists."""
+    entry = F.struct("category_index", "category")
+    lists = [
+        F.sort_array(F.collect_list(F.when(F.col("column_name") == name, entry)))
+        .getField("category")
+        .alias(column)
+        for name, column in _LABEL_LISTS.items()
+    ]
+    return entries.agg(F.struct(*lists)).scalar()
+
+
 def newest_model(registry: DataFrame) -> tuple[int, PriceModel]:
     """The id and the model that was saved last; ties go to the greatest id."""
     for saved in _fetch(registry, 1, newest_first=True):
@@ -162,6 +198,18 @@ def _fetch(registry: DataFrame, count: int, newest_first: bool = False) -> list[
     return fetched
 
 
+def _as_row(spark: SparkSession, saved: _Saved) -> DataFrame:
+    model = saved.model
+    if model.roles != CAR_ROLES:
+        raise ValueError("The registry only holds models with the roles of car listings")
+    weights = [(saved.model_id, model.intercept, model.coefficients)]
+    return (
+        small_table(spark, weights, "model_id bigint, intercept double, coefficients array<double>")
+        .withColumn("labels", label_lists(model.vocabulary.to_table(spark)))
+        .select("model_id", saved.time.alias("saved_at"), "intercept", "coefficients", "labels.*")
+    )
+
+
 def _as_table(model_row: DataFrame) -> TableVocabulary:
     columns = [F.col(column).alias(name) for name, column in _LABEL_LISTS.items()]
     lists = model_row.unpivot([], columns, "column_name", "labels")

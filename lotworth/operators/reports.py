@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import quoted
@@ -10,16 +10,18 @@ from lotworth.operators.cells import PART
 from lotworth.operators.cleaning import DROPPED, FEATURED, STAGE
 from lotworth.operators.evaluation import residuals
 from lotworth.operators.features import add_features
-from lotworth.operators.profiling import profile, schema_table
-from lotworth.operators.training import TrainingRun
-from lotworth.sources.storage import Output, write_tables
+from lotworth.operators.profiling import preview, profile, schema_table
+from lotworth.operators.training import TrainingRun, describe_outcome
+from lotworth.sources.storage import Output, exists, write_tables
 from lotworth.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 RAW_PREVIEW_ROWS = 10
 FEATURED_PREVIEW_ROWS = 5
+SHOWN_RESIDUALS = 10
 
+_CELL_CHARS = 30
 _NULLS_SCHEMA = "column_name string, nulls bigint, passed boolean"
 
 
@@ -28,8 +30,8 @@ def publish_run(run: TrainingRun, folder: str) -> str:
 
     The reports are the tables ``schema``, ``raw_preview``, ``featured_preview``, ``profile``,
     ``null_counts``, ``summary``, ``coefficients`` and ``residuals``. A run without a model writes
-    neither of the last two and keeps the saved model. Train with ``store_rows``, or the profile
-    and the residuals each parse the input again.
+    neither of the last two and keeps the saved model. Train with ``store_rows``, or the previews,
+    the profile and the residuals each parse the input again.
     """
     spark, model_path = run.raw.sparkSession, f"{folder}/model"
     tables = {name: table.coalesce(1) for name, table in _overviews(run).items()}
@@ -44,6 +46,49 @@ def publish_run(run: TrainingRun, folder: str) -> str:
     return model_path
 
 
+def describe_published_run(spark: SparkSession, folder: str) -> str:
+    """The reports that ``publish_run`` last wrote to a folder, as text for a person to read."""
+    path = Output(spark, f"{folder}/reports").current().path
+
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(f"{path}/{name}")
+
+    alert = F.format_string("ALERT: %d nulls", "nulls")
+    verdict = F.when(F.col("passed"), "OK").otherwise(alert).alias("check")
+    sections = {
+        "Schema": table("schema"),
+        "Raw rows": table("raw_preview"),
+        "Featured rows": table("featured_preview"),
+        "Profile of the cleaned rows": table("profile"),
+        "Required columns": table("null_counts").select("column_name", verdict),
+    }
+    model_path = "none, as there were no training rows"
+    if exists(spark, f"{path}/residuals"):
+        model_path = f"{folder}/model"
+        sections["Coefficients"] = table("coefficients")
+        shown = _sample_rows(table("residuals"), SHOWN_RESIDUALS)
+        sections[f"Residuals of test rows; all are in {path}/residuals"] = shown
+    texts = [f"== {title} ==\n{_as_text(rows)}" for title, rows in sections.items()]
+    summary = describe_outcome(table("summary").first().asDict())
+    return "\n\n".join([*texts, f"== Summary ==\n{summary}\nModel: {model_path}"])
+
+
+def _as_text(rows: DataFrame) -> str:
+    """A few rows in aligned columns."""
+
+    def shown(value: object) -> str:
+        if isinstance(value, list):
+            return f"[{', '.join(map(shown, value))}]"
+        if isinstance(value, float):
+            return f"{value:.4f}".rstrip("0").rstrip(".")
+        text = "null" if value is None else repr(str(value))[1:-1]
+        return text if len(text) <= _CELL_CHARS else f"{text[: _CELL_CHARS - 3]}..."
+
+    cells = [rows.columns, *([shown(value) for value in row] for row in rows.collect())]
+    widths = [max(map(len, column)) for column in zip(*cells)]
+    return "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in cells)
+
+
 def _overviews(run: TrainingRun) -> dict[str, DataFrame]:
     """The reports of a few rows that need no model."""
     spark, roles, stage = run.raw.sparkSession, run.summary.roles, F.col(STAGE)
@@ -52,8 +97,8 @@ def _overviews(run: TrainingRun) -> dict[str, DataFrame]:
     nulls = [(name, count, count == 0) for name, count in run.validation.null_counts.items()]
     return {
         "schema": schema_table(run.raw),
-        "raw_preview": _first_rows(run.raw, RAW_PREVIEW_ROWS),
-        "featured_preview": _first_rows(vectors, FEATURED_PREVIEW_ROWS),
+        "raw_preview": _sample_rows(run.raw, RAW_PREVIEW_ROWS),
+        "featured_preview": _sample_rows(vectors, FEATURED_PREVIEW_ROWS),
         "profile": profile(run.rows.where(stage != DROPPED).drop(STAGE, PART)),
         "null_counts": small_table(spark, nulls, _NULLS_SCHEMA),
         "summary": run.to_table(),
@@ -68,6 +113,7 @@ def _residuals(run: TrainingRun) -> DataFrame:
     return residuals(run.test_predictions(), roles.label, keep=others)
 
 
-def _first_rows(rows: DataFrame, size: int) -> DataFrame:
-    """Taking rows stops at the first partitions, whereas writing a limit starts a task for each."""
-    return rows.sparkSession.createDataFrame(rows.limit(size).toArrow(), rows.schema)
+def _sample_rows(rows: DataFrame, size: int) -> DataFrame:
+    """The same few rows however the table is stored. Ordered by value, they would be its nulls."""
+    columns = [quoted(name) for name in rows.columns]
+    return preview(rows, [F.xxhash64(*columns), *columns], size)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import quoted
+from lotworth.sources.tables import ROW_KEY
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 TRAIN_PERCENT = 80
@@ -47,23 +48,26 @@ def keyed_side(*keys: Column | str, train_percent: int = TRAIN_PERCENT, seed: in
 
 
 def random_side(train_percent: float = TRAIN_PERCENT, seed: int = SEED) -> Column:
-    """An independent draw per row, for rows without a key. It needs no sort and no shuffle.
-
-    Use it on rows as they come from files. A retried task then repeats its draws, and so does
-    a rerun that divides the files into the same partitions.
-    """
-    return side_of(F.rand(seed) * 100, train_percent)
+    """An independent draw for each row of ``with_row_key``, however the rows are partitioned."""
+    return side_of(F.pmod(F.xxhash64(F.lit(seed), ROW_KEY), F.lit(10_000)) / 100, train_percent)
 
 
 def with_repeatable_side(
     rows: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED
 ) -> DataFrame:
-    """Add a random ``side`` that depends on neither the order nor the partitions of the rows.
+    """Add a random ``side`` that depends on neither the order nor the partitions of the rows."""
+    return with_row_key(rows).withColumn("side", random_side(train_percent, seed)).drop(ROW_KEY)
+
+
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Add ``ROW_KEY``, which tells all rows apart, unless their source has supplied it.
 
-    Identical rows are counted and then numbered, and a row's values and number decide its side.
-    So copies are drawn independently, and a much-repeated row cannot tip the shares. This costs
-    one shuffle of the distinct rows.
+    Identical rows are counted and then numbered, and a row's values and number make its key. So
+    copies are drawn independently, and a much-repeated row cannot tip the shares. This costs one
+    shuffle of the distinct rows, which rows with an id avoid by ``keyed_side``.
     """
+    if ROW_KEY in rows.columns:
+        return rows
     columns = [quoted(name) for name in rows.columns]
     copies, first, size = F.col("_copies"), F.col("_first"), _COPIES_PER_BLOCK
     blocks = (
@@ -78,5 +82,4 @@ def with_repeatable_side(
         .unionByName(dealt_out)
         .withColumn("_copy", F.explode(F.sequence(first, F.least(first + (size - 1), copies))))
     )
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *columns, "_copy"), F.lit(100))
-    return numbered.select(*columns, side_of(bucket, train_percent).alias("side"))
+    return numbered.select(*columns, F.xxhash64(*columns, "_copy").alias(ROW_KEY))

@@ -1,58 +1,90 @@
 """The dealers' stock: for each dealer, the cleaned rows of the newest usable upload."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotworth.operators.cleaning import clean
 from lotworth.operators.ranking import latest
 from lotworth.roles import CAR_ROLES
-from lotworth.sources.storage import Output, write_and_read
-from lotworth.sources.tables import CAR_COLUMNS
-from lotworth.sources.uploads import absent_from_header, split_uploads, upload_rows
+from lotworth.sources.storage import Output, exists, write_and_read
+from lotworth.sources.tables import CAR_COLUMNS, small_table
+from lotworth.sources.uploads import absent_from_header, split_uploads, upload_rows, with_header
+
+# A new stock is divided into so many parts, by a hash of the dealer.
+STOCK_PARTS = 32
 
 _UPLOAD = ("dealer_id", "upload_id", "uploaded_at")
+_PARTS_SCHEMA = "part int, folder string"
+# The filter of wanted uploads has at most so many words of 64 bits.
+_FILTER_WORDS = 1 << 20
 
 
 def check_headers(uploads: DataFrame) -> DataFrame:
     """Per upload the critical columns that its header lacks; it is ``usable`` if there are none."""
     missing = absent_from_header(CAR_ROLES.critical).alias("missing_columns")
-    checked = split_uploads(uploads).select(*_UPLOAD, missing)
+    checked = with_header(uploads).select(*_UPLOAD, missing)
     return checked.withColumn("usable", F.array_size("missing_columns") == 0)
 
 
 def current_stock(uploads: DataFrame) -> DataFrame:
     """The stock that the uploads amount to, without keeping it in a table."""
-    usable = F.array_size(absent_from_header(CAR_ROLES.critical)) == 0
-    return _cleaned_rows(_newest(split_uploads(uploads).where(usable)))
+    return _cleaned_rows(uploads, _newest(check_headers(uploads).where("usable").select(*_UPLOAD)))
 
 
-def update_stock(stock: Output, uploads: DataFrame, headers: DataFrame) -> DataFrame:
+def update_stock(
+    folder: str, uploads: DataFrame, headers: DataFrame, parts: int = STOCK_PARTS
+) -> DataFrame:
     """Replace the rows of each dealer who has a newer usable upload; return the whole stock.
 
-    ``headers`` is ``check_headers`` of the uploads. Beside its ``rows``, the stock records each
-    dealer's upload in ``sources``, even one without clean rows. So uploads may be handled in
-    any order and more than once. Only the data lines of new winners are parsed.
+    ``headers`` is ``check_headers`` of the uploads. A version holds the ``rows`` of only those
+    parts in which a dealer has changed, and its table ``parts`` names the folder of every part,
+    which may lie in an earlier version. ``sources`` records each dealer's upload, even one without
+    clean rows, so uploads may be handled in any order and more than once.
     """
-    earlier = bool(stock.versions())
-    candidates = headers.where("usable").select(*_UPLOAD)
-    if earlier:
-        old_sources = stock.read(table="sources")
-        candidates = candidates.unionByName(old_sources)
+    spark, candidates = uploads.sparkSession, headers.where("usable").select(*_UPLOAD)
+    stock = Output(spark, folder)
+    old_sources = stock.read(candidates.schema, "sources")
+    folders = dict(stock.read(_PARTS_SCHEMA, "parts").collect()) or dict.fromkeys(range(parts))
+    part = F.pmod(F.xxhash64("dealer_id"), F.lit(len(folders))).alias("part")
 
     with stock.publishing() as path:
-        winners = write_and_read(_newest(candidates), f"{path}/sources")
-        changed = winners.join(old_sources, "upload_id", "left_anti") if earlier else winners
-        rows = _cleaned_rows(split_uploads(uploads.join(changed, "upload_id", "left_semi")))
-        if earlier:
-            kept = stock.read(table="rows").join(changed, "dealer_id", "left_anti")
-            rows = rows.unionByName(kept)
-        return write_and_read(rows, f"{path}/rows")
+        winners = write_and_read(_newest(candidates.unionByName(old_sources)), f"{path}/sources")
+        changed = winners.join(old_sources, "upload_id", "left_anti")
+        touched = [row.part for row in changed.select(part).distinct().collect()]
+        new = _cleaned_rows(uploads, changed)
+
+        def read(numbers: list[int]) -> DataFrame:
+            paths = [f"{stock.folder}/{folders[number]}" for number in numbers if folders[number]]
+            return spark.read.schema(new.schema).parquet(*paths)
+
+        rows = new.unionByName(read(touched).join(changed, "dealer_id", "left_anti"))
+        rows.select("*", part).hint("rebalance", "part").write.parquet(f"{path}/rows", None, "part")
+        for number in touched:
+            written = f"{path.rsplit('/', 1)[1]}/rows/part={number}"
+            folders[number] = written if exists(spark, f"{stock.folder}/{written}") else None
+        listed = small_table(spark, folders.items(), _PARTS_SCHEMA)
+        listed.coalesce(1).write.parquet(f"{path}/parts")
+    return read(list(folders))
 
 
 def _newest(uploads: DataFrame) -> DataFrame:
     return latest(uploads, "dealer_id", ["uploaded_at", "upload_id"])
 
 
-def _cleaned_rows(files: DataFrame) -> DataFrame:
+def _cleaned_rows(uploads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The cleaned lines of the wanted uploads.
+
+    A bit filter of bounded size drops nearly all other uploads where they are read, so their text
+    is not shuffled even if the wanted ones are too many to broadcast.
+    """
+    word = F.pmod(F.xxhash64("upload_id"), F.lit(_FILTER_WORDS)).alias("_word")
+    bits = wanted.groupBy(word).agg(F.bit_or(_own_bit()).alias("_bits"))
+    likely = uploads.select("*", word).join(F.broadcast(bits), "_word")
+    likely = likely.where(F.col("_bits").bitwiseAND(_own_bit()) != 0).select(uploads.columns)
+    files = split_uploads(likely.join(wanted, "upload_id", "left_semi"))
     cleaned = clean(upload_rows(files, CAR_COLUMNS))
     return cleaned.select("dealer_id", "upload_id", "row_no", *CAR_COLUMNS)
+
+
+def _own_bit() -> Column:
+    return F.expr("shiftleft(1L, pmod(hash(upload_id), 64))")

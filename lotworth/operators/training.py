@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotworth.functions.columns import quoted
 from lotworth.functions.linear import DEFAULT_SETTINGS, FitSettings, Metrics
 from lotworth.operators.cells import PART, CellLayout, prepare_rows
 from lotworth.operators.cleaning import FEATURED, STAGE
 from lotworth.operators.model import PriceModel
-from lotworth.operators.splits import TEST, TRAIN, random_side
+from lotworth.operators.splits import TEST, TRAIN, random_side, with_row_key
 from lotworth.operators.summary import Summary, summarize_prepared
 from lotworth.operators.validation import Validation
 from lotworth.roles import CAR_ROLES, ColumnRoles
-from lotworth.sources.storage import stored
-from lotworth.sources.tables import small_table
+from lotworth.sources.storage import Scratch, stored
+from lotworth.sources.tables import ROW_KEY, small_table
 
 
 @dataclass(frozen=True)
@@ -26,7 +29,7 @@ class TrainingRun:
     Attributes:
         raw: The input.
         rows: The input as converted, with each row's stage and side.
-        summary: The sums behind the run, from which further models can be fitted.
+        summary: The moments behind the run, from which further models can be fitted.
         validation: The check of the cleaned rows.
         model: The fitted model; None without training rows.
         train_metrics: The model's errors on the training rows.
@@ -50,21 +53,16 @@ class TrainingRun:
 
     def describe(self) -> str:
         """The run's counts, issues and test metrics as lines of text."""
-        lines = [
-            f"Cleaned rows: {self.validation.total_rows} of {self.summary.raw_rows}",
-            f"Issues: {'; '.join(self.validation.issues) or 'none'}",
-            f"Features: {len(self.summary.roles.features)}",
-            f"Training rows: {self.train_metrics.row_count}",
-            f"Test rows: {self.metrics.row_count}",
-            f"RMSE: {_decimals(self.metrics.rmse, 2)}",
-            f"R-squared: {_decimals(self.metrics.r2, 4)}",
-        ]
-        return "\n".join(lines)
+        return describe_outcome({key.split()[0]: value for key, value in self._outcome().items()})
 
     def to_table(self) -> DataFrame:
         """The run as one row: counts, issues, weights and errors."""
+        fields = self._outcome()
+        return small_table(self.raw.sparkSession, [list(fields.values())], ", ".join(fields))
+
+    def _outcome(self) -> dict[str, object]:
         model, train, test = self.model, self.train_metrics, self.metrics
-        fields = {
+        return {
             "raw_rows bigint": self.summary.raw_rows,
             "cleaned_rows bigint": self.validation.total_rows,
             "issues array<string>": self.validation.issues,
@@ -78,7 +76,20 @@ class TrainingRun:
             "rmse double": test.rmse,
             "r2 double": test.r2,
         }
-        return small_table(self.raw.sparkSession, [list(fields.values())], ", ".join(fields))
+
+
+def describe_outcome(run: Mapping[str, Any]) -> str:
+    """A row of ``TrainingRun.to_table`` as lines of text."""
+    lines = [
+        f"Cleaned rows: {run['cleaned_rows']} of {run['raw_rows']}",
+        f"Issues: {'; '.join(run['issues']) or 'none'}",
+        f"Features: {run['feature_count']}",
+        f"Training rows: {run['train_rows']}",
+        f"Test rows: {run['test_rows']}",
+        f"RMSE: {_decimals(run['rmse'], 2)}",
+        f"R-squared: {_decimals(run['r2'], 4)}",
+    ]
+    return "\n".join(lines)
 
 
 def train(
@@ -89,23 +100,30 @@ def train(
     *,
     train_only_vocabulary: bool = False,
     strict: bool = False,
-    store_rows: bool = False,
+    store_rows: bool | Scratch = False,
 ) -> TrainingRun:
     """Train a model on the training side of the raw rows and measure it on the test side.
 
     Args:
         raw: Uncleaned rows, typed or as text.
         roles: Which column is what.
-        side: ``keyed_side`` or ``random_side`` of the cleaned rows; by default a random 80/20.
+        side: ``keyed_side`` of the cleaned rows, or ``random_side`` if they come ``with_row_key``.
+            By default it is a random 80/20.
         settings: The penalty and the iteration limit.
         train_only_vocabulary: Keep the test rows from shaping the category indexes.
         strict: Raise ``DataQualityError`` on validation issues, which otherwise only warn.
-        store_rows: Keep the converted rows in the shared folder. Later looks at the run's rows
-            then parse nothing again, and find a random split exactly as it was drawn.
+        store_rows: Keep the rows in the shared folder, or in the given scratch folder, so that
+            later looks at the run's rows parse nothing again.
     """
-    rows = prepare_rows(raw, roles, random_side() if side is None else side)
+    keyed, side = (with_row_key(raw), random_side()) if side is None else (raw, side)
+    raw = raw.drop(ROW_KEY)
     if store_rows:
-        rows = stored(rows)
+        store = stored if store_rows is True else store_rows.store
+        traced = keyed.withColumn("_raw", F.struct(*map(quoted, raw.columns)))
+        both = store(prepare_rows(traced, roles, side).drop(ROW_KEY))
+        raw, rows = both.select("_raw.*"), both.drop("_raw")
+    else:
+        rows = prepare_rows(keyed, roles, side).drop(ROW_KEY)
     summary = summarize_prepared(rows, CellLayout.of(raw, roles))
     if train_only_vocabulary:
         summary = summary.with_vocabulary_of(TRAIN)

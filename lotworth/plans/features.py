@@ -109,9 +109,10 @@ def feature_covariances(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned export, whose rows have no key, split 80/20 at random but repeatably.
 
-    Every cleaned row with its ``side``. Identical rows are drawn independently of each other.
+    Every cleaned row with its ``side``. Identical rows are drawn independently of each other, by
+    their file and line number.
     """
-    return with_repeatable_side(clean(read_export(spark, data_dir)))
+    return with_repeatable_side(clean(read_export(spark, data_dir, keyed=True)))
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,16 @@ from lotworth.functions.predictions import error_aggregates
 from lotworth.operators import fit_tables
 from lotworth.operators.features import add_features
 from lotworth.operators.group_fits import compare_group_models, fit_two_features_per_group
-from lotworth.operators.mllib import assembler, fit_regression
+from lotworth.operators.mllib import assembler, elastic_net
 from lotworth.operators.model import predicted
 from lotworth.operators.splits import TEST, TRAIN
-from lotworth.operators.summary import summarize
-from lotworth.plans.market import cleaned_listings, listing_side, listings, summarize_listings
+from lotworth.operators.summary import summarize, summary_with_rows
+from lotworth.plans.market import (
+    cleaned_listings,
+    listing_side,
+    listings_as_stored,
+    summarize_listings,
+)
 from lotworth.roles import CAR_ROLES
 
 PATH_REG_PARAMS = (0.3, 30.0, 300.0, 3_000.0, 10_000.0, 30_000.0, 100_000.0, 1_000_000.0)
@@ -60,10 +65,10 @@ def fit_with_iteration_cap(spark: SparkSession, data_dir: str, max_iter: int = 1
     One row, with the model that it reached. An ``excess`` near 0 means that the objective is
     already at its least, so that more iterations would gain nothing.
     """
-    summary = summarize_listings(spark, data_dir)
-    featured = assembler().transform(summary.vocabulary.index(cleaned_listings(spark, data_dir)))
-    capped = fit_regression(featured, settings=FitSettings(max_iter=max_iter))
-    return fit_tables.progress_table(summary, capped)
+    estimator = elastic_net(settings=FitSettings(max_iter=max_iter))
+    with summary_with_rows(listings_as_stored(spark, data_dir)) as (summary, featured):
+        capped = estimator.fit(assembler().transform(featured)) if summary.parts else None
+        return fit_tables.progress_table(summary, capped)
 
 
 def fit_per_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +102,7 @@ def fit_log_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     price = F.col(CAR_ROLES.label)
     summary = summarize(
-        listings(spark, data_dir),
+        listings_as_stored(spark, data_dir),
         part=F.when(price > 0, listing_side()),
         extra_labels={"log_price": F.log(price)},
     )

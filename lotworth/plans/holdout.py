@@ -18,6 +18,7 @@ from lotworth.plans.market import (
     listing_bucket,
     listing_side,
     listings,
+    listings_as_stored,
     summarize_listings,
 )
 from lotworth.roles import CAR_ROLES
@@ -38,12 +39,14 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     One row, with the sizes of both sides and the ``train_rmse`` to compare with. The split is by
     id, so reruns agree.
     """
-    return train(listings(spark, data_dir), side=listing_side()).to_table().select(*_METRICS)
+    run = train(listings_as_stored(spark, data_dir), side=listing_side())
+    return run.to_table().select(*_METRICS)
 
 
 def holdout_metrics_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """``holdout_metrics`` with no leak at all: test listings do not even shape the vocabulary."""
-    run = train(listings(spark, data_dir), side=listing_side(), train_only_vocabulary=True)
+    raw = listings_as_stored(spark, data_dir)
+    run = train(raw, side=listing_side(), train_only_vocabulary=True)
     return run.to_table().select(*_METRICS)
 
 
@@ -81,7 +84,8 @@ def tune_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per pair of strength and mix. Only the ``chosen`` pair gets a ``test_rmse``, so the test
     listings play no part in the choice.
     """
-    return studies.tune(listings(spark, data_dir), listing_bucket(), REG_PARAMS, ELASTIC_NET_PARAMS)
+    raw = listings_as_stored(spark, data_dir)
+    return studies.tune(raw, listing_bucket(), REG_PARAMS, ELASTIC_NET_PARAMS)
 
 
 def cross_validate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +93,7 @@ def cross_validate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row for each of five folds, which between them test every featured listing once.
     """
-    return studies.cross_validate(listings(spark, data_dir), listing_bucket(), FOLDS)
+    return studies.cross_validate(listings_as_stored(spark, data_dir), listing_bucket(), FOLDS)
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per ``train_percent``, all tested on the same listings. More data is of use only while
     ``test_rmse`` still falls.
     """
-    raw = listings(spark, data_dir)
+    raw = listings_as_stored(spark, data_dir)
     return studies.errors_by_training_share(raw, listing_bucket(), TRAIN_PERCENTS)
 
 
@@ -107,7 +111,8 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per feature ``left_out``, and the row ``none`` for the full model.
     """
-    return studies.errors_without_each_feature(listings(spark, data_dir), listing_bucket())
+    raw = listings_as_stored(spark, data_dir)
+    return studies.errors_without_each_feature(raw, listing_bucket())
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +120,7 @@ def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per ``step``. A small model can end where ``test_rmse`` stops falling.
     """
-    return studies.select_forward(listings(spark, data_dir), listing_bucket())
+    return studies.select_forward(listings_as_stored(spark, data_dir), listing_bucket())
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +129,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per UTC month with at least 100 listings before it. A gap between ``mean_price`` and
     ``mean_prediction`` shows that the market moved faster than the model.
     """
-    months = studies.backtest(listings(spark, data_dir), "listed_at", MIN_BACKTEST_ROWS)
+    months = studies.backtest(listings_as_stored(spark, data_dir), "listed_at", MIN_BACKTEST_ROWS)
     return months.withColumnRenamed("mean_label", "mean_price")
 
 

@@ -32,9 +32,11 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export under its inferred types, which lose no value, for a first look at new files.
+    """The export under its inferred types, for a first look at new files.
 
-    One row per data line. The files are read twice: for the types, and for the rows.
+    One row per data line. No value becomes null, but a column of doubles rounds numbers of over
+    fifteen digits, and larger ones than a double holds become infinite. The files are read twice:
+    for the types, and for the rows.
     """
     return read_export(spark, data_dir, read_inferred_csv)
 

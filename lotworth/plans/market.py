@@ -3,18 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotworth.operators.changes import apply_changes, as_untouched, latest_changes, live_rows
 from lotworth.operators.cleaning import clean
 from lotworth.operators.model import PriceModel
-from lotworth.operators.registry import newest_model
+from lotworth.operators.registry import newest_model, read_registry
 from lotworth.operators.splits import key_bucket, side_of
 from lotworth.operators.summary import Summary, summarize
-from lotworth.sources.tables import CAR_COLUMNS, read_table
+from lotworth.sources.tables import CAR_COLUMNS, read_stored_columns, read_table
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "car_listings")
 
 
+def listings_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings with only the columns that their files have, so that validation can tell."""
+    return read_stored_columns(spark, data_dir, "car_listings")
+
+
+def changed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored listings with the feed of changes applied."""
+    before = as_untouched(listings_as_stored(spark, data_dir).drop("listed_at"))
+    changes = as_changes(read_table(spark, data_dir, "listing_changes")).select(before.columns)
+    return live_rows(apply_changes(before, latest_changes(changes, "listing_id"), "listing_id"))
+
+
 def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(listings(spark, data_dir))
 
@@ -29,7 +42,7 @@ def listing_side() -> Column:
 
 
 def summarize_listings(spark: SparkSession, data_dir: str, part: Column | None = None) -> Summary:
-    return summarize(listings(spark, data_dir), part=part)
+    return summarize(listings_as_stored(spark, data_dir), part=part)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +58,23 @@ def once_per_request(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select("request_id", *columns).dropDuplicates(["request_id"])
 
 
-def model_in_service(spark: SparkSession, data_dir: str) -> tuple[int, PriceModel]:
+def saved_models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """The registry: the table ``price_models``, or what a training job saved in ``models_dir``."""
+    if models_dir:
+        return read_registry(spark, models_dir)
+    return read_table(spark, data_dir, "price_models")
+
+
+def model_in_service(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> tuple[int, PriceModel]:
     """The registry's newest model and its id."""
-    return newest_model(read_table(spark, data_dir, "price_models"))
+    return newest_model(saved_models(spark, data_dir, models_dir))
 
 
-def with_newest_prices(cars: DataFrame, data_dir: str) -> DataFrame:
+def with_newest_prices(cars: DataFrame, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Add the newest model's ``model_id`` and its ``prediction``, null for incomplete cars."""
-    model_id, model = model_in_service(cars.sparkSession, data_dir)
+    model_id, model = model_in_service(cars.sparkSession, data_dir, models_dir)
     priced = model.transform(cars, keep_incomplete=True)
     return priced.withColumn("model_id", F.lit(model_id).cast("bigint"))
 

@@ -1,4 +1,7 @@
-"""Find out how good the saved models are: on the listings, and against the prices paid."""
+"""Find out how good the saved models are: on the listings, and against the prices paid.
+
+With ``models_dir``, a job uses the model or registry that a training job saved in that folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,13 @@ from lotworth.operators.outcomes import realized_error
 from lotworth.operators.registry import score_with_every_model
 from lotworth.operators.sketches import approx_quantiles
 from lotworth.operators.stock import current_stock
-from lotworth.plans.market import cleaned_listings, model_in_service, once_per_request, requests
+from lotworth.plans.market import (
+    cleaned_listings,
+    model_in_service,
+    once_per_request,
+    requests,
+    saved_models,
+)
 from lotworth.plans.scoring import SCORED, score_requests_as_of
 from lotworth.roles import CAR_ROLES
 from lotworth.sources.tables import read_table
@@ -30,84 +39,96 @@ RESAMPLES = 200
 _PRICE = CAR_ROLES.label
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_models(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """RMSE and R² of every saved model on the same listings.
 
     One row per model, each indexing the categories by its own label lists.
     """
-    registry = read_table(spark, data_dir, "price_models")
+    registry = saved_models(spark, data_dir, models_dir)
     scored = score_with_every_model(cleaned_listings(spark, data_dir), registry)
     metrics = evaluate(scored, _PRICE, by=["model_id"]).drop("mean_error")
     return registry.select("model_id").join(metrics, "model_id", "left").fillna(0, ["row_count"])
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_quantiles(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """The typical and tail errors of every saved model, which outliers distort less than RMSE.
 
     One row per model and percentile 50, 90 or 99 of its absolute errors on the listings. The rank
     of an ``error_estimate`` is off by less than 0.1% of the listings.
     """
-    registry = read_table(spark, data_dir, "price_models")
+    registry = saved_models(spark, data_dir, models_dir)
     scored = score_with_every_model(cleaned_listings(spark, data_dir), registry)
     error = F.abs(F.col(_PRICE) - F.col("prediction"))
     quantiles = approx_quantiles(scored, registry.select("model_id"), error, ERROR_PERCENTILES)
     return quantiles.withColumnsRenamed({"value_count": "row_count", "estimate": "error_estimate"})
 
 
-def residual_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_report(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Each listing's price, rounded prediction and absolute error under the newest model.
 
     One row per cleaned listing that has seats. The error is taken from the rounded prediction.
     """
-    return residuals(_scored_listings(spark, data_dir), _PRICE, ["listing_id", "car_name"])
+    scored = _scored_listings(spark, data_dir, models_dir)
+    return residuals(scored, _PRICE, ["listing_id", "car_name"])
 
 
-def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_segment(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """The newest model's bias and error for each fuel, seller type, transmission and owner.
 
     One row per column and category, null included. A positive ``mean_error`` means that such cars
     are listed for more than the model predicts.
     """
-    return evaluate_segments(_scored_listings(spark, data_dir), _PRICE, CAR_ROLES.categorical)
+    scored = _scored_listings(spark, data_dir, models_dir)
+    return evaluate_segments(scored, _PRICE, CAR_ROLES.categorical)
 
 
-def error_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_dealer(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """How far above or below the newest model each dealer prices the cars now in stock.
 
     One row per dealer whose newest usable upload has a priced car with all numeric features. A
     large ``rmse`` also points to uploads whose fields have shifted.
     """
-    _, model = model_in_service(spark, data_dir)
+    _, model = model_in_service(spark, data_dir, models_dir)
     stock = current_stock(read_table(spark, data_dir, "dealer_uploads"))
     return evaluate(model.transform(stock.where(F.isnotnull(_PRICE))), _PRICE, by=["dealer_id"])
 
 
-def worst_errors_per_car_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_errors_per_car_name(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """The three listings of each car name whose price lies furthest from the prediction.
 
     A list for checking by hand, with ``error_rank`` from 1. Listings without a name are left out.
     """
-    report = residual_report(spark, data_dir)
+    report = residual_report(spark, data_dir, models_dir)
     worst = worst_per_group(report, "car_name", "listing_id", WORST_PER_NAME)
     return worst.select("car_name", "error_rank", "listing_id", _PRICE, "prediction", "error")
 
 
-def calibration_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_by_price_band(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """Mean predicted and actual price per band of predictions, from cheap to expensive cars.
 
     One row per band of 100,000 that has listings. The two means of a well calibrated model agree in
     every band.
     """
-    bands = calibration(residual_report(spark, data_dir), _PRICE, PRICE_BAND)
+    bands = calibration(residual_report(spark, data_dir, models_dir), _PRICE, PRICE_BAND)
     return bands.withColumnRenamed("mean_label", "mean_price")
 
 
-def bootstrap_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_rmse(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The newest model's RMSE on 200 resamples of the listings; their spread is its uncertainty.
 
     One row per resample, with its size. The draws follow from the listings' ids, so reruns agree.
     """
-    return resampled_rmse(residual_report(spark, data_dir), "listing_id", RESAMPLES)
+    return resampled_rmse(residual_report(spark, data_dir, models_dir), "listing_id", RESAMPLES)
 
 
 def evaluate_asking_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +143,15 @@ def evaluate_asking_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return realized_error(read_table(spark, data_dir, "closed_deals"), quotes).drop("mean_error")
 
 
-def realized_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_error_by_month(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """Per month and model, how far the prices quoted at the time were from the prices paid.
 
     Every closed and priced deal of a request that ``score_requests_as_of`` scores counts once, in
     the UTC month of its closing. A positive ``mean_error`` means that the quotes were too low.
     """
-    quotes = score_requests_as_of(spark, data_dir).where(F.col("status") == SCORED)
+    quotes = score_requests_as_of(spark, data_dir, models_dir).where(F.col("status") == SCORED)
     deals = (
         read_table(spark, data_dir, "closed_deals")
         .where(F.isnotnull(_PRICE) & F.isnotnull("closed_at"))
@@ -138,6 +161,8 @@ def realized_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.withColumnRenamed("row_count", "deal_count").drop("skipped_rows")
 
 
-def _scored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = model_in_service(spark, data_dir)
+def _scored_listings(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    _, model = model_in_service(spark, data_dir, models_dir)
     return model.transform(cleaned_listings(spark, data_dir))

@@ -1,14 +1,22 @@
 """Validate and profile the listings, and check that the requests still resemble them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotworth.operators.cleaning import parse_units
+from lotworth.operators.cleaning import clean, parse_units
 from lotworth.operators.drift import category_drift, numeric_drift
 from lotworth.operators.profiling import profile
 from lotworth.operators.sketches import approx_distinct, approx_quantiles, frequent_values
 from lotworth.operators.validation import column_checks, validate
-from lotworth.plans.market import cleaned_listings, listings, once_per_request, requests
+from lotworth.plans.market import (
+    cleaned_listings,
+    listings,
+    listings_as_stored,
+    once_per_request,
+    requests,
+)
 from lotworth.roles import CAR_ROLES
 from lotworth.sources.tables import CAR_COLUMNS, small_table
 
@@ -21,9 +29,11 @@ def validation_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cleaned listings and their issues as messages. Issues never stop the job.
 
     One row. ``issues`` tells that the table is empty, or else names the missing required columns
-    and then each one that has nulls.
+    and then each one that has nulls. A missing column drops no row, so it is named, not hidden.
     """
-    found = validate(cleaned_listings(spark, data_dir)).report()
+    raw = listings_as_stored(spark, data_dir)
+    critical = tuple(name for name in CAR_ROLES.critical if name in raw.columns)
+    found = validate(clean(raw, replace(CAR_ROLES, critical=critical))).report()
     schema = "total_rows bigint, issues array<string>"
     return small_table(spark, [(found.total_rows, found.issues)], schema)
 

@@ -1,4 +1,7 @@
-"""Price requests with the saved models of the registry."""
+"""Price requests with the saved models of the registry.
+
+With ``models_dir``, a job uses the model or registry that a training job saved in that folder.
+"""
 
 import logging
 
@@ -12,10 +15,10 @@ from lotworth.plans.market import (
     model_in_service,
     once_per_request,
     requests,
+    saved_models,
     with_newest_prices,
 )
 from lotworth.sources.storage import Output, new_folder
-from lotworth.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +35,16 @@ def as_answers(priced: DataFrame) -> DataFrame:
     return priced.select("request_id", "model_id", status.alias("status"), "prediction")
 
 
-def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Price every request with the newest model, replacing the earlier predictions.
 
     Requests that lack a numeric feature are skipped. The written table lists them as
     ``incomplete``, and their number is logged. Returns ``model_id`` and ``prediction`` once for
     each of the others.
     """
-    priced = with_newest_prices(requests(spark, data_dir), data_dir)
+    priced = with_newest_prices(requests(spark, data_dir), data_dir, models_dir)
     table = Output(spark, output_dir or new_folder(spark, "predictions"))
     answers = table.replace(as_answers(once_per_request(priced, "model_id", "prediction")))
     skipped = answers.where(F.col("status") == INCOMPLETE).count()
@@ -48,24 +53,28 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     return answers.where(F.col("status") == SCORED).drop("status")
 
 
-def score_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests_as_of(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """Backfill each request's price with the model that was newest when it was made.
 
     One row per request. Its ``status`` is no_model if it has no time or came before all models,
     incomplete if it lacks a numeric feature, and otherwise scored.
     """
-    registry = read_table(spark, data_dir, "price_models")
+    registry = saved_models(spark, data_dir, models_dir)
     scored = score_as_of(requests(spark, data_dir), registry, "requested_at")
     return as_answers(once_per_request(scored, "model_id", "prediction"))
 
 
-def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_predictions(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """Each quote as the average listing's price plus what each feature adds or takes away.
 
     One row per request that the newest model prices. ``base_price`` and the ``contributions``,
     which are in feature order, add up to the ``prediction``.
     """
-    _, model = model_in_service(spark, data_dir)
+    _, model = model_in_service(spark, data_dir, models_dir)
     features = model.roles.features
     average = model.transform(cleaned_listings(spark, data_dir)).agg(*map(F.avg, features)).first()
     means = [F.lit(mean).cast("double") for mean in average]

@@ -2,32 +2,37 @@
 
 import logging
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotworth.operators.changes import apply_changes, as_untouched, live_rows
+from lotworth.functions.linear import Metrics
+from lotworth.operators.cells import PART
 from lotworth.operators.cleaning import parse_units
 from lotworth.operators.features import feature_array
-from lotworth.operators.mllib import feature_stages, fit_regression
+from lotworth.operators.mllib import CategoryIndexerModel, assembler, elastic_net
 from lotworth.operators.model import PriceModel
+from lotworth.operators.outcomes import labelled_requests
 from lotworth.operators.outliers import trim_outliers
-from lotworth.operators.reports import publish_run
+from lotworth.operators.registry import newest_model, with_newest
+from lotworth.operators.reports import describe_published_run, publish_run
 from lotworth.operators.splits import TEST, TRAIN, keyed_side
-from lotworth.operators.training import train
+from lotworth.operators.summary import summary_with_rows
+from lotworth.operators.training import TrainingRun, train
 from lotworth.plans.market import (
-    as_changes,
-    cleaned_listings,
+    changed_listings,
     listing_side,
-    listings,
+    listings_as_stored,
     model_in_service,
     once_per_request,
     requests,
+    saved_models,
 )
+from lotworth.roles import CAR_ROLES
 from lotworth.sources.csv_files import read_raw
 from lotworth.sources.export import read_export
-from lotworth.sources.storage import Output, new_folder
-from lotworth.sources.tables import CAR_COLUMNS, read_table, small_table
+from lotworth.sources.storage import Output, Scratch, new_folder
+from lotworth.sources.tables import read_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +47,8 @@ def train_and_evaluate_from_csv(spark: SparkSession, data_dir: str) -> DataFrame
     Returns one row: the cleaned rows and their issues, the sizes of the split, the weights in
     feature order, and the errors. Weights and errors are null without training rows.
     """
-    run = train(read_export(spark, data_dir, read_raw))
+    with Scratch(spark) as scratch:
+        run = train(read_export(spark, data_dir, read_raw, keyed=True, folder=scratch.new_path()))
     log.info("Trained on the export\n%s", run.describe())
     return run.to_table().select(
         F.col("cleaned_rows").alias("total_rows"),
@@ -65,12 +71,34 @@ def train_report_and_save_model(
     Both replace those of the run before; ``publish_run`` lists the reports. Returns one row with
     the counts, the test errors and the ``model_path``.
     """
-    run = train(read_export(spark, data_dir), side=keyed_side(*CSV_SPLIT_KEY), store_rows=True)
-    model_path = publish_run(run, output_dir or new_folder(spark, "training"))
+    run, model_path = _published_run(spark, data_dir, output_dir or new_folder(spark, "training"))
     counts = ("raw_rows", "cleaned_rows", "feature_count", "train_rows", "test_rows")
     return run.to_table().select(*counts, "rmse", "r2", F.lit(model_path).alias("model_path"))
 
 
+def show_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make the scheduled run and print its reports, as ``python -m lotworth report`` does.
+
+    Returns the main figures of the text, by ``section`` and ``item``: a ``row_count`` for the
+    stages and for the nulls of each required column, and a ``value`` for the statistics of each
+    numeric column and for the test errors.
+    """
+    folder = output_dir or new_folder(spark, "training")
+    run, _ = _published_run(spark, data_dir, folder)
+    print(describe_published_run(spark, folder))
+
+    outcome = run.to_table().first()
+    stages = ("raw_rows", "cleaned_rows", "train_rows", "test_rows")
+    figures = [("rows", name, outcome[name], None) for name in stages]
+    figures += [("nulls", name, count, None) for name, count in run.validation.null_counts.items()]
+    figures += [("metrics", name, None, outcome[name]) for name in ("rmse", "r2")]
+    fields = {"mean": "mean", "stddev": "stddev", "min": "min_number", "max": "max_number"}
+    for column in Output(spark, f"{folder}/reports").read(table="profile").collect():
+        if (name := column.column_name) in (CAR_ROLES.label, *CAR_ROLES.numeric):
+            figures += [(section, name, None, column[field]) for section, field in fields.items()]
+    return small_table(spark, figures, "section string, item string, row_count long, value double")
+
+
 def retrain_and_replace_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -80,9 +108,7 @@ def retrain_and_replace_model(
     test errors per run. A listing keeps its side in both, so the errors can be compared.
     """
     folder = output_dir or new_folder(spark, "model")
-    before = listings(spark, data_dir).select("listing_id", *CAR_COLUMNS)
-    changes = as_changes(read_table(spark, data_dir, "listing_changes"))
-    after = live_rows(apply_changes(as_untouched(before), changes, "listing_id"))
+    before, after = listings_as_stored(spark, data_dir), changed_listings(spark, data_dir)
     rows = []
     for run_no, raw in enumerate((before, after), start=1):
         run = train(raw, side=listing_side())
@@ -106,7 +132,7 @@ def train_save_reload_and_score(
     each request that has all numeric features; nothing if there were no listings to train on.
     """
     folder = output_dir or new_folder(spark, "pricing")
-    trained = train(listings(spark, data_dir), side=listing_side()).model
+    trained = train(listings_as_stored(spark, data_dir), side=listing_side()).model
     if model := _save_and_load(spark, trained, f"{folder}/model"):
         scored = model.transform(requests(spark, data_dir))
         priced = once_per_request(scored, *model.roles.features, "prediction")
@@ -122,19 +148,23 @@ def train_mllib_model_and_score(
 ) -> DataFrame:
     """Train with ``pyspark.ml`` stages, save them together, and price the requests as reloaded.
 
-    For users who need the model as a ``PipelineModel``. Returns the ``prediction`` of each request
-    that has all numeric features.
+    For users who need an MLlib model. Returns the ``prediction`` of each request that has all
+    numeric features, and the ``model_path`` from which ``LinearRegressionModel.load`` gets the
+    regression without this library. The ``indexer`` stage lies beside it.
     """
-    cleaned = cleaned_listings(spark, data_dir)
-    features = feature_stages().fit(cleaned)
-    regression = fit_regression(features.transform(cleaned.where(listing_side() == TRAIN)))
-    if regression is None:
-        return small_table(spark, [], "request_id bigint, prediction double")
-    saved = Output(spark, output_dir or new_folder(spark, "mllib-model"))
-    with saved.publishing() as path:
-        PipelineModel([*features.stages, regression]).save(path)
-    loaded = PipelineModel.load(saved.current().path)
-    return once_per_request(loaded.transform(parse_units(requests(spark, data_dir))), "prediction")
+    raw = listings_as_stored(spark, data_dir)
+    with summary_with_rows(raw, part=listing_side()) as (summary, featured):
+        if TRAIN not in summary.parts:
+            return small_table(spark, [], "request_id bigint, prediction double, model_path string")
+        regression = elastic_net().fit(assembler().transform(featured.where(F.col(PART) == TRAIN)))
+    with Output(spark, output_dir or new_folder(spark, "mllib-model")).publishing() as path:
+        CategoryIndexerModel(CAR_ROLES.categorical, summary.vocabulary).save(f"{path}/indexer")
+        regression.save(model_path := f"{path}/regression")
+
+    indexer = CategoryIndexerModel.load(f"{path}/indexer")
+    cars = assembler().transform(indexer.transform(parse_units(requests(spark, data_dir))))
+    priced = once_per_request(LinearRegressionModel.load(model_path).transform(cars), "prediction")
+    return priced.withColumn("model_path", F.lit(model_path))
 
 
 def promote_better_model(
@@ -143,13 +173,13 @@ def promote_better_model(
     """Save a fresh candidate if it beats the model in service on the test listings, else that.
 
     Both are measured from the one scan that trained the candidate. Returns a row of test errors for
-    each ``contender``; the incumbent is ``kept`` unless the candidate's RMSE is lower.
+    each ``contender``; the incumbent is ``kept`` unless the candidate's RMSE is lower. The scoring
+    and monitoring jobs take the output folder as their ``models_dir``.
     """
-    run = train(listings(spark, data_dir), side=listing_side())
+    run = train(listings_as_stored(spark, data_dir), side=listing_side())
     models = {"candidate": run.model, "incumbent": model_in_service(spark, data_dir)[1]}
     scores = {name: run.summary.evaluate(model, TEST) for name, model in models.items()}
-    new, old = scores["candidate"].rmse, scores["incumbent"].rmse
-    kept = "candidate" if None not in (new, old) and new < old else "incumbent"
+    kept = "candidate" if _beats(scores["candidate"], scores["incumbent"]) else "incumbent"
     models[kept].save(spark, output_dir or new_folder(spark, "model"))
     return small_table(
         spark,
@@ -158,6 +188,60 @@ def promote_better_model(
     )
 
 
+def release_model_and_reprice(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrain on the changed listings, register the model if it is better, and reprice with it.
+
+    Publishes the ``registry``, which is the market's saved models plus a candidate that beats the
+    newest on the test listings, and which the scoring jobs take as their ``models_dir``. Returns
+    the published ``predictions``: per complete request that of the registry's newest model, and
+    the ``previous_prediction`` of the incumbent.
+    """
+    folder = output_dir or new_folder(spark, "release")
+    models, registry = saved_models(spark, data_dir), Output(spark, f"{folder}/registry")
+    incumbent_id, incumbent = newest_model(models)
+    run = train(changed_listings(spark, data_dir), side=listing_side())
+    to_beat = run.summary.evaluate(incumbent, TEST)
+    promoted = _beats(run.metrics, to_beat)
+    log.info("Candidate: %s. Incumbent: %s. Promoted: %s", run.metrics, to_beat, promoted)
+    models = registry.replace(with_newest(models, run.model) if promoted else models)
+
+    _, previous = newest_model(models.where(F.col("model_id") == incumbent_id))
+    model_id, model = newest_model(models)
+    before = previous.transform(requests(spark, data_dir))
+    priced = model.transform(before.withColumnRenamed("prediction", "previous_prediction"))
+    release = [F.lit(promoted).alias("promoted"), F.lit(model_id).cast("bigint").alias("model_id")]
+    predictions = once_per_request(priced, *release, "previous_prediction", "prediction")
+    return Output(spark, f"{folder}/predictions").replace(predictions)
+
+
+def learn_from_closed_deals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train on the prices that requested cars later fetched, and compare with the model in service.
+
+    Publishes the ``labelled`` rows, one per deal of a known request, and the ``model``. The deals
+    of a request share a side. Returns one row of counts and of both models' test errors.
+    """
+    folder = output_dir or new_folder(spark, "feedback")
+    deals = read_table(spark, data_dir, "closed_deals")
+    deals = deals.select("deal_id", "request_id", CAR_ROLES.label).distinct()
+    table = Output(spark, f"{folder}/labelled")
+    labelled = table.replace(labelled_requests(deals, requests(spark, data_dir)))
+    run = train(labelled, side=keyed_side("request_id"))
+    if run.model:
+        run.model.save(spark, f"{folder}/model")
+    incumbent = run.summary.evaluate(model_in_service(spark, data_dir)[1], TEST)
+    return run.to_table().select(
+        (deals.count() - F.col("raw_rows")).alias("unmatched_deals"),
+        F.col("raw_rows").alias("labelled_rows"),
+        *("cleaned_rows", "train_rows", "test_rows", "rmse", "r2"),
+        F.lit(incumbent.rmse).cast("double").alias("incumbent_rmse"),
+        F.lit(incumbent.r2).cast("double").alias("incumbent_r2"),
+    )
+
+
 def refit_without_outliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -166,7 +250,7 @@ def refit_without_outliers(
     Listings whose error exceeds three times the RMSE are left out of all later fits, of which there
     are at most ten. Returns one row per fit: its listings, its errors on them and its outliers.
     """
-    refits = trim_outliers(listings(spark, data_dir))
+    refits = trim_outliers(listings_as_stored(spark, data_dir))
     if refits:
         refits[-1].model.save(spark, output_dir or new_folder(spark, "model"))
     return small_table(
@@ -179,6 +263,18 @@ def refit_without_outliers(
     )
 
 
+def _published_run(spark: SparkSession, data_dir: str, folder: str) -> tuple[TrainingRun, str]:
+    """A repeatable run on the export and its model's path. The run's stored rows are released."""
+    with Scratch(spark) as scratch:
+        raw = read_export(spark, data_dir, folder=scratch.new_path())
+        run = train(raw, side=keyed_side(*CSV_SPLIT_KEY), store_rows=scratch)
+        return run, publish_run(run, folder)
+
+
+def _beats(candidate: Metrics, incumbent: Metrics) -> bool:
+    return None not in (candidate.rmse, incumbent.rmse) and candidate.rmse < incumbent.rmse
+
+
 def _save_and_load(spark: SparkSession, model: PriceModel | None, folder: str) -> PriceModel | None:
     if model is None:
         return None

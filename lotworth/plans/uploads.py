@@ -55,7 +55,7 @@ def replace_dealer_stock(
     headers = checks.replace(check_headers(uploads))
     if unusable := headers.where(~F.col("usable")).count():
         log.warning("Ignoring %d uploads that lack critical columns: %s", unusable, checks.folder)
-    return update_stock(Output(spark, f"{folder}/stock"), uploads, headers)
+    return update_stock(f"{folder}/stock", uploads, headers)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

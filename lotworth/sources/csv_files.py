@@ -1,28 +1,36 @@
 """CSV files with a header: as text, under a declared schema, or with inferred types.
 
-Further ``options`` go to Spark's CSV reader, such as ``sep`` or ``encoding``.
+Spark's CSV reader finds the lines and checks the headers. The fields are split afterwards, because
+its parser fails a whole job on one line with too many. Of further ``options``, ``sep`` is the
+separator, and others such as ``encoding`` or ``lineSep`` go to the reader.
 """
 
+import csv
 import os
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotworth.functions.columns import aggregate_each, quoted
+from lotworth.functions.columns import aggregate_each, computed_once, quoted
+from lotworth.functions.csv_fields import field_text, split_fields
 from lotworth.functions.numbers import inferred_type, typed_value
 from lotworth.sources.tables import CAR_COLUMNS, CAR_TYPES, small_table
 
-DEFAULT_DATA_PATH = "data/listings.csv"
+# A few invented listings, so that the commands can be tried without any data.
+DEFAULT_DATA_PATH = f"file:{Path(__file__).with_name('sample_listings.csv')}"
 
-CSV_OPTIONS = {
+LINE_SCHEMA = "_line string"
+# With no quote, and a delimiter of characters that Unicode bars from texts, a line is one field.
+LINE_OPTIONS = {
     "header": "true",
-    # Quotes inside a quoted field are doubled.
-    "escape": '"',
     "recursiveFileLookup": "true",
-    # A line with more fields fails the job in any mode, and runaway commas reach the default.
-    "maxColumns": "1000000",
+    "quote": "",
+    "escape": "",
+    "delimiter": "\ufdd0\uffff\ufdef",
 }
 
 
@@ -46,18 +54,38 @@ def read_raw(spark: SparkSession, path: str | None = None, **options: str) -> Da
     return read_text_csv(spark, path, **options)
 
 
-def read_text_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, sep: str = ",", **options: str) -> DataFrame:
     """Every field as text, in columns named by the header. Empty fields are null.
 
     All files must have the same header; one that differs fails the job instead of shifting
-    columns. A folder without files reads as no listings.
+    columns. A name that is empty or used twice gets its position appended. A folder without files
+    reads as no listings.
     """
     try:
-        return spark.read.options(**CSV_OPTIONS | options).csv(path, enforceSchema=False)
+        lines = spark.read.options(**LINE_OPTIONS | options).csv(path, enforceSchema=False)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return small_table(spark, [], text_schema(CAR_COLUMNS))
+    if not lines.columns:
+        return small_table(spark, [], text_schema(CAR_COLUMNS))
+    (header,) = csv.reader(lines.columns, delimiter=sep)
+    uses = Counter(name.lower() for name in header)
+    names = [n if n and uses[n.lower()] == 1 else f"{n or '_c'}{i}" for i, n in enumerate(header)]
+    return with_fields(lines.toDF("_line"), names, sep)
+
+
+def with_fields(
+    lines: DataFrame, names: Sequence[str], sep: str = ",", strict: bool = False
+) -> DataFrame:
+    """Replace ``_line`` by its fields as text. With ``strict``, a wrong count is an error."""
+    fields = split_fields(F.col("_line"), sep)
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("MALFORMED line: "), F.left("_line", F.lit(200))))
+        fields = F.when(F.array_size(fields) == len(names), fields).otherwise(failure)
+    values = {name: F.get("_fields", place) for place, name in enumerate(names)}
+    picked = lines.withColumn("_fields", fields).withColumns(values).drop("_line", "_fields")
+    return computed_once(picked, {name: field_text(F.col(quoted(name))) for name in names})
 
 
 def read_typed_csv(
@@ -65,6 +93,7 @@ def read_typed_csv(
     path: str,
     types: Mapping[str, str] = CAR_TYPES,
     strict: bool = False,
+    sep: str = ",",
     **options: str,
 ) -> DataFrame:
     """Fill the declared columns by position.
@@ -72,8 +101,8 @@ def read_typed_csv(
     A missing or unreadable field makes that one value null, and surplus fields are ignored.
     With ``strict`` they fail the job instead.
     """
-    reader = spark.read.options(**CSV_OPTIONS | options).schema(text_schema(types))
-    fields = reader.csv(path, mode="FAILFAST" if strict else "PERMISSIVE")
+    lines = spark.read.options(**LINE_OPTIONS | options).schema(LINE_SCHEMA).csv(path)
+    fields = with_fields(lines, list(types), sep, strict)
     return fields.select(*[_typed(name, kind, strict) for name, kind in types.items()])
 
 

@@ -9,8 +9,8 @@ from lotworth.functions.columns import computed_once, names_where
 from lotworth.functions.csv_fields import field_text, is_blank, split_fields
 from lotworth.functions.numbers import typed_value
 from lotworth.sources.csv_files import read_text_csv
-from lotworth.sources.storage import exists, new_folder
-from lotworth.sources.tables import CAR_COLUMNS, CAR_TYPES, read_table
+from lotworth.sources.storage import exists, session_folder
+from lotworth.sources.tables import CAR_COLUMNS, CAR_TYPES, ROW_KEY, read_table
 
 LINES_PER_PIECE = 500_000
 # For reading the files written here: a carriage return in a line is text, not a line end.
@@ -29,27 +29,40 @@ _VERBATIM = {
 
 
 def read_export(
-    spark: SparkSession, data_dir: str, read: Callable[..., DataFrame] = read_text_csv
+    spark: SparkSession,
+    data_dir: str,
+    read: Callable[..., DataFrame] = read_text_csv,
+    *,
+    keyed: bool = False,
+    folder: str | None = None,
 ) -> DataFrame:
     """The export's rows as one of the CSV readers gives them, by default as text.
 
     The files are read in place if they lie in ``<data_dir>/listing_csv``. Otherwise they are first
-    made from the table ``listing_csv_lines``.
+    made from the table ``listing_csv_lines`` by ``export_as_csv``, which takes the other arguments.
     """
     if exists(spark, files := f"{data_dir}/listing_csv"):
         return read(spark, files)
-    return read(spark, export_as_csv(spark, data_dir), **EXPORT_OPTIONS)
+    return read(spark, export_as_csv(spark, data_dir, keyed, folder), **EXPORT_OPTIONS)
 
 
-def export_as_csv(spark: SparkSession, data_dir: str) -> str:
+def export_as_csv(
+    spark: SparkSession, data_dir: str, keyed: bool = False, folder: str | None = None
+) -> str:
     """Write the export's data lines to new CSV files; return their folder.
 
     Each task writes the lines that it reads, so nothing is shuffled and the files come out even,
     however large or small the original ones were. ``unpack_export`` keeps those apart instead.
+    With ``keyed``, each line starts with its file and line number as ``ROW_KEY``. Without a
+    ``folder``, the files last as long as the application.
     """
-    folder = new_folder(spark, "export")
+    folder = folder or session_folder(spark, "export")
     lines = read_table(spark, data_dir, "listing_csv_lines").where(_is_data_line())
-    lines.select(_line().alias(_HEADER)).write.options(**_VERBATIM).csv(folder)
+    line = _line().alias(_HEADER)
+    if keyed:
+        key = F.concat_ws(":", "file_id", "line_no")
+        line = F.concat_ws(",", key, "line_text").alias(f"{ROW_KEY},{_HEADER}")
+    lines.select(line).write.options(**_VERBATIM).csv(folder)
     return folder
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lotworth.functions.columns import quoted
 from lotworth.session import configured, is_local
 
 log = logging.getLogger(__name__)
@@ -102,6 +104,34 @@ class Scratch:
         return _store(rows, self.new_path())
 
 
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write Parquet files that ``read_bucketed`` can join on ``key`` without a shuffle."""
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    with _table_name(rows.sparkSession) as name:
+        writer.saveAsTable(name, "parquet", path=qualified(rows.sparkSession, path))
+    rows.sparkSession.range(buckets, buckets + 1, numPartitions=1).write.json(f"{path}/_buckets")
+
+
+def read_bucketed(spark: SparkSession, path: str, key: str) -> DataFrame:
+    (buckets,) = spark.read.json(f"{path}/_buckets", "id int").first()
+    columns = spark.read.parquet(path).schema.toDDL()
+    location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {buckets} BUCKETS"
+    with _table_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
+        return spark.table(name)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only of catalog tables. This one is external, so its files outlive it."""
+    name = f"lotworth_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table as Parquet to a new subfolder of its name, all at the same time."""
     with ThreadPoolExecutor(len(tables)) as pool:
@@ -123,13 +153,13 @@ class Output:
 
     Each write goes to a new subfolder, which a marker file then makes the current version. So
     readers never see half an output, a stopped job leaves the earlier one in service, and a job
-    can read the version that it is replacing. A table that only grows is read with ``read_all``.
+    can read the version that it is replacing. Plain Spark reads a table at ``current().path``.
 
-    Of the versions that this object has published, it keeps the newest ``keep``, or all for
-    None. Versions from other runs are never removed.
+    Of the versions that this object has published, it keeps the newest ``keep``. Versions from
+    other runs are never removed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keep: int | None = 3) -> None:
+    def __init__(self, spark: SparkSession, folder: str, keep: int = 3) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._keep = keep
@@ -143,11 +173,6 @@ class Output:
         names = (marker.getPath().getParent().getName() for marker in markers)
         return sorted(Version(int(n[1:].split("-")[0]), f"{self.folder}/{n}") for n in names)
 
-    def pattern(self) -> str:
-        """A path pattern that matches the published versions and no half-written one."""
-        names = ",".join(version.path.rsplit("/", 1)[1] for version in self.versions())
-        return f"{self.folder}/{{{names or 'none'}}}"
-
     def current(self) -> Version:
         versions = self.versions()
         if not versions:
@@ -164,7 +189,7 @@ class Output:
         self._files.create(self._path(f"{path}/{_MARKER}"), False).close()
         log.info("Published %s", path)
         self._own.append(path)
-        if self._keep is not None and len(self._own) > self._keep:
+        if len(self._own) > self._keep:
             self._files.delete(self._path(self._own.pop(0)), True)
 
     def replace(self, rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -182,9 +207,46 @@ class Output:
         newest = [f"{version.path}/{table}" for version in self.versions()[-1:]]
         return self.spark.read.schema(schema).parquet(*newest)
 
-    def read_all(self, schema: StructType | str) -> DataFrame:
-        """The rows of all versions, for a table whose versions add to each other."""
-        return self.spark.read.schema(schema).parquet(*[v.path for v in self.versions()])
+
+class Batches:
+    """A folder that gains a subfolder ``batch=<number>`` for each batch of a stream.
+
+    A batch is written under a hidden name and then renamed, so plain Spark can read the folder at
+    any time and sees whole batches only. Nothing here lists the batches before.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.pattern = self.path("*")
+        self._files = _file_system(spark, self.folder)
+        self._files.mkdirs(_hadoop_path(spark, self.folder))
+
+    def path(self, number: int | str) -> str:
+        return f"{self.folder}/batch={number}"
+
+    def __contains__(self, number: int) -> bool:
+        return self._files.exists(_hadoop_path(self.spark, self.path(number)))
+
+    def count(self) -> int:
+        """How many batches there are. They count up from 0, so bisection finds the end."""
+        limit = 1
+        while limit in self:
+            limit *= 2
+        return bisect_left(range(limit), True, key=lambda number: number not in self)
+
+    @contextmanager
+    def publishing(self, number: int) -> Iterator[str]:
+        """Yield a path to write a batch to, and publish it if the block ends without error."""
+        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
+        yield draft
+        paths = (_hadoop_path(self.spark, path) for path in (draft, self.path(number)))
+        if number in self or not self._files.rename(*paths):
+            raise OSError(f"Could not publish {self.path(number)}")
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The rows of all batches."""
+        return self.spark.read.schema(schema).parquet(self.folder).select(schema.names)
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,8 @@ CAR_TYPES = {
     "seats": "int",
 }
 CAR_COLUMNS = tuple(CAR_TYPES)
+# A column that tells rows without an id apart, even identical ones.
+ROW_KEY = "_row_key"
 
 _CAR = ", ".join(f"{name} {kind}" for name, kind in CAR_TYPES.items())
 _UNPRICED_CAR = _CAR.replace("selling_price int, ", "")
@@ -56,6 +59,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_stored_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, but a column that the files lack is left out, not filled with nulls."""
+    declared = read_table(spark, data_dir, name)
+    try:
+        stored = spark.read.parquet(f"{data_dir}/{name}.parquet").columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared
+    return declared.drop(*declared.drop(*stored).columns)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares the Python workers that lists need."""
     fields = StructType.fromDDL(schema)

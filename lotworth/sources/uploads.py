@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from lotworth.functions.columns import computed_once
 from lotworth.functions.csv_fields import field_text, is_blank, split_fields
 
+# After any byte-order mark and blank lines, one line with its line end.
+_FIRST_LINE = r"^\x{FEFF}?+(?: *+\r?+\n)*+([^\n]*+\n?)"
+
 
 def split_uploads(uploads: DataFrame) -> DataFrame:
     """Replace ``csv_text`` by ``header``, null for a file without one, and ``data_lines``.
@@ -26,6 +29,13 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     return computed_once(uploads, {"lines": lines}).withColumns(parts).drop("csv_text", "lines")
 
 
+def with_header(uploads: DataFrame) -> DataFrame:
+    """Replace ``csv_text`` by the ``header`` of ``split_uploads``. No other line is split."""
+    line = F.regexp_replace(F.regexp_extract("csv_text", _FIRST_LINE, 1), r"\r?\n\z", "")
+    header = F.when(~is_blank(line), F.transform(split_fields(line), field_text))
+    return computed_once(uploads, {"header": header}).drop("csv_text")
+
+
 def absent_from_header(columns: Sequence[str]) -> Column:
     """Those of the columns that a split upload's header does not name, in the given order."""
     return F.array_except(F.lit(list(columns)), F.coalesce("header", F.array()))

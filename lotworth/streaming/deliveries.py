@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IS_NEW = "_is_new"
 
 
-def remembered(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def remembered(stream: DataFrame, keys: Sequence[str], counts: Column | None = None) -> DataFrame:
     """One row per key that a batch touches, for the ``update`` output mode.
 
     The other columns hold the first value that any delivery had for them, and ``IS_NEW`` tells
-    that no earlier batch had the key.
+    that this batch is the first to deliver the key. Rows for which ``counts`` is not true are no
+    deliveries; they only fetch what is remembered.
 
     A stream's ``dropDuplicates`` shuffles every copy of a row to one task. An aggregation merges
     the copies in the tasks that read them, so a much-repeated row costs no more than any other.
@@ -20,7 +21,8 @@ def remembered(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     # In a stream this is the batch's time, which the checkpoint keeps for a replay.
     stamped = stream.withColumn("_batch", F.current_timestamp())
     values = [F.first(c, ignorenulls=True).alias(c) for c in stream.columns if c not in keys]
-    return stamped.groupBy(*keys).agg(*values, (F.min("_batch") == F.max("_batch")).alias(IS_NEW))
+    first = F.min("_batch" if counts is None else F.when(counts, F.col("_batch")))
+    return stamped.groupBy(*keys).agg(*values, (first == F.max("_batch")).alias(IS_NEW))
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

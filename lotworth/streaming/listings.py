@@ -7,14 +7,15 @@ from lotworth.functions.linear import DEFAULT_SETTINGS, objective
 from lotworth.operators.cells import CellLayout, prepare_rows
 from lotworth.operators.changes import ChangingTable
 from lotworth.operators.cleaning import DROPPED, STAGE, with_stage
+from lotworth.operators.registry import label_lists
 from lotworth.operators.summary import Summary
 from lotworth.operators.vocabulary import ENTRY_SCHEMA
 from lotworth.plans.cleaning import clean_listings
 from lotworth.plans.market import as_changes
 from lotworth.roles import CAR_ROLES
-from lotworth.sources.csv_files import CSV_OPTIONS, text_schema
+from lotworth.sources.csv_files import LINE_OPTIONS, LINE_SCHEMA, with_fields
 from lotworth.sources.export import EXPORT_OPTIONS, exported_file_id, unpack_export
-from lotworth.sources.storage import Output, new_folder, write_tables
+from lotworth.sources.storage import Batches, Output, new_folder, write_tables
 from lotworth.sources.tables import CAR_COLUMNS, small_table
 from lotworth.streaming.runner import (
     append_to_table,
@@ -33,17 +34,16 @@ _PROGRESS_SCHEMA = (
 
 
 def clean_arriving_files(
-    spark: SparkSession, landing_dir: str, output_dir: str, **csv_options: str
+    spark: SparkSession, landing_dir: str, output_dir: str, sep: str = ",", **csv_options: str
 ) -> tuple[DataFrame, DataFrame]:
     """Clean the CSV files that land in a folder; return the cleaned table and the quarantine.
 
     Both name each row's ``source_file``, and the quarantine holds the fields as they came. They
     are two partitions of one sink, so a file is parsed once and a batch commits to both at once.
     """
-    reader = file_stream(spark, text_schema(CAR_COLUMNS)).options(**CSV_OPTIONS | csv_options)
-    traced = reader.csv(landing_dir).withColumns(
-        {"source_file": F.col("_metadata.file_path"), "raw": F.struct(*CAR_COLUMNS)}
-    )
+    reader = file_stream(spark, LINE_SCHEMA).options(**LINE_OPTIONS | csv_options)
+    lines = reader.csv(landing_dir).withColumn("source_file", F.col("_metadata.file_path"))
+    traced = with_fields(lines, CAR_COLUMNS, sep).withColumn("raw", F.struct(*CAR_COLUMNS))
     dropped = F.col(STAGE) == DROPPED
     routed = with_stage(traced).select(
         "source_file",
@@ -67,10 +67,10 @@ def stream_clean_csv_files(
     per ``file_id`` the cleaned and the dropped rows, and the sum of the cleaned prices as a check.
     """
     folder = output_dir or new_folder(spark, "arriving-files")
-    landing = Output(spark, f"{folder}/landing", keep=None)
+    landing = Batches(spark, f"{folder}/landing")
     exported = stream_table(spark, data_dir, "listing_csv_lines")
     publish_each_batch(exported, landing, unpack_export, landing.folder)
-    cleaned, quarantine = clean_arriving_files(spark, landing.pattern(), folder, **EXPORT_OPTIONS)
+    cleaned, quarantine = clean_arriving_files(spark, landing.pattern, folder, **EXPORT_OPTIONS)
     lines = cleaned.select("source_file", F.lit(True).alias("kept"), "selling_price").unionByName(
         quarantine.select("source_file", F.lit(False).alias("kept")), allowMissingColumns=True
     )
@@ -103,7 +103,7 @@ def stream_refit_model(
 ) -> DataFrame:
     """After each batch of listings, replace ``<output_dir>/model`` by the fit on all so far.
 
-    The state is the sums per combination of raw categories. When a batch changes the order of a
+    The state is the moments per combination of raw categories. When a batch changes the order of a
     vocabulary, earlier listings thus count with their new indexes without being read again.
     Returns the last model as one row, with its label lists and the rows behind it.
     """
@@ -142,14 +142,7 @@ def _write_model(summary: Summary, path: str) -> None:
 
 def _model_row(spark: SparkSession, path: str) -> DataFrame:
     entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{path}/vocabulary")
-    entry = F.struct("category_index", "category")
-    lists = [
-        F.sort_array(F.collect_list(F.when(F.col("column_name") == name, entry)))
-        .getField("category")
-        .alias(f"{name}_labels")
-        for name in CAR_ROLES.categorical
-    ]
     progress = spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{path}/progress")
-    return progress.withColumn("labels", entries.agg(F.struct(*lists)).scalar()).select(
+    return progress.withColumn("labels", label_lists(entries)).select(
         "cleaned_rows", "featured_rows", "labels.*", "intercept", "coefficients", "objective"
     )

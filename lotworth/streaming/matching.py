@@ -5,12 +5,14 @@ have a large share of all deals. So the state has one entry per quote and one pe
 batch fetches the quote of each of its requests once. The join itself is then a batch join,
 whose hot keys adaptive execution splits.
 
-Each batch publishes a version of the *ledger*, with these tables:
+Each batch adds a page to the *ledger*, with these tables:
 
-``entries``
-    The state entries that the batch touched.
-``deals``
-    The batch's new deals and those that were waiting. A deal without a quote goes on waiting.
+``waiting``
+    The batch's new deals that have no quote yet. A quote is new in one batch only, so each is
+    matched once and need not be struck out. Every ``PAGES_PER_COMPACTION`` pages, one takes over
+    all deals that still wait, and the pages before it are not read again.
+``released``
+    The requests whose waiting deals the batch matched.
 ``days``
     The sums of all matches so far, per day of closing.
 """
@@ -19,12 +21,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotworth.functions.dates import utc_day
-from lotworth.sources.storage import Output, write_and_read
+from lotworth.sources.storage import Batches, Scratch, write_tables
 from lotworth.streaming.deliveries import IS_NEW, remembered
 from lotworth.streaming.runner import publish_each_batch
 
+PAGES_PER_COMPACTION = 100
+
 _DEAL = ("deal_id", "request_id", "closed_at", "selling_price")
 _QUOTE = ("request_id", "requested_at", "prediction", "quoted")
 _DAYS_SCHEMA = "closed_day date, deal_count bigint, errors double, squared_errors double"
@@ -46,10 +51,11 @@ def follow_daily_error(
         .unionByName(deals, allowMissingColumns=True)
         .unionByName(deals.select("request_id"), allowMissingColumns=True)
     )
-    ledger = Output(quotes.sparkSession, f"{folder}/ledger")
-    settle = partial(_settle, ledger, match_hours)
-    publish_each_batch(remembered(entries, ["request_id", "deal_id"]), ledger, settle, folder)
-    return ledger.read(_DAYS_SCHEMA, "days").select(
+    ledger = Batches(quotes.sparkSession, f"{folder}/ledger")
+    is_delivery = F.col("quoted") | F.isnotnull("deal_id")
+    touched = remembered(entries, ["request_id", "deal_id"], is_delivery)
+    publish_each_batch(touched, ledger, partial(_settle, ledger, match_hours), folder)
+    return _read(ledger, range(ledger.count())[-1:], "days", _DAYS_SCHEMA).select(
         "closed_day",
         "deal_count",
         (F.col("errors") / F.col("deal_count")).alias("mean_error"),
@@ -57,17 +63,36 @@ def follow_daily_error(
     )
 
 
-def _settle(ledger: Output, match_hours: int, batch: DataFrame, path: str) -> None:
-    """Write the ledger's next version from its current one and a batch of entries."""
-    batch.write.parquet(f"{path}/entries")
-    # The batch's own session has adaptive execution turned off; the ledger's has not.
-    entries = ledger.spark.read.schema(batch.schema).parquet(f"{path}/entries")
+def _settle(ledger: Batches, match_hours: int, batch: DataFrame, path: str) -> None:
+    """Write the ledger's next page from a batch of entries."""
+    page = ledger.count()
+    open_pages = range(max(page - 1, 0) // PAGES_PER_COMPACTION * PAGES_PER_COMPACTION, page)
+    with Scratch(ledger.spark) as scratch:
+        batch.write.parquet(touched := scratch.new_path())
+        # The batch's own session has adaptive execution turned off; the ledger's has not.
+        entries = ledger.spark.read.schema(batch.schema).parquet(touched)
+        quotes = entries.where("quoted").select(*_QUOTE, IS_NEW)
+        deals = entries.where(F.isnotnull("deal_id") & F.col(IS_NEW)).select(*_DEAL)
+
+        earlier = _read(ledger, open_pages, "waiting", deals.schema)
+        released = earlier.join(quotes.where(IS_NEW), "request_id")
+        requests = released.select("request_id").distinct()
+        waiting = deals.join(quotes, "request_id", "left_anti")
+        if page % PAGES_PER_COMPACTION == 0:
+            matched = _read(ledger, open_pages, "released", requests.schema).union(requests)
+            waiting = waiting.unionByName(earlier.join(matched, "request_id", "left_anti"))
+
+        days = _read(ledger, open_pages[-1:], "days", _DAYS_SCHEMA)
+        days = _with_matches(days, deals.join(quotes, "request_id").union(released), match_hours)
+        write_tables({"waiting": waiting, "released": requests, "days": days}, path)
+
+
+def _read(ledger: Batches, pages: range, table: str, schema: StructType | str) -> DataFrame:
+    return ledger.spark.read.schema(schema).parquet(*[f"{ledger.path(n)}/{table}" for n in pages])
 
-    new = entries.where(F.isnotnull("deal_id") & F.col(IS_NEW)).select(*_DEAL)
-    waiting = ledger.read(entries.schema, "deals").where(F.isnull("quoted")).select(*_DEAL)
-    quotes = entries.where("quoted").select(*_QUOTE)
-    deals = write_and_read(new.union(waiting).join(quotes, "request_id", "left"), f"{path}/deals")
 
+def _with_matches(days: DataFrame, deals: DataFrame, match_hours: int) -> DataFrame:
+    """Add the errors of deals that are joined with their quotes to the sums per day."""
     error = F.col("selling_price") - F.col("prediction")
     deadline = F.timestamp_add("HOUR", F.lit(match_hours), "requested_at")
     in_time = F.col("closed_at").between(F.col("requested_at"), deadline)
@@ -77,6 +102,5 @@ def _settle(ledger: Output, match_hours: int, batch: DataFrame, path: str) -> No
         error.alias("errors"),
         (error * error).alias("squared_errors"),
     )
-    days = ledger.read(_DAYS_SCHEMA, "days").unionByName(matches).groupBy("closed_day")
     sums = [F.sum(name).alias(name) for name in ("deal_count", "errors", "squared_errors")]
-    days.agg(*sums).write.parquet(f"{path}/days")
+    return days.unionByName(matches).groupBy("closed_day").agg(*sums)

@@ -12,10 +12,15 @@ from lotworth.functions.numbers import unit_number
 from lotworth.plans.market import model_in_service, with_newest_prices
 from lotworth.plans.scoring import as_answers
 from lotworth.roles import CAR_ROLES
-from lotworth.sources.storage import new_folder
+from lotworth.sources.storage import Output, new_folder
 from lotworth.streaming.deliveries import first_deliveries
 from lotworth.streaming.matching import follow_daily_error
-from lotworth.streaming.runner import append_updates, keep_table_current, stream_table
+from lotworth.streaming.runner import (
+    append_updates,
+    for_each_batch,
+    keep_table_current,
+    stream_table,
+)
 
 # A deal counts for a quote if it closes within this many hours of the request.
 MATCH_HOURS = 720
@@ -49,13 +54,13 @@ def stream_daily_validation(
 
 
 def stream_unseen_categories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Watch for categories that the newest model does not know: a sign to retrain.
 
-    The stream counts all categories, and the known ones are taken out afterwards. So its state
-    stays valid when another model comes into service. Returns per unknown category its deliveries,
-    and when it was first and last requested.
+    The stream counts all categories, and the known ones are taken out after each batch. So its
+    state stays valid when another model comes into service. Returns the stored ``table``: per
+    unknown category its deliveries, and when it was first and last requested.
     """
     counts = (
         _requests(spark, data_dir)
@@ -68,33 +73,44 @@ def stream_unseen_categories(
             F.max("requested_at").alias("last_seen"),
         )
     )
-    seen = keep_table_current(counts, output_dir or new_folder(spark, "categories"))
-    _, model = model_in_service(spark, data_dir)
-    return seen.join(model.vocabulary.to_table(spark), ["column_name", "category"], "left_anti")
+    folder = output_dir or new_folder(spark, "categories")
+    seen, unseen = Output(spark, f"{folder}/seen"), Output(spark, f"{folder}/table")
+    known = model_in_service(spark, data_dir, models_dir)[1].vocabulary.to_table(spark)
+    published = []
+
+    def publish(counted: DataFrame) -> None:
+        unknown = counted.join(known, ["column_name", "category"], "left_anti")
+        published[:] = [unseen.replace(unknown)]
+
+    for_each_batch(counts, lambda batch: publish(seen.replace(batch)), folder, mode="complete")
+    if not published:
+        # No request has arrived, but the model may be another.
+        publish(seen.read(counts.schema))
+    return unseen.read(counts.schema)
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Answer each request exactly once with the newest model, however often it is delivered.
 
     Returns all answers so far. One that lacks a numeric feature has the ``status`` incomplete and
     no prediction.
     """
-    priced = with_newest_prices(_requests(spark, data_dir), data_dir)
+    priced = with_newest_prices(_requests(spark, data_dir), data_dir, models_dir)
     new = first_deliveries(priced.select("request_id", "model_id", "prediction"), "request_id")
     return append_updates(as_answers(new), output_dir or new_folder(spark, "answers"))
 
 
 def stream_realized_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Follow, day by day, how far the newest model's quotes are from the prices then paid.
 
     Every deal that closes within 720 hours of its request counts once, whichever arrives first.
     Returns ``deal_count``, ``mean_error`` and ``rmse`` per UTC day of closing.
     """
-    quotes = with_newest_prices(_requests(spark, data_dir), data_dir)
+    quotes = with_newest_prices(_requests(spark, data_dir), data_dir, models_dir)
     deals = stream_table(spark, data_dir, "closed_deals")
     folder = output_dir or new_folder(spark, "realized-error")
     return follow_daily_error(quotes, deals, MATCH_HOURS, folder)

@@ -1,13 +1,12 @@
 """Read the market's tables as streams, and run a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from lotworth.session import parallelism
-from lotworth.sources.storage import Output
+from lotworth.session import configured, parallelism
+from lotworth.sources.storage import Batches, Output
 from lotworth.sources.tables import SCHEMAS
 
 # Input per batch and core. It bounds the work that a stop loses.
@@ -54,22 +53,22 @@ def for_each_batch(
 
 def append_updates(updates: DataFrame, folder: str) -> DataFrame:
     """Add each batch of updated rows to ``<folder>/table`` exactly once, and return them all."""
-    table = Output(updates.sparkSession, f"{folder}/table", keep=None)
+    table = Batches(updates.sparkSession, f"{folder}/table")
     publish_each_batch(updates, table, lambda batch, path: batch.write.parquet(path), folder)
-    return table.read_all(updates.schema)
+    return table.read(updates.schema)
 
 
 def publish_each_batch(
-    updates: DataFrame, output: Output, write: Callable[[DataFrame, str], None], folder: str
+    updates: DataFrame, output: Batches, write: Callable[[DataFrame, str], None], folder: str
 ) -> None:
-    """Let ``write`` turn each batch of new or updated rows into a version, exactly once.
+    """Let ``write`` turn each batch of new or updated rows into a subfolder, exactly once.
 
-    A version bears its batch's number. A batch that comes again after a stop, although it was
-    published, is only run through to bring the stream's state up to date.
+    A batch that comes again after a stop, although it was published, is only run through to bring
+    the stream's state up to date.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        if any(version.number >= number for version in output.versions()):
+        if number in output:
             batch.write.format("noop").mode("append").save()
             return
         with output.publishing(number) as path:
@@ -80,7 +79,7 @@ def publish_each_batch(
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    with _state_defaults(spark):
+    with configured(spark, _state_defaults(spark)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -88,9 +87,8 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> Non
         query.stop()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves unset. A query copies them as it starts.
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves unset. A query copies them as it starts.
 
     Rows may be late without limit, so state is never evicted and has to live on disk.
     """
@@ -103,11 +101,4 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         f"{store}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

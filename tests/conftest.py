@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lotworth import Output
+from lotworth.sources.storage import Batches, Output
 from tests import markets
 
 
@@ -61,20 +61,24 @@ def as_if_large(configure):
 
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
-    """Make the n-th version from now on fail once it is written, but before it is published."""
+    """Make the n-th version or batch from now on fail between writing and publishing."""
 
     def stop_at(count):
-        publishing, written = Output.publishing, []
+        written = []
 
-        @contextmanager
-        def stopping(*arguments, **named):
-            with publishing(*arguments, **named) as path:
-                yield path
-                written.append(path)
-                if len(written) == count:
-                    raise InterruptedError
+        def stopping(publishing):
+            @contextmanager
+            def wrapper(*arguments, **named):
+                with publishing(*arguments, **named) as path:
+                    yield path
+                    written.append(path)
+                    if len(written) == count:
+                        raise InterruptedError
 
-        monkeypatch.setattr(Output, "publishing", stopping)
+            return wrapper
+
+        for kind in (Output, Batches):
+            monkeypatch.setattr(kind, "publishing", stopping(kind.publishing))
 
     return stop_at
 

@@ -41,6 +41,35 @@ def test_command_starts_a_session_of_its_own(data_path):
     assert "Cleaned rows: 81 of 82" in finished.stdout
 
 
+def test_report_needs_no_arguments(spark, capsys, monkeypatch):
+    monkeypatch.delenv("DATA_PATH", raising=False)
+    assert main(["report"]) == 0
+    text = capsys.readouterr().out
+    assert len(re.findall("^== .* ==$", text, re.MULTILINE)) == 8
+    assert re.search(r"^year +OK\n(.*\n)*seats +ALERT: 1 nulls$", text, re.MULTILINE)
+    assert "Cleaned rows: 87 of 90" in text
+
+    model_path = re.search("^Model: (.*)$", text, re.MULTILINE)[1]
+    assert main(["report", "--from-dir", model_path.removesuffix("/model")]) == 0
+    assert capsys.readouterr().out == text
+
+
+def test_run_is_the_same_for_any_partition_size(data_path, capsys, configure):
+    main(["--data-path", data_path])
+    whole = capsys.readouterr().out
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    main(["--data-path", data_path])
+    assert capsys.readouterr().out == whole
+
+
+def test_versions_name_paths_that_plain_spark_reads(spark, tmp_path, capsys):
+    for size in (1, 2):
+        Output(spark, str(tmp_path)).replace(spark.range(size))
+    for size, options in ((2, []), (1, ["--superseded"])):
+        assert main(["versions", str(tmp_path), *options]) == 0
+        assert spark.read.parquet(capsys.readouterr().out.strip()).count() == size
+
+
 def test_strict_run_stops_on_issues(data_path, capsys, monkeypatch):
     monkeypatch.setenv("DATA_PATH", data_path)
     assert main(["--strict"]) == 1

@@ -81,7 +81,7 @@ def test_strict_reading_accepts_empty_fields(spark, tmp_path):
     assert read_typed_csv(spark, path, {"a": "int", "b": "int"}, strict=True).first() == (1, None)
 
 
-def test_inferred_types_lose_no_value(spark, tmp_path):
+def test_inferred_types_make_no_value_null(spark, tmp_path):
     path = write_file(tmp_path / "a.csv", "a,b.c,d,e,f\n1,2,3,4,\n-5,3000000000, 7.5 ,x,\n")
     rows = read_inferred_csv(spark, path)
     assert [kind for _, kind in rows.dtypes] == ["int", "bigint", "double", "string", "string"]
@@ -126,11 +126,27 @@ def test_data_lines_reach_the_csv_files_unchanged(spark, tmp_path):
 def test_control_characters_and_runaway_commas_cost_no_line(spark, tmp_path, job, sql):
     names = ["a\rb", "x\u2028y\x85z\0", "null", "\\N"]
     lines = [markets.csv_line(markets.car(car_name=name)) for name in names]
-    lines += ["\t", " \x01 ", "a\rb,2001", lines[2] + "," * 30_000]
+    lines += ["\t", " \x01 ", "a\rb,2001", lines[2] + "," * 30_000, lines[3] + "," * 2_000_000]
     market = markets.write(tmp_path, listing_csv_lines=markets.export({1: lines}))
     assert_same_rows(job(spark, market), run_sql(market, sql))
 
 
+@pytest.mark.parametrize("name", ["plain", "quoted, too"])
+def test_line_with_millions_of_commas_is_kept_from_real_files(spark, tmp_path, name):
+    line = markets.csv_line(markets.car(car_name=name)) + "," * 2_000_000
+    (landing := tmp_path / "in").mkdir()
+    path = write_file(landing / "a.csv", f"{markets.HEADER}\n{line}\n")
+    assert read_typed_csv(spark, path).first().asDict() == markets.car(car_name=name)
+    assert read_raw(spark, path).select("car_name", "seats").collect() == [(name, "5")]
+    cleaned, _ = listings.clean_arriving_files(spark, str(landing), str(tmp_path / "out"))
+    assert cleaned.select("car_name", "seats").collect() == [(name, 5)]
+
+
+def test_odd_header_names_still_give_one_column_each(spark, tmp_path):
+    rows = read_raw(spark, write_file(tmp_path / "a.csv", '"a,b",x,,X\n1,2,3,4\n'))
+    assert rows.first().asDict() == {"a,b": "1", "x1": "2", "_c2": "3", "X3": "4"}
+
+
 def test_reader_options_are_passed_on(spark, tmp_path):
     path = write_file(tmp_path / "a.csv", "a;b\n1,5;x\n")
     assert read_raw(spark, path, sep=";").collect() == [("1,5", "x")]

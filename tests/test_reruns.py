@@ -65,6 +65,22 @@ def test_uploads_handled_in_separate_runs_give_the_same_stock(spark, odd, tmp_pa
     assert "uploads that lack critical columns" in caplog.text
 
 
+def test_new_upload_rewrites_only_its_own_part_of_the_stock(spark, tmp_path):
+    def upload(number, dealer_id, seats):
+        text = f"{markets.HEADER}\n{markets.csv_line(markets.car(seats=seats))}"
+        sent = {"upload_id": number, "dealer_id": dealer_id, "uploaded_at": markets.at(days=number)}
+        return sent | {"csv_text": text}
+
+    market = markets.write(tmp_path / "in", dealer_uploads=[upload(n, n, 5) for n in range(60)])
+    before = uploads.replace_dealer_stock(spark, market, str(tmp_path / "out"))
+    markets.append(market, "dealer_uploads", [upload(60, 7, 2)])
+    after = uploads.replace_dealer_stock(spark, market, str(tmp_path / "out"))
+    assert sorted(after.select("dealer_id", "seats").collect()) == [
+        (n, 2 if n == 7 else 5) for n in range(60)
+    ]
+    assert len(set(after.inputFiles()) - set(before.inputFiles())) == 1 < len(before.inputFiles())
+
+
 def test_quarantine_keeps_the_raw_values(spark, tmp_path):
     listing = markets.car(listing_id=1, year=None, engine="CC")
     market = markets.write(tmp_path / "in", car_listings=[listing, markets.car(listing_id=2)])

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotworth import keyed_side, random_side
-from lotworth.operators.splits import with_repeatable_side
+from lotworth.operators.splits import with_repeatable_side, with_row_key
 from lotworth.plans.features import random_split
 from lotworth.plans.ingest_sql import LOAD_CLEAN_TABLE_FROM_CSV
+from lotworth.plans.training import train_and_evaluate_from_csv
+from tests import markets
 from tests.brute_force import bucket
 from tests.compare import assert_same_rows, run_sql
 
@@ -24,10 +26,21 @@ def test_keyed_side_depends_on_the_key_alone(spark, partitions):
     assert dict(rows) == {n: "train" if bucket(n) < 80 else "test" for n in range(-100, 100)}
 
 
-def test_random_side_is_repeated_by_a_rerun(spark):
-    first, second = (spark.range(20_000).select(random_side()).collect() for _ in range(2))
+def test_random_side_is_repeated_by_a_rerun_on_other_partitions(spark):
+    keyed = (with_row_key(spark.range(20_000, numPartitions=n)) for n in (1, 5))
+    first, second = (dict(rows.select("id", random_side()).collect()) for rows in keyed)
     assert first == second
-    assert_a_fifth_is_tested([row[0] for row in first])
+    assert_a_fifth_is_tested(list(first.values()))
+
+
+def test_main_run_is_the_same_for_any_partition_size(spark, tmp_path, configure):
+    lines = [markets.csv_line(row) for row in markets.listings(2000) + [markets.car()] * 2000]
+    market, runs = markets.write(tmp_path, listing_csv_lines=markets.export({1: lines})), []
+    for size in ("128m", "20k"):
+        configure({"spark.sql.files.maxPartitionBytes": size})
+        runs.append(train_and_evaluate_from_csv(spark, market).collect())
+    assert_same_rows(*runs, rel=1e-7)
+    assert runs[0][0].test_rows == pytest.approx(800, abs=100)
 
 
 def test_copies_are_all_kept_and_drawn_independently_of_the_layout(spark):

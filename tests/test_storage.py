@@ -4,8 +4,9 @@ from unittest.mock import Mock
 import pytest
 
 from lotworth import Output
+from lotworth.plans.training import train_report_and_save_model
 from lotworth.session import parallelism
-from lotworth.sources.storage import new_folder, shared_folder
+from lotworth.sources.storage import Scratch, new_folder, shared_folder
 
 
 def ids(rows):
@@ -47,6 +48,26 @@ def test_table_that_was_never_written(spark, tmp_path):
         table.read()
 
 
+def shared_entries(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    return {entry.name for entry in folder.iterdir() if not entry.name.startswith("rdd-")}
+
+
+def test_scratch_data_is_removed_even_after_an_error(spark):
+    before = shared_entries(spark)
+    with pytest.raises(InterruptedError), Scratch(spark) as scratch:
+        assert ids(scratch.store(spark.range(2))) == [0, 1]
+        assert shared_entries(spark) != before
+        raise InterruptedError
+    assert shared_entries(spark) == before
+
+
+def test_training_leaves_no_copy_of_its_input(spark, odd, tmp_path):
+    before = shared_entries(spark)
+    train_report_and_save_model(spark, odd, str(tmp_path)).collect()
+    assert shared_entries(spark) == before
+
+
 def session_with(master, setting=None):
     session = Mock()
     session.conf.get.return_value = setting

@@ -9,7 +9,7 @@ import pytest
 from lotworth import CAR_ROLES, Output, PriceModel
 from lotworth.plans.cleaning_sql import CLEAN_LISTINGS
 from lotworth.plans.features_sql import CATEGORY_VOCABULARY
-from lotworth.streaming import listings, listings_sql, requests, requests_sql, runner
+from lotworth.streaming import listings, listings_sql, matching, requests, requests_sql, runner
 from tests import markets
 from tests.brute_force import featured_listings, fit, objective
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -110,6 +110,7 @@ def test_category_is_no_longer_unseen_once_a_new_model_knows_it(spark, tmp_path)
 
     def unseen():
         found = requests.stream_unseen_categories(spark, market, str(tmp_path / "out"))
+        assert Output(spark, str(tmp_path / "out/table")).read().collect() == found.collect()
         return [row.category for row in found.collect()]
 
     assert unseen() == ["Manual"]
@@ -142,23 +143,29 @@ def test_deal_matches_for_exactly_720_hours_even_across_a_change_of_clocks(spark
     assert sorted(daily.collect()) == [(at(days=60).date(), 1), (at(days=90).date(), 1)]
 
 
-def test_deal_waits_for_its_request_and_is_then_matched_once(spark, tmp_path):
-    market, output = markets.write(tmp_path / "in"), str(tmp_path / "out")
+def test_deal_is_stored_once_while_it_waits_and_is_then_matched_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(matching, "PAGES_PER_COMPACTION", 4)
+    market, output = markets.write(tmp_path / "in"), tmp_path / "out"
     early, late = (car(deal_id=n, request_id=1, closed_at=at(days=3)) for n in (1, 2))
-    request = car(request_id=1, requested_at=at(days=2))
+    orphan = car(deal_id=3, request_id=2, closed_at=at(days=3))
+    request, last_request = (car(request_id=n, requested_at=at(days=2)) for n in (1, 2))
     deliveries = [
-        ("closed_deals", [early], [], 1),
-        ("closed_deals", [early], [], 1),
-        ("price_requests", [request], [1], 0),
-        ("price_requests", [request], [1], 0),
-        ("closed_deals", [early, late], [2], 0),
+        ("closed_deals", [early, orphan], [], {1, 3}),
+        ("closed_deals", [early], [], set()),
+        ("price_requests", [request], [1], set()),
+        ("price_requests", [request], [1], set()),
+        ("closed_deals", [early, late], [2], {3}),
+        ("price_requests", [last_request], [3], set()),
     ]
-    for table, rows, deal_counts, waiting in deliveries:
+    for page, (table, rows, deal_counts, written) in enumerate(deliveries):
         markets.append(market, table, rows)
-        daily = requests.stream_realized_error(spark, market, output)
+        daily = requests.stream_realized_error(spark, market, str(output))
         assert [row.deal_count for row in daily.collect()] == deal_counts
-        ledger = Output(spark, f"{output}/ledger").read(table="deals")
-        assert ledger.where("quoted IS NULL").count() == waiting
+        waiting = spark.read.parquet(f"{output}/ledger/batch={page}/waiting")
+        assert {row.deal_id for row in waiting.collect()} == written
+        if page == 4:
+            # Damaged on purpose: pages before a compaction must not be read again.
+            (output / "ledger/batch=0/waiting/part-damaged.parquet").write_text("no table")
 
 
 def test_repeated_request_keeps_its_answer_when_the_model_has_changed(spark, tmp_path):
@@ -168,6 +175,7 @@ def test_repeated_request_keeps_its_answer_when_the_model_has_changed(spark, tmp
     markets.append(market, "price_requests", [car(request_id=1), car(request_id=2)])
     answers = requests.stream_score_requests(spark, market, str(tmp_path / "out"))
     assert sorted(answers.select("request_id", "model_id").collect()) == [(1, 1), (2, 2)]
+    assert spark.read.parquet(str(tmp_path / "out/table")).count() == 2
 
 
 @pytest.mark.parametrize(

@@ -6,13 +6,14 @@ from pyspark.ml.regression import LinearRegressionModel
 
 from lotworth import Output, PriceModel
 from lotworth.operators.registry import newest_model
-from lotworth.plans import features_sql, ingest_sql, training
-from lotworth.plans.market_sql import CLEANED, NUMBERS, REQUESTS
+from lotworth.plans import features_sql, ingest_sql, scoring, scoring_sql, training
+from lotworth.plans.market_sql import CLEANED, DEALS, NUMBERS, REQUESTS
 from lotworth.plans.monitoring_sql import LISTINGS_BY_EVERY_MODEL
 from lotworth.sources.tables import read_table
+from lotworth.streaming.requests import stream_score_requests
 from tests import markets
 from tests.brute_force import FEATURES, Line, bucket, featured_listings, fit, r2, rmse, with_indexes
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 
 def holdout(rows):
@@ -110,9 +111,8 @@ def test_reloaded_model_prices_the_requests(spark, market, tmp_path):
 def test_reloaded_mllib_model_prices_the_requests(spark, sample, tmp_path):
     returned = training.train_mllib_model_and_score(spark, sample, str(tmp_path))
     expected = [(request_id, price) for request_id, _, price in priced_requests(sample)]
-    assert_same_rows(returned, expected, absolute=10)
-    (regression,) = tmp_path.glob("v*/stages/2_*")
-    assert LinearRegressionModel.load(str(regression)).numFeatures == 10
+    assert_same_rows(returned.drop("model_path"), expected, absolute=10)
+    assert LinearRegressionModel.load(returned.first().model_path).numFeatures == 10
 
 
 @pytest.mark.parametrize(
@@ -141,6 +141,68 @@ def test_promotion(spark, market, tmp_path):
     assert (PriceModel.load(spark, str(tmp_path)) != incumbent) == promoted
 
 
+def test_promoted_model_prices_requests_in_batch_and_in_the_stream(spark, tmp_path):
+    asked = [{**row, "request_id": row["listing_id"]} for row in markets.listings(20, seed=2)]
+    market = markets.write(tmp_path, car_listings=markets.listings(500), price_requests=asked)
+    folder = str(tmp_path / "model")
+    assert training.promote_better_model(spark, market, folder).first().kept
+    for job in (scoring.score_requests, stream_score_requests):
+        priced = job(spark, market, models_dir=folder).select("request_id", "prediction")
+        assert_same_rows(priced, [row[::2] for row in priced_requests(market)], absolute=1e-3)
+
+
+@pytest.mark.parametrize("promoted", [True, False])
+def test_release(spark, tmp_path, promoted):
+    tables = markets.odd_tables() | {"car_listings": markets.listings(500 if promoted else 0)}
+    tables["listing_changes"] = [row for row in tables["listing_changes"] if promoted][:5]
+    market, folder = markets.write(tmp_path / "in", **tables), str(tmp_path / "out")
+    previous = {row[0]: row[2] for row in rows_of(run_sql(market, scoring_sql.SCORE_REQUESTS))}
+    merged = run_sql(market, ingest_sql.MERGE_LISTING_CHANGES).to_pylist()
+    changed = markets.write(tmp_path / "changed", **tables | {"car_listings": merged})
+    new = {row[0]: row[2] for row in priced_requests(changed)} or previous
+    expected = [(key, promoted, 10 if promoted else 4, previous[key], new[key]) for key in previous]
+    for _ in range(2):
+        released = training.release_model_and_reprice(spark, market, folder)
+        assert_same_rows(released, expected, absolute=1e-3)
+        assert Output(spark, f"{folder}/registry").read().count() == 6 + promoted
+    scored = scoring.score_requests(spark, market, models_dir=f"{folder}/registry")
+    assert_same_rows(scored, released.select(scored.columns))
+
+
+def test_learning_from_deals(spark, market, tmp_path):
+    asked = "(SELECT DISTINCT * FROM price_requests) AS r"
+    columns = "r.*, selling_price, request_id AS listing_id"
+    query = f"SELECT {columns} FROM {DEALS} JOIN {asked} USING (request_id)"
+    labelled = run_sql(market, query).to_pylist()
+    models = run_sql(market, "FROM price_models").to_pylist()
+    as_listings = markets.write(tmp_path / "in", car_listings=labelled, price_models=models)
+    deals, cleaned = run_sql(market, f"FROM {DEALS}"), run_sql(as_listings, f"FROM {CLEANED}")
+    counts = (deals.num_rows - len(labelled), len(labelled), cleaned.num_rows)
+    incumbent = training.promote_better_model(spark, as_listings).collect()[1]
+    assert_same_rows(
+        training.learn_from_closed_deals(spark, market, str(tmp_path / "out")),
+        [(*counts, *holdout(featured_listings(as_listings)), incumbent.rmse, incumbent.r2)],
+        rel=1e-7,
+    )
+    assert Output(spark, str(tmp_path / "out/labelled")).read().count() == len(labelled)
+
+
+@pytest.mark.parametrize("market", ["odd", "empty"], indirect=True)
+def test_shown_figures(spark, market, capsys):
+    cleaned, featured = cleaned_export(market)
+    rows = training.show_run_report(spark, market).collect()
+    shown = {(r.section, r.item): r.value if r.row_count is None else r.row_count for r in rows}
+    train_rows, _, error, _ = holdout(featured)
+    assert len(shown) == len(rows) == 45
+    assert shown["rows", "cleaned_rows"] == len(cleaned)
+    assert shown["rows", "train_rows"] == train_rows
+    assert shown["nulls", "seats"] == cleaned.seats.isna().sum()
+    if train_rows:
+        assert shown["stddev", "engine"] == pytest.approx(cleaned.engine.std())
+        assert shown["metrics", "rmse"] == pytest.approx(error)
+        assert f"RMSE: {error:.2f}" in capsys.readouterr().out
+
+
 def test_refitting_saves_a_model_that_placeholder_prices_do_not_distort(spark, tmp_path):
     listings = [
         {**row, "selling_price": 1000 * row["year"] if row["listing_id"] % 50 else 1}

@@ -2,7 +2,8 @@ import pytest
 
 from lotworth import CAR_ROLES, DataQualityError, clean, summarize, validate
 from lotworth.operators.validation import column_checks
-from lotworth.plans.quality import request_column_checks
+from lotworth.plans.holdout import holdout_metrics
+from lotworth.plans.quality import request_column_checks, validation_issues
 from lotworth.sources.tables import small_table
 from tests.compare import rows_of, run_sql
 from tests.markets import car, cars
@@ -31,6 +32,25 @@ def test_missing_columns_come_first_and_get_no_null_message(spark):
     assert summarize(raw).validation == found
 
 
+def market_without(spark, folder, *columns):
+    raw = cars(spark, car(), car(owner=None)).selectExpr("1L AS listing_id", "*")
+    raw.drop(*columns).write.parquet(f"{folder}/car_listings.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("absent", [["fuel", "seats"], ["engine"]])
+def test_job_names_the_columns_that_the_stored_listings_lack(spark, tmp_path, absent):
+    found = validation_issues(spark, market_without(spark, tmp_path, *absent))
+    assert found.first() == (2, [f"Missing columns: {absent}", "Column 'owner' has 1 null values"])
+
+
+def test_training_jobs_notice_missing_columns_too(spark, tmp_path, caplog):
+    holdout_metrics(spark, market_without(spark, tmp_path / "a", "fuel"))
+    assert "Missing columns: ['fuel']" in caplog.text
+    with pytest.raises(DataQualityError, match="engine"):
+        holdout_metrics(spark, market_without(spark, tmp_path / "b", "engine"))
+
+
 def test_issues_warn_and_only_stop_a_strict_caller(spark, caplog):
     found = validate(cars(spark, car(seats=None)), CAR_ROLES).report()
     assert "Column 'seats' has 1 null values" in caplog.text
