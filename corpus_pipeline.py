@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, handing each the last one's result as Parquet."""
+    """Apply the stages to the table ``documents``, with Parquet between each and the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     with Scratch(spark) as scratch:
