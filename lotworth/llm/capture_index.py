@@ -9,6 +9,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -80,7 +81,7 @@ def merge_index(records: DataFrame, captures_per_part: int = 200_000) -> DataFra
 
 
 def capture_histories(index: DataFrame) -> DataFrame:
-    """Add ``capture_no``, a row's place from 0 in the history of its url key, and ``n_captures``."""
+    """Add ``capture_no``, a row's place from 0 in its url key's history, and ``n_captures``."""
     rows = index.drop("capture_no", "n_captures").select(F.struct("*").alias("row"))
     counted = numbered(rows, F.col("row.url_key"), F.col("row.part"), ["row.place"])
     return counted.selectExpr("row.*", "position AS capture_no", "group_size AS n_captures")
@@ -123,8 +124,8 @@ def _sort_key() -> Column:
 
 def _splitters(rows: DataFrame, captures_per_part: int) -> list[bytes]:
     """The first key of each part but the first. Spark cuts a sample into even ranges."""
-    total = rows.count()
-    parts = min(max(math.ceil(total / captures_per_part), parallelism(rows.sparkSession)), MAX_PARTS)
+    total, tasks = rows.count(), parallelism(rows.sparkSession)
+    parts = min(max(math.ceil(total / captures_per_part), tasks), MAX_PARTS)
     step = max(total // (parts * _SAMPLES_PER_PART), 1)
     sample = rows.select("key").where(F.pmod(F.xxhash64("key"), F.lit(step)) == 0)
     ranges = sample.repartitionByRange(parts, "key").groupBy(F.spark_partition_id())
@@ -143,7 +144,7 @@ def _merge(runs: pa.Table) -> pa.Table:
     lists = runs["run"].combine_chunks()
     entries, offsets = lists.values, lists.offsets.to_pylist()
     keys = entries.field("key").to_pylist()
-    pieces = [zip(keys[start:stop], range(start, stop)) for start, stop in zip(offsets, offsets[1:])]
+    pieces = [zip(keys[start:stop], range(start, stop)) for start, stop in pairwise(offsets)]
     order = [number for _, number in loser_tree_merge(pieces)]
-    part = np.full(len(order), runs["part"][0].as_py())
-    return pa.table({"row": entries.field("row").take(order), "part": part, "place": range(len(order))})
+    part, place = np.full(len(order), runs["part"][0].as_py()), np.arange(len(order))
+    return pa.table({"row": entries.field("row").take(order), "part": part, "place": place})

@@ -128,7 +128,7 @@ def _segments(ordered: DataFrame, history_turns: int) -> DataFrame:
 
 
 def _spans(turns: Column, first_position: Column, budget: int, history_turns: int) -> Column:
-    """The windows of a segment, as indexes: of their ``history``, ``first`` new turn and ``stop``."""
+    """A segment's windows, as the indexes of their ``history``, ``first`` new turn and ``stop``."""
     count, pinned = F.size(turns), turns[0].is_pinned.cast("int")
     start = F.greatest(F.size(F.filter(turns, lambda t: t.position < first_position)), pinned)
 
@@ -145,9 +145,8 @@ def _spans(turns: Column, first_position: Column, budget: int, history_turns: in
             return F.when(fit(F.element_at(spans, -1).history, turn), spans).otherwise(opened)
 
         def with_stops(spans: Column) -> Column:
-            return F.transform(
-                spans, lambda s, at: s.withField("stop", F.ifnull(F.get(spans, at + 1).first, count))
-            )
+            stops = F.array_append(F.slice(spans.first, 2, count), count)
+            return F.zip_with(spans, stops, lambda span, stop: span.withField("stop", stop))
 
         later = F.filter(indexes(count), lambda turn: turn > start)
         opening = F.array(record(history=history(start), first=start))
@@ -188,5 +187,8 @@ def _window(turns: Column, span: Column) -> Column:
 
 def _prefix_sums(amounts: Column) -> Column:
     """0, and then the total up to and including each amount."""
-    zero = F.array(F.lit(0).cast("long"))
-    return F.aggregate(amounts, zero, lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+
+    def extended(sums: Column, amount: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + amount)
+
+    return F.aggregate(amounts, F.array(F.lit(0).cast("long")), extended)

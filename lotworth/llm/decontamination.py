@@ -91,7 +91,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that hold no item of the benchmark, unchanged."""
     rows = docs.select("text", F.struct("*").alias("row"))
-    return find_contamination(rows, benchmark, matching).where(F.size("matches") == 0).select("row.*")
+    searched = find_contamination(rows, benchmark, matching)
+    return searched.where(F.size("matches") == 0).select("row.*")
 
 
 def _matches(items: DataFrame, matching: Matching) -> Column:

@@ -75,7 +75,7 @@ class Side(NamedTuple):
 def tiles(
     rows: DataFrame, key: str, entry: Column, spread_by: str, left: Side, right: Side
 ) -> DataFrame:
-    """Lists ``left`` and ``right`` of entries: a row for each part of one side with each of the other.
+    """One row for each pair of a left and a right part, with their entries as two lists.
 
     Every left entry of a ``key`` shares exactly one row with every right entry, so a task can
     compare them without the pairs ever becoming rows, and without holding a whole group.

@@ -25,7 +25,7 @@ DEFAULT_BUCKETS = 1 << 14
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each bucket of n-grams, the log of its probability in the target over that in raw text."""
+    """For each bucket of n-grams, the log ratio of its probabilities in target and raw text."""
 
     log_ratios: np.ndarray
 
@@ -37,7 +37,7 @@ class ImportanceModel:
         buckets: int = DEFAULT_BUCKETS,
         smoothing: float = 10.0,
     ) -> ImportanceModel:
-        """Count every n-gram in the ``text`` of both tables. Only one count per bucket is collected.
+        """Count every n-gram in the ``text`` of both tables, and collect one count per bucket.
 
         Each bucket gets ``smoothing`` made-up n-grams of the target, and the same share of the raw
         text, so a bucket with little evidence has a ratio near 1. If a table has no words, all
@@ -66,7 +66,7 @@ class ImportanceModel:
 
 
 def resample(docs: DataFrame, model: ImportanceModel, k: int, seed: int = 0) -> DataFrame:
-    """Draw ``k`` documents: one row per input row, of ``doc_id``, ``log_weight``, ``draw``, ``kept``.
+    """Draw ``k`` documents: per input row ``doc_id``, ``log_weight``, ``draw``, ``kept``.
 
     ``draw`` is the turn, from 1, on which the row is drawn, so the same result serves every other
     ``k``. The noise is a hash of seed, id and text, and does not depend on partitions or retries.
@@ -76,7 +76,8 @@ def resample(docs: DataFrame, model: ImportanceModel, k: int, seed: int = 0) ->
     drawn one after the other. If ``k`` exceeds the documents, all with words are kept.
     """
     noise = -F.log(-F.log(uniform(seed, docs["doc_id"], docs["text"])))
-    scores = docs.select("doc_id", model.log_weight("text").alias("log_weight"), noise.alias("noise"))
+    weight = model.log_weight("text")
+    scores = docs.select("doc_id", weight.alias("log_weight"), noise.alias("noise"))
     order = [(F.col("log_weight") + F.col("noise")).desc_nulls_last(), "noise", "doc_id"]
     with Scratch(docs.sparkSession) as scratch:
         counted = scratch.store(scores).withColumns({"all": F.lit(True), "rows": F.lit(1)})

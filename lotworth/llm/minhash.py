@@ -73,9 +73,9 @@ class MinHash:
         rate = threshold + (1 - threshold) / 256
         bound = self.miss_probability / 2 / BATCHES
         needed = []
-        for trials in range(BATCH_HASHES + 1, SKETCH_BYTES + 2, BATCH_HASHES):
-            mass = [math.comb(trials, m) * rate**m * (1 - rate) ** (trials - m) for m in range(trials)]
-            needed.append(min(int(np.searchsorted(np.cumsum(mass), bound)), trials - 1))
+        for n in range(BATCH_HASHES, SKETCH_BYTES + 1, BATCH_HASHES):
+            mass = [math.comb(n + 1, m) * rate**m * (1 - rate) ** (n + 1 - m) for m in range(n)]
+            needed.append(int(np.searchsorted(np.cumsum(mass), bound)))
         return needed
 
     def sign(self, texts: pa.Array) -> pa.Array:
@@ -148,6 +148,6 @@ class MinHash:
         values, filled = (hashes >> 32).astype(np.uint32), sizes > 0
         starts = (np.cumsum(sizes) - sizes)[filled]
         minima = np.zeros((len(sizes), count), np.uint32)
-        odd_numbers = mix(numbers).astype(np.uint32) | 1
-        minima[filled] = np.transpose([np.minimum.reduceat(values * a, starts) for a in odd_numbers])
+        factors = mix(numbers).astype(np.uint32) | 1
+        minima[filled] = np.transpose([np.minimum.reduceat(values * a, starts) for a in factors])
         return minima

@@ -112,7 +112,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, pivots: int) -> DataFrame:
-    """The buckets that span several groups. Their first member and about ``pivots`` more are marked.
+    """The buckets that span several groups. Pivots are the first member and some ``pivots`` more.
 
     The median root is that of the majority, if there is one. Its members need not be pivots, as
     they meet every other member once that is.
@@ -135,7 +135,7 @@ def _unsettled(members: DataFrame, roots: DataFrame, pivots: int) -> DataFrame:
 
 
 def _challenges(members: DataFrame, pivots: int, minhash: MinHash) -> DataFrame:
-    """Each ``node``, of group ``root``, whose sketch survives against one of the group ``target``."""
+    """Each ``node``, of group ``root``, that survives against a node of group ``target``."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,8 +153,8 @@ def _challenges(members: DataFrame, pivots: int, minhash: MinHash) -> DataFrame:
 
 
 def _prune_tile(pivots: pa.StructArray, others: pa.StructArray, minhash: MinHash) -> np.ndarray:
-    fields = (f.to_numpy(zero_copy_only=False) for f in pa.concat_arrays([pivots, others]).flatten())
-    nodes, roots, is_main, is_pivot, sketches = fields
+    fields = pa.concat_arrays([pivots, others]).flatten()
+    nodes, roots, is_main, is_pivot, sketches = (f.to_numpy(zero_copy_only=False) for f in fields)
     sketches = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SKETCH_BYTES)
     n = len(pivots)
     # Two pivots meet twice, as each is also a member; the smaller one does the comparing.
@@ -170,7 +170,7 @@ def _prune_tile(pivots: pa.StructArray, others: pa.StructArray, minhash: MinHash
 
 
 def _both_sides(challenges: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``target``'s challengers and, with a null ``root``, its own members; all with ``bytes``."""
+    """Each ``target``'s challengers and, with a null ``root``, its members, with their sizes."""
     target = F.col("target")
     with_root = F.array(F.struct("node", "root"), record(node=target, root=F.lit(None)))
     challenged = challenges.select(target, F.inline(with_root)).distinct()

@@ -72,13 +72,12 @@ def write_archives(
         F.coalesce(seconds, F.lit(0)).alias("seconds"),
     )
     # Equal payloads are told by SHA-256, as pages that share a SHA-1 can be made on purpose.
-    rows = pages.select(
-        capture.alias("capture"), payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("key")
-    )
-    facts = {"original": F.min("capture"), "copies": F.count("*")}
+    key = F.unhex(F.sha2(payload, 256))
+    rows = pages.select(capture.alias("capture"), payload.alias("payload"), key.alias("key"))
+    facts = {"first": F.min("capture"), "copies": F.count("*")}
     rows = with_group_facts(rows, "key", facts, "capture", F.col("copies") > 1, "left")
-    is_revisit = (F.col("capture") != F.col("original")) & (F.length("payload") >= min_revisit_bytes)
-    rows = rows.select("capture", "payload", F.when(is_revisit, F.col("original")).alias("original"))
+    is_revisit = (F.col("capture") != F.col("first")) & (F.length("payload") >= min_revisit_bytes)
+    rows = rows.select("capture", "payload", F.when(is_revisit, F.col("first")).alias("original"))
     written = rows.sortWithinPartitions("capture", "payload").mapInArrow(
         partial(_write_partition, folder=folder, max_bytes=max_archive_bytes),
         "archive string, records long",
@@ -123,7 +122,7 @@ def restore_pages(records: DataFrame) -> DataFrame:
     responses = records.where(F.col("record_type") == "response")
     originals = responses.select(F.col("record_id").alias("refers_to_record"), "payload")
     revisits = records.where(F.col("record_type") == "revisit").drop("payload")
-    filled = revisits.join(originals.dropDuplicates(["refers_to_record"]), "refers_to_record", "left")
+    filled = revisits.join(originals.distinct(), "refers_to_record", "left")
     columns = ["page_id", "url", F.col("payload").cast("string").alias("html")]
     return responses.select(columns).union(filled.select(columns))
 
@@ -150,7 +149,7 @@ def _write_partition(
 
 
 def _record(capture: dict, payload: bytes, original: dict | None) -> bytes:
-    """A response, or a revisit of ``original``, which keeps the HTTP headers and not the payload."""
+    """A response, or a revisit of ``original``, which has the HTTP headers but no payload."""
     digest = _sha1(payload)
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if original else payload)
@@ -176,8 +175,8 @@ def _identity(digest: str, page_id: int | None, url: str, seconds: int) -> tuple
 
 
 def _head(first_line: str, fields: dict) -> bytes:
-    lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    return "\r\n".join(lines).encode() + _BLANK_LINE
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE
 
 
 def _read_archive(archive: str) -> Iterator[dict]:
@@ -257,4 +256,5 @@ def _sha1(payload: bytes) -> str:
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system and path for a path as Hadoop writes it, with nothing escaped."""
     scheme, _, rest = path.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
