@@ -10,13 +10,16 @@ def get_session(app_name: str = "lotworth") -> SparkSession:
     """Return the running session or start one.
 
     Master, memory and partition counts are left to ``spark-submit``; plain ``python`` runs on
-    all local cores. No result depends on the session's time zone or ANSI mode.
+    all local cores. No result depends on the session's time zone or ANSI mode. A new session
+    removes its checkpoints once nothing refers to them.
     """
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in one process. Those of ``local-cluster`` do not."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
