@@ -1,4 +1,4 @@
-"""Find documents that hold a benchmark item, word for word or lightly edited.
+"""Find documents that hold a benchmark item, word for word, lightly edited or in part.
 
 A window of each item's size slides over every document. Where its SimHash lies within a Hamming
 radius of the item's, the passage is compared with the item exactly, by weighted shingles. The
@@ -16,19 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotworth.llm.simhash import HammingIndex, fingerprint, window_fingerprints
+from lotworth.llm.simhash import HammingIndex, fingerprints, window_fingerprints
 from lotworth.llm.words import WITHOUT_PUNCTUATION, Words, shingles, text_pieces, utf8
 from lotworth.sources.storage import stored
 
 # Spaces and punctuation beyond ASCII: Latin-1, general and CJK.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
-# About what an item takes in the index, beside its text.
-_INDEX_BYTES_PER_ITEM = 4500
+# About what the index takes for each item, and for each byte of its text.
+_INDEX_BYTES_PER_ITEM, _INDEX_BYTES_PER_BYTE = 4500, 16
 
-_MATCHES = pa.list_(
-    pa.struct({"item_id": pa.int64(), "start": pa.int64(), "similarity": pa.float64()})
-)
-_MATCHES_DDL = "array<struct<item_id long, start long, similarity double>>"
+_MATCH = dict.fromkeys(("item_id", "start", "words"), pa.int64()) | {"similarity": pa.float64()}
+_MATCHES = pa.list_(pa.struct(_MATCH))
+_MATCHES_DDL = "array<struct<item_id long, start long, words long, similarity double>>"
 
 
 @dataclass(frozen=True)
@@ -44,6 +43,10 @@ class Matching:
     ``size_bits`` binary digits, by default at most a ninth, and the item's start is fingerprinted
     at that size. The exact check always covers the whole item. An item of fewer than
     ``min_item_words`` words is no evidence of a leak and matches nothing.
+
+    A page may quote part of an item, and removing repeated lines leaves such parts behind. So each
+    run of ``excerpt_words`` words of an item is searched for as well, within the tighter
+    ``excerpt_radius``, as there are many. None turns that off.
     """
 
     shingle_words: int = 2
@@ -51,6 +54,8 @@ class Matching:
     radius: int = 11
     size_bits: int = 4
     min_item_words: int = 5
+    excerpt_words: int | None = 13
+    excerpt_radius: int = 3
 
     def window_size(self, item_words: int) -> int:
         """The number of shingles in the windows for an item."""
@@ -68,15 +73,17 @@ def find_contamination(
     """Add ``matches``: the best passage of ``text`` for each item of ``benchmark`` that it holds.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. A match gives the ``item_id``, the
-    ``start`` of the passage in words from 0, and its ``similarity``; of equally good passages it
-    gives the first. A benchmark is measured before it is broadcast, and one beyond
-    ``max_index_bytes`` is searched in as many passes as it needs, with the same result.
+    ``start`` of the passage in words from 0, the ``words`` of the item or excerpt that it matches,
+    and its ``similarity``; the best is the first with the most matching words. A benchmark is
+    measured before it is broadcast, and one beyond ``max_index_bytes`` is searched in as many
+    passes as it needs, with the same result.
 
     Every row is searched whole and on its own, so ids and repeated rows do not matter. Null and
     empty texts match nothing, on either side. Items that share an id, or lack one, count as one.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    size = items.agg(F.sum(F.octet_length("text") + _INDEX_BYTES_PER_ITEM)).first()[0] or 1
+    item_bytes = F.octet_length("text").cast("long") * _INDEX_BYTES_PER_BYTE + _INDEX_BYTES_PER_ITEM
+    size = items.agg(F.sum(item_bytes)).first()[0] or 1
     passes = math.ceil(size / max_index_bytes)
     part = F.pmod(F.xxhash64("item_id"), F.lit(passes))
     found = docs.withColumn("matches", _matches(items.where(part == 0), matching))
@@ -109,44 +116,52 @@ def _matches(items: DataFrame, matching: Matching) -> Column:
 
 
 class _Search:
-    """A task's index of some items, with one Hamming index for each size of window."""
+    """A task's index of some items: for each size of window, the spans of their words to find."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self._matching = matching
         self._ids = items["item_id"].to_pylist()
-        self._words = _plain_words(items["text"])
-        self._items_of: dict[int, list[int]] = defaultdict(list)
-        for item, count in enumerate(self._words.counts.tolist()):
-            if count >= max(matching.min_item_words, matching.shingle_words):
-                self._items_of[matching.window_size(count)].append(item)
-
-        hashes = self._words.gram_hashes(matching.shingle_words)
-        self._indexes = {}
-        for size, items in self._items_of.items():
-            values = [fingerprint(hashes[at : at + size]) for at in self._words.bounds[items]]
-            self._indexes[size] = HammingIndex(np.array(values), matching.radius)
+        self._words = words = _plain_words(items["text"])
+        self._indexes: dict[int, list[tuple]] = defaultdict(list)
+        hashes = words.gram_hashes(matching.shingle_words)
+
+        def add(firsts: np.ndarray, counts: np.ndarray, radius: int) -> None:
+            sizes = np.array([matching.window_size(count) for count in counts.tolist()])
+            for size in set(sizes.tolist()):
+                own = sizes == size
+                index = HammingIndex(fingerprints(hashes, firsts[own], size), radius)
+                self._indexes[size].append((index, firsts[own], counts[own]))
+
+        usable = words.counts >= max(matching.min_item_words, matching.shingle_words)
+        add(words.bounds[:-1][usable], words.counts[usable], matching.radius)
+        if length := matching.excerpt_words:
+            excerpts = np.flatnonzero(words.starts_gram(length))
+            add(excerpts, np.full(len(excerpts), length), matching.excerpt_radius)
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         words = _plain_words(texts)
         best: list[dict] = [{} for _ in range(len(texts))]
-        for start, item in sorted(self._candidates(words)):
-            text, item_id = words.owners[start], self._ids[item]
-            wanted = self._words.between(*self._words.bounds[item : item + 2])
-            passage = words.between(start, min(start + len(wanted), words.bounds[text + 1]))
+        for start, first, count in sorted(self._candidates(words)):
+            text, item_id = words.owners[start], self._ids[self._words.owners[first]]
+            *_, best_count, best_similarity = best[text].get(item_id, (0, 0.0))
+            if count <= (to_beat := best_count * best_similarity):
+                continue
+            wanted = self._words.between(first, first + count)
+            passage = words.between(start, min(start + count, words.bounds[text + 1]))
             similarity = weighted_similarity(wanted, passage, self._matching.shingle_words)
-            _, _, to_beat = best[text].get(item_id, (None, None, -1))
-            if similarity >= self._matching.min_similarity and similarity > to_beat:
-                best[text][item_id] = item_id, start - words.bounds[text], similarity
+            if similarity >= self._matching.min_similarity and count * similarity > to_beat:
+                best[text][item_id] = item_id, start - words.bounds[text], count, similarity
         return [list(found.values()) for found in best]
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int]]:
-        """The first word of each window that is near an item and within one text, and the item."""
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """The start of each window within one text that is near a span, and that span."""
         length = self._matching.shingle_words
-        for size, first, values in window_fingerprints(words.gram_hashes(length), [*self._indexes]):
-            for window, entry in self._indexes[size].search(values):
-                start = first + window
-                if start + size + length - 1 <= words.bounds[words.owners[start] + 1]:
-                    yield start, self._items_of[size][entry]
+        for size, at, values in window_fingerprints(words.gram_hashes(length), [*self._indexes]):
+            for index, firsts, counts in self._indexes[size]:
+                for window, span in index.search(values):
+                    start = at + window
+                    if start + size + length - 1 <= words.bounds[words.owners[start] + 1]:
+                        yield start, int(firsts[span]), int(counts[span])
 
 
 def weighted_similarity(left: Sequence[bytes], right: Sequence[bytes], shingle_words: int) -> float:

@@ -11,15 +11,18 @@ _BLOCKS, _BLOCK_BITS = 4, 16
 _STRETCH = 2048
 
 
-def fingerprint(hashes: np.ndarray) -> np.uint64:
-    """The 64 bits that most of the hashes have set."""
-    return np.packbits(_bits(hashes).sum(axis=0) > len(hashes) // 2).view(np.uint64)[0]
+def fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """For each start, the 64 bits that most of the ``size`` hashes from there on have set."""
+    votes = np.zeros((len(starts), 64), np.min_scalar_type(size))
+    for step in range(size):
+        votes += _bits(hashes[starts + step])
+    return np.packbits(votes > size // 2).view(np.uint64)
 
 
 def window_fingerprints(
     hashes: np.ndarray, sizes: Sequence[int]
 ) -> Iterator[tuple[int, int, np.ndarray]]:
-    """The ``fingerprint`` of every window of each size, in runs of (size, first start, values).
+    """The fingerprint of every window of each size, in runs of (size, first start, values).
 
     A window's votes are the difference of two prefix sums, which is right even if they overflow.
     """

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from lotworth.llm.decontamination import (
     find_contamination,
     weighted_similarity,
 )
-from lotworth.llm.simhash import HammingIndex, fingerprint, window_fingerprints
+from lotworth.llm.simhash import HammingIndex, fingerprints, window_fingerprints
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -51,8 +52,7 @@ def test_sliding_fingerprints_equal_those_made_one_by_one(sizes):
         assert first == len(found[size])
         found[size].extend(values)
     for size in sizes:
-        starts = range(len(hashes) - size + 1)
-        assert found[size] == [fingerprint(hashes[at : at + size]) for at in starts]
+        assert found[size] == list(fingerprints(hashes, np.arange(len(hashes) - size + 1), size))
 
 
 def test_similarity_weighs_shingles_by_length_and_count():
@@ -70,7 +70,8 @@ def test_finds_planted_items_and_leaves_clean_texts(spark, matching, max_index_b
         "inside": lambda item: f"{prose(rng, 9)}\n{item} {prose(rng, 30)}",
         "restyled": lambda item: "“" + item.upper().replace(" ", ",\n") + "”",
         "edited": lambda item: f"{prose(rng, 9)} {with_words_changed(rng, item, 1)} go on",
-        "third": lambda item: f"{item[: len(item) // 3]} {prose(rng, 70)}",
+        "part": lambda item: f"see {' '.join(item.split()[4:17])} {prose(rng, 70)}",
+        "phrase": lambda item: f"see {' '.join(item.split()[4:10])} {prose(rng, 70)}",
         "clean": lambda item: prose(rng, 200),
     }
     rows = [(form, i, make(item)) for form, make in forms.items() for i, item in enumerate(items)]
@@ -79,18 +80,21 @@ def test_finds_planted_items_and_leaves_clean_texts(spark, matching, max_index_b
     found = find_contamination(docs, benchmark, matching, max_index_bytes).collect()
     for row in found:
         if row.form in ("alone", "inside", "restyled"):
-            assert row.matches == [(row.item, 9 if row.form == "inside" else 0, 1.0)]
-        elif row.form != "edited":
+            start = 9 if row.form == "inside" else 0
+            assert row.matches == [(row.item, start, len(items[row.item].split()), 1.0)]
+        elif row.form == "part" and row.item >= 15:
+            assert row.matches == [(row.item, 1, 13, 1.0)]
+        elif row.form in ("phrase", "clean"):
             assert row.matches == []
-    edited = [bool(row.matches) for row in found if row.form == "edited" and row.item >= 20]
-    assert sum(edited) >= 0.9 * len(edited)
+    edited = [row.matches for row in found if row.form == "edited" and row.item >= 20]
+    assert sum(any(match.words > 13 for match in some) for some in edited) >= 0.9 * len(edited)
 
 
 def test_odd_rows(spark):
     rng = random.Random(1)
-    item, long = prose(rng, 30), prose(rng, 200_000)
+    item, long = prose(rng, 16), prose(rng, 200_000)
     clean = [*enumerate(ODD_TEXTS), *[(None, "two words")] * 2, (20, long)]
-    clean += [(21, " ".join(item.split()[:15])), (22, " ".join(item.split()[15:]))]
+    clean += [(21, " ".join(item.split()[:8])), (22, " ".join(item.split()[8:]))]
     leaked = [(None, item), *[(30, f"{long} {item}")] * 2]
     docs = with_clashing_columns(documents(spark, clean + leaked, 1))
     benchmark = benchmark_of(spark, [*enumerate(ODD_TEXTS), (20, "two words"), *[(None, item)] * 2])
@@ -105,14 +109,15 @@ def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark_of(spark, rows)).collect() == []
 
 
-def test_job_finds_every_quoted_item_without_a_shuffle(spark, sample):
+def test_job_finds_exactly_the_quotations_without_a_shuffle(spark, sample):
+    def runs(row):
+        words = re.findall(r"[^\W_]+", row["text"].lower())
+        return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
     docs, items = (pq.read_table(f"{sample}/{t}.parquet") for t in ("documents", "benchmark"))
-    quoted = {
-        (doc["doc_id"], item["item_id"])
-        for item in items.to_pylist()
-        for doc in docs.to_pylist()
-        if item["text"].lower() in doc["text"].lower()
-    }
+    held = {doc["doc_id"]: runs(doc) for doc in docs.to_pylist()}
+    wanted = {item["item_id"]: runs(item) for item in items.to_pylist()}
+    quoted = {(doc, item) for doc in held for item in wanted if held[doc] & wanted[item]}
     result = jobs.flag_benchmark_leaks(spark, sample)
     assert "Exchange" not in plan_of(result)
     assert plan_of(result).count("benchmark_matches") == 1
