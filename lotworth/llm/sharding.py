@@ -14,7 +14,7 @@ from lotworth.session import parallelism
 from lotworth.sources.storage import Scratch, stored, write_and_read
 
 # Both orders are sorted in ranges. Several per task even out the tasks' shares.
-_RANGES_PER_TASK = 64
+_RANGES_PER_TASK = 16
 
 
 def assign_shards(
