@@ -16,12 +16,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lotworth.llm.words import lists_of
+from lotworth.llm.words import in_pieces, text_pieces, utf8
 
 # Cuts a text into pre-tokens: contractions, and runs of letters, digits, other signs or spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,8 +31,9 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # Byte b is written as the letter U+0100 + b, as SentencePiece treats spaces and NUL specially.
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
-# A task remembers the ids of at most so many pre-tokens, of at most so many characters.
-_CACHE_ENTRIES, _CACHE_CHARS = 400_000, 32
+# Within so many bytes of text, each distinct pre-token is encoded once.
+_PIECE_BYTES = 4 << 20
+_IDS = pa.list_(pa.int32())
 
 
 class ByteBpe:
@@ -39,6 +41,7 @@ class ByteBpe:
 
     Rows are encoded whole and on their own, without a shuffle. There are no special tokens, so
     ``<|endoftext|>`` in a text is ordinary text. Tasks receive only the serialised ``model``.
+    Which characters the ``pattern`` takes for letters follows the installed ``regex`` package.
     """
 
     def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> None:
@@ -66,22 +69,6 @@ class ByteBpe:
 
         return bpe_encode(text)
 
-    def encode_checked(self, text: Column | str) -> Column:
-        """A struct of a text's ``token_ids``, and whether decoding them gives the text back."""
-
-        @F.arrow_udf("token_ids array<int>, round_trips boolean")
-        def bpe_encode_checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode, decoder = Encoder(self), Decoder(self)
-            for texts in batches:
-                encoded = encode(texts)
-                same = [
-                    decoder.bytes_of(ids.values) == (text.as_py() or "").encode()
-                    for ids, text in zip(encoded, texts)
-                ]
-                yield pa.record_batch({"token_ids": encoded, "round_trips": same}).to_struct_array()
-
-        return bpe_encode_checked(text)
-
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; none for a null list. An unknown id is an error.
 
@@ -95,33 +82,54 @@ class ByteBpe:
         return bpe_decode(ids)
 
 
-class Encoder(dict):
-    """Encodes batches of texts in a task. As a dict, it maps pre-tokens to their packed ids."""
+def encode_documents(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    """Per row its ``doc_id``, ``n_tokens``, ``token_ids``, and whether decoding ``round_trips``.
+
+    Ids may be null or repeated, and other columns are ignored. A null text is an empty one.
+    """
+
+    def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, decode = Encoder(tokenizer), Decoder(tokenizer)
+        for piece in in_pieces(batches, _PIECE_BYTES):
+            ids = encode(piece["text"])
+            yield pa.record_batch(
+                {
+                    "doc_id": piece["doc_id"],
+                    "n_tokens": ids.value_lengths().cast(pa.int64()),
+                    "token_ids": ids,
+                    "round_trips": pc.equal(decode(ids), pa.array(utf8(piece["text"]))),
+                }
+            )
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encode_pieces, "doc_id long, n_tokens long, token_ids array<int>, round_trips boolean"
+    )
+
+
+class Encoder:
+    """Encodes batches of texts in a task."""
 
     def __init__(self, tokenizer: ByteBpe) -> None:
         self._processor = SentencePieceProcessor(model_proto=tokenizer.model)
-        self._unknown = self._processor.unk_id()
         self._split = partial(regex.compile(tokenizer.pattern).findall, concurrent=False)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        packed, counts = bytearray(), []
-        for text in texts:
-            ids = b"".join(map(self.__getitem__, self._split(text.as_py() or "")))
-            packed += ids
-            counts.append(len(ids) // 4)
-        return lists_of(np.frombuffer(packed, np.int32), counts)
-
-    def __missing__(self, pre_token: str) -> bytes:
-        letters = _as_letters(pre_token.encode())
-        # A pre-token that is in the vocabulary is one token, whether or not merges lead to it.
-        whole = self._processor.piece_to_id(letters)
-        ids = self._processor.encode(letters) if whole == self._unknown else [whole]
-        packed = struct.pack(f"{len(ids)}i", *ids)
-        if len(pre_token) <= _CACHE_CHARS:
-            if len(self) >= _CACHE_ENTRIES:
-                self.clear()
-            self[pre_token] = packed
-        return packed
+        parts = [self._encode_texts(texts[piece]) for piece in text_pieces(texts, _PIECE_BYTES)]
+        return pa.concat_arrays([pa.array([], _IDS), *parts])
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        split = (self._split(text.as_py() or "") for text in texts)
+        pre_tokens = pa.concat_arrays([pa.array([own], pa.list_(pa.binary())) for own in split])
+        numbered = pre_tokens.values.dictionary_encode()
+        ids = self._encode_pre_tokens(numbered.dictionary.to_pylist()).take(numbered.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pre_tokens.offsets), ids.values)
+
+    def _encode_pre_tokens(self, pre_tokens: list[bytes]) -> pa.ListArray:
+        """A pre-token that is in the vocabulary is one token, whether or not merges lead to it."""
+        processor, letters = self._processor, [_as_letters(data) for data in pre_tokens]
+        merged, unknown = processor.encode(letters, num_threads=1), processor.unk_id()
+        both = zip(map(processor.piece_to_id, letters), merged)
+        return pa.array([ids if whole == unknown else [whole] for whole, ids in both], _IDS)
 
 
 class Decoder:

@@ -14,7 +14,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotworth.llm import jobs
-from lotworth.llm.bpe import DEFAULT_RANK_FILE, SPLIT_PATTERN, ByteBpe, Decoder, Encoder
+from lotworth.llm.bpe import (
+    DEFAULT_RANK_FILE,
+    SPLIT_PATTERN,
+    ByteBpe,
+    Decoder,
+    Encoder,
+    encode_documents,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
@@ -67,6 +74,8 @@ def test_odd_rows(spark):
     for text, ids, data in rows:
         assert ids == expected(text or "")
         assert data == (text or "").encode()
+    table = encode_documents(docs, tokenizer).collect()
+    assert table == [(None, len(ids), ids, True) for _, ids, _ in rows]
 
 
 def test_empty_table(spark):
