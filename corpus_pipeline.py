@@ -8,7 +8,7 @@ repeated ids and empty tables give what the stage's operator states.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotworth.llm.bpe import ByteBpe
+from lotworth.llm.bpe import ByteBpe, encode_documents
 from lotworth.llm.decontamination import drop_contaminated
 from lotworth.llm.line_dedup import drop_repeated_lines
 from lotworth.llm.minhash import MinHash
@@ -43,8 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether decoding them ``round_trips``."""
-    encoded = docs.select("doc_id", ByteBpe.from_rank_file().encode_checked("text").alias("bpe"))
-    return encoded.select("doc_id", F.size("bpe.token_ids").cast("long").alias("n_tokens"), "bpe.*")
+    return encode_documents(docs, ByteBpe.from_rank_file())
 
 
 STAGES = [
