@@ -75,7 +75,7 @@ def test_odd_rows(spark):
         assert ids == expected(text or "")
         assert data == (text or "").encode()
     table = encode_documents(docs, tokenizer).collect()
-    assert table == [(None, len(ids), ids, True) for _, ids, _ in rows]
+    assert sorted(table) == sorted((None, len(ids), ids, True) for _, ids, _ in rows)
 
 
 def test_empty_table(spark):
