@@ -7,8 +7,9 @@ import numpy as np
 from lotworth.llm.words import ranges
 
 _BLOCKS, _BLOCK_BITS = 4, 16
-# Windows are fingerprinted so many at a time, which keeps their votes in the CPU's cache.
-_STRETCH = 2048
+# Votes are counted for so few windows at a time that they stay in the CPU's cache, and searched
+# for so many that the calls cost little.
+_STRETCH, _RUN = 2048, 32_768
 
 
 def fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -22,20 +23,14 @@ def fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarra
 def window_fingerprints(
     hashes: np.ndarray, sizes: Sequence[int]
 ) -> Iterator[tuple[int, int, np.ndarray]]:
-    """The fingerprint of every window of each size, in runs of (size, first start, values).
-
-    A window's votes are the difference of two prefix sums, which is right even if they overflow.
-    """
-    longest = max(sizes, default=0)
-    stretch, counter = max(_STRETCH, longest), np.min_scalar_type(longest)
-    for first in range(0, len(hashes), stretch):
-        bits = _bits(hashes[first : first + stretch + longest - 1])
-        sums = np.zeros((len(bits) + 1, 64), counter)
-        np.cumsum(bits, axis=0, dtype=counter, out=sums[1:])
-        for size in sizes:
-            if len(ends := sums[size : size + stretch]):
-                majority = ends - sums[: len(ends)] > size // 2
-                yield size, first, np.packbits(majority).view(np.uint64)
+    """The fingerprint of every window of each size, in runs of (size, first start, values)."""
+    stretch = max(_STRETCH, *sizes, 0)
+    run = max(_RUN // stretch, 1) * stretch
+    for first in range(0, len(hashes) if sizes else 0, run):
+        starts = range(first, min(first + run, len(hashes)), stretch)
+        by_stretch = [_first_windows(hashes[start:], sizes, stretch) for start in starts]
+        for size, parts in zip(sizes, zip(*by_stretch)):
+            yield size, first, np.concatenate(parts)
 
 
 class HammingIndex:
@@ -51,26 +46,46 @@ class HammingIndex:
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
         near = fingerprints.view(np.uint16).reshape(-1, _BLOCKS, 1) ^ flips
         keys = (near * _BLOCKS + values[:_BLOCKS, None]).ravel()
-        order = np.argsort(keys)
-        self._keys, self._entries = keys[order], (order // near[0].size).astype(np.int32)
-        # For each value, one bit for each block that has it. Most queries end at this table.
-        self._blocks_of = np.zeros(1 << _BLOCK_BITS, np.uint8)
-        for block in range(_BLOCKS):
-            self._blocks_of[near[:, block]] |= 1 << block
-        self._own_bits = (1 << np.arange(_BLOCKS, dtype=np.uint8)).view(np.uint32)
+        # The entries under key k are those from offset k up to offset k + 1.
+        self._entries = (np.argsort(keys) // near[0].size).astype(np.int32)
+        counts = np.bincount(keys, minlength=len(values) * _BLOCKS)
+        self._offsets = np.append(0, np.cumsum(counts)).astype(np.min_scalar_type(len(keys)))
+        # For each value, one bit for each block that has it. Most queries end at this small table.
+        self._blocks_of = np.packbits(counts.reshape(-1, _BLOCKS), 1, "little").ravel()
+        self._own_bits = (1 << np.arange(_BLOCKS, dtype=np.uint8)).view(np.uint32)[0]
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """The pairs of a query's number and the number of a fingerprint within the radius."""
-        blocks = queries.view(np.uint16)
-        known = self._blocks_of.take(blocks).view(np.uint32) & self._own_bits
-        probes = np.flatnonzero(known.view(np.uint8) != 0).astype(np.int32)
-        keys = blocks[probes].astype(np.int32) * _BLOCKS + probes % _BLOCKS
-        firsts = self._keys.searchsorted(keys)
-        counts = self._keys.searchsorted(keys, "right") - firsts
-        asked, found = np.repeat(probes // _BLOCKS, counts), self._entries[ranges(firsts, counts)]
-        close = np.bitwise_count(queries[asked] ^ self._fingerprints[found]) <= self._radius
+        blocks = queries.view(np.uint16).astype(np.intp)
+        known = self._blocks_of.take(blocks, mode="clip").view(np.uint32) & self._own_bits
+        probes = np.flatnonzero(known.view(np.uint8) != 0)
+        asked = probes // _BLOCKS
+        keys = blocks.take(probes) * _BLOCKS + (probes - asked * _BLOCKS)
+        firsts = self._offsets.take(keys).astype(np.intp)
+        counts = self._offsets.take(keys + 1) - firsts
+        asked, found = np.repeat(asked, counts), self._entries.take(ranges(firsts, counts))
+        distances = np.bitwise_count(queries.take(asked) ^ self._fingerprints.take(found))
+        close = np.flatnonzero(distances <= self._radius)
         return set(zip(asked[close].tolist(), found[close].tolist()))
 
 
+def _first_windows(hashes: np.ndarray, sizes: Sequence[int], count: int) -> list[np.ndarray]:
+    """The fingerprints of the first ``count`` windows of each size.
+
+    A window's votes are the difference of two prefix sums. Counters are added up in packs of 64
+    bits: what one carries into its neighbour cancels in the difference.
+    """
+    counter = np.min_scalar_type(max(sizes))
+    packs = _bits(hashes[: count + max(sizes) - 1]).astype(counter, copy=False).view(np.uint64)
+    sums = np.zeros((len(packs) + 1, packs.shape[1]), np.uint64)
+    np.cumsum(packs, axis=0, out=sums[1:])
+    found = []
+    for size in sizes:
+        ends = sums[size : size + count]
+        votes = (ends - sums[: len(ends)]).view(counter)
+        found.append(np.packbits(votes > size // 2).view(np.uint64))
+    return found
+
+
 def _bits(hashes: np.ndarray) -> np.ndarray:
     return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
