@@ -50,9 +50,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         signed = texts.select("node", signature("text").alias("signature"))
         signed = scratch.store(signed.select("node", "signature.*"))
         sets = scratch.store(_distinct_sets(signed))
-        copies = signed.join(sets.select("digest", F.col("node").alias("first")), "digest")
-        copies = copies.where(F.col("node") != F.col("first")).select("node", "first")
-        roots = _link(sets, connected_components(copies, scratch), texts, minhash, scratch)
+        roots = connected_components(_copies(signed), scratch)
+        roots = _link(sets, roots, texts, minhash, scratch)
         component = F.coalesce("root", "node")
         groups = signed.join(roots, "node", "left").select(
             F.col("node").alias("doc_id"),
@@ -75,11 +74,21 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return remaining.where(F.col("turn") == 1).select("row.*")
 
 
+def _linkable(signed: DataFrame) -> DataFrame:
+    return signed.where(F.isnotnull("node") & (F.col("n_shingles") > 0))
+
+
 def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """Each non-empty set of shingles once, under the smallest id that has it."""
+    """Each set of shingles once, under the smallest id that has it."""
     alike = [F.any_value(name).alias(name) for name in ("bands", "sketch")]
-    linkable = signed.where(F.isnotnull("node") & (F.col("n_shingles") > 0))
-    return linkable.groupBy("digest").agg(F.min("node").alias("node"), *alike)
+    return _linkable(signed).groupBy("digest").agg(F.min("node").alias("node"), *alike)
+
+
+def _copies(signed: DataFrame) -> DataFrame:
+    """An edge from each node that shares its set to the first node with that set."""
+    facts = {"first": F.min("node"), "size": F.count("*")}
+    shared = with_group_facts(_linkable(signed), "digest", facts, "node", F.col("size") > 1)
+    return shared.select("node", "first")
 
 
 def _link(
@@ -201,5 +210,8 @@ def _verified(sides: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame
 
 def _merged(roots: DataFrame, joined_roots: DataFrame) -> DataFrame:
     """Move the groups whose roots have been hung under smaller ones."""
-    moved = roots.join(joined_roots.toDF("root", "new_root"), "root", "left")
-    return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(joined_roots)
+    moves = joined_roots.selectExpr("node", "node AS root", "root AS destination")
+    rows = roots.unionByName(moves, allowMissingColumns=True)
+    facts = {"new_root": F.min("destination")}
+    moved = with_group_facts(rows, "root", facts, "node", F.isnotnull("new_root"), "left")
+    return moved.select("node", F.coalesce("new_root", "root").alias("root"))

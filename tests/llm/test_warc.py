@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from lotworth.llm import jobs
+from lotworth.llm import jobs, warc
 from lotworth.llm.capture_index import capture_histories, loser_tree_merge, merge_index, url_key
 from lotworth.llm.warc import NO_URL, list_archives, read_archives, restore_pages, write_archives
 from lotworth.sources.tables import small_table
@@ -65,6 +66,21 @@ def test_a_revisit_names_its_response_and_can_be_read_at_its_offset(odd_records)
     assert text.endswith("Content-Length: 9\r\n\r\n\r\n\r\n")
 
 
+def test_a_task_that_fails_while_writing_leaves_no_record_twice(spark, tmp_path, monkeypatch):
+    record = warc._record
+
+    def unreliable(capture, payload, original):
+        if capture["page_id"] == 40 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("This failure is made up for the test")
+        return record(capture, payload, original)
+
+    monkeypatch.setattr(warc, "_record", unreliable)
+    pages = small_table(spark, [(i, "u", str(i)) for i in range(60)], SCHEMA)
+    write_archives(pages, str(tmp_path), max_archive_bytes=2000)
+    found = read_archives(list_archives(spark, str(tmp_path))).collect()
+    assert sorted(row.page_id for row in found) == list(range(60))
+
+
 def test_small_payloads_can_be_stored_each_time(spark, tmp_path):
     pages = small_table(spark, [(i, "u", "ab" if i < 2 else "abc") for i in range(4)], SCHEMA)
     records = read_archives(write_archives(pages, str(tmp_path), min_revisit_bytes=3)).collect()
