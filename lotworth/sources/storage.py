@@ -19,10 +19,12 @@ from pyspark.sql.types import StructType
 
 from lotworth.functions.columns import quoted
 from lotworth.session import configured, is_local
+from lotworth.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
+_LAYOUT_SCHEMA = "buckets int, columns string"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -106,15 +108,16 @@ class Scratch:
 
 def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
     """Write Parquet files that ``read_bucketed`` can join on ``key`` without a shuffle."""
+    spark = rows.sparkSession
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-    with _table_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", path=qualified(rows.sparkSession, path))
-    rows.sparkSession.range(buckets, buckets + 1, numPartitions=1).write.json(f"{path}/_buckets")
+    with _table_name(spark) as name:
+        writer.saveAsTable(name, "parquet", path=qualified(spark, path))
+    layout = small_table(spark, [(buckets, rows.schema.toNullable().toDDL())], _LAYOUT_SCHEMA)
+    layout.write.json(f"{path}/_layout")
 
 
 def read_bucketed(spark: SparkSession, path: str, key: str) -> DataFrame:
-    (buckets,) = spark.read.json(f"{path}/_buckets", "id int").first()
-    columns = spark.read.parquet(path).schema.toDDL()
+    buckets, columns = spark.read.json(f"{path}/_layout/part-*", _LAYOUT_SCHEMA).first()
     location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     layout = f"CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {buckets} BUCKETS"
     with _table_name(spark) as name:
