@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
 from hashlib import blake2b
 from itertools import compress
 
@@ -30,7 +28,6 @@ _BAND_HIT_RATE = 0.15
 _MAX_BAND_HASHES = 32
 
 
-@dataclass(frozen=True)
 class MinHash:
     """When two texts are near duplicates, and how sure the search for them must be.
 
@@ -40,43 +37,20 @@ class MinHash:
     on banding and half on pruning; above the threshold the chance falls steeply.
     """
 
-    shingle_words: int = 5
-    min_percent: int = 80
-    miss_probability: float = 1e-4
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
+    def __init__(
+        self,
+        shingle_words: int = 5,
+        min_percent: int = 80,
+        miss_probability: float = 1e-4,
+        seed: int = 0,
+    ) -> None:
+        if shingle_words < 1 or not 0 < min_percent <= 100:
             raise ValueError("Shingles need a word, and the threshold must be 1 to 100 percent")
-        if not 0 < self.miss_probability < 1:
+        if not 0 < miss_probability < 1:
             raise ValueError("The miss probability must lie between 0 and 1")
-
-    @cached_property
-    def band_shape(self) -> tuple[int, int]:
-        """The number of bands, and of hashes in each."""
-        threshold = self.min_percent / 100
-        fitting = [n for n in range(1, _MAX_BAND_HASHES + 1) if threshold**n >= _BAND_HIT_RATE]
-        hashes = max(fitting, default=1)
-        if threshold == 1:
-            return 1, hashes
-        return math.ceil(math.log(self.miss_probability / 2, 1 - threshold**hashes)), hashes
-
-    @cached_property
-    def min_matches(self) -> list[int]:
-        """For each batch, the fewest matches so far with which a pair is not pruned.
-
-        Under a uniform prior, m matches in n hashes give the match rate a Beta(m + 1, n - m + 1)
-        posterior, whose mass above p equals P(Binomial(n + 1, p) <= m). A pair is pruned when that
-        mass, at the rate that the threshold implies, is below the batch's share of the misses.
-        """
-        threshold = self.min_percent / 100
-        rate = threshold + (1 - threshold) / 256
-        bound = self.miss_probability / 2 / BATCHES
-        needed = []
-        for n in range(BATCH_HASHES, SKETCH_BYTES + 1, BATCH_HASHES):
-            mass = [math.comb(n + 1, m) * rate**m * (1 - rate) ** (n + 1 - m) for m in range(n)]
-            needed.append(int(np.searchsorted(np.cumsum(mass), bound)))
-        return needed
+        self.shingle_words, self.min_percent, self.seed = shingle_words, min_percent, seed
+        self.band_shape = _band_shape(min_percent / 100, miss_probability / 2)
+        self.min_matches = _min_matches(min_percent / 100, miss_probability / 2)
 
     def sign(self, texts: pa.Array) -> pa.Array:
         """For each text, the size and digest of its set of shingles, its band keys and sketch."""
@@ -151,3 +125,28 @@ class MinHash:
         factors = mix(numbers).astype(np.uint32) | 1
         minima[filled] = np.transpose([np.minimum.reduceat(values * a, starts) for a in factors])
         return minima
+
+
+def _band_shape(threshold: float, miss_probability: float) -> tuple[int, int]:
+    """The number of bands, and of hashes in each."""
+    fitting = [n for n in range(1, _MAX_BAND_HASHES + 1) if threshold**n >= _BAND_HIT_RATE]
+    hashes = max(fitting, default=1)
+    if threshold == 1:
+        return 1, hashes
+    return math.ceil(math.log(miss_probability, 1 - threshold**hashes)), hashes
+
+
+def _min_matches(threshold: float, miss_probability: float) -> list[int]:
+    """For each batch, the fewest matches so far with which a pair is not pruned.
+
+    Under a uniform prior, m matches in n hashes give the match rate a Beta(m + 1, n - m + 1)
+    posterior, whose mass above p equals P(Binomial(n + 1, p) <= m). A pair is pruned when that
+    mass is below the batch's share of the misses, where p is the threshold plus the chance that
+    two different hashes agree in their byte.
+    """
+    rate = threshold + (1 - threshold) / 256
+    needed = []
+    for n in range(BATCH_HASHES, SKETCH_BYTES + 1, BATCH_HASHES):
+        mass = [math.comb(n + 1, m) * rate**m * (1 - rate) ** (n + 1 - m) for m in range(n)]
+        needed.append(int(np.searchsorted(np.cumsum(mass), miss_probability / BATCHES)))
+    return needed
