@@ -1,8 +1,9 @@
 """Prepare text corpora for training language models: filter, deduplicate, format and shard them.
 
-A table of documents has an integer ``doc_id`` and a string ``text``. Operators pass all other
-columns through, except that a column named like one of their results is replaced by it. An empty
-table gives an empty result. What nulls and repeated rows give is stated with each operator.
+A table of documents has an integer ``doc_id`` and a string ``text``. Operators that add to or
+filter such a table pass all other columns through, except that one named like a result is replaced
+by it; the others ignore them. An empty table gives an empty result. What nulls and repeated rows
+give is stated with each operator.
 """
 
 import sys

@@ -85,7 +85,8 @@ class ByteBpe:
 def encode_documents(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Per row its ``doc_id``, ``n_tokens``, ``token_ids``, and whether decoding ``round_trips``.
 
-    Ids may be null or repeated, and other columns are ignored. A null text is an empty one.
+    Ids may be null or repeated, and other columns are ignored. A null text is an empty one, with
+    no tokens. Texts of any length are encoded whole, and an empty table gives no rows.
     """
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

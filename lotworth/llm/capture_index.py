@@ -87,6 +87,17 @@ def capture_histories(index: DataFrame) -> DataFrame:
     return counted.selectExpr("row.*", "position AS capture_no", "group_size AS n_captures")
 
 
+def write_index(index: DataFrame, folder: str) -> None:
+    """Write an index as CDXJ lines. Its files, in the order of their paths, are one sorted list."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds("captured_at"), epoch).cast("string")
+    details = F.struct("url", "record_type", "payload_digest", "archive", "offset", "length")
+    line = F.concat_ws(" ", "url_key", F.translate(in_utc, "-: ", ""), F.to_json(details))
+    lines = index.select(F.lpad("part", 6, "0").alias("part"), "place", line)
+    ordered = lines.repartition("part").sortWithinPartitions("part", "place")
+    ordered.drop("place").write.partitionBy("part").text(folder)
+
+
 def loser_tree_merge(runs: Sequence[Iterable[Item]]) -> Iterator[Item]:
     """Merge sorted runs of items other than None, with one comparison per item and tree level.
 

@@ -37,12 +37,14 @@ def format_conversations(
     budget: int = 2048,
     history_turns: int = 2,
     count_tokens: Callable[[Column], Column] = rough_token_count,
+    learn_to_stop: bool = False,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per window.
 
     A window has its ``conv_id``, the place of its ``first_turn`` that is no repeat, its ``text``
     and ``n_tokens``, the number of ``repeated_turns`` that it starts with, and ``loss_spans``: the
-    start, from 0, and length in code points of each assistant text that is no repeat.
+    start, from 0, and length in code points of each assistant text that is no repeat. With
+    ``learn_to_stop``, a span also covers the marker that ends the turn.
 
     Only an opening turn with the role "system" is retained. Up to ``history_turns`` earlier turns
     are repeated, as far as they fit. A turn is never cut: one that exceeds the ``budget`` even
@@ -51,14 +53,14 @@ def format_conversations(
 
     Null roles and texts are empty. Turns without a number come last, and ties are ordered by role
     and text. Repeated rows are repeated turns. Rows without a ``conv_id`` are one conversation.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no windows.
     """
     if not 0 <= history_turns < SEGMENT_TURNS:
         raise ValueError(f"history_turns must be 0 to {SEGMENT_TURNS - 1}")
 
     def windows(turns: Column) -> Column:
         spans = _spans(turns, F.col("segment") * SEGMENT_TURNS, budget, history_turns)
-        return F.transform(spans, lambda span: _window(turns, span))
+        return F.transform(spans, lambda span: _window(turns, span, learn_to_stop))
 
     segments = _segments(_ordered_turns(turns, count_tokens), history_turns)
     return segments.select("conv_id", F.inline(let(F.sort_array("turns"), windows)))
@@ -155,7 +157,7 @@ def _spans(turns: Column, first_position: Column, budget: int, history_turns: in
     return let(_prefix_sums(turns.tokens), from_sums)
 
 
-def _window(turns: Column, span: Column) -> Column:
+def _window(turns: Column, span: Column, learn_to_stop: bool) -> Column:
     pinned = turns[0].is_pinned.cast("int")
     first_turn = F.get(turns, span.first).position
     is_opening = F.coalesce(first_turn == pinned, F.lit(True))
@@ -166,7 +168,8 @@ def _window(turns: Column, span: Column) -> Column:
 
     def loss_spans(shown: Column, offsets: Column) -> Column:
         def learned(turn: Column, at: Column) -> Column:
-            body = record(start=offsets[at] + F.length(turn.head), length=F.length(turn.body))
+            length = F.length(turn.body) + (len(TURN_END.rstrip()) if learn_to_stop else 0)
+            body = record(start=offsets[at] + F.length(turn.head), length=length)
             return F.when(turn.is_target & (at >= repeated), body)
 
         return F.array_compact(F.transform(shown, learned))

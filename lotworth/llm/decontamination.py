@@ -80,6 +80,7 @@ def find_contamination(
 
     Every row is searched whole and on its own, so ids and repeated rows do not matter. Null and
     empty texts match nothing, on either side. Items that share an id, or lack one, count as one.
+    Either table may be empty, and other columns pass through unless they are named ``matches``.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     item_bytes = F.octet_length("text").cast("long") * _INDEX_BYTES_PER_BYTE + _INDEX_BYTES_PER_ITEM

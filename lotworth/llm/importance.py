@@ -73,7 +73,8 @@ def resample(docs: DataFrame, model: ImportanceModel, k: int, seed: int = 0) ->
     Texts are scored where they lie; only these few columns are sorted, in parallel ranges.
 
     Texts without words are drawn last and never kept. Ids may be null or repeated; equal rows are
-    drawn one after the other. If ``k`` exceeds the documents, all with words are kept.
+    drawn one after the other. If ``k`` exceeds the documents, all with words are kept. Other
+    columns are ignored, and an empty table gives no rows.
     """
     noise = -F.log(-F.log(uniform(seed, docs["doc_id"], docs["text"])))
     weight = model.log_weight("text")

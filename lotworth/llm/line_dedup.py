@@ -37,7 +37,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 20) -
 
     Every row is returned, and a null text stays null. A null id is earlier than all others. Rows
     equal in id and text are one document and get the same result; different texts under one id
-    are ordered by their hashes. Lines may have any length.
+    are ordered by their hashes. Lines may have any length, the table may be empty, and other
+    columns pass through unless they are named like the results.
     """
     kept = _kept_lines(docs, max_edits, min_near_chars)
     joined = docs.join(kept, document_key(docs) == kept["doc"], "left")

@@ -38,7 +38,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     ``component_id`` is the smallest id that links lead to, and that document is the one kept.
     A text with fewer words than a shingle is one shingle. One that is null or has no words is
     linked with nothing. Rows that share an id are in one group. A row without an id is compared
-    with nothing; it is kept and has no group.
+    with nothing; it is kept and has no group. Texts of any length are taken whole, other columns
+    are ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf(SIGNATURE_DDL)

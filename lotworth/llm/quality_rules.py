@@ -80,6 +80,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
 
     Every row is measured whole and on its own, without a shuffle, so ids and repeated rows do
     not matter. A null text is empty: it measures 0 throughout and fails only ``FEW_WORDS``.
+    The table may be empty, and other columns pass through unless they are named like the results.
     """
     return with_results(docs, _ledger_entry(docs["text"]))
 

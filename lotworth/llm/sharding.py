@@ -26,7 +26,8 @@ def assign_shards(
     never on texts or partitions. Only ids are sorted; the other columns move once, in a join.
 
     A null stratum is a stratum and a null id an id. Rows that agree in both are one document
-    and share a slot. With fewer documents than shards, some shards stay empty.
+    and share a slot. With fewer documents than shards, some shards stay empty, and with none the
+    result is empty. Other columns pass through, but for old ``shard`` and ``slot`` ones.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

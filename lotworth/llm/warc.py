@@ -61,7 +61,7 @@ def write_archives(
     Null html is empty, a null url is ``about:blank``, and a page without a time was captured at
     the start of 1970. White space and non-ASCII characters in urls are percent-encoded. A null id
     is the smallest, and ties go by url and time. Repeated rows give equal records. Other columns
-    are ignored.
+    are ignored. A page is never split over archives, and an empty table gives none.
     """
     folder = qualified(pages.sparkSession, folder)
     seconds = F.lit(None) if captured_at is None else F.unix_seconds(captured_at)

@@ -6,6 +6,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from lotworth.llm.bpe import ByteBpe
 from lotworth.llm.chat import SEGMENT_TURNS, format_conversations, parse_turns, text_under_mask
 from lotworth.llm.jobs import format_and_read_back
 from lotworth.sources.tables import small_table
@@ -44,6 +45,15 @@ def test_the_template_and_its_mask(spark):
     assert window.loss_spans == [(window.text.index("é"), 4)]
 
 
+def test_the_end_marker_can_be_learned_and_tokens_counted_by_a_tokenizer(spark):
+    bytewise = ByteBpe([bytes([byte]) for byte in range(256)])
+    options = {"count_tokens": lambda text: F.size(bytewise.encode(text)), "learn_to_stop": True}
+    turns = small_table(spark, [(1, 0, "assistant", "é")], SCHEMA)
+    windows = format_conversations(turns, **options)
+    found = windows.select("n_tokens", text_under_mask(windows.text, windows.loss_spans))
+    assert found.collect() == [(7, "é<|im_end|>")]
+
+
 def test_windows_retain_the_system_turn_and_mask_their_history(spark):
     texts = ["rules", "ask 1", "say 1", "ask 2", "say 2", "x" * 100, "say 3", "ask 4", "y" * 20]
     turns = zip(["system", *["user", "assistant"] * 4], texts)

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -16,7 +17,13 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lotworth.llm import jobs, warc
-from lotworth.llm.capture_index import capture_histories, loser_tree_merge, merge_index, url_key
+from lotworth.llm.capture_index import (
+    capture_histories,
+    loser_tree_merge,
+    merge_index,
+    url_key,
+    write_index,
+)
 from lotworth.llm.warc import NO_URL, list_archives, read_archives, restore_pages, write_archives
 from lotworth.sources.tables import small_table
 from tests.llm.corpora import prose, with_clashing_columns
@@ -132,6 +139,11 @@ def test_the_index_is_in_order_and_a_hot_url_spans_parts(spark, tmp_path, as_if_
     hot = [(row.capture_no, row.n_captures) for row in found if row.url_key == "example,site0)/"]
     assert hot == [(number, 600) for number in range(600)]
 
+    write_index(index, str(tmp_path / "index"))
+    files = sorted(tmp_path.glob("index/part=*/part-*"))
+    lines = [line.split(" ")[:2] for file in files for line in file.read_text().splitlines()]
+    assert lines == [[key, time.strftime("%Y%m%d%H%M%S", time.gmtime(at))] for key, at, _ in keys]
+
 
 def test_empty_table(spark, tmp_path):
     small_table(spark, [], SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
