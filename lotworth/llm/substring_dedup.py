@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lotworth.llm.frames import document_key, join_id, with_results
 from lotworth.llm.words import Words, in_pieces, lists_of, mix, text_pieces, utf8
 from lotworth.session import parallelism
-from lotworth.sources.storage import stored
+from lotworth.sources.storage import Scratch, stored
 
 # The index is split by hash into buckets, each with the probes of about so many bytes of text.
 _BUCKET_BYTES = 8 << 20
@@ -47,12 +47,16 @@ def dedup_substrings(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Every row is returned. A null text stays null and has no words. A null id is earlier than all
     others. Rows equal in id and text are one document and get the same result; different texts
-    under one id are ordered by their hashes.
+    under one id are ordered by their hashes. Texts may have any length, the table may be empty,
+    and other columns pass through unless they are named like the results.
     """
     if window < 1:
         raise ValueError("A window must have at least one word")
-    hits = stored(_anchor_hits(docs, _block_words(window)))
-    marks = hits.join(stored(_earliest_windows(docs, hits, window)), "id", "left")
+    with Scratch(docs.sparkSession) as scratch:
+        originals = scratch.store(_originals(docs))
+        size = originals.agg(F.sum("bytes")).first()[0] or 0
+        hits = stored(_anchor_hits(docs, _block_words(window), size))
+        marks = hits.join(stored(_earliest_windows(docs, originals, hits, window)), "id", "left")
     earliest = F.try_element_at(marks["earliest"], F.xxhash64(docs["text"]))
     result = _without_repeats(docs["text"], marks["hits"], earliest, window)
     return with_results(docs, result, docs.join(marks, join_id(docs) == marks["id"], "left"))
@@ -63,10 +67,17 @@ def _block_words(window: int) -> int:
     return (window + 1) // 2
 
 
-def _anchor_hits(docs: DataFrame, block: int) -> DataFrame:
+def _originals(docs: DataFrame) -> DataFrame:
+    """The earliest ``doc`` with each text, and the ``bytes`` of all its copies."""
+    first, size = F.min(document_key(docs)), F.sum(F.octet_length("text"))
+    copies = docs.groupBy(F.md5("text")).agg(first.alias("doc"), size.alias("bytes"))
+    return copies.select("doc", "bytes")
+
+
+def _anchor_hits(docs: DataFrame, block: int, size: int) -> DataFrame:
     """For each ``id``, the places of its ``hits``. A false hit only costs a needless extension."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(4 * parallelism(docs.sparkSession), size // _BUCKET_BYTES)
+    tasks = parallelism(docs.sparkSession)
+    buckets = tasks * (size // (tasks * _BUCKET_BYTES) + 1)
     # A task that is run again must deduplicate the same rows together, so their order is fixed.
     texts = docs.select(join_id(docs).alias("id"), "text").sortWithinPartitions("id", "text")
     return (
@@ -74,6 +85,8 @@ def _anchor_hits(docs: DataFrame, block: int) -> DataFrame:
             partial(_rolling_keys, block=block, buckets=buckets),
             "bucket long, keys array<int>, ids array<long>, places array<int>",
         )
+        .withColumn("bucket", F.col("bucket").cast("int"))
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _probe(bucket, block), "id long, places array<int>")
         .groupBy("id")
@@ -117,13 +130,13 @@ def _rolling_keys(
 def _probe(bucket: pa.Table, block: int) -> pa.Table:
     """The places whose key is that of an indexed block, and is met at another place too."""
     keys, ids, places = (pc.list_flatten(bucket[c]).to_numpy() for c in ("keys", "ids", "places"))
-    if bucket["bucket"][0].as_py() >= 0:
-        index = pa.array(keys[places % block == 0])
-        entries = pc.index_in(keys, index).fill_null(-1).to_numpy()
-        found = np.flatnonzero(entries >= 0)
-        hits = found[np.bincount(entries[found])[entries[found]] > 1]
-        ids, places = ids[hits], places[hits]
-    return pa.table(_grouped("id", ids, places=places))
+    if bucket["bucket"][0].as_py() < 0:
+        return pa.table(_grouped("id", ids, places=places))
+    index = pa.array(keys[places % block == 0])
+    entries = pc.index_in(keys, index).fill_null(-1).to_numpy()
+    found = np.flatnonzero(entries >= 0)
+    hits = found[np.bincount(entries[found])[entries[found]] > 1]
+    return pa.table({"id": ids[hits], "places": lists_of(places[hits], np.ones_like(hits))})
 
 
 def _grouped(name: str, groups: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -134,20 +147,28 @@ def _grouped(name: str, groups: np.ndarray, **columns: np.ndarray) -> pa.RecordB
     return pa.record_batch({name: distinct, **lists})
 
 
-def _earliest_windows(docs: DataFrame, hits: DataFrame, window: int) -> DataFrame:
-    """For each ``id``, by the hash of its text, the extensions that occur nowhere earlier."""
+def _earliest_windows(
+    docs: DataFrame, originals: DataFrame, hits: DataFrame, window: int
+) -> DataFrame:
+    """For each ``id``, by the hash of its text, the extensions that occur nowhere earlier.
+
+    Later copies of a text have none, nor does a text's repeat of itself, so neither is shuffled.
+    """
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in in_pieces(batches):
             words = Words(utf8(piece["text"]))
             starts = np.flatnonzero(_extensions(words, piece["hits"], window))
-            high, low = (words.gram_hashes(window, seed)[starts].view(np.int64) for seed in (0, 1))
-            doc, place = piece["doc"].take(words.owners[starts]), words.places(starts)
-            yield pa.record_batch({"high": high, "low": low, "doc": doc, "place": place})
+            high, low = (words.gram_hashes(window, seed).view(np.int64) for seed in (0, 1))
+            _, firsts = np.unique(high[starts] + words.owners[starts], return_index=True)
+            new = starts[np.sort(firsts)]
+            doc, place = piece["doc"].take(words.owners[new]), words.places(new)
+            yield pa.record_batch({"high": high[new], "low": low[new], "doc": doc, "place": place})
 
-    texts = docs.select(join_id(docs).alias("id"), document_key(docs).alias("doc"), "text")
+    wanted = originals.withColumn("id", F.coalesce("doc.id", "doc.text_hash")).join(hits, "id")
     return (
-        texts.join(hits, "id")
+        docs.select(document_key(docs).alias("doc"), "text")
+        .join(wanted.select("doc", "hits"), "doc")
         .mapInArrow(
             fingerprints, "high long, low long, doc struct<id long, text_hash long>, place long"
         )
@@ -190,8 +211,8 @@ def _without_repeats(text: Column, hits: Column, earliest: Column, window: int)
             repeats = _extensions(words, hits[piece], window) & ~_flags(words, earliest[piece])
             removed = _smeared(repeats, window)
             present = enumerate(texts[piece].is_valid().to_pylist())
-            results = [_cut(words, t, removed) if given else (None, 0, 0, []) for t, given in present]
-            parts.append(pa.array(results, _RESULT))
+            cut = [_cut(words, t, removed) if given else (None, 0, 0, []) for t, given in present]
+            parts.append(pa.array(cut, _RESULT))
         return pa.concat_arrays(parts)
 
     return cut_repeats(text, hits, earliest)
