@@ -33,11 +33,8 @@ def with_group_facts(
     )
     if having is not None:
         groups = groups.where(having)
-    copies = (
-        groups.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
-        .where(F.bit_get("_salts", "_salt") == 1)
-        .drop("_salts")
-    )
+    used = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.bit_get("_salts", salt) == 1)
+    copies = groups.withColumn("_salt", F.explode(used)).drop("_salts")
     return salted.join(copies, [key, "_salt"], how)
 
 
