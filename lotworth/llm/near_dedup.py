@@ -104,7 +104,7 @@ def _link(
         members = scratch.store(_unsettled(members, roots, pivots))
         if members.isEmpty():
             return roots
-        sides = scratch.store(_both_sides(_challenges(members, pivots, minhash), roots, texts))
+        sides = scratch.store(_both_sides(_challenges(members, minhash), roots, texts))
         links = _verified(sides, texts, minhash)
         roots = scratch.store(_merged(roots, connected_components(links, scratch)))
         members = members.where(~F.col("is_pivot"))
@@ -144,7 +144,7 @@ def _unsettled(members: DataFrame, roots: DataFrame, pivots: int) -> DataFrame:
     )
 
 
-def _challenges(members: DataFrame, pivots: int, minhash: MinHash) -> DataFrame:
+def _challenges(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Each ``node``, of group ``root``, that survives against a node of group ``target``."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,11 +154,11 @@ def _challenges(members: DataFrame, pivots: int, minhash: MinHash) -> DataFrame:
                 found.append(_prune_tile(left.values, right.values, minhash))
             yield pa.record_batch(list(np.hstack(found)), ["node", "root", "target"])
 
-    size = F.col("size")
-    left = Side(F.col("is_pivot"), F.ceil(F.least(size, F.lit(pivots + 1)) / _TILE_DOCS))
-    right = Side(F.lit(True), F.ceil(size / _TILE_DOCS))
+    counted = with_group_facts(members, "bucket", {"pivots": F.count_if("is_pivot")}, "node")
+    left = Side(F.col("is_pivot"), F.ceil(F.col("pivots") / _TILE_DOCS))
+    right = Side(F.lit(True), F.ceil(F.col("size") / _TILE_DOCS))
     entry = F.struct("node", "root", "is_main", "is_pivot", "sketch")
-    tiled = tiles(members, "bucket", entry, "node", left, right)
+    tiled = tiles(counted, "bucket", entry, "node", left, right)
     return tiled.mapInArrow(prune, "node long, root long, target long")
 
 
