@@ -55,6 +55,22 @@ def format_conversations(
     and text. Repeated rows are repeated turns. Rows without a ``conv_id`` are one conversation.
     Other columns are ignored, and an empty table gives no windows.
     """
+    segments = format_segments(turns, budget, history_turns, count_tokens, learn_to_stop)
+    return segments.select("conv_id", F.inline("windows"))
+
+
+def format_segments(
+    turns: DataFrame,
+    budget: int = 2048,
+    history_turns: int = 2,
+    count_tokens: Callable[[Column], Column] = rough_token_count,
+    learn_to_stop: bool = False,
+) -> DataFrame:
+    """The rows of ``format_conversations`` as one ordered list of ``windows`` per segment.
+
+    A segment that ``is_whole`` is all of its ``conv_id``, so what is done per conversation needs
+    no further shuffle for it. A filter on that column is applied before anything is formatted.
+    """
     if not 0 <= history_turns < SEGMENT_TURNS:
         raise ValueError(f"history_turns must be 0 to {SEGMENT_TURNS - 1}")
 
@@ -63,7 +79,8 @@ def format_conversations(
         return F.transform(spans, lambda span: _window(turns, span, learn_to_stop))
 
     segments = _segments(_ordered_turns(turns, count_tokens), history_turns)
-    return segments.select("conv_id", F.inline(let(F.sort_array("turns"), windows)))
+    formatted = let(F.sort_array("turns"), windows)
+    return segments.select("conv_id", "is_whole", formatted.alias("windows"))
 
 
 def parse_turns(text: Column) -> Column:
@@ -120,13 +137,14 @@ def _segments(ordered: DataFrame, history_turns: int) -> DataFrame:
     is_short = (size == F.col("block_size")) & (size <= SEGMENT_TURNS)
     turns = F.collect_list("entry").alias("turns")
     short = ordered.where(is_short).groupBy("group", "block").agg(turns)
+    short = short.withColumns({"segment": F.lit(0), "is_whole": F.lit(True)})
 
     last_use = F.when(F.col("entry.is_pinned"), size).otherwise(position + history_turns)
     own, last = (quotient(at, SEGMENT_TURNS) for at in (position, F.least(last_use, size - 1)))
     long = ordered.where(~is_short).withColumn("segment", F.explode(F.sequence(own, last)))
-    long = long.groupBy("group", "segment").agg(turns)
-    columns = ["group.conv_id", "segment", "turns"]
-    return short.withColumn("segment", F.lit(0)).select(columns).union(long.select(columns))
+    long = long.groupBy("group", "segment").agg(turns).withColumn("is_whole", F.lit(False))
+    columns = ["group.conv_id", "segment", "is_whole", "turns"]
+    return short.select(columns).union(long.select(columns))
 
 
 def _spans(turns: Column, first_position: Column, budget: int, history_turns: int) -> Column:

@@ -6,6 +6,7 @@ their digests, which is enough to compare two runs or two clusters row by row.
 
 from collections.abc import Iterator
 from hashlib import sha256
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotworth.llm.bpe import ByteBpe, Decoder
 from lotworth.llm.capture_index import capture_histories, merge_index
-from lotworth.llm.chat import format_conversations, parse_turns, text_under_mask
+from lotworth.llm.chat import format_segments, parse_turns, text_under_mask
 from lotworth.llm.decontamination import find_contamination
 from lotworth.llm.frames import record
 from lotworth.llm.importance import ImportanceModel, resample
@@ -126,18 +127,24 @@ def format_and_read_back(turns: DataFrame, budget: int = 2048) -> DataFrame:
     """Format conversations as training windows, and recover them from the windows' texts alone.
 
     One row per conversation, with the count and digest of its turns and of the text under its loss
-    mask. A digest needs a whole conversation in one row; the windows themselves never do.
+    mask. A digest needs a whole conversation in one row; the windows themselves never do. Only
+    conversations of several segments are shuffled again for it.
     """
-    fresh = F.filter(parse_turns(F.col("text")), lambda _, at: at >= F.col("repeated_turns"))
-    read_back = record(
-        first_turn=F.col("first_turn"),
-        turns=F.transform(fresh, lambda t: F.concat_ws("\n", t.role, t.text, F.lit(""))),
-        learned=text_under_mask(F.col("text"), F.col("loss_spans")),
-    )
-    conversations = format_conversations(turns, budget).groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("windows"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
+
+    def read_back(window: Column) -> Column:
+        fresh = F.filter(parse_turns(window.text), lambda _, at: at >= window.repeated_turns)
+        return record(
+            first_turn=window.first_turn,
+            turns=F.transform(fresh, lambda t: F.concat_ws("\n", t.role, t.text, F.lit(""))),
+            learned=text_under_mask(window.text, window.loss_spans),
+            chars=F.length(window.text),
+        )
+
+    segments = format_segments(turns, budget)
+    segments = segments.withColumn("windows", F.transform("windows", read_back))
+    in_order = F.sort_array(F.flatten(F.collect_list("windows"))).alias("windows")
+    joined = segments.where(~F.col("is_whole")).groupBy("conv_id").agg(in_order)
+    conversations = segments.where("is_whole").select(joined.columns).union(joined)
     recovered, learned = F.flatten("windows.turns"), F.concat_ws("", "windows.learned")
     return conversations.select(
         "conv_id",
@@ -145,7 +152,7 @@ def format_and_read_back(turns: DataFrame, budget: int = 2048) -> DataFrame:
         F.sha2(F.concat_ws("", recovered), 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"),
         F.sha2(learned, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.aggregate("windows.chars", F.lit(0).cast("long"), add).alias("formatted_chars"),
         F.size("windows").alias("n_windows"),
     )
 

@@ -7,7 +7,13 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from lotworth.llm.bpe import ByteBpe
-from lotworth.llm.chat import SEGMENT_TURNS, format_conversations, parse_turns, text_under_mask
+from lotworth.llm.chat import (
+    SEGMENT_TURNS,
+    format_conversations,
+    format_segments,
+    parse_turns,
+    text_under_mask,
+)
 from lotworth.llm.jobs import format_and_read_back
 from lotworth.sources.tables import small_table
 from tests.llm.corpora import plan_of, prose, with_clashing_columns
@@ -99,5 +105,15 @@ def test_odd_conversations_come_back_whole(spark, as_if_large):
     assert {row[:5] for row in result.collect()} == digests(rows)
 
 
+def test_whole_conversations_are_formatted_apart_from_the_long_ones(spark):
+    sizes = {1: SEGMENT_TURNS, 2: SEGMENT_TURNS + 1}
+    rows = [(conv_id, n, "user", "hi") for conv_id, size in sizes.items() for n in range(size)]
+    segments = format_segments(small_table(spark, rows, SCHEMA))
+    found = segments.select("conv_id", "is_whole").collect()
+    assert sorted(found) == [(1, True), (2, False), (2, False)]
+    assert "Union" not in plan_of(segments.where("is_whole"))
+    assert "Union" not in plan_of(segments.where("NOT is_whole"))
+
+
 def test_empty_table(spark):
     assert format_and_read_back(small_table(spark, [], SCHEMA)).collect() == []
