@@ -8,7 +8,7 @@ sources, and every stretch of the order has the corpus's mixture. Shards are suc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotworth.llm.frames import quotient, record, uniform, with_results
+from lotworth.llm.frames import quotient, record, uniform
 from lotworth.llm.groups import numbered
 from lotworth.session import parallelism
 from lotworth.sources.storage import Scratch, stored, write_and_read
@@ -22,24 +22,26 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the document's place in its shard, from 0.
 
-    The shards' counts are at most one apart. The result depends on ids, strata and seed alone,
-    never on texts or partitions. Only ids are sorted; the other columns move once, in a join.
+    Every row has a slot of its own, and the shards' counts are at most one apart. The result
+    depends on ids, strata and seed, never on partitions. Only ids are sorted; the other columns
+    move once, in a join.
 
-    A null stratum is a stratum and a null id an id. Rows that agree in both are one document
-    and share a slot. With fewer documents than shards, some shards stay empty, and with none the
+    A null stratum is a stratum and a null id an id. Rows that agree in both are told apart by
+    their other columns, and each copy of a repeated row is placed on its own. Texts may be null,
+    empty or of any length. With fewer rows than shards, some shards stay empty, and with none the
     result is empty. Other columns pass through, but for old ``shard`` and ``slot`` ones.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    key = record(id=docs["doc_id"], stratum=docs[stratum])
     position, total = F.col("position"), F.col("group_size")
     shard = quotient(position * shards, total)
     slot = position - quotient(shard * total + shards - 1, shards)
+    keyed = _uniquely_keyed(docs, stratum)
     with Scratch(docs.sparkSession) as scratch:
-        order = _interleaved(docs.select(key.alias("key")).distinct(), seed, scratch)
+        order = _interleaved(keyed.select("key"), seed, scratch)
         places = stored(order.select("key", shard.cast("int").alias("shard"), slot.alias("slot")))
-    place = record(shard=places["shard"], slot=places["slot"])
-    return with_results(docs, place, docs.join(places, key == places["key"]))
+    placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    return keyed.join(places, "key").select(placed.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> DataFrame:
@@ -54,6 +56,24 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
     return write_and_read(ordered.sortWithinPartitions(*layout, "slot"), folder, *layout)
 
 
+def _uniquely_keyed(docs: DataFrame, stratum: str) -> DataFrame:
+    """Each ``row`` under a ``key`` that no other has.
+
+    That is its id and stratum, and where these repeat also a hash of its content and the number of
+    the copy. Copies are counted per task that read them, so they never meet in one. Being equal,
+    it does not matter which gets which number.
+    """
+    name = record(id=docs["doc_id"], stratum=docs[stratum])
+    rows = docs.select(name.alias("name"), F.struct("*").alias("row"))
+    repeated = stored(rows.groupBy("name").count().where(F.col("count") > 1).select("name"))
+    content = F.xxhash64(F.col("row").cast("string"))
+    namesakes = rows.join(repeated, "name", "left_semi")
+    namesakes = stored(namesakes.withColumns({"content": content, "task": F.spark_partition_id()}))
+    copies = numbered(namesakes, F.struct("name", "content"), F.col("task"), ["task"])
+    every = rows.join(repeated, "name", "left_anti").unionByName(copies, allowMissingColumns=True)
+    return every.select(F.struct("name.*", "content", "position").alias("key"), "row")
+
+
 def _interleaved(keys: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """Number the keys by their fractional ranks.
 

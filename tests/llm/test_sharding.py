@@ -62,11 +62,21 @@ def test_odd_rows(spark):
     rows = [(1, None, None), (None, "", "a"), (2, "x" * 2_000_000, "a"), *[(3, "twice", "b")] * 2]
     found = assign_shards(with_clashing_columns(small_table(spark, rows, SCHEMA)), 24).collect()
     assert Counter(row[:3] for row in found) == Counter(rows)
-    assert len({(row.doc_id, row.shard) for row in found}) == len({row.shard for row in found}) == 4
+    assert len({row.shard for row in found}) == len(rows)
     assert {row.slot for row in found} == {0}
     assert_clashing_columns_survive(found, replaced=["shard", "slot"])
 
 
+def test_copies_and_rows_without_an_id_each_get_a_slot(spark, as_if_large):
+    rows = [(7, "copy", "web")] * 210 + [(None, f"text {i}", "web") for i in range(140)]
+    table = small_table(spark, rows + [(i, "own", None) for i in range(75)], SCHEMA)
+    found, again = (assign_shards(table.repartition(n), 7).collect() for n in (2, 5))
+    assert Counter(row[:3] for row in found) == Counter(table.collect())
+    assert Counter(found) == Counter(again)
+    assert_even_and_gapless(found, 7)
+    assert {row.shard for row in found if row.text == "copy"} == set(range(7))
+
+
 def test_empty_table(spark):
     assert assign_shards(small_table(spark, [], SCHEMA), 3).collect() == []
 
