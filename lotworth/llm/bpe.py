@@ -11,21 +11,18 @@ import base64
 import os
 import struct
 from collections.abc import Iterator, Sequence
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from lotworth.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 from lotworth.llm.words import in_pieces, text_pieces, utf8
 
-# Cuts a text into pre-tokens: contractions, and runs of letters, digits, other signs or spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Byte b is written as the letter U+0100 + b, as SentencePiece treats spaces and NUL specially.
@@ -40,15 +37,15 @@ class ByteBpe:
     """A tokenizer whose ids are the places of its ``tokens``, which must include every byte.
 
     Rows are encoded whole and on their own, without a shuffle. There are no special tokens, so
-    ``<|endoftext|>`` in a text is ordinary text. Tasks receive only the serialised ``model``.
-    Which characters the ``pattern`` takes for letters follows the installed ``regex`` package.
+    ``<|endoftext|>`` in a text is ordinary text. Tasks receive the serialised ``model``, and
+    ``split``, which cuts texts into pre-tokens by the ``pattern``.
     """
 
     def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> None:
         if missing := {bytes([byte]) for byte in range(256)}.difference(tokens):
             raise ValueError(f"The vocabulary lacks {len(missing)} of the 256 single bytes")
         self.model = _serialised_model(tokens)
-        self.pattern = pattern
+        self.split = PreTokenizer(pattern)
 
     @classmethod
     def from_rank_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -112,7 +109,7 @@ class Encoder:
 
     def __init__(self, tokenizer: ByteBpe) -> None:
         self._processor = SentencePieceProcessor(model_proto=tokenizer.model)
-        self._split = partial(regex.compile(tokenizer.pattern).findall, concurrent=False)
+        self._split = tokenizer.split
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._encode_texts(texts[piece]) for piece in text_pieces(texts, _PIECE_BYTES)]

@@ -2,6 +2,7 @@ import base64
 import os
 import random
 import struct
+import sys
 from hashlib import sha256
 from pathlib import Path
 
@@ -14,14 +15,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotworth.llm import jobs
-from lotworth.llm.bpe import (
-    DEFAULT_RANK_FILE,
-    SPLIT_PATTERN,
-    ByteBpe,
-    Decoder,
-    Encoder,
-    encode_documents,
-)
+from lotworth.llm.bpe import DEFAULT_RANK_FILE, ByteBpe, Decoder, Encoder, encode_documents
+from lotworth.llm.pre_tokens import SPLIT_PATTERN
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
@@ -44,12 +39,12 @@ def codecs(request):
     return Encoder(tokenizer), Decoder(tokenizer), tiktoken_encoder(request.param)
 
 
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
+ENCODABLE = st.characters(exclude_categories=["Cs"])
 TRICKY = st.sampled_from([*" \n\t\x1c\x85 ▁a1.", "'s", "'LL", "<unk>", "<|endoftext|>"])
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.lists(ASSIGNED | TRICKY).map("".join))
+@given(text=st.lists(ENCODABLE | TRICKY).map("".join))
 def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(codecs, text):
     encode, decode, expected = codecs
     ids = encode(pa.array([text]))
@@ -57,6 +52,15 @@ def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(codecs, text):
     assert decode(ids).to_pylist() == [text.encode()]
 
 
+def test_every_code_point_splits_as_in_tiktoken():
+    """A contraction is a pre-token after a letter or digit, but loses its mark to other signs."""
+    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    blocks = (points[at : at + 4096] for at in range(0, len(points), 4096))
+    texts = ["".join(f"{chr(point)}'s" for point in block) for block in blocks]
+    found, expected = Encoder(ByteBpe.from_rank_file())(pa.array(texts)), tiktoken_encoder()
+    assert [text[0] for text, ids in zip(texts, found) if ids.as_py() != expected(text)] == []
+
+
 def test_lowest_rank_merges_first_and_whole_pre_tokens_win():
     encode = Encoder(ByteBpe([*SINGLE_BYTES, b"bc", b"ab", b"aa", b"xyz"]))
     found = encode(pa.array(["abc", "aaa", "xyz", "xyzx"])).to_pylist()
