@@ -16,7 +16,7 @@ from lotworth.llm.bpe import ByteBpe, Decoder
 from lotworth.llm.capture_index import capture_histories, merge_index
 from lotworth.llm.chat import format_segments, parse_turns, text_under_mask
 from lotworth.llm.decontamination import find_contamination
-from lotworth.llm.frames import record
+from lotworth.llm.frames import record, uniform
 from lotworth.llm.importance import ImportanceModel, resample
 from lotworth.llm.line_dedup import dedup_lines
 from lotworth.llm.minhash import MinHash
@@ -93,9 +93,13 @@ def resample_by_importance(
     docs = _documents(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels")
     is_good = F.col("quality") == 1
-    good = labels.where(is_good).select("doc_id").orderBy(F.xxhash64("doc_id"))
-    target = docs.join(F.broadcast(good.limit(max_target_docs)), "doc_id", "left_semi")
-    share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
+    good_share = F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))
+    n_good, share = labels.agg(F.count_if(is_good), good_share).first()
+    # A limit gathers the best of every partition in one task, so the labels are thinned first.
+    draw = uniform(0, F.col("doc_id"))
+    good = labels.where(is_good & (draw * n_good <= 2 * max_target_docs)).select("doc_id")
+    picked = good.distinct().orderBy(draw).limit(max_target_docs)
+    target = docs.join(F.broadcast(picked), "doc_id", "left_semi")
     return resample(docs, ImportanceModel.fit(target, docs), round(share * docs.count()))
 
 

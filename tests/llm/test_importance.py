@@ -52,6 +52,19 @@ def test_empty_tables(spark):
     assert resample(nothing, model, k=5).collect() == []
 
 
+def test_job_fits_its_target_on_a_bounded_sample_and_scores_all(spark, sample, monkeypatch):
+    fit, sizes = ImportanceModel.fit, []
+
+    def measured_fit(target, raw):
+        sizes.extend([target.count(), raw.count()])
+        return fit(target, raw)
+
+    monkeypatch.setattr(ImportanceModel, "fit", measured_fit)
+    result = jobs.resample_by_importance(spark, sample, max_target_docs=30)
+    total = pq.read_metadata(f"{sample}/documents.parquet").num_rows
+    assert [*sizes, result.count()] == [30, total, total]
+
+
 def test_job_tells_held_out_good_documents_from_bad(spark, sample, tmp_path):
     labels = pq.read_table(f"{sample}/labels.parquet")
     pq.write_table(labels.take(list(range(0, len(labels), 2))), tmp_path / "labels.parquet")
