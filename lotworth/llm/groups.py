@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotworth.functions.columns import named
 from lotworth.llm.frames import record
+from lotworth.session import parallelism
 
 # One salt for each bit of a long.
 _SALTS = 64
@@ -38,6 +39,14 @@ def with_group_facts(
     return salted.join(copies, [key, "_salt"], how)
 
 
+def with_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+    """Left join to a ``table`` of one row per ``key``, which is copied to each salt in use."""
+    salts = parallelism(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = table.join(salted.select(key, "_salt").distinct(), key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def numbered(
     rows: DataFrame, group: Column, block: Column, order_by: Sequence[Column | str]
 ) -> DataFrame:

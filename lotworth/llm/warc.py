@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotworth.llm.groups import with_group_facts
+from lotworth.llm.groups import with_group_facts, with_lookup
 from lotworth.session import parallelism
 from lotworth.sources.storage import qualified, write_and_read
 
@@ -118,11 +118,16 @@ def read_archives(archives: DataFrame, with_payloads: bool = False) -> DataFrame
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """The ``page_id``, ``url`` and ``html`` of records that were read with their payloads."""
+    """The ``page_id``, ``url`` and ``html`` of records that were read with their payloads.
+
+    A revisit whose response is not among the records has null html. The revisits of one response
+    are filled in by many tasks.
+    """
     responses = records.where(F.col("record_type") == "response")
     originals = responses.select(F.col("record_id").alias("refers_to_record"), "payload")
     revisits = records.where(F.col("record_type") == "revisit").drop("payload")
-    filled = revisits.join(originals.distinct(), "refers_to_record", "left")
+    stored_at = F.struct("archive", "offset")
+    filled = with_lookup(revisits, originals.distinct(), "refers_to_record", stored_at)
     columns = ["page_id", "url", F.col("payload").cast("string").alias("html")]
     return responses.select(columns).union(filled.select(columns))
 

@@ -60,6 +60,20 @@ def test_odd_pages_come_back_whole(odd_records):
     assert Counter(restore_pages(odd_records).collect()) == Counter(expected)
 
 
+def test_the_revisits_of_one_page_are_restored_by_many_tasks(spark, tmp_path, as_if_large):
+    rows = [(i, f"http://a.example/{i}", "<p>Not found</p>") for i in range(600)]
+    manifest = write_archives(small_table(spark, rows, SCHEMA), str(tmp_path))
+    restored = restore_pages(read_archives(manifest, with_payloads=True))
+    found = restored.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == rows
+    assert max(Counter(row.task for row in found).values()) < 0.6 * len(rows)
+
+
+def test_a_revisit_without_its_response_has_no_html(odd_records):
+    restored = restore_pages(odd_records.where("record_type = 'revisit'")).collect()
+    assert {row.page_id: row.html for row in restored} == {4: None, 5: None}
+
+
 def test_a_revisit_names_its_response_and_can_be_read_at_its_offset(odd_records):
     records = {row.page_id: row for row in odd_records.collect()}
     revisits = {i: row.refers_to for i, row in records.items() if row.record_type == "revisit"}
