@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotworth.llm.blocklist import corpus_blocklist
 from lotworth.llm.bpe import ByteBpe, Decoder
 from lotworth.llm.capture_index import capture_histories, merge_index
 from lotworth.llm.chat import format_segments, parse_turns, text_under_mask
 from lotworth.llm.decontamination import find_contamination
-from lotworth.llm.frames import record, uniform
+from lotworth.llm.frames import record
 from lotworth.llm.importance import ImportanceModel, resample
 from lotworth.llm.line_dedup import dedup_lines
 from lotworth.llm.minhash import MinHash
@@ -24,7 +25,7 @@ from lotworth.llm.near_dedup import near_duplicate_groups
 from lotworth.llm.quality_rules import BASE_RULES, apply_policy, build_ledger, fails_any
 from lotworth.llm.sharding import assign_shards
 from lotworth.llm.substring_dedup import dedup_substrings
-from lotworth.llm.tables import read_corpus_table
+from lotworth.llm.tables import read_corpus_table, sampled_labels
 from lotworth.llm.warc import read_archives, write_archives
 from lotworth.sources.storage import session_folder
 
@@ -62,9 +63,11 @@ def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, record the quality rules it fails, and apply the default policy.
 
     One row per document. ``base_failed`` marks texts under ten words or with over a fifth of
-    their words in repeated passages, which no policy keeps.
+    their words in repeated passages, which no policy keeps. The blocked words are those that mark
+    the documents labelled as toxic.
     """
-    ledger = build_ledger(_documents(spark, data_dir)).drop("text")
+    blocklist = corpus_blocklist(spark, data_dir)
+    ledger = build_ledger(_documents(spark, data_dir), blocklist).drop("text")
     base_failed = fails_any(ledger["failed_rules"], BASE_RULES)
     return apply_policy(ledger.withColumn("base_failed", base_failed))
 
@@ -93,12 +96,8 @@ def resample_by_importance(
     docs = _documents(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels")
     is_good = F.col("quality") == 1
-    good_share = F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))
-    n_good, share = labels.agg(F.count_if(is_good), good_share).first()
-    # A limit gathers the best of every partition in one task, so the labels are thinned first.
-    draw = uniform(0, F.col("doc_id"))
-    good = labels.where(is_good & (draw * n_good <= 2 * max_target_docs)).select("doc_id")
-    picked = good.distinct().orderBy(draw).limit(max_target_docs)
+    (share,) = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()
+    picked = sampled_labels(labels.where(is_good).select("doc_id"), max_target_docs)
     target = docs.join(F.broadcast(picked), "doc_id", "left_semi")
     return resample(docs, ImportanceModel.fit(target, docs), round(share * docs.count()))
 

@@ -8,7 +8,7 @@ versions or asking what one rule costs never reads a text again. All of it is Sp
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from enum import IntFlag
 from functools import reduce
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotworth.functions.columns import aggregate_each
+from lotworth.llm.blocklist import count_blocked
 from lotworth.llm.frames import indexes, let, record, with_results
 
 REPEAT_WINDOW = 5
@@ -37,6 +38,7 @@ class Rule(IntFlag):
     SHORT_LINES = 1 << 6
     SHOUTING = 1 << 7
     STUTTERING = 1 << 8
+    BLOCKED_WORDS = 1 << 9
 
 
 BASE_RULES = Rule.FEW_WORDS | Rule.REPEATED_PASSAGES
@@ -59,30 +61,30 @@ class Policy:
         return replace(self, fatal=self.fatal & ~rules, minor=self.minor & ~rules)
 
 
-_JUNK = BASE_RULES | Rule.MANY_SYMBOLS | Rule.SHOUTING | Rule.STUTTERING
+_JUNK = BASE_RULES | Rule.MANY_SYMBOLS | Rule.SHOUTING | Rule.STUTTERING | Rule.BLOCKED_WORDS
 _SHAPE = Rule.REPEATED_LINES | Rule.ODD_WORD_LENGTH | Rule.FEW_LETTERS | Rule.SHORT_LINES
 
 BASE_POLICY = Policy("base-1", BASE_RULES)
-STRICT_POLICY = Policy("strict-1", _JUNK | _SHAPE)
+STRICT_POLICY = Policy("strict-2", _JUNK | _SHAPE)
 # Verse, tables and refrains each break one rule about shape, so one alone is forgiven.
-DEFAULT_POLICY = Policy("default-1", _JUNK, _SHAPE, tolerance=1)
+DEFAULT_POLICY = Policy("default-2", _JUNK, _SHAPE, tolerance=1)
 POLICIES = (BASE_POLICY, DEFAULT_POLICY, STRICT_POLICY)
 
 
-def build_ledger(docs: DataFrame) -> DataFrame:
+def build_ledger(docs: DataFrame, blocklist: Collection[str] = ()) -> DataFrame:
     """Add the measurements of each text and ``failed_rules``, the bits of the rules it fails.
 
     Words are separated by ASCII white space, and only lines with a word count. The measurements
     are ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_letters``;
     ``n_capitals``; ``n_lines``; ``n_dup_lines``, which equal an earlier line; ``n_stutters``,
-    words that equal the one before; and ``n_repeat_words``, words in a run of five that the
-    text has twice or more.
+    words that equal the one before; ``n_repeat_words``, words in a run of five that the text has
+    twice or more; and ``n_blocked_words``, runs of letters that are on the ``blocklist``.
 
     Every row is measured whole and on its own, without a shuffle, so ids and repeated rows do
     not matter. A null text is empty: it measures 0 throughout and fails only ``FEW_WORDS``.
     The table may be empty, and other columns pass through unless they are named like the results.
     """
-    return with_results(docs, _ledger_entry(docs["text"]))
+    return with_results(docs, _ledger_entry(docs["text"], blocklist))
 
 
 def fails_any(failed_rules: Column, rules: Rule) -> Column:
@@ -95,9 +97,11 @@ def apply_policy(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     return ledger.withColumns({"kept": kept, "policy": F.lit(policy.version)})
 
 
-def drop_rejected(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def drop_rejected(
+    docs: DataFrame, policy: Policy = DEFAULT_POLICY, blocklist: Collection[str] = ()
+) -> DataFrame:
     """The rows that the policy keeps, unchanged."""
-    return docs.where(let(_ledger_entry(docs["text"]).failed_rules, policy.keeps))
+    return docs.where(let(_ledger_entry(docs["text"], blocklist).failed_rules, policy.keeps))
 
 
 def ablate(
@@ -133,7 +137,7 @@ def ablate(
     return aggregate_each(patterns, [effect(p, rule) for p in policies for rule in Rule], by)
 
 
-def _ledger_entry(text: Column) -> Column:
+def _ledger_entry(text: Column, blocklist: Collection[str]) -> Column:
     text = F.coalesce(text, F.lit(""))
     parts = record(
         words=F.array_remove(F.split(text, f"[{_SPACES}]"), ""),
@@ -144,10 +148,11 @@ def _ledger_entry(text: Column) -> Column:
         bits = [failed.cast("long") * int(rule) for rule, failed in _failures(measured).items()]
         return measured.withField("failed_rules", reduce(operator.add, bits))
 
-    return let(let(parts, lambda of: _measurements(text, of.words, of.lines)), with_bits)
+    measured = let(parts, lambda of: _measurements(text, of.words, of.lines, blocklist))
+    return let(measured, with_bits)
 
 
-def _measurements(text: Column, words: Column, lines: Column) -> Column:
+def _measurements(text: Column, words: Column, lines: Column, blocklist: Collection[str]) -> Column:
     stutters = F.filter(words, lambda word, place: word == F.get(words, place - 1))
     counts = {
         "n_words": F.size(words),
@@ -159,6 +164,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_stutters": F.size(stutters),
         "n_repeat_words": _repeat_words(words),
+        "n_blocked_words": count_blocked(text, blocklist),
     }
     return record(**{name: count.cast("long") for name, count in counts.items()})
 
@@ -176,6 +182,8 @@ def _failures(measured: Column) -> dict[Rule, Column]:
         Rule.SHORT_LINES: words < 3 * lines,
         Rule.SHOUTING: 100 * measured.n_capitals > 60 * measured.n_letters,
         Rule.STUTTERING: 100 * measured.n_stutters > 30 * words,
+        # One such word, or a few in a long text, may be a quotation.
+        Rule.BLOCKED_WORDS: 200 * measured.n_blocked_words > F.greatest(words, F.lit(200)),
     }
 
 

@@ -1,8 +1,24 @@
 """The Parquet tables of a text corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotworth.llm.frames import uniform
+from lotworth.sources.storage import exists
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder, with all its stored columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def has_corpus_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return exists(spark, f"{data_dir}/{name}.parquet")
+
+
+def sampled_labels(labels: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows to fit a model on, picked by a hash of their ``doc_id``."""
+    draw = uniform(0, F.col("doc_id"))
+    # A limit gathers the best of every partition in one task, so the labels are thinned first.
+    thinned = labels.where(draw * labels.count() <= 2 * limit)
+    return thinned.distinct().orderBy(draw, *labels.columns).limit(limit)
