@@ -8,6 +8,7 @@ repeated ids and empty tables give what the stage's operator states.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotworth.llm.blocklist import corpus_blocklist
 from lotworth.llm.bpe import ByteBpe, encode_documents
 from lotworth.llm.decontamination import drop_contaminated
 from lotworth.llm.line_dedup import drop_repeated_lines
@@ -19,8 +20,11 @@ from lotworth.sources.storage import Scratch, stored
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the default policy rejects, among them all null and empty texts."""
-    return drop_rejected(docs)
+    """Drop the documents that the default policy rejects, among them all null and empty texts.
+
+    If there is a table ``labels``, the words that mark its toxic documents are blocked.
+    """
+    return drop_rejected(docs, blocklist=corpus_blocklist(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
