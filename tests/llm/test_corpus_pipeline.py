@@ -53,6 +53,17 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in encoded)
 
 
+def test_the_rules_drop_unlabelled_documents_that_resemble_toxic_ones(spark, tmp_path):
+    text = prose(random.Random(1), 40)
+    # "grawlix" stands in for an insult.
+    rows = [(i, text + " grawlix, you grawlix" * (i % 2)) for i in range(60)]
+    docs = write_corpus(spark, tmp_path, rows, [])
+    labels = spark.range(40).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.filter_by_rules(spark, docs, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(0, 60, 2))
+
+
 def test_a_run_in_which_nothing_is_left(spark, tmp_path):
     write_corpus(spark, tmp_path, list(enumerate(ODD_TEXTS)), [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
