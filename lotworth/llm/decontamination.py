@@ -1,7 +1,7 @@
 """Find documents that hold a benchmark item, word for word, lightly edited or in part.
 
-A window of each item's size slides over every document. Where its SimHash lies within a Hamming
-radius of the item's, the passage is compared with the item exactly, by weighted shingles. The
+A window of each item's size slides over every document. Wherever it shares enough shingles with the
+item to be a match, the passage is compared with the item exactly, by weighted shingles. The
 benchmark travels to the documents, which are never shuffled.
 """
 
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotworth.llm.overlap import OverlapIndex
 from lotworth.llm.simhash import HammingIndex, fingerprints, window_fingerprints
 from lotworth.llm.words import WITHOUT_PUNCTUATION, Words, shingles, text_pieces, utf8
 from lotworth.sources.storage import stored
@@ -36,26 +37,28 @@ class Matching:
 
     Case and punctuation are ignored. A passage matches if its weighted Jaccard similarity with
     the item is ``min_similarity`` or more, where each occurrence of a shingle of ``shingle_words``
-    words weighs its length, so that runs of short common words prove little. Passages are checked
-    where a window is within ``radius`` of the item's 64 bits.
-
-    Items of nearly one length share their windows: the number of shingles is rounded down to
-    ``size_bits`` binary digits, by default at most a ninth, and the item's start is fingerprinted
-    at that size. The exact check always covers the whole item. An item of fewer than
-    ``min_item_words`` words is no evidence of a leak and matches nothing.
+    words weighs its length, so that runs of short common words prove little. A passage has as many
+    words as the item, or fewer where its text ends, and none that matches is missed. An item of
+    fewer than ``min_item_words`` words is no evidence of a leak and matches nothing.
 
     A page may quote part of an item, and removing repeated lines leaves such parts behind. So each
-    run of ``excerpt_words`` words of an item is searched for as well, within the tighter
-    ``excerpt_radius``, as there are many. None turns that off.
+    run of ``excerpt_words`` words of an item is searched for as well, by the same rule. None turns
+    that off.
+
+    A ``radius``, or an ``excerpt_radius`` for the excerpts, asks for an approximate search instead,
+    which misses edited passages: it checks only windows whose SimHash is within so many of the
+    item's 64 bits. Items of nearly one length then share their windows: the number of shingles is
+    rounded down to ``size_bits`` binary digits, by default at most a ninth, and the item's start is
+    fingerprinted at that size. The exact check always covers the whole item.
     """
 
     shingle_words: int = 2
     min_similarity: float = 0.7
-    radius: int = 11
+    radius: int | None = None
     size_bits: int = 4
     min_item_words: int = 5
     excerpt_words: int | None = 13
-    excerpt_radius: int = 3
+    excerpt_radius: int | None = None
 
     def window_size(self, item_words: int) -> int:
         """The number of shingles in the windows for an item."""
@@ -125,8 +128,12 @@ class _Search:
         self._words = words = _plain_words(items["text"])
         self._indexes: dict[int, list[tuple]] = defaultdict(list)
         hashes = words.gram_hashes(matching.shingle_words)
+        spans: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def add(firsts: np.ndarray, counts: np.ndarray, radius: int) -> None:
+        def add(firsts: np.ndarray, counts: np.ndarray, radius: int | None) -> None:
+            if radius is None:
+                spans.append((firsts, counts))
+                return
             sizes = np.array([matching.window_size(count) for count in counts.tolist()])
             for size in set(sizes.tolist()):
                 own = sizes == size
@@ -138,31 +145,42 @@ class _Search:
         if length := matching.excerpt_words:
             excerpts = np.flatnonzero(words.starts_gram(length))
             add(excerpts, np.full(len(excerpts), length), matching.excerpt_radius)
+        self._overlaps = None
+        if spans:
+            firsts, counts = map(np.concatenate, zip(*spans))
+            rule = matching.shingle_words, matching.min_similarity
+            self._overlaps = OverlapIndex(words, firsts, counts, *rule)
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         words = _plain_words(texts)
         best: list[dict] = [{} for _ in range(len(texts))]
-        for start, first, count in sorted(self._candidates(words)):
+        for start, first, count, at_most in self._candidates(words):
             text, item_id = words.owners[start], self._ids[self._words.owners[first]]
-            *_, best_count, best_similarity = best[text].get(item_id, (0, 0.0))
-            if count <= (to_beat := best_count * best_similarity):
+            to_beat, _ = best[text].get(item_id, ((), None))
+            earliest = -start, -first, -count
+            if (count * at_most, earliest) <= to_beat:
                 continue
             wanted = self._words.between(first, first + count)
             passage = words.between(start, min(start + count, words.bounds[text + 1]))
             similarity = weighted_similarity(wanted, passage, self._matching.shingle_words)
-            if similarity >= self._matching.min_similarity and count * similarity > to_beat:
-                best[text][item_id] = item_id, start - words.bounds[text], count, similarity
-        return [list(found.values()) for found in best]
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The start of each window within one text that is near a span, and that span."""
+            rank = count * similarity, earliest
+            if similarity >= self._matching.min_similarity and rank > to_beat:
+                best[text][item_id] = rank, (item_id, start - words.bounds[text], count, similarity)
+        return [[match for _, match in found.values()] for found in best]
+
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
+        """The start of each passage that may match a span, that span, and a bound on how well."""
+        if self._overlaps:
+            yield from self._overlaps.search(words)
+        if not self._indexes:
+            return
         length = self._matching.shingle_words
         for size, at, values in window_fingerprints(words.gram_hashes(length), [*self._indexes]):
             for index, firsts, counts in self._indexes[size]:
                 for window, span in index.search(values):
                     start = at + window
                     if start + size + length - 1 <= words.bounds[words.owners[start] + 1]:
-                        yield start, int(firsts[span]), int(counts[span])
+                        yield start, int(firsts[span]), int(counts[span]), 1.0
 
 
 def weighted_similarity(left: Sequence[bytes], right: Sequence[bytes], shingle_words: int) -> float:

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -90,6 +91,65 @@ def test_finds_planted_items_and_leaves_clean_texts(spark, matching, max_index_b
     assert sum(any(match.words > 13 for match in some) for some in edited) >= 0.9 * len(edited)
 
 
+def best_by_brute_force(text, item, matching):
+    """The (start, words, similarity) of the best of all passages, or None."""
+    words, whole, length = text.encode().split(), item.encode().split(), matching.excerpt_words
+    excerpts = [whole[at : at + length] for at in range(len(whole) - length + 1)] if length else []
+    scored = (
+        (at, len(span), weighted_similarity(span, words[at:][: len(span)], matching.shingle_words))
+        for at in range(len(words))
+        for span in [*excerpts[:1], whole, *excerpts[1:]]
+    )
+    matches = (match for match in scored if match[2] >= matching.min_similarity)
+    return max(matches, key=lambda match: match[1] * match[2], default=None)
+
+
+def matches_of(spark, texts, items, matching=Matching()):
+    docs = documents(spark, list(enumerate(texts)), 1)
+    found = find_contamination(docs, benchmark_of(spark, list(enumerate(items))), matching)
+    return [[tuple(match) for match in row.matches] for row in sorted(found.collect())]
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(excerpt_words=None)])
+def test_evenly_spread_edits_hide_no_passage_that_is_similar_enough(spark, matching):
+    rng = random.Random(2)
+    items = [prose(rng, length) for length in [*range(5, 30), 40, 59]]
+    rows = []
+    # The edits are made up for the test: every n-th word is replaced, dropped or added to.
+    for (number, item), step, edit in product(enumerate(items), (9, 12), ("x", "", "{} x")):
+        words = item.split()
+        words[4::step] = map(edit.format, words[4::step])
+        rows.append((number, " ".join(words)))
+        rows.append((number, " ".join([prose(rng, 3), *words, prose(rng, 3)])))
+    best = [(number, best_by_brute_force(text, items[number], matching)) for number, text in rows]
+    expected = [[(number, *match)] if match else [] for number, match in best]
+    assert 100 < sum(map(len, expected)) < len(rows)
+    assert matches_of(spark, [text for _, text in rows], items, matching) == expected
+
+
+@pytest.mark.parametrize(("shingle_words", "min_similarity"), [(1, 0.9), (2, 0.7), (3, 0.4)])
+def test_texts_of_few_distinct_words_match_as_by_brute_force(spark, shingle_words, min_similarity):
+    rng = random.Random(3)
+    matching = Matching(shingle_words, min_similarity)
+    items, texts = (
+        [" ".join(rng.choices(["a", "bb", "c" * 9], k=length)) for length in lengths]
+        for lengths in (range(5, 21, 3), range(40))
+    )
+    best = [[best_by_brute_force(text, item, matching) for item in items] for text in texts]
+    expected = [[(number, *match) for number, match in enumerate(row) if match] for row in best]
+    assert any(expected)
+    assert matches_of(spark, texts, items, matching) == expected
+
+
+def test_a_long_edited_item_is_found_whole(spark):
+    rng = random.Random(4)
+    item = prose(rng, 3000)
+    edited = with_words_changed(rng, item, 240)
+    similarity = weighted_similarity(item.encode().split(), edited.encode().split(), 2)
+    [[match]] = matches_of(spark, [f"{prose(rng, 50)} {edited} {prose(rng, 50)}"], [item])
+    assert match[2] == 3000 and match[3] >= similarity >= 0.7
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     item, long = prose(rng, 16), prose(rng, 200_000)
