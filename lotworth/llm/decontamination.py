@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotworth.llm.overlap import OverlapIndex
+from lotworth.llm.quotations import QuotationIndex, letter_count
 from lotworth.llm.simhash import HammingIndex, fingerprints, window_fingerprints
 from lotworth.llm.words import WITHOUT_PUNCTUATION, Words, shingles, text_pieces, utf8
 from lotworth.sources.storage import stored
 
-# Spaces and punctuation beyond ASCII: Latin-1, general and CJK.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
+# Spaces and punctuation beyond ASCII: Latin-1, general, CJK and full-width.
+_WIDE_PUNCTUATION = (
+    r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}"
+    r"\x{ff01}-\x{ff0f}\x{ff1a}-\x{ff20}\x{ff3b}-\x{ff40}\x{ff5b}-\x{ff65}]"
+)
 # About what the index takes for each item, and for each byte of its text.
 _INDEX_BYTES_PER_ITEM, _INDEX_BYTES_PER_BYTE = 4500, 16
 
@@ -38,8 +42,12 @@ class Matching:
     Case and punctuation are ignored. A passage matches if its weighted Jaccard similarity with
     the item is ``min_similarity`` or more, where each occurrence of a shingle of ``shingle_words``
     words weighs its length, so that runs of short common words prove little. A passage has as many
-    words as the item, or fewer where its text ends, and none that matches is missed. An item of
-    fewer than ``min_item_words`` words is no evidence of a leak and matches nothing.
+    words as the item, or fewer where its text ends, and none that matches is missed.
+
+    An item whose words have ``min_item_chars`` characters, a Chinese, Japanese or Korean one
+    counting as three, also matches with similarity 1 where these stand in a row, however they are
+    spaced, and even if they run on into text without spaces. An item of fewer than
+    ``min_item_words`` words matches only so. One that is short by both is no evidence of a leak.
 
     A page may quote part of an item, and removing repeated lines leaves such parts behind. So each
     run of ``excerpt_words`` words of an item is searched for as well, by the same rule. None turns
@@ -59,6 +67,7 @@ class Matching:
     min_item_words: int = 5
     excerpt_words: int | None = 13
     excerpt_radius: int | None = None
+    min_item_chars: int = 20
 
     def window_size(self, item_words: int) -> int:
         """The number of shingles in the windows for an item."""
@@ -151,6 +160,13 @@ class _Search:
             rule = matching.shingle_words, matching.min_similarity
             self._overlaps = OverlapIndex(words, firsts, counts, *rule)
 
+        quotable = {}
+        for item in np.flatnonzero(words.counts).tolist():
+            letters = b"".join(words.between(words.bounds[item], words.bounds[item + 1]))
+            if letter_count(letters.decode(errors="replace")) >= matching.min_item_chars:
+                quotable[item] = letters
+        self._quotations = QuotationIndex(quotable) if quotable else None
+
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         words = _plain_words(texts)
         best: list[dict] = [{} for _ in range(len(texts))]
@@ -166,6 +182,11 @@ class _Search:
             rank = count * similarity, earliest
             if similarity >= self._matching.min_similarity and rank > to_beat:
                 best[text][item_id] = rank, (item_id, start - words.bounds[text], count, similarity)
+        for start, item in self._quotations.search(words) if self._quotations else ():
+            text, item_id, count = words.owners[start], self._ids[item], self._words.counts[item]
+            to_beat, _ = best[text].get(item_id, ((), None))
+            if (rank := (count, (-start, -self._words.bounds[item], -count))) > to_beat:
+                best[text][item_id] = rank, (item_id, start - words.bounds[text], count, 1.0)
         return [[match for _, match in found.values()] for found in best]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:

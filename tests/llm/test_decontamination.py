@@ -150,6 +150,37 @@ def test_a_long_edited_item_is_found_whole(spark):
     assert match[2] == 3000 and match[3] >= similarity >= 0.7
 
 
+def test_items_of_few_words_are_found_unchanged_if_they_are_long_enough(spark):
+    # The questions and the pages that quote them are made up for the test.
+    items = [
+        "Define mitochondrial phosphorylation.",
+        "小明有三个苹果，吃了一个，还剩几个？",
+        "日本で一番高い山は何ですか",
+        "甲有五本书，乙有三本，丙有两本，丁有一本，一共有几本",
+        "Who won?",
+        "你好",
+        "Which river flows through Paris",
+    ]
+    expected = {
+        "Task 1: DEFINE mitochondrial\nphosphorylation, briefly": [(0, 2, 3, 1.0)],
+        items[1]: [(1, 0, 3, 1.0)],
+        "作业：老师问小明有三个苹果, 吃了一个, 还剩\n几个呢": [(1, 1, 3, 1.0)],
+        "先生は日本で一番高い山は何ですかと聞いた": [(2, 0, 1, 1.0)],
+        f"已知{items[3]}书": [(3, 0, 5, 1.0)],
+        "请翻译Which river flows through Paris这句话": [(6, 0, 5, 1.0)],
+        "redefine mitochondrial phosphorylation": [],
+        "define mitochondrial phosphorylations": [],
+        "小明有三个苹果，很高兴。": [],
+        "日本で一番高い": [],
+        "山は何ですか": [],
+        "Who won? 你好": [],
+        **{text: [] for text in ODD_TEXTS},
+    }
+    assert matches_of(spark, expected, items) == list(expected.values())
+    assert matches_of(spark, [None, ""], items) == [[], []]
+    assert matches_of(spark, items[2:3], items[2:3]) == [[(0, 0, 1, 1.0)]]
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     item, long = prose(rng, 16), prose(rng, 200_000)
