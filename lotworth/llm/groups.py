@@ -27,6 +27,9 @@ def with_group_facts(
     Rows of groups that fail ``having`` are left out, or get nulls if ``how`` is "left". Tasks
     aggregate their own rows first, and the way back is salted by ``spread_by``. A group notes
     which salts its rows have, so its facts are never copied more often than it has rows.
+
+    Neither side is ever broadcast. Both grow with the input, and Spark takes exploded rows to be
+    as small as the files that they came from.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     groups = salted.groupBy(key).agg(
@@ -36,7 +39,7 @@ def with_group_facts(
         groups = groups.where(having)
     used = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.bit_get("_salts", salt) == 1)
     copies = groups.withColumn("_salt", F.explode(used)).drop("_salts")
-    return salted.join(copies, [key, "_salt"], how)
+    return salted.join(copies.hint("merge"), [key, "_salt"], how)
 
 
 def with_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:

@@ -9,6 +9,9 @@ A corpus has twice as many variants as characters, so their hashed keys are buil
 first the gap is half the line, then a block of that half, then one character of that block. A
 coarse key that no other line has cannot lead to a shared variant and is not refined, which loses
 nothing. All of it is Spark SQL.
+
+Every table here grows with the corpus, and is many times larger in memory than the compressed
+files by which Spark would choose to broadcast it. So all joins are sort-merge joins.
 """
 
 from collections.abc import Callable
@@ -65,8 +68,10 @@ def _kept_lines(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFra
         firsts = _first_occurrences(docs, min_near_chars)
         if max_edits:
             firsts = scratch.store(firsts)
-            firsts = firsts.join(_near_repeats(docs, firsts, scratch), "place", "left_anti")
-        return stored(firsts.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines")))
+            repeats = _near_repeats(docs, firsts, scratch)
+            firsts = firsts.join(repeats.hint("merge"), "place", "left_anti")
+        kept = firsts.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines"))
+        return stored(kept).hint("merge")
 
 
 def _first_occurrences(docs: DataFrame, min_near_chars: int) -> DataFrame:
@@ -100,8 +105,8 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataF
     earlier = suspects.select(F.col("place").alias("earliest"), F.col("content").alias("other"))
     return (
         pairs.where(F.col("place") != F.col("earliest"))
-        .join(suspects, "place")
-        .join(earlier, "earliest")
+        .join(suspects.hint("merge"), "place")
+        .join(earlier.hint("merge"), "earliest")
         .where(_one_edit_apart(F.col("content"), F.col("other"), F.col("start")))
         .select("place")
     )
@@ -163,7 +168,7 @@ def _with_content(variants: DataFrame, docs: DataFrame) -> DataFrame:
             "wanted", lambda one: one.withField("content", _trimmed(lines[one.place.line]))
         )
 
-    texts = docs.select(document_key(docs).alias("doc"), "text").join(wanted, "doc")
+    texts = docs.select(document_key(docs).alias("doc"), "text").join(wanted.hint("merge"), "doc")
     lines = texts.select(F.inline(let(F.split("text", "\n"), picked)))
     return lines.dropDuplicates(["place"])
 
