@@ -14,9 +14,14 @@ from lotworth.functions.moments import COUNT, COVARIANCES, HIGHS, LOWS, MEANS, M
 from lotworth.operators.model import PriceModel, predicted
 from lotworth.operators.summary import Summary, summary_with_rows
 from lotworth.roles import CAR_ROLES, ColumnRoles
+from lotworth.session import configured
+from lotworth.sources.storage import Scratch
 
 # Moments whose deviations fall below this share of the first ones are measured anew.
 _LEAST_SHARE_LEFT = 0.01
+# The filter gains a condition with each fit, and the JVM only interprets a method of over 8000
+# bytes. With this limit Spark runs a long filter as several small methods.
+_COMPILE_LONG_FILTERS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 @dataclass(frozen=True)
@@ -38,11 +43,15 @@ def trim_outliers(
     """Fit, leave out the outliers for good, and repeat until there are none or ``max_fits``.
 
     An outlier's absolute error exceeds both ``min_error`` and ``rmse_multiple`` times the RMSE.
-    The input is parsed once. Each fit then costs one filter over the stored features. Only its
-    outliers are summed up, and taking them out of the moments gives those of the next fit.
+    The input is parsed and indexed once. Each fit then costs one filter over stored numbers. Only
+    its outliers are summed up, and taking them out of the moments gives those of the next fit.
     """
-    with summary_with_rows(raw, roles) as (summary, featured):
-        return list(islice(_refits(summary, featured, rmse_multiple, min_error), max_fits))
+    spark = raw.sparkSession
+    with Scratch(spark) as scratch:
+        with summary_with_rows(raw, roles) as (summary, featured):
+            numbers = scratch.store(featured.select(*roles.features, roles.label))
+        with configured(spark, _COMPILE_LONG_FILTERS):
+            return list(islice(_refits(summary, numbers, rmse_multiple, min_error), max_fits))
 
 
 def _refits(
